@@ -1,16 +1,20 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_JOB_OUTPUT = re.compile(r"part-\d+.*|bucket=\d+|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+
 
 class Folder:
     """A folder on the file system that its path names. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -22,7 +26,16 @@ class Folder:
         """The names of the entries directly inside; none if the folder is missing."""
         if not self._files.exists(self._root):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._root)]
+        # Joined in the JVM, a listing of any length crosses to Python in one call.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
+
+    def check_replaceable(self) -> None:
+        """Refuse to let a job overwrite a folder that holds anything but the output of an earlier job."""
+        foreign = [name for name in self.names() if not _JOB_OUTPUT.fullmatch(name)]
+        if foreign:
+            raise FileExistsError(f"{self.path} is not replaced, because it holds {foreign[0]!r}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file; empty if the file is missing."""
@@ -52,6 +65,13 @@ class NewFolder(Folder):
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._files.mkdirs(self._root)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Move an entry to another place within this folder."""
+        target = self._hadoop_path(self.child(new_name))
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._hadoop_path(self.child(name)), target):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}")
+
     def remove(self) -> None:
         """Remove the folder with everything that was written into it."""
         self._files.delete(self._root, True)

@@ -1,7 +1,5 @@
 """Numbers to and from text."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,16 +7,16 @@ from pyspark.sql import functions as F
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
-def is_numeric(text: Column) -> Column:
+def is_numeric(column: str) -> Column:
     """Whether text is a finite decimal number. A bare cast also takes ``NaN``, ``12d`` and ``0x1p3``."""
-    return text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < math.inf)
+    return F.expr(f"{column} RLIKE r'{_NUMBER}' AND abs(try_cast({column} AS DOUBLE)) < double('inf')")
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(column: str) -> Column:
     """Numeric text as a double; null for anything else."""
-    return F.when(is_numeric(text), text.try_cast("double"))
+    return F.when(is_numeric(column), F.col(column).try_cast("double"))
 
 
-def format_measure(amount: Column, digits: int = 3) -> Column:
+def format_measure(column: str, digits: int = 3) -> Column:
     """A chart label such as ``1,234.500``. Halves go away from zero, not to the even digit."""
-    return F.format_number(amount.cast(f"decimal(38,{digits})"), digits)
+    return F.format_number(F.col(column).cast(f"decimal(38,{digits})"), digits)

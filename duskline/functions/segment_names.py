@@ -24,11 +24,11 @@ def daily_segment(time: Column) -> Column:
     return segment_name(floor_day(time), add_seconds(floor_day(time), DAY_SECONDS))
 
 
-def segment_range(name: Column) -> tuple[Column, Column]:
-    """The start and end that a name claims. Both are null unless it is exactly a segment's name."""
-    start, end = (_parse_stamp(F.regexp_extract(name, _NAME, group)) for group in (1, 2))
+def segment_range(column: str) -> tuple[Column, Column]:
+    """The start and end that a file name claims. Both are null unless it is exactly a segment's name."""
+    start, end = (_parse_stamp(f"regexp_extract({column}, r'{_NAME}', {group})") for group in (1, 2))
     return F.when(end.isNotNull(), start), F.when(start.isNotNull(), end)
 
 
-def _parse_stamp(stamp: Column) -> Column:
-    return parse_time(F.regexp_replace(stamp, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6"))
+def _parse_stamp(stamp: str) -> Column:
+    return parse_time(f"regexp_replace({stamp}, '(....)(..)(..)(..)(..)(..)', '$1-$2-$3 $4:$5:$6')")

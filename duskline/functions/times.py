@@ -4,6 +4,7 @@
 fall in a daylight-saving gap. The expressions here give the same result in every session.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -24,11 +25,11 @@ def time_pattern(date_separator: str) -> str:
     return date + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def parse_time(text: Column, date_separator: str = "-") -> Column:
-    """A real time written exactly ``yyyy-MM-dd HH:mm:ss``; null for anything else."""
-    well_formed = text.rlike(rf"\A{time_pattern(date_separator)}\z")
-    dashed = text if date_separator == "-" else F.translate(text, date_separator, "-")
-    return F.when(well_formed, dashed.try_cast("timestamp_ntz"))
+def parse_time(text: str, date_separator: str = "-") -> Column:
+    """The time that a text column or SQL expression gives exactly as ``yyyy-MM-dd HH:mm:ss``, else null."""
+    well_formed = rf"{text} RLIKE r'\A{time_pattern(date_separator)}\z'"
+    dashed = text if date_separator == "-" else f"replace({text}, '{date_separator}', '-')"
+    return F.expr(f"CASE WHEN {well_formed} THEN try_cast({dashed} AS TIMESTAMP_NTZ) END")
 
 
 def floor_day(time: Column) -> Column:
@@ -56,12 +57,11 @@ def epoch_seconds(time: Column) -> Column:
     return seconds_between(time_literal(datetime(1970, 1, 1)), time)
 
 
-def time_parts(time: Column) -> dict[str, Column]:
-    """The calendar dimensions by which reports group, under their column names."""
-    return {
-        "event_year": F.year(time),
-        "event_month": F.month(time),
-        "event_date": time.cast("date"),
-        "hour_start": floor_hour(time),
-        "hour_of_day": F.hour(time),
-    }
+# The calendar dimensions by which reports group, under their column names.
+TIME_PARTS: dict[str, Callable[[Column], Column]] = {
+    "event_year": F.year,
+    "event_month": F.month,
+    "event_date": F.to_date,
+    "hour_start": floor_hour,
+    "hour_of_day": F.hour,
+}

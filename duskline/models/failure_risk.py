@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from duskline.concurrency import run_together
 from duskline.functions.times import epoch_seconds, time_literal
-from duskline.models.power import LIT_POWER_FACTOR
 from duskline.operators.filters import filter_category
 from duskline.operators.readings import union_batches
 from duskline.ranges import TimeRange
-from duskline.schemas import LAMP
+from duskline.schemas import LAMP, LIT_POWER_FACTOR
 from duskline.scratch import materialize
 
 _FOLDS = 5

@@ -15,14 +15,9 @@ from duskline.functions.times import time_literal
 from duskline.operators.averages import in_steps, mean, total
 from duskline.operators.filters import all_filled
 from duskline.operators.medians import exact_median
-from duskline.schemas import KEY, LAMP
+from duskline.schemas import KEY, LAMP, LIT_AMPS, LIT_POWER_FACTOR, LIT_WATTS
 from duskline.scratch import materialize
 
-# The least values at which a lamp counts as lit and not on standby.
-LIT_WATTS = 10
-LIT_AMPS = 0.1
-LIT_POWER_FACTOR = 0.5
-
 _HOURS_PER_PERIOD = 4
 _ALL_DAY = -1
 
@@ -80,11 +75,11 @@ def train_power_model(readings: DataFrame) -> PowerModel:
     counts = (
         _with_state(metered, night_hours)
         .withColumn("period", F.explode(F.array("period", F.lit(_ALL_DAY))))
-        .groupBy(*state, steps.cast("bigint").alias("steps"))
+        .groupBy(*state, F.expr(f"bigint({steps}) AS steps"))
         .count()
     )
-    medians = exact_median(counts, state, "steps", "count")
-    return PowerModel(night_hours, *fleet, materialize(medians.select(*state, (F.col("median") / per_watt).alias("watts"))))
+    medians = exact_median(counts, state, "steps", "count").selectExpr(*state, f"median / {per_watt} AS watts")
+    return PowerModel(night_hours, *fleet, materialize(medians))
 
 
 def estimate_metered_power(readings: DataFrame, train_before: datetime) -> DataFrame:

@@ -13,9 +13,10 @@ from duskline.scratch import materialize
 
 # The compared measures, each with the difference between two lamps that is no more than sensor noise.
 _NOISE = {"temperature": 0.5, "main_voltage": 0.5, "current_amps": 0.01, "metered_power": 1.0}
+_OFFSETS = [f"{measure}_offset" for measure in _NOISE]
 
 # The 99.9% points of the chi-squared distribution with one to four degrees of freedom.
-_UNUSUAL_SQUARED_DISTANCES = [10.828, 13.816, 16.266, 18.467]
+_UNUSUAL_SQUARED_DISTANCES = (10.828, 13.816, 16.266, 18.467)
 
 _MIN_VALUES_PER_LAMP = 3
 _MIN_LAMPS_PER_ZONE = 3
@@ -38,7 +39,7 @@ def unusual_lamps(readings: DataFrame) -> DataFrame:
 
 def _zone_offsets(readings: DataFrame) -> DataFrame:
     def median(name: str, min_count: int) -> Column:
-        return F.when(F.count(name) >= min_count, F.percentile_approx(F.col(name).cast("double"), 0.5, 1_000))
+        return F.expr(f"IF(count({name}) >= {min_count}, percentile_approx(double({name}), 0.5, 1000), NULL)")
 
     lamps = materialize(
         readings.where(LIT_CURRENT.closed())
@@ -48,37 +49,39 @@ def _zone_offsets(readings: DataFrame) -> DataFrame:
     zones = lamps.groupBy("zone_path").agg(
         F.count("*").alias("zone_lamps"), *(median(m, _MIN_LAMPS_PER_ZONE).alias(f"zone_{m}") for m in _NOISE)
     )
-    offsets = [(F.col(m) - F.col(f"zone_{m}")).alias(f"{m}_offset") for m in _NOISE]
+    offsets = [F.expr(f"{measure} - zone_{measure} AS {measure}_offset") for measure in _NOISE]
     return lamps.join(zones, "zone_path").select(*LAMP, "lit_readings", "zone_lamps", *offsets)
 
 
 def _covariance(offsets: DataFrame) -> np.ndarray:
     """The mean products of the offsets of lamps that have all four; the sensor noise keeps it invertible."""
-    names = [f"{measure}_offset" for measure in _NOISE]
-    products = [F.zeroifnull(F.avg(F.col(row) * F.col(column))) for row in names for column in names]
-    means = offsets.dropna(subset=names).agg(*products).first()
-    return np.reshape(list(means), (len(names), len(names))) + np.diag(np.square(list(_NOISE.values())))
+    products = [F.expr(f"zeroifnull(avg({row} * {column}))") for row in _OFFSETS for column in _OFFSETS]
+    means = offsets.dropna(subset=_OFFSETS).agg(*products).first()
+    return np.reshape(list(means), (len(_OFFSETS), -1)) + np.diag(np.square(list(_NOISE.values())))
 
 
 def _scored(offsets: DataFrame, covariance: np.ndarray) -> DataFrame:
-    size = len(_NOISE)
-    values = [F.col(f"{measure}_offset") for measure in _NOISE]
-    known = sum(value.isNotNull().cast("int") * 2**axis for axis, value in enumerate(values))
-    precisions = [_precision(covariance, [axis for axis in range(size) if mask >> axis & 1]) for mask in range(2**size)]
-    precision = F.from_json(F.lit(json.dumps(precisions)), "array<array<array<double>>>")[known]
-
-    def share(axis: int) -> Column:
-        pull = sum(F.col("precision")[axis][other] * F.zeroifnull(value) for other, value in enumerate(values))
-        return F.zeroifnull(values[axis]) * pull
-
-    shares = [F.struct(share(axis).alias("share"), F.lit(name).alias("measure")) for axis, name in enumerate(_NOISE)]
-    squared = F.when(known > 0, F.abs(sum(share(axis) for axis in range(size))))
-    limit = F.get(F.lit(_UNUSUAL_SQUARED_DISTANCES), F.bit_count(known) - 1)
-    return offsets.withColumn("precision", precision).select(
-        *offsets.columns,
-        F.sqrt(squared).alias("score"),
-        F.coalesce(squared > limit, F.lit(False)).alias("is_unusual"),
-        F.when(squared > 0, F.greatest(*shares)["measure"]).alias("main_cause"),
+    """Each measure's share of the squared distance is taken under the precision of the offsets that are known."""
+    axes = range(len(_OFFSETS))
+    precisions = [_precision(covariance, [axis for axis in axes if mask >> axis & 1]) for mask in range(2 ** len(axes))]
+    by_known_offsets = F.from_json(F.lit(json.dumps(precisions)), "array<array<array<double>>>")
+    known = " + ".join(f"IF({offset} IS NULL, 0, {2**axis})" for axis, offset in enumerate(_OFFSETS))
+
+    def share(axis: int) -> str:
+        pull = " + ".join(f"precision[{axis}][{other}] * zeroifnull({_OFFSETS[other]})" for other in axes)
+        return f"zeroifnull({_OFFSETS[axis]}) * ({pull})"
+
+    largest_share = f"greatest({', '.join(f'struct({share(axis)}, {name!r})' for axis, name in enumerate(_NOISE))})"
+    return (
+        offsets.withColumn("known", F.expr(known))
+        .withColumn("precision", F.get(by_known_offsets, "known"))
+        .withColumn("squared", F.expr(f"IF(known > 0, abs({' + '.join(map(share, axes))}), NULL)"))
+        .selectExpr(
+            *offsets.columns,
+            "sqrt(squared) AS score",
+            f"known > 0 AND squared > get(array{_UNUSUAL_SQUARED_DISTANCES}, bit_count(known) - 1) AS is_unusual",
+            f"IF(squared > 0, {largest_share}.col2, NULL) AS main_cause",
+        )
     )
 
 

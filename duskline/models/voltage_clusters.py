@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duskline.concurrency import run_together
 from duskline.operators.averages import mean
 from duskline.operators.filters import all_filled
 from duskline.schemas import LAMP
@@ -25,9 +26,9 @@ def voltage_profile_clusters(readings: DataFrame, clusters: int = 4) -> DataFram
     Lamps are compared by *shape*, the four means less their average, so the voltage level plays no part.
     """
     curves = materialize(_daily_curves(readings))
-    shapes = curves.select(_shape().alias("shape"))
+    shapes = curves.withColumn("shape", _shape())
     centres = _fill_up(shapes, _k_means(shapes, clusters), clusters)
-    return curves.withColumn("shape", _shape()).select(*curves.columns, _nearest(centres)["cluster"].alias("cluster"))
+    return shapes.select(*curves.columns, _nearest(centres)["cluster"].alias("cluster"))
 
 
 def _daily_curves(readings: DataFrame) -> DataFrame:
@@ -40,16 +41,17 @@ def _daily_curves(readings: DataFrame) -> DataFrame:
 
 
 def _shape() -> Column:
-    level = sum(F.col(name) for name in QUARTERS) / len(QUARTERS)
+    level = f"({' + '.join(QUARTERS)}) / {len(QUARTERS)}"
     # Without the last digits, one shape at two voltage levels is the same point.
-    return F.array(*(F.round(F.col(name) - level, 9) for name in QUARTERS))
+    return F.array(*(F.expr(f"round({name} - {level}, 9)") for name in QUARTERS))
 
 
 def _k_means(shapes: DataFrame, clusters: int) -> list[Centre]:
     if shapes.isEmpty():
         return [[0.0] * len(QUARTERS)]
     points = shapes.select(array_to_vector("shape").alias("features"))
-    models = [KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3).fit(points) for seed in _SEEDS]
+    starts = [KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3) for seed in _SEEDS]
+    models = run_together(shapes.sparkSession, lambda start: start.fit(points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
@@ -68,8 +70,8 @@ def _fill_up(shapes: DataFrame, centres: list[Centre], clusters: int) -> list[Ce
 def _nearest(centres: list[Centre]) -> Column:
     """The squared ``distance`` from the column ``shape`` to the nearest centre, and that ``cluster``."""
 
-    def distance(centre: Centre) -> Column:
-        return sum((F.col("shape")[axis] - value) ** 2 for axis, value in enumerate(centre))
+    def option(cluster: int, centre: Centre) -> Column:
+        distance = " + ".join(f"pow(shape[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
+        return F.expr(f"named_struct('distance', {distance}, 'cluster', {cluster})")
 
-    options = [F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster")) for number, centre in enumerate(centres)]
-    return F.array_min(F.array(*options))
+    return F.array_min(F.array(*(option(cluster, centre) for cluster, centre in enumerate(centres))))

@@ -11,36 +11,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from duskline.functions.times import time_parts
+from duskline.functions.times import TIME_PARTS
 from duskline.schemas import MEASURE_COLUMNS
 
 
-def in_steps(rows: DataFrame, measure: str) -> tuple[Column, float]:
-    """The measure in steps, and the number of steps in one unit. Other types than decimal have one."""
-    amount = F.col(measure).cast("double")
+def in_steps(rows: DataFrame, measure: str) -> tuple[str, int]:
+    """The SQL for a measure in steps, and the number of steps in one unit. Other types than decimal have one."""
     data_type = rows.schema[measure].dataType
     if not isinstance(data_type, DecimalType):
-        return amount, 1.0
-    per_unit = 10.0**data_type.scale
-    return F.rint(amount * per_unit), per_unit
+        return f"double({measure})", 1
+    per_unit = 10**data_type.scale
+    return f"rint(double({measure}) * {per_unit})", per_unit
 
 
 def total(rows: DataFrame, measure: str) -> Column:
-    """The aggregate sum of a measure as a double; null without values."""
+    """The aggregate ``sum_<measure>`` as a double; null without values."""
     steps, per_unit = in_steps(rows, measure)
-    return F.sum(steps) / per_unit
+    return F.expr(f"sum({steps}) / {per_unit} AS sum_{measure}")
 
 
 def mean(rows: DataFrame, measure: str) -> Column:
-    """The aggregate mean of a measure, unrounded; null without values."""
+    """The aggregate ``mean_<measure>``, unrounded; null without values."""
     steps, per_unit = in_steps(rows, measure)
-    return F.try_divide(F.sum(steps), F.count(measure) * per_unit)
+    return F.expr(f"try_divide(sum({steps}), double(count({measure})) * {per_unit}) AS mean_{measure}")
 
 
-def dimensions(by: Sequence[str]) -> list[Column]:
-    """Grouping columns by name: columns of the readings, or calendar parts of their ``event_time``."""
-    parts = time_parts(F.col("event_time"))
-    return [parts[name].alias(name) if name in parts else F.col(name) for name in by]
+def dimensions(by: Sequence[str]) -> list[Column | str]:
+    """Grouping columns by name: columns of the readings, or ``TIME_PARTS`` of their ``event_time``."""
+    return [TIME_PARTS[name](F.col("event_time")).alias(name) if name in TIME_PARTS else name for name in by]
 
 
 def averages(readings: DataFrame, by: Sequence[str], measures: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
@@ -48,18 +46,11 @@ def averages(readings: DataFrame, by: Sequence[str], measures: Sequence[str] = M
 
     Readings without a measure count as records, and a group without values keeps a null mean.
     """
-    means = [mean(readings, measure).alias(f"mean_{measure}") for measure in measures]
+    means = [mean(readings, measure) for measure in measures]
     return readings.groupBy(*dimensions(by)).agg(F.count("*").alias("record_count"), *means)
 
 
 def stack_measures(rows: DataFrame, ids: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The columns in ``order`` as rows of ``measure``, ``measure_pos`` from 1 and ``amount``, nulls kept."""
-    stacked = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.lit(position).alias("measure_pos"),
-            F.col(name).cast("double").alias("amount"),
-        )
-        for position, name in enumerate(order, start=1)
-    ]
-    return rows.select(*ids, F.inline(F.array(*stacked)))
+    stacked = ", ".join(f"'{name}', {position}, double({name})" for position, name in enumerate(order, start=1))
+    return rows.selectExpr(*ids, f"stack({len(order)}, {stacked}) AS (measure, measure_pos, amount)")

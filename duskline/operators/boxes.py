@@ -8,7 +8,7 @@ never misjudged.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duskline.operators.averages import in_steps
@@ -21,6 +21,11 @@ BOX_COLUMNS = ("lower_whisker", "lower_hinge", "median", "upper_hinge", "upper_w
 _WHISKER_SPREADS = 1.5
 
 
+def distinct_points(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The marks of a box or scatter chart: every distinct combination that has all its coordinates."""
+    return rows.where(all_filled(*measures)).select(*by, *measures).distinct()
+
+
 def box_summary(rows: DataFrame, by: Sequence[str], measure: str, distinct: bool = True) -> DataFrame:
     """Per group: ``n_points``, the ``BOX_COLUMNS``, and the ``mean`` and sample ``stddev`` of the rows.
 
@@ -28,111 +33,88 @@ def box_summary(rows: DataFrame, by: Sequence[str], measure: str, distinct: bool
     rows. A group whose values are all null stays, with no points and null statistics.
     """
     steps, per_unit = in_steps(rows, measure)
-    point, repeats = F.col("_point"), F.col("_repeats")
-    points = rows.groupBy(*by, steps.alias("_point")).agg(F.count(measure).alias("_repeats"))
+    points = rows.groupBy(*by, measure).agg(F.count(measure).alias("_repeats")).withColumn("_point", F.expr(steps))
     group = Window.partitionBy(*by)
-    centre = F.try_divide(F.sum(point * repeats).over(group), F.sum(repeats).over(group))
-    boxed = _with_box(points, by, F.least(repeats, F.lit(1)) if distinct else repeats)
-
-    inside = F.when(~F.col("is_outlier"), point)
-    variance = F.try_divide(F.sum(repeats * (point - F.col("_centre")) ** 2), F.sum(repeats) - 1)
-    return (
-        boxed.withColumn("_centre", centre)
-        .groupBy(*by)
-        .agg(
-            F.max("n_points").alias("n_points"),
-            (F.min(inside) / per_unit).alias("lower_whisker"),
-            *((F.max(name) / per_unit).alias(name) for name in ("lower_hinge", "median", "upper_hinge")),
-            (F.max(inside) / per_unit).alias("upper_whisker"),
-            F.try_divide(F.sum(point * repeats), F.sum(repeats) * per_unit).alias("mean"),
-            (F.sqrt(variance) / per_unit).alias("stddev"),
-        )
-    )
+    centre = F.try_divide(F.expr("sum(_point * _repeats)").over(group), F.sum("_repeats").over(group))
+    boxed = _with_box(points, by, "least(_repeats, 1)" if distinct else "_repeats").withColumn("_centre", centre)
+    statistics = [
+        "max(n_points) AS n_points",
+        f"min(_point) FILTER (WHERE NOT is_outlier) / {per_unit} AS lower_whisker",
+        f"max(lower_hinge) / {per_unit} AS lower_hinge",
+        f"max(median) / {per_unit} AS median",
+        f"max(upper_hinge) / {per_unit} AS upper_hinge",
+        f"max(_point) FILTER (WHERE NOT is_outlier) / {per_unit} AS upper_whisker",
+        f"try_divide(sum(_point * _repeats), double(sum(_repeats)) * {per_unit}) AS mean",
+        f"sqrt(try_divide(sum(_repeats * pow(_point - _centre, 2)), sum(_repeats) - 1)) / {per_unit} AS stddev",
+    ]
+    return boxed.groupBy(*by).agg(*map(F.expr, statistics))
 
 
 def box_points(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
     """Each group's distinct values, with ``is_outlier`` for those beyond the whiskers."""
-    points = distinct_points(rows, by, [measure]).withColumn("_point", in_steps(rows, measure)[0])
-    return _with_box(points, by, F.lit(1)).select(*by, measure, "is_outlier")
-
-
-def distinct_points(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The marks of a box or scatter chart: every distinct combination with all its coordinates."""
-    return rows.where(all_filled(*measures)).select(*by, *measures).distinct()
+    steps, _ = in_steps(rows, measure)
+    points = distinct_points(rows, by, [measure]).withColumn("_point", F.expr(steps))
+    return _with_box(points, by, weight="1").select(*by, measure, "is_outlier")
 
 
 def peel_outliers(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
     """Remove each group's outliers, redraw the box, and repeat until nothing lies beyond the whiskers.
 
     Gives ``rounds`` (the passes that removed something), ``kept_points``, ``removed_points`` and the
-    surviving ``band_low`` and ``band_high``. The survivors are always a slice of the sorted distinct values,
-    so all passes run inside one expression instead of one job each.
+    surviving ``band_low`` and ``band_high``. All passes run in one expression over the group's sorted distinct
+    values, not as one job each.
     """
     steps, per_unit = in_steps(rows, measure)
-    points = F.col("_points")
-    sorted_points = (
-        distinct_points(rows, by, [measure])
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(steps)).alias("_points"))
-    )
+    in_order = F.expr(f"sort_array(collect_list({steps})) AS points")
+    groups = distinct_points(rows, by, [measure]).groupBy(*by).agg(in_order)
+
+    depth = _hinge_depth("size(box.kept)")
+    hinges = [
+        f"(element_at(box.kept, {end} * int(floor({depth}))) + element_at(box.kept, {end} * int(ceil({depth})))) / 2"
+        for end in (1, -1)
+    ]
+    settled = f"{_within_fences('box.kept[0]', *hinges)} AND {_within_fences('element_at(box.kept, -1)', *hinges)}"
+    survivors = f"filter(box.kept, point -> {_within_fences('point', *hinges)})"
     # Every pass but the last removes a point, so one turn per point is enough; spare turns do nothing.
-    peeled = F.aggregate(
+    peeled = f"""aggregate(
         points,
-        _peeling(points, F.lit(0), F.lit(False)),
-        lambda state, _: F.when(state["settled"], state).otherwise(_peel_once(state)),
-    )
-    kept = F.col("_peeled.kept")
-    measure_type = rows.schema[measure].dataType
-    return with_columns_once(sorted_points, {"_peeled": peeled}).select(
+        named_struct('kept', points, 'passes', 0, 'done', false),
+        (box, turn) -> CASE
+            WHEN box.done THEN box
+            WHEN {settled} THEN named_struct('kept', box.kept, 'passes', box.passes, 'done', true)
+            ELSE named_struct('kept', {survivors}, 'passes', box.passes + 1, 'done', false)
+        END)"""
+    measure_type = rows.schema[measure].dataType.simpleString()
+    return with_columns_once(groups, {"peeled": F.expr(peeled)}).selectExpr(
         *by,
-        F.col("_peeled.passes").alias("rounds"),
-        F.size(kept).cast("bigint").alias("kept_points"),
-        (F.size(points) - F.size(kept)).cast("bigint").alias("removed_points"),
-        (F.array_min(kept) / per_unit).cast(measure_type).alias("band_low"),
-        (F.array_max(kept) / per_unit).cast(measure_type).alias("band_high"),
-    )
-
-
-def _peeling(kept: Column, passes: Column, settled: Column) -> Column:
-    return F.struct(kept.alias("kept"), passes.alias("passes"), settled.alias("settled"))
-
-
-def _peel_once(state: Column) -> Column:
-    kept = state["kept"]
-    depth = _hinge_depth(F.size(kept))
-    near, far = F.floor(depth).cast("int"), F.ceil(depth).cast("int")
-    lower, upper = ((F.element_at(kept, near * end) + F.element_at(kept, far * end)) / 2 for end in (1, -1))
-    low, high = _fences(lower, upper)
-    settled = (F.element_at(kept, 1) >= low) & (F.element_at(kept, -1) <= high)
-    survivors = F.filter(kept, lambda point: point.between(low, high))
-    return F.when(settled, _peeling(kept, state["passes"], F.lit(True))).otherwise(
-        _peeling(survivors, state["passes"] + 1, F.lit(False))
+        "peeled.passes AS rounds",
+        "bigint(size(peeled.kept)) AS kept_points",
+        "bigint(size(points) - size(peeled.kept)) AS removed_points",
+        f"CAST(array_min(peeled.kept) / {per_unit} AS {measure_type}) AS band_low",
+        f"CAST(array_max(peeled.kept) / {per_unit} AS {measure_type}) AS band_high",
     )
 
 
-def _with_box(points: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
+def _with_box(points: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
     """Give every distinct ``_point`` its group's size, hinges and median, and ``is_outlier``."""
-    point, size = F.col("_point"), F.col("n_points")
-    ascending = Window.partitionBy(*by).orderBy(point)
+    ascending = Window.partitionBy(*by).orderBy("_point")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    places = {
-        "lower_hinge": _hinge_depth(size),
-        "median": (size + 1) / 2,
-        "upper_hinge": size + 1 - _hinge_depth(size),
-    }
+    weights, point, depth = F.expr(f"sum({weight})"), F.col("_point"), _hinge_depth("n_points")
+    places = {"lower_hinge": depth, "median": "(n_points + 1) / 2", "upper_hinge": f"n_points + 1 - {depth}"}
     at_places = {
-        name: F.avg(F.when(holds_place(F.col("_through"), weight, place), point)).over(whole)
-        for name, place in places.items()
+        name: F.avg(F.when(holds_place("_through", weight, place), point)).over(whole) for name, place in places.items()
     }
-    sizes = {"_through": F.sum(weight).over(ascending), "n_points": F.sum(weight).over(whole)}
-    low, high = _fences(F.col("lower_hinge"), F.col("upper_hinge"))
-    return points.withColumns(sizes).withColumns(at_places).withColumn("is_outlier", ~point.between(low, high))
+    return (
+        points.withColumns({"_through": weights.over(ascending), "n_points": weights.over(whole)})
+        .withColumns(at_places)
+        .withColumn("is_outlier", ~F.expr(_within_fences("_point", "lower_hinge", "upper_hinge")))
+    )
 
 
-def _hinge_depth(size: Column) -> Column:
-    return (F.floor((size + 1) / 2) + 1) / 2
+def _hinge_depth(size: str) -> str:
+    return f"(floor(({size} + 1) / 2) + 1) / 2"
 
 
-def _fences(lower_hinge: Column, upper_hinge: Column) -> tuple[Column, Column]:
-    reach = (upper_hinge - lower_hinge) * _WHISKER_SPREADS
-    return lower_hinge - reach, upper_hinge + reach
+def _within_fences(point: str, lower_hinge: str, upper_hinge: str) -> str:
+    reach = f"{_WHISKER_SPREADS} * ({upper_hinge} - {lower_hinge})"
+    return f"({point} >= {lower_hinge} - {reach} AND {point} <= {upper_hinge} + {reach})"

@@ -1,17 +1,22 @@
-"""Control over how often a costly expression runs."""
+"""Two small ways of making columns that the optimizer handles well."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` for parsers: each expression runs once per row, whatever is done with it later.
 
     Spark pushes a filter below a projection by copying the projected expression into every place where the
-    filter names it. It does not do so through a generator, so the columns come out of a one-row generator.
+    filter names it. It does not do so through a generator, so the columns come last, out of a one-row generator.
     """
     kept = [name for name in rows.columns if name not in columns]
-    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*kept, F.inline(F.array(computed)))
+    return rows.withColumns(dict(columns)).selectExpr(*kept, f"inline(array(struct({', '.join(columns)})))")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table with these columns that the optimizer knows to be empty, so joins with it cost nothing."""
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(0).selectExpr(*columns).limit(0)

@@ -28,10 +28,7 @@ class MeasureRange:
 
 def all_filled(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, the test is pushed down to the source."""
-    filled = F.lit(True)
-    for column in columns:
-        filled &= F.col(column).isNotNull()
-    return filled
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
 def project_devices(devices: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 _BAND_BITS = 16
 
 
-def holds_place(through: Column, weight: Column, place: Column) -> Column:
+def holds_place(through: str, weight: str, place: str) -> Column:
     """Whether a value that fills the ``weight`` sorted places ending at ``through`` lies at ``place``.
 
-    A place on a half is held by the values on both sides, so their average is the value there.
+    All three are SQL. A place on a half is held by the values on both sides, whose average is the value there.
     """
-    return (through - weight < F.ceil(place)) & (through >= F.floor(place))
+    return F.expr(f"{through} - {weight} < ceil({place}) AND {through} >= floor({place})")
 
 
 def exact_median(counts: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -29,14 +29,13 @@ def exact_median(counts: DataFrame, by: Sequence[str], value: str, weight: str)
         .agg(F.sum(weight).alias("_size"))
         .withColumn("_through", F.sum("_size").over(group.orderBy("_band")))
         .withColumn("_middle", (F.sum("_size").over(group) + 1) / 2)
-        .where(holds_place(F.col("_through"), F.col("_size"), F.col("_middle")))
-        .select(*by, "_band", "_middle", (F.col("_through") - F.col("_size")).alias("_before"))
+        .where(holds_place("_through", "_size", "_middle"))
+        .selectExpr(*by, "_band", "_middle", "_through - _size AS _before")
     )
-    within_band = F.sum(weight).over(Window.partitionBy(*by, "_band").orderBy(value))
     return (
         banded.join(middle_bands, [*by, "_band"])
-        .withColumn("_through", F.col("_before") + within_band)
-        .where(holds_place(F.col("_through"), F.col(weight), F.col("_middle")))
+        .withColumn("_within", F.sum(weight).over(Window.partitionBy(*by, "_band").orderBy(value)))
+        .where(holds_place("_before + _within", weight, "_middle"))
         .groupBy(*by)
         .agg(F.avg(value).alias("median"))
     )

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duskline.scratch import materialize
@@ -11,27 +12,29 @@ from duskline.scratch import materialize
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``name``, each row's place from 1 in ``order`` within its group of the non-null columns ``by``.
 
-    A range shuffle spreads a large group over as many partitions as it needs.
+    A range shuffle spreads a large group over as many partitions as it needs. The rows are numbered straight
+    through, and each group then counts from its own first number.
     """
     ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return number_blocks(ordered, F.spark_partition_id(), name, by)
+    numbered = number_blocks(ordered, F.spark_partition_id(), name)
+    if not by:
+        return numbered
+    starts = numbered.groupBy(*by).agg(F.min(name).alias("_first"))
+    return numbered.join(starts, list(by)).selectExpr(*rows.columns, f"{name} - _first + 1 AS {name}")
 
 
-def number_blocks(rows: DataFrame, block: Column, name: str, by: Sequence[str] = ()) -> DataFrame:
+def number_blocks(rows: DataFrame, block: Column, name: str) -> DataFrame:
     """Number rows that already lie in order, in blocks (partitions or files) that ``block`` sorts.
 
-    Rows get consecutive ids within their block, fixed by writing them down. Only the blocks' sizes pass
-    through a window, to find how far each block's ids are from the final numbers.
+    Rows get consecutive ids within their block, fixed by writing them down. All that is collected and
+    broadcast is one short row per block, saying how far its ids are from the final numbers.
     """
     placed = materialize(rows.withColumns({"_block": block, "_id": F.monotonically_increasing_id()}))
-    sizes = placed.groupBy(*by, "_block").agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
-    last_number = F.sum("_size").over(Window.partitionBy(*by).orderBy("_block"))
-    shifts = sizes.select(*by, "_block", (last_number - F.col("_last_id")).alias("_shift"))
-    if not by:
-        # Without groups there is one short row per task that wrote the blocks.
-        shifts = F.broadcast(shifts)
-    numbered = placed.join(shifts, [*by, "_block"])
-    return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    sizes = placed.groupBy("_block").agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
+    blocks = sizes.toArrow().sort_by("_block")
+    blocks = blocks.append_column("_last_number", pc.cumulative_sum(blocks["_size"]))
+    numbered = placed.join(F.broadcast(rows.sparkSession.createDataFrame(blocks)), "_block")
+    return numbered.selectExpr(*rows.columns, f"_id - _last_id + _last_number AS {name}")
 
 
 def rank_by_mean(lamps: DataFrame, mean: str, by: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +46,7 @@ def sort_log_values(logs: DataFrame) -> DataFrame:
     """The log with ``row_no``, its place by event time, device and metric, nulls last.
 
     Rows that are equal in all three are told apart by where they were read, so that the range shuffle can
-    divide even a flood of copies.
+    divide even a flood of copies. ``logs`` should come from files, which a repeated task reads in the same order.
     """
     order = [F.asc_nulls_last(name) for name in ("event_time", "device_id", "metric")]
     spread = logs.withColumn("_read_at", F.monotonically_increasing_id())

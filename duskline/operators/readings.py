@@ -38,7 +38,7 @@ def usable_samples(
     lamps = named_streetlights(devices).select("device_id", *by, *LAMP)
     return (
         filter_metrics(logs, metrics)
-        .where(all_filled(*TIME_COLUMNS) & is_numeric(F.col("raw_value")))
+        .where(all_filled(*TIME_COLUMNS) & is_numeric("raw_value"))
         .withColumn("amount", F.col("raw_value").try_cast("double"))
         .join(lamps, "device_id")
     )
@@ -48,17 +48,14 @@ def pivot_metrics(
     samples: DataFrame, metrics: Mapping[str, str] = METRIC_COLUMNS, by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per delivery, with the largest value of each metric in the column that ``metrics`` gives it."""
-    amounts = [
-        F.max(F.when(F.col("metric") == metric, F.col("amount"))).alias(column)
-        for metric, column in metrics.items()
-    ]
+    amounts = [F.expr(f"max(amount) FILTER (WHERE metric = '{name}') AS {column}") for name, column in metrics.items()]
     return samples.groupBy(*by, *KEY, "update_time").agg(*amounts)
 
 
 def first_deliveries(deliveries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each instant's delivery with the earliest update time, whole; later ones fill none of its nulls."""
     others = [name for name in deliveries.columns if name not in (*by, *KEY)]
-    return deliveries.groupBy(*by, *KEY).agg(*(F.min_by(name, "update_time").alias(name) for name in others))
+    return deliveries.groupBy(*by, *KEY).agg(*(F.expr(f"min_by({name}, update_time) AS {name}") for name in others))
 
 
 def build_readings(
@@ -76,10 +73,8 @@ def dedup_readings(readings: DataFrame, by: Sequence[str] = (), prefer: Sequence
     in column order. A null update time or measure loses to any value.
     """
     payload = ("update_time", *MEASURE_COLUMNS)
-    precedence = [F.col(name) for name in prefer]
-    for name in payload:
-        precedence += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
-    winners = readings.groupBy(*TIME_FIRST_KEY, *by).agg(F.min(F.struct(*precedence)).alias("winner"))
+    precedence = ", ".join([*prefer, *(f"{name} IS NULL, {name}" for name in payload)])
+    winners = readings.groupBy(*TIME_FIRST_KEY, *by).agg(F.expr(f"min(struct({precedence})) AS winner"))
     return winners.select(*by, *KEY, *(f"winner.{name}" for name in payload))
 
 
@@ -99,5 +94,5 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 
 def metric_series(readings: DataFrame, metrics: Collection[str] = METRICS) -> DataFrame:
     """Wide readings back in long form: a ``metric`` and its ``amount`` for every filled measure."""
-    amounts = [F.col(METRIC_COLUMNS[metric]).cast("double").alias(metric) for metric in metrics]
+    amounts = [F.expr(f"double({METRIC_COLUMNS[metric]}) AS `{metric}`") for metric in metrics]
     return readings.unpivot([*KEY, "update_time"], amounts, "metric", "amount").where(all_filled("amount"))

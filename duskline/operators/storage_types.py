@@ -1,56 +1,45 @@
 """The precisions and lengths of the stores, checked before a write so that one bad row cannot fail a load."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType
+from pyspark.sql.types import DecimalType, StringType
 
 from duskline.operators.columns import with_columns_once
-from duskline.schemas import MEASURE_COLUMNS, MEASURES, STORED_LENGTHS
+from duskline.schemas import MEASURE_COLUMNS, MEASURES, STORED_LENGTHS, Measure
 
 _CHECKED = (*STORED_LENGTHS, *MEASURE_COLUMNS)
 
-# Anything smaller is zero in every stored type.
-_NEGLIGIBLE = 1e-9
-
 
 def cast_storage_types(readings: DataFrame) -> DataFrame:
     """Readings in the stored types, with ``misfit`` naming the first column that does not fit, if any.
 
     Measures may be numbers or numeric text, and halves go away from zero. What does not fit becomes null;
-    nothing is cut or clamped.
+    nothing is cut or clamped. A misfit keeps the values it came with in the struct ``as_given``.
     """
-    columns = [F.col(_fitted(name) if name in _CHECKED else name).alias(name) for name in readings.columns]
-    return _with_fitted(readings).select(*columns, "misfit")
-
-
-def split_misfits(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The readings that fit, in the stored types, and the others as they came, with ``misfit``."""
-    fitting = cast_storage_types(readings).where(F.col("misfit").isNull()).drop("misfit")
-    misfits = _with_fitted(readings).where(F.col("misfit").isNotNull()).select(*readings.columns, "misfit")
-    return fitting, misfits
-
-
-def _with_fitted(readings: DataFrame) -> DataFrame:
-    """Add the stored form of every checked column next to the original, and ``misfit``."""
-    fitted = {
-        _fitted(name): F.when(F.length(name) <= limit, F.col(name)) for name, limit in STORED_LENGTHS.items()
-    }
-    for measure in MEASURES:
-        value = F.col(measure.column)
-        if isinstance(readings.schema[measure.column].dataType, StringType):
-            # Spark sizes decimal text by its exponent, and so would take "0e50" for an overflow.
-            value = F.when(F.abs(value.try_cast("double")) < _NEGLIGIBLE, "0").otherwise(value)
-        fitted[_fitted(measure.column)] = _rounded(value, measure.stored_type)
-    lost = [F.when(F.col(name).isNotNull() & F.col(_fitted(name)).isNull(), name) for name in _CHECKED]
-    return with_columns_once(readings, fitted).withColumn("misfit", F.coalesce(*lost))
-
-
-def _rounded(value: Column, stored_type: DataType) -> Column:
-    if isinstance(stored_type, DecimalType):
-        return value.try_cast(stored_type)
-    # A cast to a decimal goes to the nearest value, while a direct cast to an integer would truncate.
-    return value.try_cast(DecimalType(18, 0)).try_cast(stored_type)
-
-
-def _fitted(name: str) -> str:
-    return f"_fitted_{name}"
+    fitted = {name: f"CASE WHEN length({name}) <= {limit} THEN {name} END" for name, limit in STORED_LENGTHS.items()}
+    fitted |= {measure.column: _stored_value(readings, measure) for measure in MEASURES}
+    lost = " ".join(f"WHEN {name} IS NULL AND as_given.{name} IS NOT NULL THEN '{name}'" for name in _CHECKED)
+    columns = {"as_given": F.struct(*_CHECKED), **{name: F.expr(value) for name, value in fitted.items()}}
+    return (
+        with_columns_once(readings, columns)
+        .selectExpr(*readings.columns, f"CASE {lost} END AS misfit", "as_given")
+        .withColumn("as_given", F.expr("CASE WHEN misfit IS NOT NULL THEN as_given END"))
+    )
+
+
+def split_misfits(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the result of ``cast_storage_types`` into what can be stored, and the misfits as they came."""
+    as_given = [f"as_given.{name}" if name in _CHECKED else name for name in checked.columns if name != "as_given"]
+    fitting = checked.where("misfit IS NULL").drop("misfit", "as_given")
+    return fitting, checked.where("misfit IS NOT NULL").selectExpr(*as_given)
+
+
+def _stored_value(readings: DataFrame, measure: Measure) -> str:
+    value = measure.column
+    if isinstance(readings.schema[value].dataType, StringType):
+        # Spark sizes decimal text by its exponent, and so would take "0e50" for an overflow.
+        value = f"IF(abs(try_cast({value} AS DOUBLE)) < 1e-9, '0', {value})"
+    if not isinstance(measure.stored_type, DecimalType):
+        # A cast to a decimal goes to the nearest value, while a direct cast to an integer would truncate.
+        value = f"try_cast({value} AS DECIMAL(18, 0))"
+    return f"try_cast({value} AS {measure.stored_type.simpleString()})"

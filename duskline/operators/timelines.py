@@ -7,72 +7,66 @@ summary of one or two rows each.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duskline.functions.times import epoch_seconds, seconds_between
 
 
 def running_totals(changes: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """One row per key and ``time`` with each amount's sum there, and ``total_<amount>`` up to there."""
+    """One row per key and ``instant`` with each amount's sum there, and ``total_<amount>`` up to there."""
     sums = [F.sum(name).alias(name) for name in amounts]
-    instants = changes.groupBy(*by, "time").agg(*sums).withColumn("_day", F.col("time").cast("date"))
-    days_so_far = Window.partitionBy(*by).orderBy("_day")
-    openings = [(F.sum(name).over(days_so_far) - F.col(name)).alias(f"_opening_{name}") for name in amounts]
+    instants = changes.groupBy(*by, "instant").agg(*sums).selectExpr("*", "date(instant) AS _day")
+    earlier_days = Window.partitionBy(*by).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    openings = [F.sum(name).over(earlier_days).alias(f"_opening_{name}") for name in amounts]
     days = instants.groupBy(*by, "_day").agg(*sums).select(*by, "_day", *openings)
 
-    today = Window.partitionBy(*by, "_day").orderBy("time")
-    totals = [(F.col(f"_opening_{name}") + F.sum(name).over(today)).alias(f"total_{name}") for name in amounts]
-    return instants.join(days, [*by, "_day"]).select(*by, "time", *amounts, *totals)
+    today = Window.partitionBy(*by, "_day").orderBy("instant")
+    totals = [(F.zeroifnull(f"_opening_{name}") + F.sum(name).over(today)).alias(f"total_{name}") for name in amounts]
+    return instants.join(days, [*by, "_day"]).select(*by, "instant", *amounts, *totals)
 
 
-def flagged_runs(instants: DataFrame, by: Sequence[str], flag: Column, weight: Column | int = 1) -> DataFrame:
-    """The unbroken runs of flagged instants, from one row per key and ``time``.
+def flagged_runs(instants: DataFrame, by: Sequence[str], flag: str, weight: str = "1") -> DataFrame:
+    """The unbroken runs of instants at which the SQL ``flag`` holds, from one row per key and ``instant``.
 
     A run has ``run_start``, its first instant, ``run_end``, the next unflagged instant or null, and
-    ``run_weight``, the summed weight of its instants.
+    ``run_weight``, the sum of the SQL ``weight`` over its instants.
     """
-    time, end, first_break = F.col("time"), F.col("run_end"), F.col("_first_break")
-    breaks = F.when(~flag, time)
-    from_midnight_back = Window.partitionBy(*by, "_day").orderBy(time.desc())
-    whole_day = from_midnight_back.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    next_break = F.expr(f"min(IF({flag}, NULL, instant))")
+    rest_of_day = Window.partitionBy(*by, "_day").orderBy(F.desc("instant"))
+    whole_day = rest_of_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pieces = (
-        instants.withColumn("_day", time.cast("date"))
-        .withColumn("run_end", F.min(breaks).over(from_midnight_back))
-        .withColumn("_first_break", F.min(breaks).over(whole_day))
+        instants.selectExpr("*", "date(instant) AS _day")
+        .withColumns({"run_end": next_break.over(rest_of_day), "_first_break": next_break.over(whole_day)})
         .groupBy(*by, "_day", "run_end", "_first_break")
-        .agg(F.min(F.when(flag, time)).alias("run_start"), F.sum(F.when(flag, weight)).alias("run_weight"))
+        .agg(
+            F.expr(f"min(instant) FILTER (WHERE {flag}) AS run_start"),
+            F.expr(f"sum({weight}) FILTER (WHERE {flag}) AS run_weight"),
+        )
     )
 
     # A piece between two breaks of one day is complete and stays with its day. Only a day's first and last
     # pieces can join others, and these meet in the key's one lane without a day.
-    lane = F.when(end > first_break, F.col("_day"))
-    newest_first = Window.partitionBy(*by, "_lane").orderBy(F.desc("_day"), end.desc_nulls_first())
+    newest_first = Window.partitionBy(*by, "_lane").orderBy(F.desc("_day"), F.desc_nulls_first("run_end"))
     return (
-        pieces.withColumn("_lane", lane)
-        .withColumn("run_end", F.min(end).over(newest_first))
-        .where(F.col("run_start").isNotNull())
+        pieces.selectExpr("*", "IF(run_end > _first_break, _day, NULL) AS _lane")
+        .withColumn("run_end", F.min("run_end").over(newest_first))
+        .where("run_start IS NOT NULL")
         .groupBy(*by, "_lane", "run_end")
         .agg(F.min("run_start").alias("run_start"), F.sum("run_weight").alias("run_weight"))
         .select(*by, "run_start", "run_end", "run_weight")
     )
 
 
-def cover_counts(
-    intervals: DataFrame, by: Sequence[str], start: Column, end: Column, kinds: Mapping[str, Column]
-) -> DataFrame:
-    """How many half-open intervals of each kind cover a key from each ``time`` at which that can change.
+def cover_counts(intervals: DataFrame, by: Sequence[str], start: str, end: str, kinds: Mapping[str, str]) -> DataFrame:
+    """How many half-open intervals of each kind cover a key from each ``instant`` at which that can change.
 
-    ``kinds`` maps a name to the condition for it, and the count is ``total_<name>``. ``opened`` is the
-    number of intervals that start at the time. Empty and reversed intervals cover nothing.
+    ``kinds`` maps a name to its SQL condition, and the count is ``total_<name>``. ``opened`` is the number of
+    intervals that start at the instant. Empty and reversed intervals cover nothing.
     """
-
-    def edge(time: Column, sign: int) -> Column:
-        steps = [F.when(applies, sign).otherwise(0).alias(name) for name, applies in kinds.items()]
-        return F.struct(time.alias("time"), F.lit(int(sign > 0)).alias("opened"), *steps)
-
-    edges = intervals.where(start < end).select(*by, F.inline(F.array(edge(start, 1), edge(end, -1))))
-    return running_totals(edges, by, ["opened", *kinds])
+    edges = intervals.where(f"{start} < {end}").selectExpr("*", f"stack(2, {start}, 1, {end}, -1) AS (instant, sign)")
+    steps = [f"IF({applies}, sign, 0) AS {name}" for name, applies in {"opened": "sign > 0", **kinds}.items()]
+    return running_totals(edges.selectExpr(*by, "instant", *steps), by, ["opened", *kinds])
 
 
 def activity_spans(rows: DataFrame, by: Sequence[str], time: str, limit_seconds: int) -> DataFrame:

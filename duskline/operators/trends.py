@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskline.functions.student_t import t_critical
@@ -16,8 +16,9 @@ def linear_trend(points: DataFrame, by: Sequence[str], x: str, y: str) -> DataFr
 
     Points that share one ``x`` have no line. A level line through level points explains everything.
     """
-    coefficients = [_snap_to_zero(name) for name in ("slope", "intercept", "r_squared")]
-    return _fit_lines(points, by, x, y).select(*by, "n_points", *coefficients)
+    names = ("slope", "intercept", "r_squared")
+    coefficients = [f"IF(abs({name}) <= {_ZERO_TOLERANCE}, 0, {name}) AS {name}" for name in names]
+    return _fit_lines(points, by, x, y).selectExpr(*by, "n_points", *coefficients)
 
 
 def trend_band(points: DataFrame, by: Sequence[str], x: str, y: str, level: float = 0.95) -> DataFrame:
@@ -25,49 +26,34 @@ def trend_band(points: DataFrame, by: Sequence[str], x: str, y: str, level: floa
 
     The band is for the mean response and needs three points.
     """
-    size = F.col("n_points")
-    lines = _fit_lines(points, by, x, y).withColumn(
-        "_reach", t_critical(size - 2, level) * F.sqrt(F.try_divide("_residual_squares", size - 2))
+    lines = _fit_lines(points, by, x, y).withColumn("t", t_critical(F.col("n_points") - 2, level))
+    fit = f"intercept + slope * {x}"
+    margin = f"t * sqrt(residual_variance * (1 / n_points + pow({x} - x_mean, 2) / x_squares))"
+    return points.join(lines, list(by)).selectExpr(
+        *points.columns, f"{fit} AS fit", f"{fit} - {margin} AS band_low", f"{fit} + {margin} AS band_high"
     )
-    fit = F.col("intercept") + F.col("slope") * F.col(x).cast("double")
-    leverage = 1 / size + (F.col(x).cast("double") - F.col("_x_mean")) ** 2 / F.col("_x_squares")
-    margin = F.col("_reach") * F.sqrt(leverage)
-    band = [fit.alias("fit"), (fit - margin).alias("band_low"), (fit + margin).alias("band_high")]
-    return points.join(lines, list(by)).select(*points.columns, *band)
 
 
 def _fit_lines(points: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     """Coefficients and sums of squares. Sums of whole steps are exact, so a perfect fit has no residual."""
     (x_steps, x_unit), (y_steps, y_unit) = in_steps(points, x), in_steps(points, y)
-
-    def spread(first: Column, second: Column) -> Column:
-        """The summed products of deviations from the means, times the number of points."""
-        return F.count("*") * F.sum(first * second) - F.sum(first) * F.sum(second)
-
-    def varying(steps: Column) -> Column:
-        return F.when(F.min(steps) < F.max(steps), spread(steps, steps))
-
-    sums = points.groupBy(*by).agg(
-        F.count("*").alias("n_points"),
-        F.sum(x_steps).alias("_x"),
-        F.sum(y_steps).alias("_y"),
-        varying(x_steps).alias("_xx"),
-        spread(x_steps, y_steps).alias("_xy"),
-        F.coalesce(varying(y_steps), F.lit(0.0)).alias("_yy"),
-    )
-    size, sum_x, sum_y, xx, xy, yy = (F.col(name) for name in ("n_points", "_x", "_y", "_xx", "_xy", "_yy"))
-    residual = F.greatest(xx * yy - xy * xy, F.lit(0.0)) / xx
-    return sums.select(
+    # xx, xy and yy are the summed products of the deviations from the means, times the number of points.
+    sums = [
+        "count(*) AS n_points",
+        "sum(x) AS sum_x",
+        "sum(y) AS sum_y",
+        "IF(min(x) < max(x), count(*) * sum(x * x) - sum(x) * sum(x), NULL) AS xx",
+        "count(*) * sum(x * y) - sum(x) * sum(y) AS xy",
+        "IF(min(y) < max(y), count(*) * sum(y * y) - sum(y) * sum(y), 0) AS yy",
+    ]
+    lines = points.selectExpr(*by, f"{x_steps} AS x", f"{y_steps} AS y").groupBy(*by).agg(*map(F.expr, sums))
+    return lines.selectExpr(
         *by,
         "n_points",
-        (xy * x_unit / (xx * y_unit)).alias("slope"),
-        ((sum_y * xx - sum_x * xy) / (xx * size * y_unit)).alias("intercept"),
-        F.when(yy > 0, xy * xy / (xx * yy)).when(xx.isNotNull(), 1.0).alias("r_squared"),
-        (sum_x / (size * x_unit)).alias("_x_mean"),
-        (xx / (size * x_unit**2)).alias("_x_squares"),
-        (residual / (size * y_unit**2)).alias("_residual_squares"),
+        f"xy * {x_unit} / (xx * {y_unit}) AS slope",
+        f"(sum_y * xx - sum_x * xy) / (xx * n_points * {y_unit}) AS intercept",
+        "CASE WHEN yy > 0 THEN xy * xy / (xx * yy) WHEN xx IS NOT NULL THEN 1 END AS r_squared",
+        f"sum_x / (n_points * {x_unit}) AS x_mean",
+        f"xx / n_points / {x_unit**2} AS x_squares",
+        f"try_divide(greatest(xx * yy - xy * xy, 0) / xx / n_points / {y_unit**2}, n_points - 2) AS residual_variance",
     )
-
-
-def _snap_to_zero(name: str) -> Column:
-    return F.when(F.abs(name) <= _ZERO_TOLERANCE, 0.0).otherwise(F.col(name)).alias(name)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from duskline.folders import Folder
 from duskline.functions.json_arrays import first_entry, json_objects
 from duskline.operators.columns import with_columns_once
 from duskline.operators.filters import filter_category
@@ -65,6 +66,7 @@ def load_accounts(
     Readings are built once per root zone and then copied to the accounts that share it. They are not built
     once for the fleet, since an account may see only one of two devices that share a zone path and name.
     """
+    Folder(profiles.sparkSession, path).check_replaceable()
     with materialized(profile_root_zone(profiles, zones)) as roots:
         quarantine.report("accounts_without_root", span.label, roots.where(F.col("outcome") != "ok"))
         accounts = _loadable(roots)
@@ -73,7 +75,8 @@ def load_accounts(
         copies = fan_out(readings, accounts, "root_zone_id", KEY).select(*_ACCOUNT_READINGS.names)
         (
             copies.withColumn("bucket", _bucket(F.col("account_id")))
-            .orderBy("bucket", "account_id", *KEY)
+            .hint("rebalance", "bucket")
+            .sortWithinPartitions("bucket", "account_id")
             .write.partitionBy("bucket")
             .option("partitionOverwriteMode", "static")
             .parquet(path, mode="overwrite")

@@ -28,7 +28,7 @@ def log_outcomes(logs: DataFrame, devices: DataFrame) -> DataFrame:
         .when(F.col("metric").isNull() | ~F.col("metric").isin(*METRICS), "other_metric")
         .when(~F.col("is_named"), "no_zone_or_name")
         .when(~all_filled(*TIME_COLUMNS), "no_time")
-        .when(is_numeric(F.col("raw_value")), "usable")
+        .when(is_numeric("raw_value"), "usable")
         .otherwise("not_numeric")
     )
     return logs.join(register, "device_id", "left").select(*logs.columns, outcome.alias("outcome"))
@@ -67,24 +67,21 @@ def store_reconciliation(logs: DataFrame, devices: DataFrame, readings: DataFram
 
 def discarded_corrections(logs: DataFrame, devices: DataFrame) -> DataFrame:
     """The metrics whose latest value for an instant is not the one that its first delivery gave the reading."""
-
-    def versions(metric: str, column: str) -> Column:
-        sent_at = F.when(all_filled(column), F.col("update_time"))
-        return F.struct(
-            F.lit(metric).alias("metric"),
-            F.min_by(column, "update_time").alias("kept_value"),
-            F.max_by(column, sent_at).alias("latest_value"),
-            F.max(sent_at).alias("latest_update"),
-        )
-
-    per_metric = F.array(*(versions(metric, column) for metric, column in METRIC_COLUMNS.items()))
+    versions = ", ".join(
+        f"""named_struct(
+            'metric', '{metric}',
+            'kept_value', min_by({column}, update_time),
+            'latest_value', max_by({column}, update_time) FILTER (WHERE {column} IS NOT NULL),
+            'latest_update', max(update_time) FILTER (WHERE {column} IS NOT NULL))"""
+        for metric, column in METRIC_COLUMNS.items()
+    )
     return (
         pivot_metrics(usable_samples(logs, devices))
         .groupBy(*KEY)
-        .agg(F.count("*").alias("deliveries"), per_metric.alias("versions"))
-        .where(F.col("deliveries") > 1)
+        .agg(F.count("*").alias("deliveries"), F.expr(f"array({versions}) AS versions"))
+        .where("deliveries > 1")
         .select(*KEY, F.inline("versions"))
-        .where(all_filled("latest_value") & ~F.col("kept_value").eqNullSafe(F.col("latest_value")))
+        .where("latest_value IS NOT NULL AND kept_value IS DISTINCT FROM latest_value")
     )
 
 
@@ -99,16 +96,16 @@ def late_arrival_audit(logs: DataFrame) -> DataFrame:
     delays = materialize(
         values.distinct()
         .groupBy("device_id", seconds_between(event, update).alias("delay"))
-        .agg(F.count("*").alias("values"), F.count_if(missed).alias("missed"))
+        .agg(F.count("*").alias("value_count"), F.count_if(missed).alias("missed"))
     )
     counts = delays.groupBy("device_id").agg(
-        F.sum("values").alias("value_count"),
-        F.sum(F.when(delay < 0, F.col("values")).otherwise(0)).alias("early_count"),
+        F.sum("value_count").alias("value_count"),
+        F.sum(F.when(delay < 0, F.col("value_count")).otherwise(0)).alias("early_count"),
         F.sum("missed").alias("missed_count"),
         F.max(delay).alias("max_delay"),
     )
     median = F.col("median").alias("median_delay")
-    audited = counts.join(exact_median(delays, ["device_id"], "delay", "values"), "device_id")
+    audited = counts.join(exact_median(delays, ["device_id"], "delay", "value_count"), "device_id")
     return audited.select("device_id", "value_count", "early_count", "missed_count", median, "max_delay")
 
 
@@ -160,7 +157,7 @@ def metric_coverage(logs: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("metric")
         .agg(
             F.count("*").alias("row_count"),
-            F.count(F.when(is_numeric(F.col("raw_value")), 1)).alias("numeric_count"),
+            F.count(F.when(is_numeric("raw_value"), 1)).alias("numeric_count"),
             F.count_distinct("device_id").alias("device_count"),
             *_first_and_last("event_time"),
         )

@@ -61,12 +61,11 @@ def segment_catalog(files: DataFrame) -> DataFrame:
 
 def segment_gaps(files: DataFrame) -> DataFrame:
     """The stretches between a folder's first and last segment that none of its segment names covers."""
-    start, end = F.col("segment_start"), F.col("segment_end")
-    cover = cover_counts(_with_named_range(files), ["folder"], start, end, {"segments": F.lit(True)})
-    gaps = flagged_runs(cover, ["folder"], F.col("total_segments") == 0).where(F.col("run_end").isNotNull())
-    return gaps.select("folder", F.col("run_start").alias("gap_start"), F.col("run_end").alias("gap_end"))
+    cover = cover_counts(_with_named_range(files), ["folder"], "segment_start", "segment_end", {"segments": "true"})
+    gaps = flagged_runs(cover, ["folder"], "total_segments = 0").where("run_end IS NOT NULL")
+    return gaps.selectExpr("folder", "run_start AS gap_start", "run_end AS gap_end")
 
 
 def _with_named_range(files: DataFrame) -> DataFrame:
-    start, end = segment_range(F.col("file_name"))
+    start, end = segment_range("file_name")
     return with_columns_once(files, {"segment_start": start, "segment_end": end})

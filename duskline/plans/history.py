@@ -8,10 +8,19 @@ from duskline.operators.filters import all_filled
 from duskline.operators.ordering import number_rows
 from duskline.operators.timelines import activity_spans, flagged_runs, silences
 from duskline.ranges import LOOK_BACK_SECONDS
-from duskline.schemas import LAMP
+from duskline.schemas import KEY, LAMP
 from duskline.sources.replies import read_devices
 
-_COUNTERS = ("energy", "running_hours")
+_COUNTERS = ("energy", "hours")
+
+# What the steps of the two counters at one reading add to their day.
+_SHARES_OF_STEP = {
+    "energy_used": "greatest(energy_step, 0)",
+    "hours_run": "greatest(hours_step, 0)",
+    "restart_count": "IF(energy_step < 0, 1, 0) + IF(hours_step < 0, 1, 0)",
+    "stepping_readings": "IF(energy_step IS NULL AND hours_step IS NULL, 0, 1)",
+}
+
 _TRACKED_ATTRIBUTES = ("zone_path", "lamp_name", "category")
 
 
@@ -21,48 +30,33 @@ def daily_energy_and_hours(readings: DataFrame) -> DataFrame:
     A step belongs to the date of the later reading. A step down is a restart of the counter and adds nothing.
     Steps are taken within each day first; only the one across midnight needs the lamp's other days.
     """
-    earlier_today = Window.partitionBy(*LAMP, "event_date").orderBy("event_time")
-    earlier_days = Window.partitionBy(*LAMP).orderBy("event_date")
-
-    def previous(column: str, window: WindowSpec) -> Column:
-        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    def day_of(counter: str) -> Column:
-        read_at, step = F.when(all_filled(counter), F.col("event_time")), F.col(f"{counter}_step")
-        return F.struct(
-            F.min_by(counter, read_at).alias("opening"),
-            F.max_by(counter, read_at).alias("closing"),
-            F.count(step).alias("steps"),
-            F.sum(F.greatest(step, F.lit(0))).alias("used"),
-            F.count_if(step < 0).alias("restarts"),
-        ).alias(counter)
-
-    def with_overnight_step(counter: str) -> Column:
-        day, step = F.col(counter), F.col(f"{counter}_step")
-        return F.struct(
-            ((day["steps"] > 0) | step.isNotNull()).alias("stepped"),
-            (day["used"] + F.greatest(step, F.lit(0))).alias("used"),
-            (day["restarts"] + F.when(step < 0, 1).otherwise(0)).alias("restarts"),
-        )
-
-    return (
-        readings.where(all_filled("energy") | all_filled("running_hours"))
-        .withColumn("running_hours", F.col("running_hours").cast("bigint"))
-        .withColumn("event_date", F.col("event_time").cast("date"))
-        .withColumns({f"{c}_step": F.col(c) - previous(c, earlier_today) for c in _COUNTERS})
+    within_day = Window.partitionBy(*LAMP, "event_date").orderBy("event_time")
+    across_days = Window.partitionBy(*LAMP).orderBy("event_date")
+    day_ends = [
+        F.expr(f"{pick}({counter}, event_time) FILTER (WHERE {counter} IS NOT NULL) AS {end}_{counter}")
+        for counter in _COUNTERS
+        for end, pick in (("first", "min_by"), ("last", "max_by"))
+    ]
+    days = (
+        readings.where("energy IS NOT NULL OR running_hours IS NOT NULL")
+        .selectExpr(*KEY, "date(event_time) AS event_date", "energy", "bigint(running_hours) AS hours")
+        .withColumns({f"{counter}_step": _step(counter, counter, within_day) for counter in _COUNTERS})
         .groupBy(*LAMP, "event_date")
-        .agg(*map(day_of, _COUNTERS))
-        .withColumns({f"{c}_step": F.col(f"{c}.opening") - previous(f"{c}.closing", earlier_days) for c in _COUNTERS})
-        .withColumns({counter: with_overnight_step(counter) for counter in _COUNTERS})
-        .where(F.col("energy.stepped") | F.col("running_hours.stepped"))
-        .select(
-            *LAMP,
-            "event_date",
-            F.col("energy.used").cast("decimal(18,1)").alias("energy_used"),
-            F.col("running_hours.used").alias("hours_run"),
-            (F.col("energy.restarts") + F.col("running_hours.restarts")).alias("restart_count"),
-        )
+        .agg(*day_ends, *(F.expr(f"sum({share}) AS {name}") for name, share in _SHARES_OF_STEP.items()))
     )
+    overnight = {f"{counter}_step": _step(f"first_{counter}", f"last_{counter}", across_days) for counter in _COUNTERS}
+    return (
+        days.withColumns(overnight)
+        .selectExpr(*LAMP, "event_date", *(f"{name} + {share} AS {name}" for name, share in _SHARES_OF_STEP.items()))
+        .where("stepping_readings > 0")
+        .drop("stepping_readings")
+        .withColumn("energy_used", F.col("energy_used").cast("decimal(18,1)"))
+    )
+
+
+def _step(value: str, earlier_value: str, window: WindowSpec) -> Column:
+    earlier_rows = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.col(value) - F.last(earlier_value, ignorenulls=True).over(earlier_rows)
 
 
 def reporting_gaps(readings: DataFrame, limit_seconds: int = LOOK_BACK_SECONDS) -> DataFrame:
@@ -83,10 +77,10 @@ def alarm_episodes(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     instants = (
         logs.where(all_filled("event_time") & F.col("raw_value").isin("true", "false"))
         .join(alarms, "metric", "left_semi")
-        .groupBy("device_id", "metric", F.col("event_time").alias("time"))
+        .groupBy("device_id", "metric", F.col("event_time").alias("instant"))
         .agg(F.bool_or(F.col("raw_value") == "true").alias("raised"))
     )
-    return flagged_runs(instants, ["device_id", "metric"], F.col("raised")).withColumnsRenamed(
+    return flagged_runs(instants, ["device_id", "metric"], "raised").withColumnsRenamed(
         {"run_start": "started_at", "run_end": "cleared_at", "run_weight": "raised_count"}
     )
 
@@ -103,18 +97,11 @@ def device_changes(listings: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*_TRACKED_ATTRIBUTES), "position").alias("new"))
     )
     numbered = number_rows(appearances, ["device_id", "fetched_at", "listing_id"], "place")
-    before = numbered.select("device_id", (F.col("place") + 1).alias("place"), F.col("new").alias("old"))
-    comparisons = [
-        F.struct(
-            F.lit(name).alias("attribute"),
-            "fetched_at",
-            F.col(f"old.{name}").alias("old_value"),
-            F.col(f"new.{name}").alias("new_value"),
-        )
-        for name in _TRACKED_ATTRIBUTES
-    ]
+    before = numbered.selectExpr("device_id", "place + 1 AS place", "new AS old")
+    pairs = ", ".join(f"'{name}', old.{name}, new.{name}" for name in _TRACKED_ATTRIBUTES)
     return (
         numbered.join(before, ["device_id", "place"])
-        .select("device_id", "listing_id", F.inline(F.array(*comparisons)))
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .selectExpr("*", f"stack({len(_TRACKED_ATTRIBUTES)}, {pairs}) AS (attribute, old_value, new_value)")
+        .where("old_value IS DISTINCT FROM new_value")
+        .select("device_id", "listing_id", "attribute", "fetched_at", "old_value", "new_value")
     )

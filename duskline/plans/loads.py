@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskline.functions.times import time_literal
+from duskline.operators.filters import named_streetlights
 from duskline.operators.readings import build_readings, dedup_readings
-from duskline.operators.storage_types import split_misfits
+from duskline.operators.storage_types import cast_storage_types, split_misfits
 from duskline.ranges import LoadCall, TimeRange
 from duskline.scratch import materialized
 from duskline.sources.csv_files import read_segments
+from duskline.sources.log_service import Transport, fetch_log_values
 from duskline.sources.replies import failed_replies, latest_devices, read_log_entries, unreadable_listings
 from duskline.stores.quarantine import Quarantine
 
@@ -49,6 +51,14 @@ def run_load(
     return merge_into(store, stamped, quarantine, call.span.label, call.span)
 
 
+def fetch_and_load(
+    transport: Transport, devices: DataFrame, store: Store, quarantine: Quarantine, call: LoadCall
+) -> LoadCounts:
+    """``run_load`` straight from the remote service. If any request fails, nothing is written."""
+    logs = fetch_log_values(named_streetlights(devices), call.span, transport)
+    return run_load(logs, devices, store, quarantine, call)
+
+
 def rerun_as_scheduled(
     logs: DataFrame, devices: DataFrame, store: Store, quarantine: Quarantine, call: LoadCall
 ) -> LoadCounts:
@@ -61,9 +71,9 @@ def rebuild_range(
     logs: DataFrame, devices: DataFrame, store: Store, quarantine: Quarantine, span: TimeRange
 ) -> LoadCounts:
     """Discard what is stored in the closed range and store what the logs say instead, even if that is nothing."""
-    with materialized(build_readings(logs.where(span.closed()), devices)) as readings:
-        fitting, misfits = split_misfits(readings)
-        counts = LoadCounts(readings.count(), quarantine.report("misfits", span.label, misfits))
+    with materialized(cast_storage_types(build_readings(logs.where(span.closed()), devices))) as checked:
+        fitting, misfits = split_misfits(checked)
+        counts = LoadCounts(checked.count(), quarantine.report("misfits", span.label, misfits))
         store.replace_range(fitting, span)
     return counts
 
@@ -87,11 +97,11 @@ def merge_into(
     store: Store, readings: DataFrame, quarantine: Quarantine, run: str, span: TimeRange | None = None
 ) -> LoadCounts:
     """Report the readings that do not fit the store and merge the rest. Without readings, write nothing."""
-    with materialized(readings) as built:
-        count = built.count()
+    with materialized(cast_storage_types(readings)) as checked:
+        count = checked.count()
         if not count:
             return LoadCounts(0, 0)
-        fitting, misfits = split_misfits(built)
+        fitting, misfits = split_misfits(checked)
         counts = LoadCounts(count, quarantine.report("misfits", run, misfits))
         store.merge(fitting, span)
     return counts

@@ -1,11 +1,10 @@
 """Column statistics of the readings, as kept with a reporting extract. Times count as epoch seconds."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskline.functions.times import epoch_seconds
 from duskline.operators.averages import in_steps
-from duskline.operators.filters import all_filled
 from duskline.operators.medians import exact_median
 from duskline.schemas import LAMP, MEASURE_COLUMNS, READING_COLUMNS, TIME_COLUMNS
 from duskline.scratch import materialize
@@ -22,91 +21,77 @@ _MAX_PARTIAL_SKETCHES = 10_000
 
 def column_profile(readings: DataFrame) -> DataFrame:
     """Exact counts, extremes and median of every column. A column without values keeps its row."""
-    values = [
-        F.struct(
-            F.lit(position).alias("position"),
-            _text(name).alias("text"),
-            _number(readings, name)[0].cast("bigint").alias("steps"),
-        )
-        for position, name in enumerate(READING_COLUMNS)
+    values, per_unit = _in_whole_steps(readings)
+    cells = [
+        f"{place}, {name}, NULL" if name in LAMP else f"{place}, NULL, {name}"
+        for place, name in enumerate(READING_COLUMNS)
     ]
-    filled = readings.select(F.inline(F.array(*values))).where(all_filled("text") | all_filled("steps"))
-    counts = materialize(filled.groupBy("position", "text", "steps").count())
-    extremes = counts.groupBy("position").agg(
+    filled = values.selectExpr(_stack(cells, "place, text, steps")).where("text IS NOT NULL OR steps IS NOT NULL")
+    counts = materialize(filled.groupBy("place", "text", "steps").count())
+    extremes = counts.groupBy("place").agg(
         F.count("*").alias("distinct_count"),
-        F.min("text").alias("min_text"),
-        F.max("text").alias("max_text"),
-        F.min("steps").alias("min"),
-        F.max("steps").alias("max"),
+        *(F.expr(f"{end}({kind}) AS {end}_{kind}") for kind in ("text", "steps") for end in ("min", "max")),
     )
-    medians = exact_median(counts.where(all_filled("steps")), ["position"], "steps", "count")
+    medians = exact_median(counts.where("steps IS NOT NULL"), ["place"], "steps", "count")
 
     sizes = [
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("non_null_count"),
-            (F.count(name) < F.count("*")).alias("has_nulls"),
-            F.lit(_number(readings, name)[1]).alias("per_unit"),
-        )
-        for position, name in enumerate(READING_COLUMNS)
+        f"{place}, '{name}', count({name}), count({name}) < count(*), {per_unit[name]}"
+        for place, name in enumerate(READING_COLUMNS)
     ]
+    columns = readings.selectExpr(_stack(sizes, "place, column_name, non_null_count, has_nulls, per_unit"))
     return (
-        readings.select(F.inline(F.array(*sizes)))
-        .join(extremes, "position", "left")
-        .join(medians, "position", "left")
-        .select(
+        columns.join(extremes, "place", "left")
+        .join(medians, "place", "left")
+        .selectExpr(
             "column_name",
             "non_null_count",
             "has_nulls",
-            F.zeroifnull("distinct_count").alias("distinct_count"),
+            "zeroifnull(distinct_count) AS distinct_count",
             "min_text",
             "max_text",
-            *((F.col(name) / F.col("per_unit")).alias(f"{name}_number") for name in ("min", "max", "median")),
+            "min_steps / per_unit AS min_number",
+            "max_steps / per_unit AS max_number",
+            "median / per_unit AS median_number",
         )
     )
 
 
 def column_profile_approx(readings: DataFrame) -> DataFrame:
     """Every column's exact count with a sketched distinct count and median, in one pass without a sort."""
+    values, per_unit = _in_whole_steps(readings)
 
-    def statistics(name: str) -> Column:
-        steps, per_unit = _number(readings, name)
-        sketch = F.hll_sketch_agg(F.when(all_filled(name), F.xxhash64(name)), _SKETCH_BITS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("non_null_count"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-            (F.percentile_approx(steps, 0.5, _QUANTILE_ACCURACY) / per_unit).alias("approx_median"),
-        )
+    def statistics(name: str) -> str:
+        sketch = f"hll_sketch_agg(xxhash64({name}), {_SKETCH_BITS}) FILTER (WHERE {name} IS NOT NULL)"
+        median = f"percentile_approx({name}, 0.5, {_QUANTILE_ACCURACY}) / {per_unit[name]}"
+        return f"'{name}', count({name}), hll_sketch_estimate({sketch}), {'NULL' if name in LAMP else median}"
 
-    return readings.coalesce(_MAX_PARTIAL_SKETCHES).select(F.inline(F.array(*map(statistics, READING_COLUMNS))))
+    rows = _stack(list(map(statistics, READING_COLUMNS)), "column_name, non_null_count, approx_distinct, approx_median")
+    return values.coalesce(_MAX_PARTIAL_SKETCHES).selectExpr(rows)
 
 
 def zone_quartiles_approx(readings: DataFrame) -> DataFrame:
     """Sketched quartiles of every measure per zone, weighted by rows; each is a value that occurs."""
     summaries = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("double"), [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias("cuts"),
-        )
+        f"'{name}', count({name}), percentile_approx(double({name}), array(0.25, 0.5, 0.75), {_QUANTILE_ACCURACY})"
         for name in MEASURE_COLUMNS
     ]
-    names = ("lower_quartile", "median", "upper_quartile")
-    quartiles = [F.get("cuts", place).alias(name) for place, name in enumerate(names)]
-    zones = readings.groupBy("zone_path").agg(F.inline(F.array(*summaries)))
-    return zones.where(F.col("value_count") > 0).select("zone_path", "measure", "value_count", *quartiles)
+    return (
+        readings.groupBy("zone_path")
+        .agg(F.expr(_stack(summaries, "measure, value_count, cuts")))
+        .where("value_count > 0")
+        .selectExpr("* EXCEPT (cuts)", "cuts[0] AS lower_quartile", "cuts[1] AS median", "cuts[2] AS upper_quartile")
+    )
 
 
-def _text(name: str) -> Column:
-    return F.col(name) if name in LAMP else F.lit(None).cast("string")
+def _in_whole_steps(readings: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Stored readings with every time and measure as a whole number, and each column's steps per unit."""
+    numbers = {name: epoch_seconds(F.col(name)) for name in TIME_COLUMNS}
+    per_unit = dict.fromkeys(READING_COLUMNS, 1)
+    for name in MEASURE_COLUMNS:
+        steps, per_unit[name] = in_steps(readings, name)
+        numbers[name] = F.expr(f"bigint({steps})")
+    return readings.withColumns(numbers), per_unit
 
 
-def _number(readings: DataFrame, name: str) -> tuple[Column, float]:
-    """A stored column as whole steps, null for text, and the number of steps in one unit."""
-    if name in LAMP:
-        return F.lit(None).cast("double"), 1.0
-    if name in TIME_COLUMNS:
-        return epoch_seconds(F.col(name)), 1.0
-    return in_steps(readings, name)
+def _stack(rows: list[str], columns: str) -> str:
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"

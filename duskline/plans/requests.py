@@ -1,6 +1,6 @@
 """Planning from the record of load calls and log requests: what was asked for, how big it is, what is missing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskline.functions.segment_names import segment_name
@@ -10,7 +10,6 @@ from duskline.operators.readings import union_batches
 from duskline.operators.slices import day_slices
 from duskline.operators.timelines import cover_counts, flagged_runs, running_totals
 from duskline.ranges import HISTORY_START, LOOK_BACK_SECONDS
-from duskline.scratch import materialize
 from duskline.sources.replies import is_good_reply
 
 
@@ -20,27 +19,23 @@ def resolve_load_ranges(requests: DataFrame) -> DataFrame:
     ``outcome`` is 'bad_from', 'bad_to', 'reversed' or 'ok'. Only an accepted call has a ``mode``, a range
     and, if it is a backfill, the ``segment`` that a CSV store would write.
     """
-    start, end = F.col("given_start"), F.col("given_end")
-    given = {"given_start": parse_time(F.col("from_text"), "/"), "given_end": parse_time(F.col("to_text"), "/")}
-    outcome = (
-        F.when((F.col("from_text") != "") & start.isNull(), "bad_from")
-        .when((F.col("to_text") != "") & end.isNull(), "bad_to")
-        .when(end < start, "reversed")
-        .otherwise("ok")
+    given = {"given_start": parse_time("from_text", "/"), "given_end": parse_time("to_text", "/")}
+    outcome = F.expr(
+        """CASE WHEN from_text != '' AND given_start IS NULL THEN 'bad_from'
+            WHEN to_text != '' AND given_end IS NULL THEN 'bad_to'
+            WHEN given_end < given_start THEN 'reversed' ELSE 'ok' END"""
     )
-    backfill = start.isNotNull() | end.isNotNull()
-    range_end = F.coalesce(end, floor_hour(F.col("submitted_at")))
-    default_start = F.when(backfill, time_literal(HISTORY_START))
-    range_start = F.coalesce(start, default_start, add_seconds(range_end, -LOOK_BACK_SECONDS))
+    backfill, accepted = F.expr("given_start IS NOT NULL OR given_end IS NOT NULL"), outcome == "ok"
+    end = F.coalesce("given_end", floor_hour(F.col("submitted_at")))
+    start = F.coalesce("given_start", F.when(backfill, time_literal(HISTORY_START)), add_seconds(end, -LOOK_BACK_SECONDS))
     resolved = {
         "mode": F.when(backfill, "backfill").otherwise("scheduled"),
-        "range_start": range_start,
-        "range_end": range_end,
-        "segment": F.when(backfill, segment_name(range_start, range_end)),
+        "range_start": start,
+        "range_end": end,
+        "segment": F.when(backfill, segment_name(start, end)),
     }
-    if_accepted = [F.when(outcome == "ok", value).alias(name) for name, value in resolved.items()]
-    calls = with_columns_once(requests, given)
-    return calls.select("request_id", "account_id", outcome.alias("outcome"), *if_accepted)
+    if_accepted = [F.when(accepted, value).alias(name) for name, value in resolved.items()]
+    return with_columns_once(requests, given).select("request_id", "account_id", outcome.alias("outcome"), *if_accepted)
 
 
 def request_slices(requests: DataFrame) -> DataFrame:
@@ -55,50 +50,39 @@ def load_range_sizes(requests: DataFrame, readings: DataFrame) -> DataFrame:
     between the running totals at its end and just before its start. Its dates are those that have had their
     first reading by the end, less those that had their last before the start.
     """
-    start, end, time = F.col("range_start"), F.col("range_end"), F.col("time")
-    ranges = resolve_load_ranges(requests).where(start <= end).select("request_id", start, end)
-    probes = ranges.select("*", F.posexplode(F.array(add_seconds(start, -1), end)).alias("side", "time"))
-
-    seconds = readings.groupBy(F.col("event_time").alias("time")).agg(F.count("*").alias("rows"))
-    days = seconds.groupBy(time.cast("date")).agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    marks = union_batches(
-        seconds,
-        days.select(F.col("first").alias("time"), F.lit(1).alias("days_begun")),
-        days.select(F.col("last").alias("time"), F.lit(1).alias("days_ended")),
-        probes.select(time),
+    ranges = resolve_load_ranges(requests).where("range_start <= range_end")
+    probed_times = F.array(add_seconds(F.col("range_start"), -1), "range_end")
+    probes = ranges.select("*", F.posexplode(probed_times).alias("is_end", "instant"))
+
+    seconds = readings.groupBy(F.col("event_time").alias("instant")).agg(F.count("*").alias("readings"))
+    days = seconds.groupBy(F.to_date("instant")).agg(F.min("instant").alias("first"), F.max("instant").alias("last"))
+    day_marks = days.selectExpr("stack(2, first, 1, 0, last, 0, 1) AS (instant, days_begun, days_ended)")
+    marks = union_batches(seconds, day_marks, probes.select("instant")).fillna(0)
+    totals = running_totals(marks, [], ["readings", "days_begun", "days_ended"])
+    return (
+        probes.join(totals, "instant")
+        .groupBy("request_id", "range_start", "range_end")
+        .agg(
+            F.expr("sum(IF(is_end = 1, total_readings, -total_readings)) AS stored_rows"),
+            F.expr("sum(IF(is_end = 1, total_days_begun, -total_days_ended)) AS stored_days"),
+        )
+        .withColumn("stored_days", F.expr("IF(stored_rows > 0, stored_days, 0)"))
     )
-    totals = running_totals(marks.fillna(0), [], ["rows", "days_begun", "days_ended"])
-
-    def total_at(side: int, name: str) -> Column:
-        return F.max(F.when(F.col("side") == side, F.col(f"total_{name}")))
-
-    stored_rows = total_at(1, "rows") - total_at(0, "rows")
-    stored_days = F.when(stored_rows > 0, total_at(1, "days_begun") - total_at(0, "days_ended")).otherwise(0)
-    sized = probes.join(totals, "time").groupBy(*ranges.columns)
-    return sized.agg(stored_rows.alias("stored_rows"), stored_days.alias("stored_days"))
 
 
 def account_load_coverage(requests: DataFrame) -> DataFrame:
     """The unbroken stretches of time that each account's calls have asked for; touching ranges join."""
-    start, end = F.col("range_start"), F.col("range_end")
-    cover = cover_counts(resolve_load_ranges(requests), ["account_id"], start, end, {"calls": F.lit(True)})
-    return flagged_runs(cover, ["account_id"], F.col("total_calls") > 0, F.col("opened")).select(
-        "account_id",
-        F.col("run_start").alias("covered_from"),
-        F.col("run_end").alias("covered_to"),
-        F.col("run_weight").alias("request_count"),
+    cover = cover_counts(resolve_load_ranges(requests), ["account_id"], "range_start", "range_end", {"calls": "true"})
+    return flagged_runs(cover, ["account_id"], "total_calls > 0", weight="opened").withColumnsRenamed(
+        {"run_start": "covered_from", "run_end": "covered_to", "run_weight": "request_count"}
     )
 
 
 def refetch_plan(responses: DataFrame) -> DataFrame:
     """Per device, the closed spans that a failed request asked for and that no good reply covers."""
-    judged = with_columns_once(responses, {"is_good": is_good_reply()})
-    asked = judged.withColumn("device_id", F.explode("device_ids")).where(F.col("device_id").isNotNull())
-    kinds = {"good": F.col("is_good"), "failed": ~F.col("is_good")}
-    cover = cover_counts(asked, ["device_id"], F.col("range_from"), add_seconds(F.col("range_to"), 1), kinds)
-    missing = (F.col("total_failed") > 0) & (F.col("total_good") == 0)
-    return flagged_runs(cover, ["device_id"], missing).select(
-        "device_id",
-        F.col("run_start").alias("missing_from"),
-        add_seconds(F.col("run_end"), -1).alias("missing_to"),
+    judged = with_columns_once(responses, {"is_good": is_good_reply(), "until": add_seconds(F.col("range_to"), 1)})
+    asked = judged.withColumn("device_id", F.explode("device_ids")).where("device_id IS NOT NULL")
+    cover = cover_counts(asked, ["device_id"], "range_from", "until", {"good": "is_good", "failed": "NOT is_good"})
+    return flagged_runs(cover, ["device_id"], "total_failed > 0 AND total_good = 0").select(
+        "device_id", F.col("run_start").alias("missing_from"), add_seconds(F.col("run_end"), -1).alias("missing_to")
     )

@@ -20,6 +20,8 @@ from duskline.schemas import LAMP
 
 Zones = Collection[str] | None
 
+LAMP_HOUR = (*LAMP, "hour_start")
+
 # The filters with which the sheets open. They keep out unlit lamps and faulty sensors.
 REPORT_PERIOD = TimeRange(datetime(2015, 3, 22), datetime(2016, 1, 5, 23, 59, 59))
 WORKING_TEMPERATURE = MeasureRange("temperature", Decimal("19.6"), Decimal("62.0"))
@@ -50,27 +52,27 @@ def all_averages(readings: DataFrame, zones: Zones = None, period: TimeRange | N
 
 def current_by_lamp_over_time(readings: DataFrame, zones: Zones = None) -> DataFrame:
     """Mean current per lamp and calendar hour."""
-    return _mean_sheet(readings, zones, [*LAMP, "hour_start"], "current_amps")
+    return _mean_sheet(readings, zones, LAMP_HOUR, "current_amps")
 
 
 def power_factor_by_lamp_over_time(readings: DataFrame, zones: Zones = None) -> DataFrame:
     """Mean power factor per lamp and calendar hour."""
-    return _mean_sheet(readings, zones, [*LAMP, "hour_start"], "power_factor")
+    return _mean_sheet(readings, zones, LAMP_HOUR, "power_factor")
 
 
 def power_by_lamp_over_time(readings: DataFrame, zones: Zones = None) -> DataFrame:
     """Mean metered power per lamp and calendar hour."""
-    return _mean_sheet(readings, zones, [*LAMP, "hour_start"], "metered_power")
+    return _mean_sheet(readings, zones, LAMP_HOUR, "metered_power")
 
 
 def temperature_by_lamp_over_time(readings: DataFrame, zones: Zones = None) -> DataFrame:
     """Mean temperature per lamp and calendar hour."""
-    return _mean_sheet(readings, zones, [*LAMP, "hour_start"], "temperature")
+    return _mean_sheet(readings, zones, LAMP_HOUR, "temperature")
 
 
 def voltage_by_lamp_over_time(readings: DataFrame, zones: Zones = None) -> DataFrame:
     """Mean mains voltage per lamp and calendar hour."""
-    return _mean_sheet(readings, zones, [*LAMP, "hour_start"], "main_voltage")
+    return _mean_sheet(readings, zones, LAMP_HOUR, "main_voltage")
 
 
 def temperature_by_hour_of_day(readings: DataFrame, zones: Zones = None) -> DataFrame:

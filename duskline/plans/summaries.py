@@ -46,10 +46,8 @@ def monthly_hour_profile(readings: DataFrame) -> DataFrame:
 
 def yearly_totals(readings: DataFrame) -> DataFrame:
     """Per zone and year, the count of names and the plain sum of every measure."""
-    sums = [
-        (F.sum(measure) if measure == "running_hours" else total(readings, measure)).alias(f"sum_{measure}")
-        for measure in MEASURE_COLUMNS
-    ]
+    whole_hours = F.sum("running_hours").alias("sum_running_hours")
+    sums = [whole_hours if measure == "running_hours" else total(readings, measure) for measure in MEASURE_COLUMNS]
     years = readings.groupBy(*dimensions(["zone_path", "event_year"]))
     return years.agg(F.count("lamp_name").alias("name_count"), *sums)
 
@@ -69,23 +67,17 @@ def zone_subtree_averages(readings: DataFrame) -> DataFrame:
 
     Readings are reduced to sums and counts per zone and day before those are copied to the levels above.
     """
-    steps = {measure: in_steps(readings, measure) for measure in MEASURE_COLUMNS}
-    parts = {"record_count": F.count("*")}
-    for measure, (amount, _) in steps.items():
-        parts |= {f"sum_{measure}": F.sum(amount), f"count_{measure}": F.count(measure)}
-    zone_days = (
+    parts, means = {"record_count": "count(*)"}, []
+    for name in MEASURE_COLUMNS:
+        steps, per_unit = in_steps(readings, name)
+        parts |= {f"sum_{name}": f"sum({steps})", f"count_{name}": f"count({name})"}
+        means.append(F.expr(f"try_divide(sum(sum_{name}), double(sum(count_{name})) * {per_unit}) AS mean_{name}"))
+    return (
         readings.groupBy(*dimensions([*LAMP, "event_date"]))
-        .agg(*(part.alias(name) for name, part in parts.items()))
+        .agg(*(F.expr(f"{part} AS {name}") for name, part in parts.items()))
         .groupBy("zone_path", "event_date")
-        .agg(F.count("*").alias("lamp_count"), *(F.sum(name).alias(name) for name in parts))
-    )
-    depths = F.sequence(F.lit(1), F.size(F.split("zone_path", "/")))
-    means = [
-        F.try_divide(F.sum(f"sum_{measure}"), F.sum(f"count_{measure}") * per_unit).alias(f"mean_{measure}")
-        for measure, (_, per_unit) in steps.items()
-    ]
-    return (
-        zone_days.withColumn("depth", F.explode(depths))
-        .groupBy(F.expr("substring_index(zone_path, '/', depth)").alias("subtree"), "event_date", "depth")
+        .agg(F.count("*").alias("lamp_count"), *(F.expr(f"sum({name}) AS {name}") for name in parts))
+        .selectExpr("*", "explode(sequence(1, size(split(zone_path, '/')))) AS depth")
+        .groupBy(F.expr("substring_index(zone_path, '/', depth) AS subtree"), "event_date", "depth")
         .agg(F.sum("lamp_count").alias("lamp_count"), F.sum("record_count").alias("record_count"), *means)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskline.concurrency import run_together
+from duskline.folders import Folder
 from duskline.functions.numbers import format_measure
 from duskline.operators.averages import averages, stack_measures
 from duskline.operators.boxes import BOX_COLUMNS, box_points, box_summary, distinct_points, peel_outliers
@@ -19,13 +20,18 @@ from duskline.scratch import materialized
 
 Sheet = Callable[[DataFrame], DataFrame]
 
+# The sheets of one measure per lamp and hour. A refresh computes all five in one aggregation.
+_OVER_TIME = {
+    sheets.current_by_lamp_over_time: "current_amps",
+    sheets.power_factor_by_lamp_over_time: "power_factor",
+    sheets.power_by_lamp_over_time: "metered_power",
+    sheets.temperature_by_lamp_over_time: "temperature",
+    sheets.voltage_by_lamp_over_time: "main_voltage",
+}
+
 SHEETS: tuple[Sheet, ...] = (
     sheets.all_averages,
-    sheets.current_by_lamp_over_time,
-    sheets.power_factor_by_lamp_over_time,
-    sheets.power_by_lamp_over_time,
-    sheets.temperature_by_lamp_over_time,
-    sheets.voltage_by_lamp_over_time,
+    *_OVER_TIME,
     sheets.temperature_by_hour_of_day,
     sheets.voltage_by_lamp_by_hour,
     sheets.driver_temp_by_lamp,
@@ -53,13 +59,18 @@ def refresh_workbook(readings: DataFrame, path: str, zones: sheets.Zones = None)
     The sheets read one frozen copy of the chosen zones, so a load that runs meanwhile cannot set them at odds.
     """
     spark = readings.sparkSession
-    with materialized(filter_zones(readings, zones).select(*KEY, *MEASURE_COLUMNS)) as frozen:
+    with (
+        materialized(filter_zones(readings, zones).select(*KEY, *MEASURE_COLUMNS)) as frozen,
+        materialized(averages(frozen, sheets.LAMP_HOUR, list(_OVER_TIME.values()))) as lamp_hours,
+    ):
 
         def refresh(sheet: Sheet) -> DataFrame:
-            table, name = sheet(frozen), sheet.__name__
+            name, measure = sheet.__name__, _OVER_TIME.get(sheet)
+            table = lamp_hours.select(*sheets.LAMP_HOUR, f"mean_{measure}") if measure else sheet(frozen)
+            Folder(spark, f"{path}/{name}").check_replaceable()
             table.write.mode("overwrite").parquet(f"{path}/{name}")
             stored = spark.read.schema(table.schema).parquet(f"{path}/{name}")
-            return stored.agg(F.lit(name).alias("sheet"), F.count("*").alias("row_count"))
+            return stored.selectExpr(f"'{name}' AS sheet", "count(*) AS row_count")
 
         return union_batches(*run_together(spark, refresh, SHEETS))
 
@@ -79,11 +90,8 @@ def zone_overview(readings: DataFrame, zones: sheets.Zones = None) -> DataFrame:
     panels = {
         "averages": sheets.all_averages(chosen),
         "power": stack_measures(boxes.withColumnRenamed("lamp_rank", "rank"), ["lamp_name"], items),
-        "scatter": points.select(
-            "lamp_name",
-            F.lit("point").alias("measure"),
-            F.col("current_amps").cast("double").alias("x"),
-            F.col("main_voltage").cast("double").alias("amount"),
+        "scatter": points.selectExpr(
+            "lamp_name", "'point' AS measure", "double(current_amps) AS x", "double(main_voltage) AS amount"
         ),
     }
     marks = union_batches(*(rows.withColumn("panel", F.lit(name)) for name, rows in panels.items()))
@@ -139,6 +147,6 @@ def format_hourly_means(readings: DataFrame) -> DataFrame:
     return averages(readings, ["zone_path", "hour_start"], ["current_amps", "power_factor"]).select(
         "zone_path",
         "hour_start",
-        format_measure(F.col("mean_current_amps")).alias("current_label"),
-        format_measure(F.col("mean_power_factor")).alias("power_factor_label"),
+        format_measure("mean_current_amps").alias("current_label"),
+        format_measure("mean_power_factor").alias("power_factor_label"),
     )

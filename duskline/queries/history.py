@@ -1,8 +1,8 @@
-"""The history of each lamp and device."""
+"""The history and health of each lamp and device."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duskline.plans import history
+from duskline.plans import health, history
 from duskline.sources.tables import read_table, read_tables
 
 
@@ -24,3 +24,18 @@ def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renames, moves and changes of category that the device listings show."""
     return history.device_changes(read_table(spark, data_dir, "device_listings"))
+
+
+def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sensors of each lamp work, and which are absent or stuck on one value."""
+    return health.sensor_health(read_table(spark, data_dir, "readings"))
+
+
+def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes in which a lamp's supply was more than a tenth off its nominal 230 V."""
+    return health.voltage_excursions(read_table(spark, data_dir, "readings"))
+
+
+def switching_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a lamp burned by daylight or stayed dark at night, judged by the rest of the fleet."""
+    return health.switching_faults(read_table(spark, data_dir, "readings"))

@@ -1,6 +1,7 @@
 """What the queries in ``history`` return, in DuckDB's SQL."""
 
 from duskline.queries import common_sql as sql
+from duskline.schemas import MEASURE_COLUMNS
 
 DAILY_ENERGY_AND_HOURS = f"""
     SELECT {sql.LAMP}, CAST(event_time AS DATE) AS event_date,
@@ -41,3 +42,32 @@ DEVICE_CHANGES = f"""
         FROM appearances)
     WINDOW history AS (PARTITION BY device_id, attribute ORDER BY fetched_at, listing_id)
     QUALIFY row_number() OVER history > 1 AND old_value IS DISTINCT FROM new_value"""
+
+SENSOR_HEALTH = " UNION ALL ".join(
+    f"""SELECT {sql.LAMP}, count(*) AS record_count, '{name}' AS measure, count({name}) AS value_count,
+        CAST(min({name}) AS DOUBLE) AS least_value, CAST(max({name}) AS DOUBLE) AS greatest_value,
+        CASE WHEN count(DISTINCT {name}) > 1 THEN 'ok' WHEN value_count >= 20 THEN 'stuck'
+            WHEN value_count = 0 AND record_count >= 20 THEN 'absent' ELSE 'unproven' END AS verdict
+    FROM readings GROUP BY {sql.LAMP}"""
+    for name in MEASURE_COLUMNS
+)
+
+VOLTAGE_EXCURSIONS = """
+    SELECT off.zone_path, off.lamp_name, min(off.event_time) AS started_at, back.event_time AS ended_at,
+        count(*) AS reading_count
+    FROM (FROM readings WHERE main_voltage NOT BETWEEN 207 AND 253) off
+    ASOF LEFT JOIN (FROM readings WHERE main_voltage BETWEEN 207 AND 253) back
+        ON off.zone_path = back.zone_path AND off.lamp_name = back.lamp_name AND off.event_time < back.event_time
+    GROUP BY ALL"""
+
+SWITCHING_FAULTS = f"""
+    WITH lamp_hours AS (
+        SELECT {sql.LAMP}, {sql.HOUR} AS hour_start,
+            avg(CAST(coalesce(metered_power >= 10, current_amps >= 0.1) AS INTEGER)) > 0.5 AS lit
+        FROM readings GROUP BY ALL HAVING lit IS NOT NULL)
+    SELECT {sql.LAMP}, CAST(hour_start AS DATE) AS event_date,
+        count(*) FILTER (lit) AS hours_lit_by_day, count(*) FILTER (NOT lit) AS hours_dark_at_night
+    FROM (
+        FROM lamp_hours
+        QUALIFY 10 * count(*) OVER (PARTITION BY hour_start, lit) <= count(*) OVER (PARTITION BY hour_start))
+    GROUP BY ALL"""

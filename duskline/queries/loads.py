@@ -11,6 +11,7 @@ from duskline.queries.workspace import CLOCK, JANUARY_BACKFILL, NEW_YEAR, SCHEDU
 from duskline.ranges import LoadCall, TimeRange, resolve_call
 from duskline.schemas import STAMPED_READINGS
 from duskline.sources.csv_files import body_lines
+from duskline.sources.log_service import archive_transport
 from duskline.sources.tables import read_tables
 from duskline.stores.parquet import ParquetStore
 from duskline.stores.partitioned import Change, DailyTable
@@ -54,7 +55,8 @@ def load_sql_store(spark: SparkSession, data_dir: str) -> DataFrame:
     logs, devices, readings = read_tables(spark, data_dir, "log_values", "devices", "readings")
     workspace = Workspace(spark)
     store = workspace.sql_store()
-    store.append(readings)
+    store.create(readings)
+    store.add_time_index()
     loads.run_load(logs, devices, store, workspace.quarantine, resolve_call(datetime(2016, 1, 15, 18, 5)))
     return store.read()
 
@@ -84,6 +86,15 @@ def load_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.read()
 
 
+def load_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after a backfill of ten days that fetches its own logs, here from the archived log."""
+    logs, devices, readings = read_tables(spark, data_dir, "log_values", "devices", "readings")
+    workspace = Workspace(spark)
+    store = workspace.parquet_store(readings)
+    loads.fetch_and_load(archive_transport(logs), devices, store, workspace.quarantine, JANUARY_BACKFILL)
+    return store.read()
+
+
 def load_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after loading the landed JSON: device listings and overlapping log replies."""
     listings, responses, readings = read_tables(spark, data_dir, "device_listings", "log_responses", "readings")

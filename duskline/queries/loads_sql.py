@@ -8,6 +8,7 @@ ZONE_AVERAGES_FROM_LOGS = f"FROM {sql.stacked_averages(sql.built())}"
 
 LOAD_INCREMENTAL = sql.store_with(sql.built(sql.LAST_24_HOURS))
 LOAD_BACKFILL = sql.store_with(sql.built(sql.JANUARY_BACKFILL))
+LOAD_FROM_SERVICE = LOAD_BACKFILL
 LOAD_BACKFILL_RESTART = sql.store_with(sql.built("event_time >= '2015-12-22' AND event_time < '2016-01-21'"))
 LOAD_AND_REFRESH_AVERAGES = sql.hourly_zone_averages(f"({LOAD_INCREMENTAL})")
 IMPORT_SEGMENTS = sql.store_with(sql.first_per_key(sql.SEGMENT_LINES))

@@ -51,7 +51,7 @@ def union_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_storage_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV readings in the stored types, with the first column of each that a store would refuse."""
     as_written = csv_files.read_readings_csv(_lines(spark, data_dir, "file_id"), measure_type="string")
-    return storage_types.cast_storage_types(as_written)
+    return storage_types.cast_storage_types(as_written).drop("as_given")
 
 
 def _lines(spark: SparkSession, data_dir: str, *identity: str) -> DataFrame:

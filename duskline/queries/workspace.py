@@ -41,15 +41,13 @@ class Workspace:
         return store
 
     def sql_store(self) -> SqlStore:
-        """A new, empty table in the database that ``spark.duskline.jdbc.url`` names.
+        """A table yet to be created in the database that ``spark.duskline.jdbc.url`` names.
 
         A local session without that setting gets the embedded Derby that ships with Spark. Only its own
         process can see such a database, so a cluster has to name a real one.
         """
         url = self.spark.conf.get(JDBC_URL_SETTING, None) or self._embedded_database()
-        store = SqlStore(self.spark, url, f"readings_{uuid4().hex[:12]}")
-        store.create()
-        return store
+        return SqlStore(self.spark, url, f"readings_{uuid4().hex[:12]}")
 
     def _embedded_database(self) -> str:
         location = urlparse(self.path("database"))

@@ -42,6 +42,11 @@ KEY = (*LAMP, "event_time")
 TIME_COLUMNS = ("event_time", "update_time")
 READING_COLUMNS = (*LAMP, *TIME_COLUMNS, *MEASURE_COLUMNS)
 
+# The least values at which a lamp counts as lit and not on standby.
+LIT_WATTS = 10
+LIT_AMPS = 0.1
+LIT_POWER_FACTOR = 0.5
+
 # The longest text, in code points, that a store accepts in a new row.
 STORED_LENGTHS = {"zone_path": 100, "lamp_name": 45}
 

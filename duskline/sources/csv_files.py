@@ -68,7 +68,7 @@ def read_segments(lines: DataFrame, window: TimeRange | None = None) -> DataFram
 
     Files are chosen by name before they are opened or split, and are then read whole.
     """
-    start, end = segment_range(F.col("file_name"))
+    start, end = segment_range("file_name")
     return read_readings_csv(lines.where(window.overlaps(start, end) if window else start.isNotNull()))
 
 
@@ -78,13 +78,11 @@ def union_by_header(lines: DataFrame) -> DataFrame:
     Cells are matched to columns by their own file's header. Columns that a file lacks are null, and those
     that readings do not have are ignored.
     """
-    names = F.col("_names")
-    usable = F.size(F.array_distinct(names)) == F.size(names)
-    for column in KEY:
-        usable &= F.array_contains(names, CSV_NAMES[column])
+    no_repeats = "size(array_distinct(_names)) = size(_names)"
+    usable = " AND ".join([no_repeats, *(f"array_contains(_names, '{CSV_NAMES[column]}')" for column in KEY)])
     headed = with_columns_once(lines, {"_names": split_cells(F.col("header"))}).where(usable)
-    places = {column: (F.array_position(names, name) - 1).cast("int") for column, name in CSV_NAMES.items()}
-    return _good(_checked(headed, places, F.size(names)), _identity(lines), "double")
+    places = {column: f"int(array_position(_names, '{name}')) - 1" for column, name in CSV_NAMES.items()}
+    return _good(_checked(headed, places, "size(_names)"), _identity(lines), "double")
 
 
 def _checked_standard(lines: DataFrame) -> DataFrame:
@@ -92,29 +90,27 @@ def _checked_standard(lines: DataFrame) -> DataFrame:
     return _checked(lines.where(F.col("header") == STANDARD_HEADER), places, len(places))
 
 
-def _checked(lines: DataFrame, places: Mapping[str, Column | int], width: Column | int) -> DataFrame:
+def _checked(lines: DataFrame, places: Mapping[str, str | int], width: str | int) -> DataFrame:
     """Add each column's cell as text, null if empty, and the line's first ``problem``, if it has one."""
-    cells = F.col("_cells")
     split = with_columns_once(lines, {"_cells": split_cells(F.col("line"))})
-    texts = split.withColumns({name: F.nullif(F.get(cells, at), F.lit("")) for name, at in places.items()})
-    problem = (
-        F.when(cells.isNull(), "bad_quoting")
-        .when(F.size(cells) != width, "wrong_cell_count")
-        .when(~all_filled(*KEY), "incomplete_key")
-    )
-    for name in TIME_COLUMNS:
-        problem = problem.when(F.col(name).isNotNull() & parse_time(F.col(name)).isNull(), f"bad_{name}")
-    for name in MEASURE_COLUMNS:
-        problem = problem.when(~is_numeric(F.col(name)), f"bad_{name}")
-    return with_columns_once(texts, {"problem": problem})
+    texts = split.selectExpr("*", *(f"nullif(get(_cells, {place}), '') AS {name}" for name, place in places.items()))
+    problems = {
+        "bad_quoting": F.isnull("_cells"),
+        "wrong_cell_count": F.expr(f"size(_cells) != {width}"),
+        "incomplete_key": ~all_filled(*KEY),
+        **{f"bad_{name}": all_filled(name) & F.isnull(parse_time(name)) for name in TIME_COLUMNS},
+        **{f"bad_{name}": ~is_numeric(name) for name in MEASURE_COLUMNS},
+    }
+    first_problem = F.coalesce(*(F.when(found, problem) for problem, found in problems.items()))
+    return with_columns_once(texts, {"problem": first_problem})
 
 
 def _good(checked: DataFrame, identity: list[str], measure_type: str) -> DataFrame:
-    return checked.where(F.col("problem").isNull()).select(
+    return checked.where("problem IS NULL").selectExpr(
         *identity,
         *LAMP,
-        *(F.col(name).try_cast("timestamp_ntz").alias(name) for name in TIME_COLUMNS),
-        *(F.col(name).try_cast(measure_type).alias(name) for name in MEASURE_COLUMNS),
+        *(f"try_cast({name} AS TIMESTAMP_NTZ) AS {name}" for name in TIME_COLUMNS),
+        *(f"try_cast({name} AS {measure_type}) AS {name}" for name in MEASURE_COLUMNS),
     )
 
 

@@ -86,9 +86,10 @@ def archive_transport(logs: DataFrame) -> Transport:
     def transport(requests: DataFrame) -> DataFrame:
         dates = F.sequence(F.col("slice_start").cast("date"), F.col("slice_end").cast("date"))
         asked = requests.withColumn("device_id", F.explode("device_ids")).withColumn("date", F.explode(dates))
+        # Spark's size estimate ignores the explosions, and could lead it to broadcast the whole fleet's requests.
         return (
             logs.withColumn("date", F.col("event_time").cast("date"))
-            .join(asked, ["device_id", "date"])
+            .join(asked.hint("shuffle_hash"), ["device_id", "date"])
             .where(F.col("event_time").between(F.col("slice_start"), F.col("slice_end")))
             .where(F.array_contains("metrics", F.col("metric")))
         )

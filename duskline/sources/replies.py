@@ -25,14 +25,14 @@ def read_devices(listings: DataFrame) -> DataFrame:
     """One row per object of every readable device listing, with its ``position`` there."""
     carried = _carried(listings)
     objects = F.posexplode(json_objects(F.col("body"), _DEVICE_FIELDS)).alias("position", "item")
-    return listings.select(*carried, objects).select(
+    return listings.select(*carried, objects).selectExpr(
         *carried,
         "position",
-        F.col("item.id").alias("device_id"),
-        F.col("item.geoZoneNamesPath").alias("zone_path"),
-        F.col("item.categoryStrId").alias("category"),
-        F.col("item.idOnController").alias("id_on_controller"),
-        F.col("item.name").alias("lamp_name"),
+        "item.id AS device_id",
+        "item.geoZoneNamesPath AS zone_path",
+        "item.categoryStrId AS category",
+        "item.idOnController AS id_on_controller",
+        "item.name AS lamp_name",
     )
 
 
@@ -65,8 +65,8 @@ def read_log_entries(responses: DataFrame, strict: bool = False) -> DataFrame:
     items = responses.select(*carried, F.explode(objects).alias("item"))
     fields = {
         "device_id": F.col("item.deviceId"),
-        "event_time": parse_time(F.col("item.eventTime")),
-        "update_time": parse_time(F.col("item.updateTime")),
+        "event_time": parse_time("item.eventTime"),
+        "update_time": parse_time("item.updateTime"),
         "metric": F.col("item.name"),
         "raw_value": F.col("item.value"),
         "status": F.col("item.status"),
@@ -76,7 +76,7 @@ def read_log_entries(responses: DataFrame, strict: bool = False) -> DataFrame:
 
 def read_log_values(responses: DataFrame, strict: bool = False) -> DataFrame:
     """``read_log_entries`` with ``amount``, the value as a number where it is one."""
-    return read_log_entries(responses, strict).withColumn("amount", parse_number(F.col("raw_value")))
+    return read_log_entries(responses, strict).withColumn("amount", parse_number("raw_value"))
 
 
 def failed_replies(responses: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+    """The rows of a table as a stream of the Parquet files that land in the folder ``inbox``."""
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of one folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duskline.folders import Folder
 from duskline.operators.ordering import number_blocks
 from duskline.schemas import KEY, READING_COLUMNS, STORED_READINGS
 from duskline.stores.csv_format import csv_writer, read_written_csv
@@ -10,6 +11,7 @@ from duskline.stores.csv_format import csv_writer, read_written_csv
 
 def write_snapshot(readings: DataFrame, path: str) -> None:
     """Replace the Parquet extract at ``path`` with all the readings."""
+    Folder(readings.sparkSession, path).check_replaceable()
     readings.select(*READING_COLUMNS).write.mode("overwrite").parquet(path)
 
 
@@ -20,6 +22,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def export_sorted(readings: DataFrame, path: str) -> None:
     """Replace the export at ``path`` with standard CSV files that, in name order, are sorted by key."""
+    Folder(readings.sparkSession, path).check_replaceable()
     csv_writer(readings.select(*READING_COLUMNS).orderBy(*KEY)).mode("overwrite").save(path)
 
 

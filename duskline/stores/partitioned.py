@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duskline.folders import Folder, NewFolder
+from duskline.operators.columns import no_rows
 from duskline.scratch import written
 
 _PENDING = "_pending"
@@ -149,7 +150,7 @@ class PartitionedTable:
 
     def _read_published(self, partitions: Collection[str]) -> DataFrame:
         if not partitions:
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         return self._scan([self._partition_path(name) for name in sorted(partitions)]).select(*self.schema.names)
 
     def _write_partitions(self, rows: DataFrame, mode: str) -> None:
@@ -158,13 +159,9 @@ class PartitionedTable:
         writer.option("partitionOverwriteMode", "dynamic").mode(mode).save(self.folder.path)
 
     def _write_empty(self, partition: str) -> None:
-        writer = self._writer(self._no_rows().drop(self.partition_column))
+        writer = self._writer(no_rows(self.spark, self.schema).drop(self.partition_column))
         writer.mode("overwrite").save(self._partition_path(partition))
 
-    def _no_rows(self) -> DataFrame:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*columns).limit(0)
-
     def _partition_path(self, partition: str) -> str:
         return self.folder.child(f"{self.partition_column}={partition}")
 

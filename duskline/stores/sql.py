@@ -1,8 +1,8 @@
 """Readings in a table of a SQL database, reached through JDBC.
 
-Tasks commit one by one and may run twice, so they never write to the table itself. They fill a staging table,
-and a single transaction in the database then deletes and inserts. A failure at any point leaves the stored
-rows as they were.
+Tasks commit one by one and may run twice, so they never write to a table that is in use. They fill a staging
+table, and a single transaction in the database then deletes and inserts. A failure at any point leaves the
+stored rows as they were.
 """
 
 from collections.abc import Iterator, Mapping
@@ -12,14 +12,17 @@ from functools import cached_property
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from duskline.operators.columns import no_rows
 from duskline.ranges import TimeRange
-from duskline.schemas import KEY, LAMP, READING_COLUMNS, STORED_READINGS
+from duskline.schemas import KEY, LAMP, READING_COLUMNS, STORED_READINGS, TIME_COLUMNS
+from duskline.scratch import materialized
 
 _TEXT_TYPES = ", ".join(f"{name} VARCHAR(4000)" for name in LAMP)
 _LAST_SECOND = time(23, 59, 59)
+_FILL_ATTEMPTS = 5
 
 
 class SqlStore:
@@ -43,25 +46,28 @@ class SqlStore:
         self.properties = dict(properties or {})
         self.connections = connections
 
-    def create(self) -> None:
-        """Create the empty table with the stored types, and the index by which ranges are found."""
-        self._write(self.spark.createDataFrame([], STORED_READINGS).limit(0), self.table)
-        index = f"by_time_{uuid4().hex[:12]}"
-        self._transact(f"CREATE INDEX {index} ON {self.table} ({self._quoted('event_time')})")
+    def create(self, readings: DataFrame | None = None) -> None:
+        """Create the table with the stored types, empty or with its first readings. Fails if it exists."""
+        self._write(no_rows(self.spark, STORED_READINGS), self.table, "errorifexists")
+        if readings is not None:
+            self._fill(self.table, readings)
+
+    def add_time_index(self) -> None:
+        """Add the index by which ranges are found. After a bulk load is much quicker than before it."""
+        self._transact(f"CREATE INDEX by_time_{uuid4().hex[:12]} ON {self.table} ({self._quoted('event_time')})")
 
     def read(self, span: TimeRange | None = None) -> DataFrame:
         """The readings of the closed range, or all of them, fetched in parallel with one query per day."""
         in_span = self._within(span) if span else "1 = 1"
-        day = f"CAST({self._quoted('event_time')} AS DATE)"
-        stored_days = f"(SELECT DISTINCT {day} AS event_date FROM {self.table} WHERE {in_span}) stored_days"
+        date = f"CAST({self._quoted('event_time')} AS DATE)"
         days = [
-            TimeRange(datetime.combine(date, time.min), datetime.combine(date, _LAST_SECOND))
-            for (date,) in self.spark.read.jdbc(self.url, stored_days, properties=self.properties).collect()
+            TimeRange(datetime.combine(day, time.min), datetime.combine(day, _LAST_SECOND))
+            for (day,) in self._select(f"SELECT DISTINCT {date} AS event_date FROM {self.table} WHERE {in_span}")
         ]
         predicates = [f"{self._within(day)} AND {in_span}" for day in days] or [in_span]
-        options = {**self.properties, "preferTimestampNTZ": "true", "pushDownPredicate": "false"}
+        options = {"fetchsize": "10000", **self.properties, "preferTimestampNTZ": "true", "pushDownPredicate": "false"}
         rows = self.spark.read.jdbc(self.url, self.table, predicates=predicates, properties=options)
-        return rows.coalesce(self.connections).to(STORED_READINGS)
+        return self._shift_times(rows.coalesce(self.connections).to(STORED_READINGS), "UTC", self._jvm_zone)
 
     def append(self, readings: DataFrame) -> None:
         """Insert the readings, all or none, and leave earlier rows alone."""
@@ -75,34 +81,55 @@ class SqlStore:
 
     def merge(self, readings: DataFrame, span: TimeRange | None = None) -> None:
         """Add the readings whose key is not stored; ``span`` is the range they lie in, where that is known."""
-        stored = self.read(span)
-        absent = readings.select(*READING_COLUMNS).join(stored, list(KEY), "left_anti")
-        if span:
-            self.replace_range(stored.unionByName(absent), span)
-        else:
-            self.append(absent)
+        with materialized(self.read(span)) as stored:
+            absent = readings.select(*READING_COLUMNS).join(stored, list(KEY), "left_anti")
+            if span:
+                self.replace_range(stored.unionByName(absent), span)
+            else:
+                self.append(absent)
 
     @contextmanager
     def _staged(self, readings: DataFrame) -> Iterator[str]:
-        """Fill a staging table, and give the statement that copies each of its readings into the store once."""
-        staging = f"{self.table}_{uuid4().hex[:12]}"
-        # DISTINCT removes what a repeated task wrote twice. The hash stops it from taking "01 " for "01".
-        rows = readings.select(F.xxhash64(*KEY).alias("key_hash"), *READING_COLUMNS)
-        columns = self._quoted(*READING_COLUMNS)
-        self._write(rows.limit(0), staging)
+        """Fill a staging table for the length of the block, and give the statement that copies it to the store."""
+        staging, columns = f"{self.table}_{uuid4().hex[:12]}", self._quoted(*READING_COLUMNS)
+        self._write(no_rows(self.spark, STORED_READINGS), staging, "errorifexists")
         try:
-            self._write(rows.repartition(self.connections, "key_hash"), staging, "append")
-            yield (
-                f"INSERT INTO {self.table} ({columns}) "
-                f"SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) staged"
-            )
+            self._fill(staging, readings)
+            yield f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}"
         finally:
             self._transact(f"DROP TABLE {staging}")
 
-    def _write(self, rows: DataFrame, table: str, mode: str = "errorifexists") -> None:
-        options = {"createTableColumnTypes": _TEXT_TYPES, **self.properties}
+    def _fill(self, new_table: str, readings: DataFrame) -> None:
+        """Write each reading exactly once into a table that was just created.
+
+        A task that is lost just after its commit runs again and doubles its rows, which the count gives away.
+        """
+        with materialized(self._shift_times(readings.select(*READING_COLUMNS), self._jvm_zone, "UTC")) as rows:
+            expected = rows.count()
+            for _ in range(_FILL_ATTEMPTS):
+                self._write(rows, new_table, "append")
+                if self._select(f"SELECT COUNT(*) AS written FROM {new_table}")[0][0] == expected:
+                    return
+                self._transact(f"DELETE FROM {new_table}")
+        raise RuntimeError(f"Repeated tasks kept doubling the rows of {new_table}; is speculation on?")
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        options = {"createTableColumnTypes": _TEXT_TYPES, "numPartitions": str(self.connections), **self.properties}
         rows.write.jdbc(self.url, table, mode, options)
 
+    def _select(self, statement: str) -> list[Row]:
+        return self.spark.read.jdbc(self.url, f"({statement}) answer", properties=self.properties).collect()
+
+    @staticmethod
+    def _shift_times(rows: DataFrame, from_zone: str, to_zone: str) -> DataFrame:
+        """Spark hands wall-clock times to JDBC as if they were UTC, and JDBC reads them in the JVM's zone."""
+        shifted = {name: F.convert_timezone(F.lit(from_zone), F.lit(to_zone), name) for name in TIME_COLUMNS}
+        return rows.withColumns(shifted)
+
+    @cached_property
+    def _jvm_zone(self) -> str:
+        return self.spark._jvm.java.time.ZoneId.systemDefault().getId()
+
     def _within(self, span: TimeRange) -> str:
         return f"{self._quoted('event_time')} BETWEEN '{span.start}' AND '{span.end}'"
 

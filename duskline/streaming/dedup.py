@@ -1,7 +1,10 @@
 """A stream that passes each delivered sample on once."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +27,7 @@ def distinct_samples(logs: DataFrame, look_back_seconds: int = LOOK_BACK_SECONDS
     # A watermark needs a zoned time after 1970. Any fixed origin will do, and this one precedes every row.
     server_clock = F.timestamp_seconds(seconds_between(time_literal(datetime.min), F.col("update_time")))
     return (
-        logs.where(all_filled(*SAMPLE_KEY) & in_time)
+        _without_nearby_repeats(logs.where(all_filled(*SAMPLE_KEY) & in_time))
         .withColumn("server_clock", server_clock)
         .withWatermark("server_clock", f"{look_back_seconds} seconds")
         .dropDuplicates(["device_id", "metric", "event_time", "server_clock"])
@@ -35,3 +38,18 @@ def distinct_samples(logs: DataFrame, look_back_seconds: int = LOOK_BACK_SECONDS
 def stream_dedup(logs: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Append the ``distinct_samples`` to a Parquet table, exactly once."""
     return run.start(logs.sparkSession, distinct_samples(logs).writeStream.format("parquet").option("path", path))
+
+
+def _without_nearby_repeats(logs: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, so that a flood of copies does not all go to one state task.
+
+    Streaming ``dropDuplicates``, unlike the batch one, has no step before its shuffle.
+    """
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(list(SAMPLE_KEY), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return logs.mapInArrow(first_rows, logs.schema)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from duskline.operators.readings import TIME_FIRST_KEY, build_readings, dedup_readings, pivot_metrics, usable_samples
-from duskline.operators.storage_types import split_misfits
+from duskline.operators.storage_types import cast_storage_types, split_misfits
 from duskline.schemas import WORKING_READINGS
 from duskline.scratch import materialized
 from duskline.sources.replies import failed_replies, read_log_entries
@@ -39,9 +39,9 @@ def stream_ingest(
     """
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        with materialized(build_readings(batch, devices)) as readings:
-            days = misfits.partitions_of(readings)
-            fitting, rejected = split_misfits(readings)
+        with materialized(cast_storage_types(build_readings(batch, devices))) as checked:
+            days = misfits.partitions_of(checked)
+            fitting, rejected = split_misfits(checked)
             misfits.insert_absent(store.table.absent(rejected, days), days)
             store.table.insert_absent(misfits.absent(fitting, days), days)
 

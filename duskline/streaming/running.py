@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from duskline.folders import Folder, NewFolder
 from duskline.functions.times import epoch_seconds
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -44,15 +44,21 @@ def replay(rows: DataFrame, order: str, batches: int, folder: str, job: Callable
     Rows of one time arrive together, and those without a time come first. After each batch has landed in
     ``folder``, the job resumes from its checkpoint there, uses up the input and stops.
     """
-    inbox, run = f"{folder}/inbox", Run(f"{folder}/checkpoint")
-    for in_batch in _successive_parts(rows, order, batches):
-        rows.where(in_batch).write.mode("append").parquet(inbox)
-        job(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox), run=run).awaitTermination()
+    spark = rows.sparkSession
+    place = NewFolder(spark, folder, "replay")
+    rows.withColumn("batch", _batch_number(rows, order, batches)).write.parquet(place.child("due"), partitionBy="batch")
+    due = Folder(spark, place.child("due")).names()
+    for batch in range(batches):
+        if f"batch={batch}" in due:
+            place.move(f"due/batch={batch}", f"inbox/{batch}")
+        else:
+            rows.limit(0).write.parquet(place.child(f"inbox/{batch}"))
+        stream = spark.readStream.schema(rows.schema).parquet(place.child("inbox"), recursiveFileLookup=True)
+        job(stream, run=Run(place.child("checkpoint"))).awaitTermination()
 
 
-def _successive_parts(rows: DataFrame, time: str, count: int) -> list[Column]:
+def _batch_number(rows: DataFrame, time: str, batches: int) -> Column:
     seconds = epoch_seconds(F.col(time))
-    shares = [part / count for part in range(1, count)]
-    cuts = sorted(set(rows.select(seconds.alias("seconds")).approxQuantile("seconds", shares, 0.01)))
-    after = [F.lit(True), *(seconds.isNotNull() & (seconds > cut) for cut in cuts), F.lit(False)]
-    return [after_start & ~after_end for after_start, after_end in pairwise(after)]
+    shares = [batch / batches for batch in range(1, batches)]
+    cuts = rows.select(seconds.alias("seconds")).approxQuantile("seconds", shares, 0.01) if shares else []
+    return sum((F.when(seconds > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
