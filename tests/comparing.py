@@ -21,9 +21,11 @@ def statement_of(query: Query) -> str | None:
     return getattr(module, query.__name__.upper(), None)
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """The result of a statement over the tables of one folder."""
+def run_sql(data_dir: str, statement: str, **further_tables: pa.Table) -> pa.Table:
+    """The result of a statement over the tables of one folder and any further ones."""
     with duckdb.connect() as database:
+        for name, table in further_tables.items():
+            database.register(name, table)
         for name in TABLE_SCHEMAS:
             path = f"{data_dir}/{name}.parquet"
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
