@@ -184,7 +184,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-ingest", *_STREAM, "--data", "--quarantine")
 def _stream_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a Parquet store current from a stream of log values."""
-    logs, devices = stream_table(spark, args.inbox, "log_values"), read_table(spark, args.data, "devices")
+    logs = stream_table(spark, args.inbox, "log_values")
+    devices = read_table(spark, args.data, "devices")
     misfits = ingest.misfit_table(spark, f"{args.quarantine}/streamed_misfits")
     return ingest.stream_ingest(logs, devices, ParquetStore(spark, args.output), misfits, args.run)
 
@@ -192,8 +193,10 @@ def _stream_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command("stream-segments", *_STREAM, "--data", "--quarantine")
 def _stream_segments(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep hourly CSV segments current from a stream of raw log replies."""
-    responses, devices = stream_table(spark, args.inbox, "log_responses"), read_table(spark, args.data, "devices")
-    store, quarantine = SegmentStore(spark, args.output), Quarantine(spark, args.quarantine)
+    responses = stream_table(spark, args.inbox, "log_responses")
+    devices = read_table(spark, args.data, "devices")
+    store = SegmentStore(spark, args.output)
+    quarantine = Quarantine(spark, args.quarantine)
     return ingest.stream_hourly_segments(responses, devices, store, quarantine, args.run)
 
 
@@ -220,7 +223,8 @@ def _stream_latest(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command("stream-silence", *_STREAM, "--data")
 def _stream_silence(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Raise and close alerts for streetlights that go unheard for more than 24 hours."""
-    logs, devices = stream_table(spark, args.inbox, "log_values"), read_table(spark, args.data, "devices")
+    logs = stream_table(spark, args.inbox, "log_values")
+    devices = read_table(spark, args.data, "devices")
     return SilenceMonitor(spark, args.output).watch(logs, devices, args.run)
 
 

@@ -18,6 +18,12 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def depth(self) -> int:
+        """How many names follow the scheme in the folder's full address, a host or bucket included."""
+        qualified = self._files.makeQualified(self._root)
+        return qualified.depth() + bool(qualified.toUri().getAuthority())
+
     def child(self, name: str) -> str:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"

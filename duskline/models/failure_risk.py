@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskline.concurrency import run_together
@@ -16,6 +16,19 @@ from duskline.scratch import materialize
 _FOLDS = 5
 _UNKNOWN_RISK = 0.5
 
+_WHILE_LIT = f"FILTER (WHERE power_factor BETWEEN {LIT_POWER_FACTOR} AND 1)"
+
+# Aggregates over a lamp's history. A lamp that lacks one is given the fleet's mean.
+_FEATURES = {
+    "mean_temperature": "avg(double(temperature))",
+    "lit_temperature": f"avg(double(temperature)) {_WHILE_LIT}",
+    "lit_power_factor": f"avg(double(power_factor)) {_WHILE_LIT}",
+    "power_factor_spread": f"stddev(power_factor) {_WHILE_LIT}",
+    "power_factor_drift": f"try_divide(covar_pop(power_factor, seconds) {_WHILE_LIT}, stddev(seconds) {_WHILE_LIT})",
+    "voltage_spread": "stddev(main_voltage) FILTER (WHERE main_voltage > 0)",
+    "mean_running_hours": "avg(running_hours)",
+}
+
 
 def lamp_failure_risk(readings: DataFrame, devices: DataFrame, logs: DataFrame, horizon: TimeRange) -> DataFrame:
     """Whether each streetlight ``failed`` in the half-open horizon, and its ``risk`` judged by earlier readings.
@@ -23,20 +36,9 @@ def lamp_failure_risk(readings: DataFrame, devices: DataFrame, logs: DataFrame,
     Lamps are hashed into folds and each fold is scored by a logistic regression on the others, so the risks
     are honest forecasts. Devices that share a lamp, and with it all their features, share a fold.
     """
-    features = _features()
-    history = readings.where(F.col("event_time") < time_literal(horizon.start))
-    lamps = history.groupBy(*LAMP).agg(*(value.alias(name) for name, value in features.items()))
-    alarms = logs.where((F.col("metric") == "LampFailure") & (F.col("raw_value") == "true") & horizon.half_open())
-    failures = alarms.groupBy("device_id").agg(F.lit(1.0).alias("label"))
-    examples = materialize(
-        filter_category(devices)
-        .join(lamps, list(LAMP))
-        .join(failures, "device_id", "left")
-        .select("device_id", F.pmod(F.hash(*LAMP), F.lit(_FOLDS)).alias("fold"), F.zeroifnull("label").alias("label"), *features)
-    )
-
-    usual = examples.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in features)).first().asDict()
-    vectors = examples.fillna(usual).withColumn("features", array_to_vector(F.array(*features)))
+    examples = materialize(_examples(readings, devices, logs, horizon))
+    fleet_means = examples.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in _FEATURES)).first()
+    vectors = examples.fillna(fleet_means.asDict()).withColumn("features", array_to_vector(F.array(*_FEATURES)))
     labels_by_fold = examples.select("fold", "label").distinct().collect()
 
     def score(fold: int) -> DataFrame:
@@ -47,20 +49,23 @@ def lamp_failure_risk(readings: DataFrame, devices: DataFrame, logs: DataFrame,
         return model.transform(own).select(*own.columns, vector_to_array("probability")[1].alias("risk"))
 
     scored = union_batches(*run_together(readings.sparkSession, score, range(_FOLDS)))
-    return scored.select("device_id", (F.col("label") == 1).alias("failed"), "risk")
+    return scored.selectExpr("device_id", "label = 1 AS failed", "risk")
 
 
-def _features() -> dict[str, Column]:
-    """Aggregates over a lamp's history. A lamp that lacks one is given the fleet's mean."""
-    temperature, factor, volts = (F.col(name).cast("double") for name in ("temperature", "power_factor", "main_voltage"))
-    lit = factor.between(LIT_POWER_FACTOR, 1)
-    lit_factor, seconds = F.when(lit, factor), epoch_seconds(F.col("event_time"))
-    return {
-        "temperature": F.avg(temperature),
-        "lit_temperature": F.avg(F.when(lit, temperature)),
-        "power_factor": F.avg(lit_factor),
-        "power_factor_spread": F.stddev(lit_factor),
-        "power_factor_drift": F.try_divide(F.covar_pop(lit_factor, seconds), F.stddev_pop(F.when(lit, seconds))),
-        "voltage_spread": F.stddev(F.when(volts > 0, volts)),
-        "running_hours": F.avg("running_hours"),
-    }
+def _examples(readings: DataFrame, devices: DataFrame, logs: DataFrame, horizon: TimeRange) -> DataFrame:
+    """One row per streetlight with a history before the horizon: its features, ``label`` and ``fold``."""
+    history = readings.where(F.col("event_time") < time_literal(horizon.start))
+    lamps = (
+        history.withColumn("seconds", epoch_seconds(F.col("event_time")))
+        .groupBy(*LAMP)
+        .agg(*(F.expr(f"{value} AS {name}") for name, value in _FEATURES.items()))
+    )
+    alarms = logs.where("metric = 'LampFailure' AND raw_value = 'true'").where(horizon.half_open())
+    failures = alarms.groupBy("device_id").agg(F.lit(1.0).alias("label"))
+    return (
+        filter_category(devices)
+        .join(lamps, list(LAMP))
+        .join(failures, "device_id", "left")
+        .withColumns({"label": F.zeroifnull("label"), "fold": F.pmod(F.hash(*LAMP), F.lit(_FOLDS))})
+        .select("device_id", "label", "fold", *_FEATURES)
+    )

@@ -98,5 +98,9 @@ def held_out_error(estimates: DataFrame) -> DataFrame:
 def _with_state(readings: DataFrame, night_hours: list[int]) -> DataFrame:
     """Add whether the lamp seems ``lit``, by the best sign that the reading has, and the day's ``period``."""
     hour = F.hour("event_time")
-    lit = F.coalesce(F.col("current_amps") >= LIT_AMPS, F.col("power_factor") >= LIT_POWER_FACTOR, hour.isin(night_hours))
+    lit = F.coalesce(
+        F.col("current_amps") >= LIT_AMPS,
+        F.col("power_factor") >= LIT_POWER_FACTOR,
+        hour.isin(night_hours),
+    )
     return readings.withColumns({"lit": lit, "period": F.floor(hour / _HOURS_PER_PERIOD)})

@@ -32,7 +32,8 @@ def voltage_profile_clusters(readings: DataFrame, clusters: int = 4) -> DataFram
 
 
 def _daily_curves(readings: DataFrame) -> DataFrame:
-    volts, quarter = F.col("main_voltage"), F.floor(F.hour("event_time") / 6)
+    volts = F.col("main_voltage")
+    quarter = F.floor(F.hour("event_time") / 6)
     spread = readings.where(volts > 0).select(
         *LAMP, *(F.when(quarter == number, volts).alias(name) for number, name in enumerate(QUARTERS))
     )

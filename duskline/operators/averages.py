@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from duskline.functions.times import TIME_PARTS
+from duskline.operators.columns import stack
 from duskline.schemas import MEASURE_COLUMNS
 
 
@@ -52,5 +53,5 @@ def averages(readings: DataFrame, by: Sequence[str], measures: Sequence[str] = M
 
 def stack_measures(rows: DataFrame, ids: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The columns in ``order`` as rows of ``measure``, ``measure_pos`` from 1 and ``amount``, nulls kept."""
-    stacked = ", ".join(f"'{name}', {position}, double({name})" for position, name in enumerate(order, start=1))
-    return rows.selectExpr(*ids, f"stack({len(order)}, {stacked}) AS (measure, measure_pos, amount)")
+    measures = [(f"'{name}'", position, f"double({name})") for position, name in enumerate(order, start=1)]
+    return rows.select(*ids, stack(["measure", "measure_pos", "amount"], measures))

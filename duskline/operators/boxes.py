@@ -99,7 +99,9 @@ def _with_box(points: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
     """Give every distinct ``_point`` its group's size, hinges and median, and ``is_outlier``."""
     ascending = Window.partitionBy(*by).orderBy("_point")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weights, point, depth = F.expr(f"sum({weight})"), F.col("_point"), _hinge_depth("n_points")
+    weights = F.expr(f"sum({weight})")
+    point = F.col("_point")
+    depth = _hinge_depth("n_points")
     places = {"lower_hinge": depth, "median": "(n_points + 1) / 2", "upper_hinge": f"n_points + 1 - {depth}"}
     at_places = {
         name: F.avg(F.when(holds_place("_through", weight, place), point)).over(whole) for name, place in places.items()

@@ -1,8 +1,9 @@
-"""Two small ways of making columns that the optimizer handles well."""
+"""Small ways of making columns and rows that the optimizer handles well."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -16,6 +17,12 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.withColumns(dict(columns)).selectExpr(*kept, f"inline(array(struct({', '.join(columns)})))")
 
 
+def stack(names: Sequence[str], rows: Sequence[Sequence[str | int]]) -> Column:
+    """A generator that turns each input row into ``rows``, whose cells are SQL and may be aggregates."""
+    cells = ", ".join(str(cell) for row in rows for cell in row)
+    return F.expr(f"stack({len(rows)}, {cells})").alias(*names)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with these columns that the optimizer knows to be empty, so joins with it cost nothing."""
     columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]

@@ -13,7 +13,8 @@ def day_slices(ranges: DataFrame) -> DataFrame:
     where the one before starts, and the oldest is cut off at the range's start. The added columns are
     ``slice_no``, ``slice_start`` and ``slice_end``.
     """
-    start, newest_end = F.col("range_start"), add_seconds(F.col("range_end"), -1)
+    start = F.col("range_start")
+    newest_end = add_seconds(F.col("range_end"), -1)
     count = F.ceil(seconds_between(start, newest_end) / DAY_SECONDS).cast("int")
     numbered = ranges.withColumn("slice_no", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))
     slice_end = newest_end - (F.col("slice_no") - 1).cast("interval day")

@@ -36,7 +36,8 @@ def trend_band(points: DataFrame, by: Sequence[str], x: str, y: str, level: floa
 
 def _fit_lines(points: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     """Coefficients and sums of squares. Sums of whole steps are exact, so a perfect fit has no residual."""
-    (x_steps, x_unit), (y_steps, y_unit) = in_steps(points, x), in_steps(points, y)
+    x_steps, x_unit = in_steps(points, x)
+    y_steps, y_unit = in_steps(points, y)
     # xx, xy and yy are the summed products of the deviations from the means, times the number of points.
     sums = [
         "count(*) AS n_points",

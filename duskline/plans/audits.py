@@ -45,7 +45,8 @@ def load_audit(logs: DataFrame, devices: DataFrame, readings: DataFrame, span: T
     """One row with a load's deliveries, the stored rows it would rewrite, their sum and their distinct keys."""
     deliveries = usable_samples(logs.where(span.half_open()), devices).select(*KEY, "update_time").distinct()
     keys = _rows_per_key(deliveries, readings.where(span.closed()))
-    fetched, stored = F.zeroifnull(F.sum("logged")), F.zeroifnull(F.sum("stored"))
+    fetched = F.zeroifnull(F.sum("logged"))
+    stored = F.zeroifnull(F.sum("stored"))
     return keys.agg(
         fetched.alias("fetched_rows"),
         stored.alias("stored_rows"),
@@ -90,7 +91,9 @@ def late_arrival_audit(logs: DataFrame) -> DataFrame:
 
     ``missed_count`` counts those that came after the last scheduled load that would have asked for them.
     """
-    event, update, delay = F.col("event_time"), F.col("update_time"), F.col("delay")
+    event = F.col("event_time")
+    update = F.col("update_time")
+    delay = F.col("delay")
     values = filter_metrics(logs).where(all_filled(*TIME_COLUMNS)).select("device_id", "metric", event, update)
     missed = seconds_between(floor_hour(event), update) > LOOK_BACK_SECONDS
     delays = materialize(

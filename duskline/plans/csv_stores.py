@@ -41,7 +41,9 @@ def compact_segments(lines: DataFrame, path: str) -> None:
 def segment_catalog(files: DataFrame) -> DataFrame:
     """Per file: whether it is a segment, the range it claims, and its good lines in all and outside that."""
     named = _with_named_range(files)
-    start, end, time = F.col("segment_start"), F.col("segment_end"), F.col("event_time")
+    start = F.col("segment_start")
+    end = F.col("segment_end")
+    time = F.col("event_time")
     counts = (
         read_readings_csv(body_lines(named))
         .groupBy("file_id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskline.operators.averages import dimensions
+from duskline.operators.columns import stack
 from duskline.operators.timelines import flagged_runs
 from duskline.schemas import LAMP, LIT_AMPS, LIT_WATTS, MEASURE_COLUMNS
 
@@ -14,8 +15,10 @@ def sensor_health(readings: DataFrame, min_evidence: int = 20) -> DataFrame:
     It is 'absent' after ``min_evidence`` readings without a value and 'stuck' after as many values that are
     all equal, 'ok' if the values vary, and otherwise 'unproven'.
     """
-    sensors = ", ".join(f"'{name}', count({name}), double(min({name})), double(max({name}))" for name in MEASURE_COLUMNS)
-    stacked = F.expr(f"stack({len(MEASURE_COLUMNS)}, {sensors}) AS (measure, value_count, least_value, greatest_value)")
+    sensors = [
+        (f"'{name}'", f"count({name})", f"double(min({name}))", f"double(max({name}))") for name in MEASURE_COLUMNS
+    ]
+    stacked = stack(["measure", "value_count", "least_value", "greatest_value"], sensors)
     return (
         readings.groupBy(*LAMP)
         .agg(F.count("*").alias("record_count"), stacked)

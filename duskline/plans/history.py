@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duskline.functions.times import seconds_between
+from duskline.operators.columns import stack
 from duskline.operators.filters import all_filled
 from duskline.operators.ordering import number_rows
 from duskline.operators.timelines import activity_spans, flagged_runs, silences
@@ -98,10 +99,10 @@ def device_changes(listings: DataFrame) -> DataFrame:
     )
     numbered = number_rows(appearances, ["device_id", "fetched_at", "listing_id"], "place")
     before = numbered.selectExpr("device_id", "place + 1 AS place", "new AS old")
-    pairs = ", ".join(f"'{name}', old.{name}, new.{name}" for name in _TRACKED_ATTRIBUTES)
+    pairs = [(f"'{name}'", f"old.{name}", f"new.{name}") for name in _TRACKED_ATTRIBUTES]
     return (
         numbered.join(before, ["device_id", "place"])
-        .selectExpr("*", f"stack({len(_TRACKED_ATTRIBUTES)}, {pairs}) AS (attribute, old_value, new_value)")
+        .select("*", stack(["attribute", "old_value", "new_value"], pairs))
         .where("old_value IS DISTINCT FROM new_value")
         .select("device_id", "listing_id", "attribute", "fetched_at", "old_value", "new_value")
     )

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from duskline.functions.times import epoch_seconds
 from duskline.operators.averages import in_steps
+from duskline.operators.columns import stack
 from duskline.operators.medians import exact_median
 from duskline.schemas import LAMP, MEASURE_COLUMNS, READING_COLUMNS, TIME_COLUMNS
 from duskline.scratch import materialize
 
+_QUARTILES = "array(0.25, 0.5, 0.75)"
+
 # A quantile is off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 1_000
 
@@ -22,26 +25,20 @@ _MAX_PARTIAL_SKETCHES = 10_000
 def column_profile(readings: DataFrame) -> DataFrame:
     """Exact counts, extremes and median of every column. A column without values keeps its row."""
     values, per_unit = _in_whole_steps(readings)
-    cells = [
-        f"{place}, {name}, NULL" if name in LAMP else f"{place}, NULL, {name}"
-        for place, name in enumerate(READING_COLUMNS)
-    ]
-    filled = values.selectExpr(_stack(cells, "place, text, steps")).where("text IS NOT NULL OR steps IS NOT NULL")
-    counts = materialize(filled.groupBy("place", "text", "steps").count())
-    extremes = counts.groupBy("place").agg(
+    cells = [(f"'{name}'", name, "NULL") if name in LAMP else (f"'{name}'", "NULL", name) for name in READING_COLUMNS]
+    filled = values.select(stack(["column_name", "text", "steps"], cells)).dropna(how="all", subset=["text", "steps"])
+    counts = materialize(filled.groupBy("column_name", "text", "steps").count())
+    extremes = counts.groupBy("column_name").agg(
         F.count("*").alias("distinct_count"),
         *(F.expr(f"{end}({kind}) AS {end}_{kind}") for kind in ("text", "steps") for end in ("min", "max")),
     )
-    medians = exact_median(counts.where("steps IS NOT NULL"), ["place"], "steps", "count")
+    medians = exact_median(counts.where("steps IS NOT NULL"), ["column_name"], "steps", "count")
 
-    sizes = [
-        f"{place}, '{name}', count({name}), count({name}) < count(*), {per_unit[name]}"
-        for place, name in enumerate(READING_COLUMNS)
-    ]
-    columns = readings.selectExpr(_stack(sizes, "place, column_name, non_null_count, has_nulls, per_unit"))
+    sizes = [(f"'{name}'", f"count({name})", f"count({name}) < count(*)", per_unit[name]) for name in READING_COLUMNS]
+    columns = readings.select(stack(["column_name", "non_null_count", "has_nulls", "per_unit"], sizes))
     return (
-        columns.join(extremes, "place", "left")
-        .join(medians, "place", "left")
+        columns.join(extremes, "column_name", "left")
+        .join(medians, "column_name", "left")
         .selectExpr(
             "column_name",
             "non_null_count",
@@ -60,24 +57,24 @@ def column_profile_approx(readings: DataFrame) -> DataFrame:
     """Every column's exact count with a sketched distinct count and median, in one pass without a sort."""
     values, per_unit = _in_whole_steps(readings)
 
-    def statistics(name: str) -> str:
+    def statistics(name: str) -> tuple[str, ...]:
         sketch = f"hll_sketch_agg(xxhash64({name}), {_SKETCH_BITS}) FILTER (WHERE {name} IS NOT NULL)"
         median = f"percentile_approx({name}, 0.5, {_QUANTILE_ACCURACY}) / {per_unit[name]}"
-        return f"'{name}', count({name}), hll_sketch_estimate({sketch}), {'NULL' if name in LAMP else median}"
+        return f"'{name}'", f"count({name})", f"hll_sketch_estimate({sketch})", "NULL" if name in LAMP else median
 
-    rows = _stack(list(map(statistics, READING_COLUMNS)), "column_name, non_null_count, approx_distinct, approx_median")
-    return values.coalesce(_MAX_PARTIAL_SKETCHES).selectExpr(rows)
+    names = ["column_name", "non_null_count", "approx_distinct", "approx_median"]
+    return values.coalesce(_MAX_PARTIAL_SKETCHES).select(stack(names, [statistics(name) for name in READING_COLUMNS]))
 
 
 def zone_quartiles_approx(readings: DataFrame) -> DataFrame:
     """Sketched quartiles of every measure per zone, weighted by rows; each is a value that occurs."""
     summaries = [
-        f"'{name}', count({name}), percentile_approx(double({name}), array(0.25, 0.5, 0.75), {_QUANTILE_ACCURACY})"
+        (f"'{name}'", f"count({name})", f"percentile_approx(double({name}), {_QUARTILES}, {_QUANTILE_ACCURACY})")
         for name in MEASURE_COLUMNS
     ]
     return (
         readings.groupBy("zone_path")
-        .agg(F.expr(_stack(summaries, "measure, value_count, cuts")))
+        .agg(stack(["measure", "value_count", "cuts"], summaries))
         .where("value_count > 0")
         .selectExpr("* EXCEPT (cuts)", "cuts[0] AS lower_quartile", "cuts[1] AS median", "cuts[2] AS upper_quartile")
     )
@@ -91,7 +88,3 @@ def _in_whole_steps(readings: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         steps, per_unit[name] = in_steps(readings, name)
         numbers[name] = F.expr(f"bigint({steps})")
     return readings.withColumns(numbers), per_unit
-
-
-def _stack(rows: list[str], columns: str) -> str:
-    return f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"

@@ -25,9 +25,11 @@ def resolve_load_ranges(requests: DataFrame) -> DataFrame:
             WHEN to_text != '' AND given_end IS NULL THEN 'bad_to'
             WHEN given_end < given_start THEN 'reversed' ELSE 'ok' END"""
     )
-    backfill, accepted = F.expr("given_start IS NOT NULL OR given_end IS NOT NULL"), outcome == "ok"
+    backfill = F.expr("given_start IS NOT NULL OR given_end IS NOT NULL")
+    accepted = outcome == "ok"
     end = F.coalesce("given_end", floor_hour(F.col("submitted_at")))
-    start = F.coalesce("given_start", F.when(backfill, time_literal(HISTORY_START)), add_seconds(end, -LOOK_BACK_SECONDS))
+    default_start = F.when(backfill, time_literal(HISTORY_START)).otherwise(add_seconds(end, -LOOK_BACK_SECONDS))
+    start = F.coalesce("given_start", default_start)
     resolved = {
         "mode": F.when(backfill, "backfill").otherwise("scheduled"),
         "range_start": start,

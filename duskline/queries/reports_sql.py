@@ -83,7 +83,8 @@ RELEVANT_ZONES = f"""
 
 
 def _label(measure: str) -> str:
-    millionths, count = f"sum(CAST({measure} * 1000000 AS BIGINT))", f"count({measure})"
+    millionths = f"sum(CAST({measure} * 1000000 AS BIGINT))"
+    count = f"count({measure})"
     thousandths = f"CAST((abs({millionths}) + 500 * {count}) // (1000 * {count}) AS BIGINT)"
     sign = f"CASE WHEN {millionths} < 0 AND {thousandths} > 0 THEN '-' ELSE '' END"
     return f"{sign} || printf('%,d.%03d', {thousandths} // 1000, {thousandths} % 1000)"

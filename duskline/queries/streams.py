@@ -19,7 +19,8 @@ def stream_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
     """The store after the whole log has streamed into it in order of arrival."""
     logs, devices, readings = read_tables(spark, data_dir, "log_values", "devices", "readings")
     workspace = Workspace(spark)
-    store, misfits = workspace.parquet_store(readings), ingest.misfit_table(spark, workspace.path("misfits"))
+    store = workspace.parquet_store(readings)
+    misfits = ingest.misfit_table(spark, workspace.path("misfits"))
     job = partial(ingest.stream_ingest, devices=devices, store=store, misfits=misfits)
     replay(logs, "update_time", batches, workspace.path("stream"), job)
     return store.read()

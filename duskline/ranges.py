@@ -44,7 +44,8 @@ class TimeRange:
 
     def dates_among(self, dates: Iterable[str]) -> list[str]:
         """Those of the ``yyyy-MM-dd`` dates that the closed range touches."""
-        first, last = self.start.date().isoformat(), self.end.date().isoformat()
+        first = self.start.date().isoformat()
+        last = self.end.date().isoformat()
         return [date for date in dates if first <= date <= last]
 
     def overlaps(self, start: Column, end: Column) -> Column:

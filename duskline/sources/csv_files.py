@@ -32,19 +32,21 @@ def body_lines(files: DataFrame) -> DataFrame:
 
 
 def folder_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files below ``path``. A large file is split among tasks like any text file."""
+    """The lines of all files below the folder ``path``. A large file is split among tasks like any text file."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        *file_identity(),
+        *file_identity(spark, path),
+        "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("offset"),
         _without_return(F.col("value")).alias("line"),
     )
+    file = ["folder", "file_name", "file_path"]
     headers = (
         text.where(F.col("offset") == 0)
         .withColumn("read_at", F.monotonically_increasing_id())
-        .groupBy("folder", "file_name")
+        .groupBy(*file)
         .agg(F.min_by("line", "read_at").alias("header"))
     )
-    lines = text.join(headers, ["folder", "file_name"]).select("folder", "file_name", "header", "line")
+    lines = text.join(headers, file).select("folder", "file_name", "header", "line")
     return lines.where(F.col("line") != F.col("header"))
 
 

@@ -3,21 +3,33 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duskline.folders import Folder
 
-def file_identity() -> list[Column]:
-    """``folder`` and ``file_name`` for the rows of a file scan. A filter on them prunes whole files."""
-    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-    return [_unescaped(folder).alias("folder"), _unescaped(F.col("_metadata.file_name")).alias("file_name")]
+# What Spark calls the partition of an empty value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def file_identity(spark: SparkSession, root: str) -> list[Column]:
+    """``folder``, relative to ``root``, and ``file_name`` for a file scan. A filter on them prunes whole files.
+
+    The parts of a segment that this library wrote, ``folder=<a>/segment=<b>/part-*``, count as the file ``a/b``.
+    """
+    below_root = F.regexp_replace("_metadata.file_path", rf"\A[^/]*/+(?:[^/]+/){{{Folder(spark, root).depth}}}", "")
+    path = F.regexp_replace(_unescaped(below_root), r"(\A|/)segment=([^/]+)/part-[^/]+\z", "$1$2")
+    folder = F.regexp_replace(path, r"/?[^/]+\z", "")
+    encoded_name = F.regexp_replace(folder, rf"\Afolder=({_EMPTY_PARTITION})?", "")
+    written_name = F.when(folder.rlike(r"\Afolder=[^/]+\z"), F.try_url_decode(_unescaped(encoded_name)))
+    return [F.coalesce(written_name, folder).alias("folder"), F.substring_index(path, "/", -1).alias("file_name")]
 
 
 def read_landed_replies(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file below ``path``, with its text as ``body``, for the readers of JSON replies.
+    """One row per file below the folder ``path``, with its text as ``body``, for the readers of JSON replies.
 
     A file has no status line, so each counts as a reply with ``http_status`` 200.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(*file_identity(), F.lit(200).alias("http_status"), F.col("value").alias("body"))
+    return files.select(*file_identity(spark, path), F.lit(200).alias("http_status"), F.col("value").alias("body"))
 
 
 def _unescaped(uri_part: Column) -> Column:
-    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+    return F.try_url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))

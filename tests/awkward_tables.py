@@ -74,9 +74,11 @@ class AwkwardTables(Random):
     def _log_row(self) -> tuple:
         event = self._time()
         update = event + timedelta(seconds=self.choice([-86_401, -86_400, 0, 0, 0, 60, 3_600, 86_400, 86_401]))
-        metric, value = self._mostly(self.choice(METRICS), [None, "temperature", "Current "]), self._value()
+        metric = self._mostly(self.choice(METRICS), [None, "temperature", "Current "])
+        value = self._value()
         if self.random() < 0.25:
-            metric, value = self.choice(["LampFailure", "LowVoltage"]), self.choice(["true", "false", "True"])
+            metric = self.choice(["LampFailure", "LowVoltage"])
+            value = self.choice(["true", "false", "True"])
         return self.randrange(2, 26), self._mostly(event, [None]), self._mostly(update, [None]), metric, value, None
 
     def _reading(self) -> tuple:
@@ -92,7 +94,9 @@ class AwkwardTables(Random):
 
     def _zones(self) -> list[tuple]:
         chain = [(number, number - 1 if number else None) for number in range(40)]
-        loop_with_tail, orphans, own_parent = [(50, 52), (51, 50), (52, 51), (53, 52)], [(60, 99), (61, 60)], [(70, 70)]
+        loop_with_tail = [(50, 52), (51, 50), (52, 51), (53, 52)]
+        orphans = [(60, 99), (61, 60)]
+        own_parent = [(70, 70)]
         return [(*link, self.choice(["North", None])) for link in chain + loop_with_tail + orphans + own_parent]
 
     def _body(self, objects: list[dict]) -> str | None:

@@ -30,12 +30,21 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_sample_dir() -> str:
-    """The sample tables of a fleet of about 1,600 devices."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def any_sample_dir(request) -> str:
+    """Each of the sample fleets that is large enough to learn from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 @pytest.fixture
 def quarantine(spark: SparkSession, tmp_path) -> Quarantine:
     return Quarantine(spark, str(tmp_path / "quarantine"))
+
+
+@pytest.fixture(scope="session")
+def spread_out(spark: SparkSession) -> SparkSession:
+    """A session that treats small tables like large ones: no broadcasts by size and no merging of partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
