@@ -6,7 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duskline.plans import accounts, csv_stores, loads, summaries, workbook
@@ -102,13 +102,30 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _store(spark: SparkSession, args: Namespace) -> loads.Store:
+def _store(spark: SparkSession, args: Namespace) -> ParquetStore | SqlStore:
     if not args.store.startswith("jdbc:"):
         return ParquetStore(spark, args.store)
     login = {name: os.environ[variable] for name, variable in _JDBC_LOGIN.items() if variable in os.environ}
     return SqlStore(spark, args.store, args.table, login)
 
 
+def _stored_readings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """A mistyped folder would read as an empty store, and good reports would be replaced by empty ones."""
+    store = _store(spark, args)
+    if isinstance(store, ParquetStore) and not store.table.partitions():
+        raise FileNotFoundError(f"{args.store} holds no stored readings")
+    return store.read()
+
+
+@_command("create-store", "--data", *_STORE)
+def _create_store(spark: SparkSession, args: Namespace) -> None:
+    """Start a new store, or a new table in a database, as a copy of the input table of readings."""
+    store = _store(spark, args)
+    store.create(read_table(spark, args.data, "readings"))
+    if isinstance(store, SqlStore):
+        store.add_time_index()
+
+
 @_command("load", "--data", *_STORE, "--quarantine", *_RANGE, "--averages")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Merge device logs into a store: the last 24 whole hours, or a backfill if a date is given."""
@@ -166,19 +183,19 @@ def _compact_segments(spark: SparkSession, args: Namespace) -> None:
 @_command("workbook", *_STORE, "--output", "--zone")
 def _workbook(spark: SparkSession, args: Namespace) -> None:
     """Write the tables of all sixteen report sheets from one state of the store."""
-    workbook.refresh_workbook(_store(spark, args).read(), args.output, args.zones).show(truncate=False)
+    workbook.refresh_workbook(_stored_readings(spark, args), args.output, args.zones).show(truncate=False)
 
 
 @_command("snapshot", *_STORE, "--output")
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Replace a Parquet extract with a full copy of the store."""
-    extracts.write_snapshot(_store(spark, args).read(), args.output)
+    extracts.write_snapshot(_stored_readings(spark, args), args.output)
 
 
 @_command("export", *_STORE, "--output")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Replace a CSV export with all stored readings, sorted by zone, lamp and time."""
-    extracts.export_sorted(_store(spark, args).read(), args.output)
+    extracts.export_sorted(_stored_readings(spark, args), args.output)
 
 
 @_command("stream-ingest", *_STREAM, "--data", "--quarantine")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duskline.concurrency import run_together
 from duskline.functions.times import epoch_seconds, time_literal
-from duskline.operators.filters import filter_category
+from duskline.operators.filters import filter_category, filter_time_range
 from duskline.operators.readings import union_batches
 from duskline.ranges import TimeRange
 from duskline.schemas import LAMP, LIT_POWER_FACTOR
@@ -60,7 +60,7 @@ def _examples(readings: DataFrame, devices: DataFrame, logs: DataFrame, horizon:
         .groupBy(*LAMP)
         .agg(*(F.expr(f"{value} AS {name}") for name, value in _FEATURES.items()))
     )
-    alarms = logs.where("metric = 'LampFailure' AND raw_value = 'true'").where(horizon.half_open())
+    alarms = filter_time_range(logs, horizon).where("metric = 'LampFailure' AND raw_value = 'true'")
     failures = alarms.groupBy("device_id").agg(F.lit(1.0).alias("label"))
     return (
         filter_category(devices)

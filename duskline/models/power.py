@@ -35,11 +35,9 @@ class PowerModel:
     def estimate(self, readings: DataFrame) -> DataFrame:
         """The readings with ``estimated_power``, for which their own ``metered_power`` is not read."""
         lit = F.col("lit")
-        in_period = self.medians.withColumnRenamed("watts", "period_watts")
-        all_day = self.medians.where(F.col("period") == _ALL_DAY).drop("period")
         watts = F.coalesce(
-            "period_watts",
-            "watts",
+            F.try_element_at("watts_by_period", "period"),
+            F.try_element_at("watts_by_period", F.lit(_ALL_DAY)),
             F.when(lit, F.col("current_amps").cast("double") * F.lit(self.watts_per_amp)),
             F.when(lit, F.lit(self.lit_watts)),
             F.lit(self.standby_watts),
@@ -47,8 +45,7 @@ class PowerModel:
         )
         return (
             _with_state(readings, self.night_hours)
-            .join(in_period, [*LAMP, "lit", "period"], "left")
-            .join(all_day, [*LAMP, "lit"], "left")
+            .join(self.medians, [*LAMP, "lit"], "left")
             .select(*readings.columns, F.when(watts < 0, 0.0).otherwise(watts).alias("estimated_power"))
         )
 
@@ -78,7 +75,8 @@ def train_power_model(readings: DataFrame) -> PowerModel:
         .groupBy(*state, F.expr(f"bigint({steps}) AS steps"))
         .count()
     )
-    medians = exact_median(counts, state, "steps", "count").selectExpr(*state, f"median / {per_watt} AS watts")
+    by_period = F.expr(f"map_from_entries(collect_list(struct(period, median / {per_watt}))) AS watts_by_period")
+    medians = exact_median(counts, state, "steps", "count").groupBy(*LAMP, "lit").agg(by_period)
     return PowerModel(night_hours, *fleet, materialize(medians))
 
 

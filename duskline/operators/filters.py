@@ -1,4 +1,4 @@
-"""Row filters on devices, logs and readings. All compare text exactly, and all reach the scan."""
+"""Row filters on devices, logs and readings. All compare text exactly."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duskline.ranges import TimeRange
 from duskline.schemas import LAMP, METRICS
 
 STREETLIGHT = "streetlight"
@@ -59,6 +60,17 @@ def filter_zones(rows: DataFrame, zones: Collection[str] | None) -> DataFrame:
     return rows if zones is None else rows.where(F.col("zone_path").isin(list(zones)))
 
 
+def filter_time_range(rows: DataFrame, span: TimeRange, closed: bool = False) -> DataFrame:
+    """Rows whose ``event_time`` is in the half-open range, or in the closed one.
+
+    Spark skips no Parquet data by times without a zone. A large table should therefore be partitioned by
+    ``event_date``, the date of ``event_time``; only the folders of the range are then read.
+    """
+    if "event_date" in rows.columns:
+        rows = rows.where(f"event_date BETWEEN DATE '{span.start.date()}' AND DATE '{span.end.date()}'")
+    return rows.where(span.closed() if closed else span.half_open())
+
+
 def filter_metrics(logs: DataFrame, metrics: Collection[str] = METRICS) -> DataFrame:
     """Log rows of the wanted metrics; by default those of the seven measures."""
     return logs.where(F.col("metric").isin(list(metrics)))

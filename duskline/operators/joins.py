@@ -5,17 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SALTS = 32
+_COPIES_PER_SALT = 1_000
+_MAX_SALTS_PER_PARTITION = 8
 
 
 def fan_out(rows: DataFrame, receivers: DataFrame, on: str, spread_by: Sequence[str]) -> DataFrame:
-    """Give every receiver its own copy of the rows that share its value of ``on``.
+    """Give every receiver its own copy of the rows that share its value of ``on``. Both are read more than once.
 
-    Adaptive execution sizes tasks by their input, and would leave a key with many rows and many receivers
-    to one of them. The rows are therefore salted by ``spread_by`` and kept in a fixed number of partitions.
+    Adaptive execution sizes tasks by their input, and would leave a key with many rows and many receivers to
+    one of them. So each key's rows are salted by ``spread_by``, in proportion to the copies that it makes: a rare
+    key stays whole, and the most popular one reaches every partition.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    repeated = receivers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    left, right = (side.repartition(partitions, on, "_salt") for side in (salted, repeated))
+    sides = rows.selectExpr(on, "true AS is_row").union(receivers.selectExpr(on, "false"))
+    wanted = f"ceil(count_if(is_row) / {_COPIES_PER_SALT} * count_if(NOT is_row))"
+    limit = f"least(count_if(is_row), {partitions * _MAX_SALTS_PER_PARTITION})"
+    salts = sides.groupBy(on).agg(F.expr(f"greatest(1, least({wanted}, {limit})) AS _salts"))
+
+    salted = rows.join(salts, on).withColumn("_salt", F.pmod(F.hash(*spread_by), "_salts"))
+    repeated = receivers.join(salts, on).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    left, right = (side.drop("_salts").repartition(partitions, on, "_salt") for side in (salted, repeated))
     return left.join(right.hint("merge"), [on, "_salt"]).drop("_salt")

@@ -18,23 +18,23 @@ def linear_trend(points: DataFrame, by: Sequence[str], x: str, y: str) -> DataFr
     """
     names = ("slope", "intercept", "r_squared")
     coefficients = [f"IF(abs({name}) <= {_ZERO_TOLERANCE}, 0, {name}) AS {name}" for name in names]
-    return _fit_lines(points, by, x, y).selectExpr(*by, "n_points", *coefficients)
+    return fit_lines(points, by, x, y).selectExpr(*by, "n_points", *coefficients)
 
 
-def trend_band(points: DataFrame, by: Sequence[str], x: str, y: str, level: float = 0.95) -> DataFrame:
-    """The points with their line's ``fit`` and its confidence band, ``band_low`` to ``band_high``.
+def trend_band(points: DataFrame, lines: DataFrame, by: Sequence[str], x: str, level: float = 0.95) -> DataFrame:
+    """The points joined to their ``fit_lines``, with the ``fit`` and its band from ``band_low`` to ``band_high``.
 
-    The band is for the mean response and needs three points.
+    The confidence band is for the mean response and needs three points.
     """
-    lines = _fit_lines(points, by, x, y).withColumn("t", t_critical(F.col("n_points") - 2, level))
+    lines = lines.withColumn("t", t_critical(F.col("n_points") - 2, level))
     fit = f"intercept + slope * {x}"
     margin = f"t * sqrt(residual_variance * (1 / n_points + pow({x} - x_mean, 2) / x_squares))"
     return points.join(lines, list(by)).selectExpr(
-        *points.columns, f"{fit} AS fit", f"{fit} - {margin} AS band_low", f"{fit} + {margin} AS band_high"
+        "*", f"{fit} AS fit", f"{fit} - {margin} AS band_low", f"{fit} + {margin} AS band_high"
     )
 
 
-def _fit_lines(points: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
+def fit_lines(points: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     """Coefficients and sums of squares. Sums of whole steps are exact, so a perfect fit has no residual."""
     x_steps, x_unit = in_steps(points, x)
     y_steps, y_unit = in_steps(points, y)

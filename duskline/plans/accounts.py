@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from duskline.folders import Folder
 from duskline.functions.json_arrays import first_entry, json_objects
 from duskline.operators.columns import with_columns_once
-from duskline.operators.filters import filter_category
+from duskline.operators.filters import filter_category, filter_time_range
 from duskline.operators.hierarchy import descendants
 from duskline.operators.joins import fan_out
 from duskline.operators.readings import build_readings
@@ -48,7 +48,7 @@ def account_lamps(profiles: DataFrame, zones: DataFrame, devices: DataFrame) ->
     """The streetlights at or below every account's root zone, and how many levels below it each stands."""
     accounts = materialize(_loadable(profile_root_zone(profiles, zones)))
     lamps = filter_category(devices).select("device_id", "zone_id").join(descendants(zones, accounts), "zone_id")
-    seen = fan_out(lamps, accounts, "root_zone_id", ["device_id"])
+    seen = fan_out(materialize(lamps), accounts, "root_zone_id", ["device_id"])
     return seen.select("account_id", "device_id", "zone_id", "levels_below")
 
 
@@ -71,16 +71,8 @@ def load_accounts(
         quarantine.report("accounts_without_root", span.label, roots.where(F.col("outcome") != "ok"))
         accounts = _loadable(roots)
         visible = devices.join(descendants(zones, accounts), "zone_id")
-        readings = build_readings(logs.where(span.half_open()), visible, by=["root_zone_id"])
-        copies = fan_out(readings, accounts, "root_zone_id", KEY).select(*_ACCOUNT_READINGS.names)
-        (
-            copies.withColumn("bucket", _bucket(F.col("account_id")))
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", "account_id")
-            .write.partitionBy("bucket")
-            .option("partitionOverwriteMode", "static")
-            .parquet(path, mode="overwrite")
-        )
+        with materialized(build_readings(filter_time_range(logs, span), visible, by=["root_zone_id"])) as readings:
+            _write_account_readings(fan_out(readings, accounts, "root_zone_id", KEY), path)
 
 
 def read_account_readings(spark: SparkSession, path: str, account_id: int | None = None) -> DataFrame:
@@ -126,6 +118,12 @@ def zone_tree_check(zones: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def _write_account_readings(readings: DataFrame, path: str) -> None:
+    placed = readings.select(*_ACCOUNT_READINGS.names, _bucket(F.col("account_id")).alias("bucket"))
+    arranged = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "account_id")
+    arranged.write.partitionBy("bucket").option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+
+
 def _loadable(roots: DataFrame) -> DataFrame:
     return roots.where(F.col("outcome") == "ok").select("account_id", "root_zone_id")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duskline.functions.numbers import is_numeric
 from duskline.functions.times import floor_hour, seconds_between
 from duskline.operators.averages import dimensions
-from duskline.operators.filters import STREETLIGHT, all_filled, filter_metrics, named_streetlights
+from duskline.operators.filters import STREETLIGHT, all_filled, filter_metrics, filter_time_range, named_streetlights
 from duskline.operators.medians import exact_median
 from duskline.operators.readings import pivot_metrics, union_batches, usable_samples
 from duskline.ranges import LOOK_BACK_SECONDS, TimeRange
@@ -15,36 +15,28 @@ from duskline.scratch import materialize
 from duskline.stores.quarantine import Quarantine
 
 
-def log_outcomes(logs: DataFrame, devices: DataFrame) -> DataFrame:
-    """Every log row with its ``outcome``: the first reason for which a load drops it, or 'usable'."""
-    register = devices.select(
-        "device_id",
-        F.col("category").eqNullSafe(STREETLIGHT).alias("is_streetlight"),
-        all_filled(*LAMP).alias("is_named"),
-    )
-    outcome = (
-        F.when(F.col("is_streetlight").isNull(), "unknown_device")
-        .when(~F.col("is_streetlight"), "not_streetlight")
-        .when(F.col("metric").isNull() | ~F.col("metric").isin(*METRICS), "other_metric")
-        .when(~F.col("is_named"), "no_zone_or_name")
+def log_reject_reasons(logs: DataFrame, devices: DataFrame, quarantine: Quarantine, run: str = "log") -> DataFrame:
+    """Count all log rows by device and ``outcome``: the first reason for which a load drops them, or 'usable'.
+
+    The dropped rows are kept as 'rejected_log_values'. Rows are counted before they meet the register, so a
+    talkative device reaches that join as a handful of counts.
+    """
+    own_problem = (
+        F.when(F.col("metric").isNull() | ~F.col("metric").isin(*METRICS), "other_metric")
         .when(~all_filled(*TIME_COLUMNS), "no_time")
-        .when(is_numeric("raw_value"), "usable")
-        .otherwise("not_numeric")
+        .when(F.col("raw_value").isNull() | ~is_numeric("raw_value"), "not_numeric")
     )
-    return logs.join(register, "device_id", "left").select(*logs.columns, outcome.alias("outcome"))
-
-
-def log_reject_reasons(logs: DataFrame, devices: DataFrame, quarantine: Quarantine, run: str = "log") -> DataFrame:
-    """Keep the dropped log rows as 'rejected_log_values', and count all rows by device and outcome."""
-    judged = log_outcomes(logs, devices)
-    quarantine.report("rejected_log_values", run, judged.where(F.col("outcome") != "usable"))
-    return judged.groupBy("device_id", "outcome").agg(F.count("*").alias("row_count"))
+    checked = logs.withColumn("own_problem", own_problem)
+    rejected = _with_outcome(checked, devices).where("outcome != 'usable'")
+    quarantine.report("rejected_log_values", run, rejected.select(*logs.columns, "outcome"))
+    counts = _with_outcome(checked.groupBy("device_id", "own_problem").count(), devices)
+    return counts.groupBy("device_id", "outcome").agg(F.sum("count").alias("row_count"))
 
 
 def load_audit(logs: DataFrame, devices: DataFrame, readings: DataFrame, span: TimeRange) -> DataFrame:
     """One row with a load's deliveries, the stored rows it would rewrite, their sum and their distinct keys."""
-    deliveries = usable_samples(logs.where(span.half_open()), devices).select(*KEY, "update_time").distinct()
-    keys = _rows_per_key(deliveries, readings.where(span.closed()))
+    deliveries = usable_samples(filter_time_range(logs, span), devices).select(*KEY, "update_time").distinct()
+    keys = _rows_per_key(deliveries, filter_time_range(readings, span, closed=True))
     fetched = F.zeroifnull(F.sum("logged"))
     stored = F.zeroifnull(F.sum("stored"))
     return keys.agg(
@@ -168,6 +160,19 @@ def metric_coverage(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     return catalog.join(logged, "metric", "full").fillna(0, ["row_count", "numeric_count", "device_count"])
 
 
+def _with_outcome(checked: DataFrame, devices: DataFrame) -> DataFrame:
+    """Rank a row's ``own_problem`` among the problems that its device may have."""
+    outcome = (
+        F.when(F.col("registered").isNull(), "unknown_device")
+        .when(~F.col("category").eqNullSafe(STREETLIGHT), "not_streetlight")
+        .when(F.col("own_problem") == "other_metric", "other_metric")
+        .when(~all_filled(*LAMP), "no_zone_or_name")
+        .otherwise(F.coalesce("own_problem", F.lit("usable")))
+    )
+    register = devices.withColumn("registered", F.lit(True))
+    return checked.join(register, "device_id", "left").withColumn("outcome", outcome)
+
+
 def _first_and_last(time: str) -> list[Column]:
     return [F.min(time).alias("first_event"), F.max(time).alias("last_event")]
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duskline.functions.segment_names import segment_range
 from duskline.operators.columns import with_columns_once
+from duskline.operators.filters import filter_time_range
 from duskline.operators.readings import build_readings, dedup_readings, merge_readings, union_batches
 from duskline.operators.timelines import cover_counts, flagged_runs
 from duskline.ranges import LoadCall
@@ -22,7 +23,7 @@ def run_csv_load(
     files kept elsewhere. A scheduled load writes one segment per hour and a backfill one for its whole
     range; without usable logs, nothing is written.
     """
-    with materialized(build_readings(logs.where(call.span.half_open()), devices)) as new:
+    with materialized(build_readings(filter_time_range(logs, call.span), devices)) as new:
         count = new.count()
         if count:
             existing = store.read_overlapping(call.span)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duskline.functions.times import seconds_between
 from duskline.operators.columns import stack
-from duskline.operators.filters import all_filled
+from duskline.operators.filters import all_filled, filter_metrics
 from duskline.operators.ordering import number_rows
 from duskline.operators.timelines import activity_spans, flagged_runs, silences
 from duskline.ranges import LOOK_BACK_SECONDS
@@ -74,10 +74,11 @@ def alarm_episodes(logs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     An instant that is reported both ways counts as raised.
     """
-    alarms = catalog.where(F.col("kind") == "alarm").select("metric")
+    # The catalogue is a fixed list of a few dozen metrics, so its alarms can be a filter at the scan.
+    alarms = [row.metric for row in catalog.where("kind = 'alarm'").collect()]
     instants = (
-        logs.where(all_filled("event_time") & F.col("raw_value").isin("true", "false"))
-        .join(alarms, "metric", "left_semi")
+        filter_metrics(logs, alarms)
+        .where("event_time IS NOT NULL AND raw_value IN ('true', 'false')")
         .groupBy("device_id", "metric", F.col("event_time").alias("instant"))
         .agg(F.bool_or(F.col("raw_value") == "true").alias("raised"))
     )

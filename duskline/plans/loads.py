@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskline.functions.times import time_literal
-from duskline.operators.filters import named_streetlights
+from duskline.operators.filters import filter_time_range, named_streetlights
 from duskline.operators.readings import build_readings, dedup_readings
 from duskline.operators.storage_types import cast_storage_types, split_misfits
 from duskline.ranges import LoadCall, TimeRange
@@ -46,7 +46,7 @@ def run_load(
 
     ``call`` comes from ``resolve_call``, which has refused bad dates before anything is written.
     """
-    readings = build_readings(logs.where(call.span.half_open()), devices)
+    readings = build_readings(filter_time_range(logs, call.span), devices)
     stamped = readings.withColumn("added_at", time_literal(call.as_of))
     return merge_into(store, stamped, quarantine, call.span.label, call.span)
 
@@ -71,7 +71,8 @@ def rebuild_range(
     logs: DataFrame, devices: DataFrame, store: Store, quarantine: Quarantine, span: TimeRange
 ) -> LoadCounts:
     """Discard what is stored in the closed range and store what the logs say instead, even if that is nothing."""
-    with materialized(cast_storage_types(build_readings(logs.where(span.closed()), devices))) as checked:
+    readings = build_readings(filter_time_range(logs, span, closed=True), devices)
+    with materialized(cast_storage_types(readings)) as checked:
         fitting, misfits = split_misfits(checked)
         counts = LoadCounts(checked.count(), quarantine.report("misfits", span.label, misfits))
         store.replace_range(fitting, span)

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from duskline.operators.averages import averages, stack_measures
 from duskline.operators.boxes import box_summary, distinct_points
-from duskline.operators.filters import MeasureRange, filter_zones
+from duskline.operators.filters import MeasureRange, filter_time_range, filter_zones
 from duskline.operators.ordering import rank_by_mean
-from duskline.operators.trends import trend_band
+from duskline.operators.trends import fit_lines, trend_band
 from duskline.ranges import TimeRange
 from duskline.schemas import LAMP
 
@@ -44,7 +44,7 @@ OVERVIEW_ORDER = (
 
 def all_averages(readings: DataFrame, zones: Zones = None, period: TimeRange | None = REPORT_PERIOD) -> DataFrame:
     """The record count and all seven means per zone and hour of the closed ``period``, stacked in order."""
-    chosen = filter_zones(readings.where(period.closed()) if period else readings, zones)
+    chosen = filter_zones(filter_time_range(readings, period, closed=True) if period else readings, zones)
     hours = averages(chosen, ["zone_path", "hour_start"])
     named = hours.toDF(*(name.removeprefix("mean_") for name in hours.columns))
     return stack_measures(named, ["zone_path", "hour_start"], OVERVIEW_ORDER)
@@ -116,21 +116,24 @@ def voltage_by_lamp(
 def temp_vs_current(readings: DataFrame, zones: Zones = None, within: MeasureRange = LIT_CURRENT) -> DataFrame:
     """Current against temperature for lit lamps, which are ranked by mean voltage within their zone."""
     lit = _chosen(readings, zones, within)
-    return _with_voltage_rank(distinct_points(lit, LAMP, ["temperature", "current_amps"]), lit)
+    return distinct_points(lit, LAMP, ["temperature", "current_amps"]).join(_voltage_ranks(lit), list(LAMP))
 
 
 def temp_vs_power(readings: DataFrame, zones: Zones = None, within: MeasureRange = LIT_CURRENT) -> DataFrame:
     """Power against temperature for lit lamps, ranked by mean voltage, with each lamp's line and 95% band."""
     lit = _chosen(readings, zones, within)
     axes = ("temperature", "metered_power")
-    ranked = _with_voltage_rank(trend_band(distinct_points(lit, LAMP, axes), LAMP, *axes), lit)
-    return ranked.select(*LAMP, *axes, "lamp_rank", "fit", "band_low", "band_high")
+    points = distinct_points(lit, LAMP, axes)
+    # Lines and ranks meet first: adaptive execution splits a busy lamp in one join, but not in two in a row.
+    lines = fit_lines(points, LAMP, *axes).join(_voltage_ranks(lit), list(LAMP))
+    banded = trend_band(points, lines, LAMP, "temperature")
+    return banded.select(*LAMP, *axes, "lamp_rank", "fit", "band_low", "band_high")
 
 
 def temp_vs_voltage(readings: DataFrame, zones: Zones = None, within: MeasureRange = LIT_CURRENT) -> DataFrame:
     """Mains voltage against temperature for lit lamps, which are ranked by mean voltage within their zone."""
     lit = _chosen(readings, zones, within)
-    return _with_voltage_rank(distinct_points(lit, LAMP, ["temperature", "main_voltage"]), lit)
+    return distinct_points(lit, LAMP, ["temperature", "main_voltage"]).join(_voltage_ranks(lit), list(LAMP))
 
 
 def voltage_vs_current(
@@ -152,7 +155,7 @@ def _ranked_boxes(readings: DataFrame, measure: str) -> DataFrame:
     return rank_by_mean(box_summary(readings, LAMP, measure), "mean", by=["zone_path"])
 
 
-def _with_voltage_rank(points: DataFrame, readings: DataFrame) -> DataFrame:
+def _voltage_ranks(readings: DataFrame) -> DataFrame:
     """Lamps are ranked over all the readings, so one without points still takes up its number."""
     ranks = rank_by_mean(averages(readings, LAMP, ["main_voltage"]), "mean_main_voltage", by=["zone_path"])
-    return points.join(ranks.select(*LAMP, "lamp_rank"), list(LAMP))
+    return ranks.select(*LAMP, "lamp_rank")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskline.functions.times import time_literal
+from duskline.operators.filters import filter_metrics, filter_time_range
 from duskline.operators.ordering import number_rows
 from duskline.operators.slices import day_slices
 from duskline.ranges import TimeRange
@@ -84,14 +85,18 @@ def archive_transport(logs: DataFrame) -> Transport:
     """Answer the requests from a copy of the server's log, all in one join on device and date."""
 
     def transport(requests: DataFrame) -> DataFrame:
+        first, last, metric_lists = requests.agg(
+            F.min("slice_start"), F.max("slice_end"), F.collect_set("metrics")
+        ).first()
+        wanted = filter_time_range(logs, TimeRange(first, last), closed=True) if first else logs.limit(0)
         dates = F.sequence(F.col("slice_start").cast("date"), F.col("slice_end").cast("date"))
         asked = requests.withColumn("device_id", F.explode("device_ids")).withColumn("date", F.explode(dates))
         # Spark's size estimate ignores the explosions, and could lead it to broadcast the whole fleet's requests.
         return (
-            logs.withColumn("date", F.col("event_time").cast("date"))
-            .join(asked.hint("shuffle_hash"), ["device_id", "date"])
-            .where(F.col("event_time").between(F.col("slice_start"), F.col("slice_end")))
-            .where(F.array_contains("metrics", F.col("metric")))
+            filter_metrics(wanted, set().union(*metric_lists))
+            .withColumn("date", F.col("event_time").cast("date"))
+            .join(asked.hint("merge"), ["device_id", "date"])
+            .where("event_time BETWEEN slice_start AND slice_end AND array_contains(metrics, metric)")
         )
 
     return transport

@@ -13,6 +13,7 @@ class ParquetStore:
     """Stored readings that any Parquet reader can use. A load lists, reads and writes only its own days.
 
     With ``schema=STAMPED_READINGS`` the store also keeps the clock of the load that added each row.
+    Always open a store with the schema it was created with: a load writes only the columns it knows.
     """
 
     table_type = DailyTable

@@ -93,7 +93,6 @@ class PartitionedTable:
 
     def insert_absent(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Add the rows that are ``absent``. Only partitions that gain a row are written again."""
-        self.finish_pending()
         self._replace(self.absent(rows, partitions), lambda stored, _: stored)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -108,7 +107,7 @@ class PartitionedTable:
         """Add the rows in place of the ``outdated`` ones, in the rows' own and the named partitions."""
         self._replace(rows, lambda stored, _: stored.where(~outdated), partitions)
 
-    def finish_pending(self) -> None:
+    def _finish_pending(self) -> None:
         """Complete the change of a writer that was stopped. Its staged folder is left to be inspected."""
         if pending := self._pending():
             self._publish(pending)
@@ -117,7 +116,7 @@ class PartitionedTable:
         self, rows: DataFrame, keep: Callable[[DataFrame, DataFrame], DataFrame], also: Collection[str] = ()
     ) -> None:
         """Make each touched partition hold the new rows, which are computed once, and what ``keep`` keeps."""
-        self.finish_pending()
+        self._finish_pending()
         staging = NewFolder(self.spark, self.folder.child(_STAGED), "change")
         new = written(rows.select(*self.schema.names), staging.child("new"))
         gaining, existing = self.partitions_of(new), self.partitions()

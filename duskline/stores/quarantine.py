@@ -1,4 +1,4 @@
-"""Where jobs put the rows that they cannot use, so that nothing is dropped without a trace."""
+"""Where jobs keep rows that they cannot use, for someone to inspect."""
 
 import logging
 

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from duskline.folders import Folder, NewFolder
 from duskline.functions.times import epoch_seconds
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -22,16 +21,16 @@ class Run:
     hourly: bool = False
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the job. Unless the session says otherwise its state is kept on disk, not on the heap."""
+        """Start the job, with settings for its state where the session has made none."""
         trigger = {"processingTime": "1 hour"} if self.hourly else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        if spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
+        added = {name: value for name, value in _state_settings(spark).items() if not spark.conf.get(name, None)}
+        for name, value in added.items():
+            spark.conf.set(name, value)
         try:
-            return writer.start()
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         finally:
-            spark.conf.unset(_STATE_STORE_SETTING)
+            for name in added:
+                spark.conf.unset(name)
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch's new or changed rows to ``handle``, which must be safe to repeat after a stop."""
@@ -57,6 +56,14 @@ def replay(rows: DataFrame, order: str, batches: int, folder: str, job: Callable
         job(stream, run=Run(place.child("checkpoint"))).awaitTermination()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State goes to disk, not to the heap. Its partitions are never merged, so one machine gets one per core."""
+    settings = {"spark.sql.streaming.stateStore.providerClass": _DISK_STATE_STORE}
+    if spark.sparkContext.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 def _batch_number(rows: DataFrame, time: str, batches: int) -> Column:
     seconds = epoch_seconds(F.col(time))
     shares = [batch / batches for batch in range(1, batches)]

@@ -42,6 +42,12 @@ def test_a_stream_runs_until_its_input_is_used_up(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/store").count() == 2
 
 
+def test_a_mistyped_store_does_not_empty_the_snapshot(run, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("snapshot --store @/mistyped --output @/snapshot")
+    assert not (tmp_path / "snapshot").exists()
+
+
 def test_a_query_can_be_saved(spark, run, tmp_path):
     run("query build_readings --data @ --save @/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 2

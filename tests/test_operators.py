@@ -20,7 +20,7 @@ from duskline.operators.readings import build_readings, dedup_readings, merge_re
 from duskline.operators.slices import day_slices
 from duskline.operators.storage_types import cast_storage_types, split_misfits
 from duskline.operators.timelines import flagged_runs, running_totals
-from duskline.operators.trends import linear_trend, trend_band
+from duskline.operators.trends import fit_lines, linear_trend, trend_band
 from duskline.schemas import MEASURE_COLUMNS, WORKING_READINGS
 from duskline.scratch import materialize
 from tests.rows import at, device, frame, log, reading, rows_of
@@ -117,7 +117,8 @@ def test_trend_lines_and_bands(spark):
     assert trends.pop("five") == pytest.approx([5, 0.6, 2.2, 0.6])
     assert trends == {"level": [2, 0, 3, 1], "upright": [2, None, None, None], "perfect": [3, 3, 0, 1]}
 
-    band = trend_band(points, ["lamp"], "heat", "watts").selectExpr("lamp", "double(heat)", "band_high - fit")
+    fitted = fit_lines(points, ["lamp"], "heat", "watts")
+    band = trend_band(points, fitted, ["lamp"], "heat").selectExpr("lamp", "double(heat)", "band_high - fit")
     margins = {(lamp, heat): margin for lamp, heat, margin in rows_of(band)}
     assert [margins["five", heat] for heat in (1, 3, 5)] == pytest.approx([2.204863, 1.272979, 2.204863])
     assert (margins["level", 1], margins["upright", 1], margins["perfect", 0.7]) == (None, None, 0)

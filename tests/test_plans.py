@@ -4,10 +4,13 @@ from unittest.mock import Mock
 
 import pytest
 
+from duskline.plans.loads import run_load
 from duskline.queries import audits, history, loads, requests, sheets, sources, stores
 from duskline.queries.workspace import SCHEDULED_LOAD, Workspace
 from duskline.scratch import materialized, shared_root
 from duskline.sources.tables import read_table
+from duskline.stores.parquet import ParquetStore
+from tests.rows import device, frame, log, rows_of
 
 
 def plan_of(result) -> str:
@@ -75,6 +78,19 @@ def test_a_range_of_the_store_opens_only_its_days(spark, sample_dir):
     assert folders == {"event_date=2016-01-14", "event_date=2016-01-15"}
 
 
+def test_a_load_opens_only_its_days_of_a_partitioned_log(spark, quarantine, tmp_path):
+    rows = [log(1, "2016-01-15 10:00", "2016-01-15 10:05", "Energy", "1"), log(1, "10:00", "10:05", "Energy", "2")]
+    dated = frame(spark, "log_values", rows).selectExpr("*", "date(event_time) AS event_date")
+    dated.write.partitionBy("event_date").parquet(str(tmp_path / "log_values.parquet"))
+    # A made-up damaged file, which would fail any job that opened it.
+    (tmp_path / "log_values.parquet" / "event_date=2024-01-01" / "part-damaged.parquet").write_text("not Parquet")
+
+    logs = read_table(spark, str(tmp_path), "log_values")
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    run_load(logs, frame(spark, "devices", [device(1, "01")]), store, quarantine, SCHEDULED_LOAD)
+    assert rows_of(store.read(), "energy") == [(1,)]
+
+
 def test_intermediate_tables_live_in_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
