@@ -220,7 +220,8 @@ def _stream_segments(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command("stream-dedup", *_STREAM)
 def _stream_dedup(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append each sample of a stream of log values to a table once."""
-    return dedup.stream_dedup(stream_table(spark, args.inbox, "log_values"), args.output, args.run)
+    table = dedup.samples_table(spark, args.output)
+    return dedup.stream_dedup(stream_table(spark, args.inbox, "log_values"), table, args.run)
 
 
 @_command("stream-averages", *_STREAM)

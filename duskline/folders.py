@@ -28,12 +28,13 @@ class Folder:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
 
-    def names(self) -> list[str]:
-        """The names of the entries directly inside; none if the folder is missing."""
-        if not self._files.exists(self._root):
+    def names(self, subfolder: str = "") -> list[str]:
+        """The names of the entries directly inside, or inside a subfolder; none if that is missing."""
+        folder = self._hadoop_path(self.child(subfolder))
+        if not self._files.exists(folder):
             return []
         # Joined in the JVM, a listing of any length crosses to Python in one call.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(folder))
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
@@ -71,12 +72,12 @@ class NewFolder(Folder):
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._files.mkdirs(self._root)
 
-    def move(self, name: str, new_name: str) -> None:
-        """Move an entry to another place within this folder."""
-        target = self._hadoop_path(self.child(new_name))
+    def move(self, name: str, new_path: str) -> None:
+        """Move something that was written here to the free path at which it is to be read."""
+        target = self._hadoop_path(new_path)
         self._files.mkdirs(target.getParent())
         if not self._files.rename(self._hadoop_path(self.child(name)), target):
-            raise OSError(f"Could not move {name} to {new_name} in {self.path}")
+            raise OSError(f"Could not move {self.child(name)} to {new_path}")
 
     def remove(self) -> None:
         """Remove the folder with everything that was written into it."""

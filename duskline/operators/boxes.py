@@ -8,7 +8,7 @@ never misjudged.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duskline.operators.averages import in_steps
@@ -61,37 +61,54 @@ def peel_outliers(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame
     """Remove each group's outliers, redraw the box, and repeat until nothing lies beyond the whiskers.
 
     Gives ``rounds`` (the passes that removed something), ``kept_points``, ``removed_points`` and the
-    surviving ``band_low`` and ``band_high``. All passes run in one expression over the group's sorted distinct
-    values, not as one job each.
+    surviving ``band_low`` and ``band_high``. All passes are one walk inwards from both ends of the group's sorted
+    distinct values, so they cost neither a job each nor more than linear time together.
     """
     steps, per_unit = in_steps(rows, measure)
     in_order = F.expr(f"sort_array(collect_list({steps})) AS points")
     groups = distinct_points(rows, by, [measure]).groupBy(*by).agg(in_order)
-
-    depth = _hinge_depth("size(box.kept)")
-    hinges = [
-        f"(element_at(box.kept, {end} * int(floor({depth}))) + element_at(box.kept, {end} * int(ceil({depth})))) / 2"
-        for end in (1, -1)
-    ]
-    settled = f"{_within_fences('box.kept[0]', *hinges)} AND {_within_fences('element_at(box.kept, -1)', *hinges)}"
-    survivors = f"filter(box.kept, point -> {_within_fences('point', *hinges)})"
-    # Every pass but the last removes a point, so one turn per point is enough; spare turns do nothing.
-    peeled = f"""aggregate(
-        points,
-        named_struct('kept', points, 'passes', 0, 'done', false),
-        (box, turn) -> CASE
-            WHEN box.done THEN box
-            WHEN {settled} THEN named_struct('kept', box.kept, 'passes', box.passes, 'done', true)
-            ELSE named_struct('kept', {survivors}, 'passes', box.passes + 1, 'done', false)
-        END)"""
     measure_type = rows.schema[measure].dataType.simpleString()
-    return with_columns_once(groups, {"peeled": F.expr(peeled)}).selectExpr(
+    return with_columns_once(groups, {"box": _last_box("points")}).selectExpr(
         *by,
-        "peeled.passes AS rounds",
-        "bigint(size(peeled.kept)) AS kept_points",
-        "bigint(size(points) - size(peeled.kept)) AS removed_points",
-        f"CAST(array_min(peeled.kept) / {per_unit} AS {measure_type}) AS band_low",
-        f"CAST(array_max(peeled.kept) / {per_unit} AS {measure_type}) AS band_high",
+        "box.passes AS rounds",
+        "bigint(box.size) AS kept_points",
+        "bigint(size(points) - box.size) AS removed_points",
+        f"CAST(points[box.low] / {per_unit} AS {measure_type}) AS band_low",
+        f"CAST(points[box.high] / {per_unit} AS {measure_type}) AS band_high",
+    )
+
+
+def _last_box(points: str) -> Column:
+    """The box without outliers that is left of a sorted array: it spans the indexes ``low`` to ``high``.
+
+    A turn drops one outlier or, if those of this pass are gone, draws the next box. As every box but the last
+    costs a point, two turns per point are enough, and spare turns do nothing.
+    """
+
+    def drawn(low: str, high: str, passes: str) -> str:
+        size = f"({high} - {low} + 1)"
+        near, far = (f"int({to_whole}({_hinge_depth(size)}) - 1)" for to_whole in ("floor", "ceil"))
+        return f"""named_struct(
+            'low', {low}, 'high', {high}, 'size', {size}, 'passes', {passes},
+            'lower_hinge', ({points}[{low} + {near}] + {points}[{low} + {far}]) / 2,
+            'upper_hinge', ({points}[{high} - {near}] + {points}[{high} - {far}]) / 2)"""
+
+    def narrowed(low: str, high: str) -> str:
+        return f"struct({low} AS low, {high} AS high, box.size, box.passes, box.lower_hinge, box.upper_hinge)"
+
+    low_fits, high_fits = (
+        _within_fences(f"{points}[box.{end}]", "box.lower_hinge", "box.upper_hinge") for end in ("low", "high")
+    )
+    return F.expr(
+        f"""aggregate(
+            sequence(1, 2 * size({points})),
+            {drawn("0", f"size({points}) - 1", "0")},
+            (box, turn) -> CASE
+                WHEN NOT {low_fits} THEN {narrowed("box.low + 1", "box.high")}
+                WHEN NOT {high_fits} THEN {narrowed("box.low", "box.high - 1")}
+                WHEN box.high - box.low + 1 < box.size THEN {drawn("box.low", "box.high", "box.passes + 1")}
+                ELSE box
+            END)"""
     )
 
 

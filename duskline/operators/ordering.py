@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duskline.scratch import materialize
@@ -37,9 +37,16 @@ def number_blocks(rows: DataFrame, block: Column, name: str) -> DataFrame:
     return numbered.selectExpr(*rows.columns, f"_id - _last_id + _last_number AS {name}")
 
 
-def rank_by_mean(lamps: DataFrame, mean: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``lamp_rank`` to one row per lamp: ascending mean, lamps without one first, ties by name."""
-    return number_rows(lamps, [F.asc_nulls_first(mean), "lamp_name"], "lamp_rank", by)
+def rank_by_mean(lamps: DataFrame, mean: str, by: Sequence[str] = (), window_rows: int = 100_000) -> DataFrame:
+    """Add ``lamp_rank`` to one row per lamp: ascending mean, lamps without one first, ties by name.
+
+    The groups are measured first. If none has more than ``window_rows`` lamps, a plain window does the work.
+    """
+    lamps = materialize(lamps)
+    order = [F.asc_nulls_first(mean), "lamp_name"]
+    if by and lamps.groupBy(*by).count().where(F.col("count") > window_rows).isEmpty():
+        return lamps.withColumn("lamp_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
+    return number_rows(lamps, order, "lamp_rank", by)
 
 
 def sort_log_values(logs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from duskline.functions.numbers import is_numeric
 from duskline.functions.times import floor_hour, seconds_between
 from duskline.operators.averages import dimensions
+from duskline.operators.columns import stack
 from duskline.operators.filters import STREETLIGHT, all_filled, filter_metrics, filter_time_range, named_streetlights
 from duskline.operators.medians import exact_median
 from duskline.operators.readings import pivot_metrics, union_batches, usable_samples
@@ -18,19 +19,27 @@ from duskline.stores.quarantine import Quarantine
 def log_reject_reasons(logs: DataFrame, devices: DataFrame, quarantine: Quarantine, run: str = "log") -> DataFrame:
     """Count all log rows by device and ``outcome``: the first reason for which a load drops them, or 'usable'.
 
-    The dropped rows are kept as 'rejected_log_values'. Rows are counted before they meet the register, so a
-    talkative device reaches that join as a handful of counts.
+    The dropped rows are kept as 'rejected_log_values'. The log is judged once: a device's usable rows are all
+    its rows, counted from the id column alone, less the dropped ones.
     """
-    own_problem = (
-        F.when(F.col("metric").isNull() | ~F.col("metric").isin(*METRICS), "other_metric")
+    outcome = (
+        F.when(F.col("registered").isNull(), "unknown_device")
+        .when(~F.col("category").eqNullSafe(STREETLIGHT), "not_streetlight")
+        .when(F.col("metric").isNull() | ~F.col("metric").isin(*METRICS), "other_metric")
+        .when(~all_filled(*LAMP), "no_zone_or_name")
         .when(~all_filled(*TIME_COLUMNS), "no_time")
         .when(F.col("raw_value").isNull() | ~is_numeric("raw_value"), "not_numeric")
     )
-    checked = logs.withColumn("own_problem", own_problem)
-    rejected = _with_outcome(checked, devices).where("outcome != 'usable'")
-    quarantine.report("rejected_log_values", run, rejected.select(*logs.columns, "outcome"))
-    counts = _with_outcome(checked.groupBy("device_id", "own_problem").count(), devices)
-    return counts.groupBy("device_id", "outcome").agg(F.sum("count").alias("row_count"))
+    judged = logs.join(devices.withColumn("registered", F.lit(True)), "device_id", "left")
+    rejected = judged.select(*logs.columns, outcome.alias("outcome")).where(all_filled("outcome"))
+    quarantine.report("rejected_log_values", run, rejected)
+
+    dropped = quarantine.read("rejected_log_values", run).groupBy("device_id", "outcome").count()
+    entries = union_batches(
+        logs.groupBy("device_id").agg(F.lit("usable").alias("outcome"), F.count("*").alias("row_count")),
+        dropped.select("device_id", stack(["outcome", "row_count"], [("outcome", "count"), ("'usable'", "-count")])),
+    )
+    return entries.groupBy("device_id", "outcome").agg(F.sum("row_count").alias("row_count")).where("row_count > 0")
 
 
 def load_audit(logs: DataFrame, devices: DataFrame, readings: DataFrame, span: TimeRange) -> DataFrame:
@@ -86,12 +95,16 @@ def late_arrival_audit(logs: DataFrame) -> DataFrame:
     event = F.col("event_time")
     update = F.col("update_time")
     delay = F.col("delay")
-    values = filter_metrics(logs).where(all_filled(*TIME_COLUMNS)).select("device_id", "metric", event, update)
+    # With one bit for each metric, a delivery crosses the shuffle as one row and its repeats still count once.
+    metric_bit = F.expr(f"shiftleft(1, int(array_position(array{METRICS}, metric)))")
     missed = seconds_between(floor_hour(event), update) > LOOK_BACK_SECONDS
     delays = materialize(
-        values.distinct()
+        filter_metrics(logs)
+        .where(all_filled(*TIME_COLUMNS))
+        .groupBy("device_id", event, update)
+        .agg(F.bit_count(F.bit_or(metric_bit)).alias("values"))
         .groupBy("device_id", seconds_between(event, update).alias("delay"))
-        .agg(F.count("*").alias("value_count"), F.count_if(missed).alias("missed"))
+        .agg(F.sum("values").alias("value_count"), F.sum(F.col("values") * missed.cast("int")).alias("missed"))
     )
     counts = delays.groupBy("device_id").agg(
         F.sum("value_count").alias("value_count"),
@@ -160,19 +173,6 @@ def metric_coverage(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     return catalog.join(logged, "metric", "full").fillna(0, ["row_count", "numeric_count", "device_count"])
 
 
-def _with_outcome(checked: DataFrame, devices: DataFrame) -> DataFrame:
-    """Rank a row's ``own_problem`` among the problems that its device may have."""
-    outcome = (
-        F.when(F.col("registered").isNull(), "unknown_device")
-        .when(~F.col("category").eqNullSafe(STREETLIGHT), "not_streetlight")
-        .when(F.col("own_problem") == "other_metric", "other_metric")
-        .when(~all_filled(*LAMP), "no_zone_or_name")
-        .otherwise(F.coalesce("own_problem", F.lit("usable")))
-    )
-    register = devices.withColumn("registered", F.lit(True))
-    return checked.join(register, "device_id", "left").withColumn("outcome", outcome)
-
-
 def _first_and_last(time: str) -> list[Column]:
     return [F.min(time).alias("first_event"), F.max(time).alias("last_event")]
 

@@ -8,7 +8,7 @@ from duskline.operators.averages import averages, dimensions, in_steps, total
 from duskline.plans.loads import Store
 from duskline.ranges import TimeRange
 from duskline.schemas import LAMP, MEASURE_COLUMNS
-from duskline.stores.partitioned import DailyTable, PartitionedTable
+from duskline.stores.partitioned import DailyTable
 
 _ZONE_HOUR = ("zone_path", "hour_start")
 _HOURLY_AVERAGES = StructType(
@@ -26,16 +26,15 @@ def hourly_zone_averages(readings: DataFrame) -> DataFrame:
     return averages(readings, _ZONE_HOUR)
 
 
-def averages_table(spark: SparkSession, path: str) -> PartitionedTable:
+def averages_table(spark: SparkSession, path: str) -> DailyTable:
     """A kept table of ``hourly_zone_averages``, which spares dashboards a pass over the readings."""
     return DailyTable(spark, path, _HOURLY_AVERAGES, _ZONE_HOUR, "hour_start")
 
 
-def refresh_averages(table: PartitionedTable, store: Store, loaded: TimeRange) -> None:
+def refresh_averages(table: DailyTable, store: Store, loaded: TimeRange) -> None:
     """Recompute from the store the whole hours that a load's range touches, and keep all other hours."""
     hours = TimeRange(loaded.start.replace(minute=0, second=0), loaded.end.replace(minute=59, second=59))
-    recomputed = hourly_zone_averages(store.read(hours))
-    table.replace_where(recomputed, hours.closed("hour_start"), hours.dates_among(table.partitions()))
+    table.replace_range(hourly_zone_averages(store.read(hours)), hours)
 
 
 def monthly_hour_profile(readings: DataFrame) -> DataFrame:

@@ -40,9 +40,9 @@ def stream_dedup(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
     """Each sample of the streamed log once, without those that arrived after the look-back."""
     logs = read_table(spark, data_dir, "log_values")
     workspace = Workspace(spark)
-    path = workspace.path("samples")
-    replay(logs, "update_time", batches, workspace.path("stream"), partial(dedup.stream_dedup, path=path))
-    return spark.read.schema(logs.schema).parquet(path).select(*dedup.SAMPLE_KEY, "raw_value", "status")
+    table = dedup.samples_table(spark, workspace.path("samples"))
+    replay(logs, "update_time", batches, workspace.path("stream"), partial(dedup.stream_dedup, table=table))
+    return table.read().select(*dedup.SAMPLE_KEY, "raw_value", "status")
 
 
 def stream_zone_hourly_averages(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

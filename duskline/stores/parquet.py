@@ -28,18 +28,23 @@ class ParquetStore:
 
     def read(self, span: TimeRange | None = None) -> DataFrame:
         """The readings of the closed range, or all of them."""
-        return self.table.read(self._days(span)).where(span.closed()) if span else self.table.read()
+        return self.table.read_range(span) if span else self.table.read()
 
     def merge(self, readings: DataFrame, span: TimeRange | None = None) -> None:
         """Add the readings whose key is not stored; ``span`` is the range they lie in, where that is known.
 
-        Each day that gains a reading is replaced by its stored and new rows together.
+        A range is replaced, all or nothing, by its stored and new rows together; days that gain none are left
+        alone. Readings without a range may be strewn over the whole history, and are appended to their days.
         """
-        self.table.insert_absent(readings, self._days(span) if span else None)
+        if span:
+            self.table.insert_absent(readings, self.table.days(span))
+        else:
+            self.table.append(self.table.absent(readings))
 
     def replace_range(self, readings: DataFrame, span: TimeRange) -> None:
         """Make the readings of the closed range the only ones stored in it. Other rows stay."""
-        self.table.replace_where(readings.where(span.closed()), span.closed(), self._days(span))
+        self.table.replace_range(readings, span)
 
-    def _days(self, span: TimeRange) -> list[str]:
-        return span.dates_among(self.table.partitions())
+    def compact(self, span: TimeRange) -> None:
+        """Rewrite the days of the range, unchanged, in place of the many small files that appends leave."""
+        self.table.overwrite(self.table.read(self.table.days(span)))

@@ -1,9 +1,11 @@
 """Changing a partitioned folder of files without ever losing a row.
 
-Spark's dynamic partition overwrite clears a partition before it moves the new files in, so a job that dies in
-between loses the partition. Every change here is therefore made in three steps:
+Appended rows are staged below ``_staged``, which readers ignore, and their files are then moved in.
 
-1. Stage the complete new content of the touched partitions below ``_staged``, which readers ignore.
+Replacing partitions takes more care. Spark's dynamic overwrite clears a partition before it moves the new files
+in, so a job that dies in between loses the partition. It is therefore done in three steps:
+
+1. Stage the complete new content of the touched partitions.
 2. Name the staged folder and those partitions in the file ``_pending``.
 3. Overwrite the partitions from the staged copy, and empty ``_pending``.
 
@@ -21,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from duskline.folders import Folder, NewFolder
 from duskline.operators.columns import no_rows
+from duskline.ranges import TimeRange
 from duskline.scratch import written
 
 _PENDING = "_pending"
@@ -62,8 +65,7 @@ class PartitionedTable:
 
     def partitions(self) -> set[str]:
         """The partitions that exist."""
-        prefix = f"{self.partition_column}="
-        found = {name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)}
+        found = {name.partition("=")[2] for name in self._partition_folders(self.folder)}
         pending = self._pending()
         return found.union(pending.partitions) if pending else found
 
@@ -91,8 +93,24 @@ class PartitionedTable:
             partitions = self.partitions_of(rows)
         return rows.join(self.read(partitions).select(*self.key), self.key, "left_anti")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that are ``absent`` as further files, so that the cost does not depend on what is stored.
+
+        A stop may leave only some of them added, and the next attempt then finds the others still absent.
+        Spark's own append would also publish whatever the tasks of an earlier, killed job had finished.
+        """
+        self._finish_pending()
+        staging = NewFolder(self.spark, self.folder.child(_STAGED), "append")
+        try:
+            self._partition_writer(rows).mode("append").save(staging.path)
+            for partition in self._partition_folders(staging):
+                for name in staging.names(partition):
+                    staging.move(f"{partition}/{name}", self.folder.child(f"{partition}/{name}"))
+        finally:
+            staging.remove()
+
     def insert_absent(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Add the rows that are ``absent``. Only partitions that gain a row are written again."""
+        """Add the rows that are ``absent`` by writing the partitions that gain one again, whole and in order."""
         self._replace(self.absent(rows, partitions), lambda stored, _: stored)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -103,10 +121,6 @@ class PartitionedTable:
         """Make the rows the whole content of the partitions in which they belong."""
         self._replace(rows, lambda stored, _: stored.limit(0))
 
-    def replace_where(self, rows: DataFrame, outdated: Column, partitions: Collection[str]) -> None:
-        """Add the rows in place of the ``outdated`` ones, in the rows' own and the named partitions."""
-        self._replace(rows, lambda stored, _: stored.where(~outdated), partitions)
-
     def _finish_pending(self) -> None:
         """Complete the change of a writer that was stopped. Its staged folder is left to be inspected."""
         if pending := self._pending():
@@ -153,14 +167,19 @@ class PartitionedTable:
         return self._scan([self._partition_path(name) for name in sorted(partitions)]).select(*self.schema.names)
 
     def _write_partitions(self, rows: DataFrame, mode: str) -> None:
+        self._partition_writer(rows).option("partitionOverwriteMode", "dynamic").mode(mode).save(self.folder.path)
+
+    def _partition_writer(self, rows: DataFrame) -> DataFrameWriter:
         placed = rows.select(*self.schema.names).withColumn(self.partition_column, self.partition_value)
-        writer = self._writer(self._arrange(placed)).partitionBy(self.partition_column)
-        writer.option("partitionOverwriteMode", "dynamic").mode(mode).save(self.folder.path)
+        return self._writer(self._arrange(placed)).partitionBy(self.partition_column)
 
     def _write_empty(self, partition: str) -> None:
         writer = self._writer(no_rows(self.spark, self.schema).drop(self.partition_column))
         writer.mode("overwrite").save(self._partition_path(partition))
 
+    def _partition_folders(self, folder: Folder) -> list[str]:
+        return [name for name in folder.names() if name.startswith(f"{self.partition_column}=")]
+
     def _partition_path(self, partition: str) -> str:
         return self.folder.child(f"{self.partition_column}={partition}")
 
@@ -177,10 +196,32 @@ class PartitionedTable:
 
 
 class DailyTable(PartitionedTable):
-    """A table with one partition, ``event_date``, for each date of the key column ``time``."""
+    """A table with one partition, named ``date``, for each date of the key column ``time``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        time: str,
+        date: str = "event_date",
+    ):
+        super().__init__(spark, path, schema, key, date, F.col(time).cast("date"))
+        self.time = time
+
+    def days(self, span: TimeRange) -> list[str]:
+        """The partitions that exist for the closed range."""
+        return span.dates_among(self.partitions())
+
+    def read_range(self, span: TimeRange) -> DataFrame:
+        """The rows of the closed range, for which only its own days are opened."""
+        return self.read(self.days(span)).where(span.closed(self.time))
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], time: str):
-        super().__init__(spark, path, schema, key, "event_date", F.col(time).cast("date"))
+    def replace_range(self, rows: DataFrame, span: TimeRange) -> None:
+        """Make those of the rows that lie in the closed range the only ones there. Other stored rows stay."""
+        in_range = span.closed(self.time)
+        self._replace(rows.where(in_range), lambda stored, _: stored.where(~in_range), self.days(span))
 
 
 class DeviceTable(PartitionedTable):

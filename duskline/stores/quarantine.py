@@ -16,13 +16,16 @@ class Quarantine:
 
     def report(self, kind: str, run: str, rows: DataFrame) -> int:
         """Keep the rows in place of those from an earlier attempt at this run, and log and return their number."""
-        path = f"{self.path}/{kind}/run={run}"
+        path = self._path(kind, run)
         rows.write.mode("overwrite").parquet(path)
         count = self.spark.read.schema(rows.schema).parquet(path).count()
         if count:
             _log.warning("%s: %d rows kept in %s", kind, count, path)
         return count
 
-    def read(self, kind: str) -> DataFrame:
-        """Everything reported under one kind, with its ``run``."""
-        return self.spark.read.parquet(f"{self.path}/{kind}")
+    def read(self, kind: str, run: str | None = None) -> DataFrame:
+        """What one run reported under a kind, or everything of that kind with its ``run``."""
+        return self.spark.read.parquet(self._path(kind, run))
+
+    def _path(self, kind: str, run: str | None) -> str:
+        return f"{self.path}/{kind}" if run is None else f"{self.path}/{kind}/run={run}"

@@ -1,55 +1,51 @@
-"""A stream that passes each delivered sample on once."""
+"""A stream that passes each delivered sample on once.
 
-from collections.abc import Iterator
-from datetime import datetime
+``withWatermark`` with ``dropDuplicates`` would put every row through the state store, and send a flood of copies
+to one task. Here copies collapse in a map-side aggregate, and the newest rows of the output serve as the state.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from duskline.functions.times import seconds_between, time_literal
+from duskline.functions.times import seconds_between
 from duskline.operators.filters import all_filled
-from duskline.ranges import LOOK_BACK_SECONDS
+from duskline.ranges import LOOK_BACK_SECONDS, TimeRange
+from duskline.sources.tables import TABLE_SCHEMAS
+from duskline.stores.partitioned import DailyTable
 from duskline.streaming.running import Run
 
 SAMPLE_KEY = ("device_id", "metric", "event_time", "update_time")
 
+# Sorts by the key seldom have to look past its times when these come first.
+_TIME_FIRST_KEY = ["event_time", "update_time", "device_id", "metric"]
 
-def distinct_samples(logs: DataFrame, look_back_seconds: int = LOOK_BACK_SECONDS) -> DataFrame:
-    """Drop repeats, and samples that took longer than the look-back to arrive, from a stream of log rows.
 
-    The watermark follows the server's clock, by which the stream is ordered, and a sample is forgotten once
-    that has moved on by the look-back. Following the lamps' clocks, one wrong date would shut out all others.
-    """
+def distinct_samples(logs: DataFrame, look_back_seconds: int = LOOK_BACK_SECONDS) -> DataFrame:
+    """One row of each sample, without those that took longer than the look-back to reach the server."""
     in_time = seconds_between(F.col("event_time"), F.col("update_time")) <= look_back_seconds
-    # A watermark needs a zoned time after 1970. Any fixed origin will do, and this one precedes every row.
-    server_clock = F.timestamp_seconds(seconds_between(time_literal(datetime.min), F.col("update_time")))
-    return (
-        _without_nearby_repeats(logs.where(all_filled(*SAMPLE_KEY) & in_time))
-        .withColumn("server_clock", server_clock)
-        .withWatermark("server_clock", f"{look_back_seconds} seconds")
-        .dropDuplicates(["device_id", "metric", "event_time", "server_clock"])
-        .drop("server_clock")
-    )
+    return logs.where(all_filled(*SAMPLE_KEY) & in_time).dropDuplicates(_TIME_FIRST_KEY)
 
 
-def stream_dedup(logs: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Append the ``distinct_samples`` to a Parquet table, exactly once."""
-    return run.start(logs.sparkSession, distinct_samples(logs).writeStream.format("parquet").option("path", path))
+def samples_table(spark: SparkSession, path: str) -> DailyTable:
+    """A kept table of ``distinct_samples``, in one partition for each date on which they arrived."""
+    schema = StructType.fromDDL(TABLE_SCHEMAS["log_values"])
+    return DailyTable(spark, path, schema, _TIME_FIRST_KEY, "update_time", "update_date")
 
 
-def _without_nearby_repeats(logs: DataFrame) -> DataFrame:
-    """Drop the repeats within each Arrow batch, so that a flood of copies does not all go to one state task.
+def stream_dedup(logs: DataFrame, table: DailyTable, run: Run) -> StreamingQuery:
+    """Append the ``distinct_samples`` of a stream to a ``samples_table``, exactly once.
 
-    Streaming ``dropDuplicates``, unlike the batch one, has no step before its shuffle.
+    A repeat has the update time of its original, so a batch is compared only with what was passed on during its
+    own update times. A sample is thus forgotten as soon as the server's clock has moved on, and a lamp whose
+    own clock is wrong shuts out no other.
     """
 
-    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(list(SAMPLE_KEY), use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    def append_batch(batch: DataFrame, _: int) -> None:
+        first, last = batch.agg(F.min("update_time"), F.max("update_time")).first()
+        if first is not None:
+            passed_on = table.read_range(TimeRange(first, last))
+            table.append(distinct_samples(batch).join(passed_on, table.key, "left_anti"))
 
-    return logs.mapInArrow(first_rows, logs.schema)
+    return run.for_each_batch(logs, append_batch)

@@ -35,14 +35,16 @@ def stream_ingest(
 
     Rows must arrive in order of ``update_time``, those of one time together. ``misfits`` is both the report
     and a memory: an instant whose first delivery did not fit stays out, whichever batch brings a later one.
+    Batches are appended, so a late row does not cost a rewrite of its day; see ``ParquetStore.compact``.
     """
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        with materialized(cast_storage_types(build_readings(batch, devices))) as checked:
-            days = misfits.partitions_of(checked)
+        days = store.table.partitions_of(batch)
+        unseen = misfits.absent(store.table.absent(build_readings(batch, devices), days), days)
+        with materialized(cast_storage_types(unseen)) as checked:
             fitting, rejected = split_misfits(checked)
-            misfits.insert_absent(store.table.absent(rejected, days), days)
-            store.table.insert_absent(misfits.absent(fitting, days), days)
+            misfits.append(rejected)
+            store.table.append(fitting)
 
     return run.for_each_batch(logs, merge_batch)
 

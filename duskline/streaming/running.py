@@ -3,15 +3,17 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from duskline.folders import Folder, NewFolder
+from duskline.folders import NewFolder
 from duskline.functions.times import epoch_seconds
 
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_MIN_ROWS_PER_FILE = 25_000
+
 
 @dataclass(frozen=True)
 class Run:
@@ -45,11 +47,10 @@ def replay(rows: DataFrame, order: str, batches: int, folder: str, job: Callable
     """
     spark = rows.sparkSession
     place = NewFolder(spark, folder, "replay")
-    rows.withColumn("batch", _batch_number(rows, order, batches)).write.parquet(place.child("due"), partitionBy="batch")
-    due = Folder(spark, place.child("due")).names()
+    _write_batches(rows, order, batches, place.child("due"))
     for batch in range(batches):
-        if f"batch={batch}" in due:
-            place.move(f"due/batch={batch}", f"inbox/{batch}")
+        if f"batch={batch}" in place.names("due"):
+            place.move(f"due/batch={batch}", place.child(f"inbox/{batch}"))
         else:
             rows.limit(0).write.parquet(place.child(f"inbox/{batch}"))
         stream = spark.readStream.schema(rows.schema).parquet(place.child("inbox"), recursiveFileLookup=True)
@@ -64,8 +65,11 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return settings
 
 
-def _batch_number(rows: DataFrame, time: str, batches: int) -> Column:
+def _write_batches(rows: DataFrame, time: str, batches: int, path: str) -> None:
+    """Write one partition per ``batch``, each in enough files to keep all cores busy."""
     seconds = epoch_seconds(F.col(time))
-    shares = [batch / batches for batch in range(1, batches)]
-    cuts = rows.select(seconds.alias("seconds")).approxQuantile("seconds", shares, 0.01) if shares else []
-    return sum((F.when(seconds > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    ends = F.percentile_approx(seconds, [(batch + 1) / batches for batch in range(batches)], 100)
+    count, cuts = rows.agg(F.count("*"), ends).first()
+    batch = sum((F.when(seconds > cut, 1).otherwise(0) for cut in (cuts or [])[:-1]), F.lit(0))
+    per_file = max(count // (batches * rows.sparkSession.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
+    rows.withColumn("batch", batch).write.option("maxRecordsPerFile", per_file).parquet(path, partitionBy="batch")

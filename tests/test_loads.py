@@ -99,6 +99,20 @@ def test_only_days_that_gain_a_reading_are_written(inputs, parquet_store, quaran
     assert data_files(tmp_path / "store" / "event_date=2023-12-31") == other_day
 
 
+def test_readings_without_a_range_are_appended_and_can_be_compacted(spark, parquet_store, tmp_path):
+    day = tmp_path / "store" / "event_date=2024-01-01"
+    at_first = data_files(day)
+    new = frame(spark, "readings", [reading("east", "11:00", current_amps=9), reading("west", "11:00")])
+    for _ in range(2):
+        parquet_store.merge(new)
+    assert at_first.items() < data_files(day).items()
+    assert len(data_files(day)) == 2
+
+    parquet_store.compact(BACKFILL.span)
+    assert len(data_files(day)) == 1
+    assert contents(parquet_store) == [*BEFORE, ("west", at("11:00"), None)]
+
+
 def stop_inside_the_pending_file(folder, name, text, write_text=Folder.write_text):
     write_text(folder, name, text[:-1])
     raise Stop
@@ -137,6 +151,14 @@ def test_a_stopped_load_is_all_or_nothing(spark, inputs, parquet_store, quaranti
     assert rows_of(spark.read.parquet(parquet_store.path), "lamp_name", "event_time", "current_amps") == AFTER
 
 
+def test_an_append_first_completes_a_stopped_load(spark, inputs, parquet_store, quarantine):
+    with patch.object(PartitionedTable, "_write_partitions", stop_with_a_day_cleared), pytest.raises(Stop):
+        run_load(*inputs, parquet_store, quarantine, BACKFILL)
+    parquet_store.merge(frame(spark, "readings", [reading("01", "10:00"), reading("west", "11:00")]))
+    stored = rows_of(spark.read.parquet(parquet_store.path), "lamp_name", "event_time", "current_amps")
+    assert stored == [*AFTER, ("west", at("11:00"), None)]
+
+
 def test_a_failed_insert_takes_its_delete_back(inputs, sql_store, quarantine):
     sql_store._transact(f'ALTER TABLE {sql_store.table} ADD CHECK ("temperature" < 0)')
     with pytest.raises(Py4JJavaError, match="check constraint"):

@@ -15,7 +15,7 @@ from duskline.operators.filters import filter_zone_subtree, filter_zones
 from duskline.operators.hierarchy import descendants
 from duskline.operators.joins import fan_out
 from duskline.operators.medians import exact_median
-from duskline.operators.ordering import number_rows
+from duskline.operators.ordering import number_rows, rank_by_mean
 from duskline.operators.readings import build_readings, dedup_readings, merge_readings
 from duskline.operators.slices import day_slices
 from duskline.operators.storage_types import cast_storage_types, split_misfits
@@ -107,6 +107,26 @@ def test_peeling_goes_on_until_no_outlier_is_left(spark):
     assert rows_of(peel_outliers(volts, ["lamp"], "volts")) == [("layered", 2, 5, 2, 1, 5), ("single", 0, 1, 0, 7, 7)]
 
 
+def test_peeling_agrees_with_redrawing_every_box_in_full(spark):
+    def peeled(values: list[int]) -> tuple:
+        points, passes = sorted(set(values)), 0
+        while True:
+            half = (len(points) + 1) // 2
+            lower, upper = median(points[:half]), median(points[-half:])
+            kept = [point for point in points if abs(point - (lower + upper) / 2) <= 2 * (upper - lower)]
+            if kept == points:
+                return passes, len(kept), len(set(values)) - len(kept), kept[0], kept[-1]
+            points, passes = kept, passes + 1
+
+    random = Random(5)
+    lamps = {
+        f"of {size}": [random.choice([-1, 1, 1]) * int(10 ** random.uniform(0, 5.9)) for _ in range(size)]
+        for size in [*range(1, 40), 100_000]
+    }
+    expected = sorted((lamp, *peeled(values)) for lamp, values in lamps.items())
+    assert rows_of(peel_outliers(lamp_values(spark, **lamps), ["lamp"], "volts")) == expected
+
+
 def test_trend_lines_and_bands(spark):
     lines = {"five": [(1, 2), (2, 4), (3, 5), (4, 4), (5, 5)], "level": [(1, 3), (2, 3)], "upright": [(1, 1), (1, 2)]}
     lines["perfect"] = [(0.1, 0.3), (0.2, 0.6), (0.7, 2.1)]
@@ -150,6 +170,21 @@ def test_a_group_is_numbered_across_partitions(spread_out):
     assert rows_of(number_rows(table, ["value"], "place", by=["lamp"])) == expected
 
 
+@pytest.mark.parametrize("window_rows", [3, 4])
+def test_ranks_are_the_same_for_zones_too_large_for_a_window(spread_out, window_rows):
+    lamps = [("A", "2", 1.0), ("A", "10", 1.0), ("A", "dark", None), ("A", "low", 0.5), ("B", "2", 9.0)]
+    table = frame(spread_out, "zone_path string, lamp_name string, mean double", lamps)
+    ranked = rank_by_mean(table, "mean", ["zone_path"], window_rows)
+    assert ranked.dtypes[-1] == ("lamp_rank", "bigint")
+    assert rows_of(ranked, "zone_path", "lamp_rank", "lamp_name") == [
+        ("A", 1, "dark"),
+        ("A", 2, "low"),
+        ("A", 3, "10"),
+        ("A", 4, "2"),
+        ("B", 1, "2"),
+    ]
+
+
 def test_medians_are_exact_within_and_between_bands(spread_out):
     random = Random(2)
     groups = [random.choices(range(-width, width), k=size) for width in (3, 10**5, 10**9) for size in range(1, 30)]

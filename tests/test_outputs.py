@@ -4,6 +4,8 @@ import csv
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from duskline.plans import accounts, workbook
@@ -83,6 +85,14 @@ def test_an_export_replaces_the_last_and_is_sorted_across_its_files(spread_out,
     ]
 
 
+@pytest.mark.parametrize("line", ["Z,01,2024-01-01 10:00:00,,hot,,,,,,", "Z,01,soon,,,,,,,,", "Z,01,2024-01-01"])
+def test_a_damaged_export_fails_the_read(spark, tmp_path, line):
+    # The damage is made up for the test.
+    (tmp_path / "part-00000.csv").write_text(f"{STANDARD_HEADER}\n{line}\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="Damaged|Malformed"):
+        extracts.read_export(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("write", [extracts.write_snapshot, extracts.export_sorted])
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, write):
     (tmp_path / "thesis.txt").write_text("the only copy")

@@ -2,12 +2,15 @@
 
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from duskline.folders import NewFolder
 from duskline.plans.summaries import averages_table
 from duskline.sources.tables import stream_table
 from duskline.stores.parquet import ParquetStore
@@ -87,17 +90,43 @@ def test_a_late_row_rewrites_its_own_hour_and_no_other(spark, devices, quarantin
 
 
 def test_dedup_remembers_across_batches_and_forgets_after_the_look_back(spark, tmp_path):
-    path = str(tmp_path / "samples")
-    feed = Feed(spark, tmp_path, "log_values", partial(dedup.stream_dedup, path=path))
+    table = dedup.samples_table(spark, str(tmp_path / "samples"))
+    feed = Feed(spark, tmp_path, "log_values", partial(dedup.stream_dedup, table=table))
     sample = log(1, "10:00", "10:05", "Energy", "repeated")
     feed.send(sample, sample, log(2, "2037-01-01", "10:05", "Energy", "wrong clock"))
     feed.send(sample, log(1, "10:00", "2024-01-02 10:00", "Energy", "just in time"))
+
+    # A made-up damaged file among the old samples, which would fail any batch that still looked at them.
+    damaged = tmp_path / "samples" / "update_date=2024-01-01" / "part-damaged.parquet"
+    damaged.write_text("not Parquet")
     late = log(1, "10:00", "2024-01-02 10:00:01", "Energy", "late")
-    new = log(1, "2024-01-09", "2024-01-09", "Energy", "new")
-    query = feed.send(late, new)
-    passed_on = rows_of(spark.read.parquet(path), "raw_value")
+    feed.send(late, log(1, "2024-01-09", "2024-01-09", "Energy", "new"))
+    feed.repeat_last_batch()
+    damaged.unlink()
+    passed_on = rows_of(spark.read.parquet(str(tmp_path / "samples")), "raw_value")
     assert passed_on == [("just in time",), ("new",), ("repeated",), ("wrong clock",)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_a_batch_that_is_stopped_between_two_files_is_completed_on_resume(spark, devices, tmp_path):
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    misfits = ingest.misfit_table(spark, str(tmp_path / "misfits"))
+    job = partial(ingest.stream_ingest, devices=devices, store=store, misfits=misfits)
+    feed = Feed(spark, tmp_path, "log_values", job)
+    move = NewFolder.move
+
+    def move_and_stop(folder, name, new_path):
+        move(folder, name, new_path)
+        raise OSError("stopped for the test")
+
+    days = ["2024-01-01", "2024-01-02", "2024-01-03"]
+    with patch.object(NewFolder, "move", move_and_stop), pytest.raises(StreamingQueryException):
+        feed.send(*(log(1, day, "2024-01-04", "Energy", "1") for day in days))
+    first_file = data_files(tmp_path / "store")
+    assert store.read().count() == 1
+
+    feed.send()
+    assert rows_of(store.read(), "event_time") == [(at(day),) for day in days]
+    assert first_file.items() < data_files(tmp_path / "store").items()
 
 
 def test_live_averages_count_a_repeated_batch_once(spark, tmp_path):
