@@ -4,16 +4,18 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from duskline.plans import accounts, csv_stores, loads, summaries, workbook
+from duskline.plans import accounts, audits, csv_stores, loads, summaries, workbook
 from duskline.queries.catalog import all_queries
-from duskline.ranges import parse_argument, resolve_call
+from duskline.ranges import LOOK_BACK, parse_argument, resolve_call
 from duskline.session import build_session
 from duskline.sources.csv_files import folder_lines
+from duskline.sources.log_service import remote_transport
 from duskline.sources.tables import read_table, read_tables, stream_table
 from duskline.stores import extracts
 from duskline.stores.parquet import ParquetStore
@@ -42,6 +44,10 @@ _OPTIONS = {
     "--from": {"dest": "from_text", "help": f"start of the range, {_DATE_FORMAT}"},
     "--to": {"dest": "to_text", "help": f"end of the range, {_DATE_FORMAT}"},
     "--as-of": {"help": f"the clock from which missing dates are derived, {_DATE_FORMAT}; now by default"},
+    "--look-back": {"type": int, "metavar": "HOURS", "help": "how far a load without dates reaches; 24 by default"},
+    "--sender": {"required": True, "type": resolve_name, "help": "module:function that sends one log request"},
+    "--connections": {"type": int, "default": 8, "help": "how many requests may be under way at a time"},
+    "--dry-run": {"action": "store_true", "help": "count what would change, and change nothing"},
     "--zone": {"dest": "zones", "action": "append", "help": "an exact zone path; repeat for several"},
     "--inbox": {"required": True, "help": "folder in which the stream's Parquet files land"},
     "--checkpoint": {"required": True, "help": "folder from which the stream resumes"},
@@ -50,7 +56,7 @@ _OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of those that 'list' prints"},
 }
 _STORE = ("--store", "--table")
-_RANGE = ("--from", "--to", "--as-of")
+_RANGE = ("--from", "--to", "--as-of", "--look-back")
 _STREAM = ("--inbox", "--output", "--checkpoint", "--hourly")
 
 Command = Callable[[SparkSession, Namespace], StreamingQuery | None]
@@ -70,7 +76,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "from_text" in args:
         try:
             as_of = parse_argument(args.as_of) if args.as_of else datetime.now().replace(microsecond=0)
-            args.call = resolve_call(as_of, args.from_text, args.to_text)
+            look_back = LOOK_BACK if args.look_back is None else timedelta(hours=args.look_back)
+            args.call = resolve_call(as_of, args.from_text, args.to_text, look_back)
         except ValueError as error:
             parser.error(str(error))
     if "checkpoint" in args:
@@ -136,12 +143,30 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         summaries.refresh_averages(summaries.averages_table(spark, args.averages), store, args.call.span)
 
 
-@_command("rebuild", "--data", *_STORE, "--quarantine", *_RANGE)
+@_command("fetch", "--sender", "--connections", "--data", *_STORE, "--quarantine", *_RANGE)
+def _fetch(spark: SparkSession, args: Namespace) -> None:
+    """Like 'load', but ask the log service for the logs of the registered streetlights."""
+    transport = remote_transport(args.sender, args.connections)
+    devices = read_table(spark, args.data, "devices")
+    quarantine = Quarantine(spark, args.quarantine)
+    _log.info("%s", loads.fetch_and_load(transport, devices, _store(spark, args), quarantine, args.call))
+
+
+@_command("rebuild", "--data", *_STORE, "--quarantine", *_RANGE, "--dry-run")
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Discard a range of the store, both ends included, and rebuild it from the logs."""
     logs, devices = read_tables(spark, args.data, "log_values", "devices")
-    quarantine = Quarantine(spark, args.quarantine)
-    _log.info("%s", loads.rebuild_range(logs, devices, _store(spark, args), quarantine, args.call.span))
+    store, span = _store(spark, args), args.call.span
+    if args.dry_run:
+        audits.rebuild_preview(logs, devices, store.read(span), span).groupBy("change").count().show()
+    else:
+        _log.info("%s", loads.rebuild_range(logs, devices, store, Quarantine(spark, args.quarantine), span))
+
+
+@_command("compact-store", "--store", *_RANGE)
+def _compact_store(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that streams and imports leave in some days of a Parquet store."""
+    ParquetStore(spark, args.store).compact(args.call.span)
 
 
 @_command("load-replies", "--data", *_STORE, "--quarantine")

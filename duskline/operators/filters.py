@@ -76,6 +76,14 @@ def filter_metrics(logs: DataFrame, metrics: Collection[str] = METRICS) -> DataF
     return logs.where(F.col("metric").isin(list(metrics)))
 
 
+def filter_metric_kind(logs: DataFrame, catalog: DataFrame, kind: str) -> DataFrame:
+    """Log rows of the catalogue's metrics of one kind, such as 'alarm' or 'gauge'.
+
+    The catalogue is a fixed list of a few dozen metrics, so it becomes a filter at the scan and not a join.
+    """
+    return filter_metrics(logs, [row.metric for row in catalog.where(F.col("kind") == kind).collect()])
+
+
 def restrict_to_devices(rows: DataFrame, devices: DataFrame) -> DataFrame:
     """Rows whose ``device_id`` is among the given devices."""
     return rows.join(devices.select("device_id"), "device_id", "left_semi")

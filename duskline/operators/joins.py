@@ -1,4 +1,4 @@
-"""A join for results that are much larger than their inputs."""
+"""Joins with the device register, and a join for results that are much larger than their inputs."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,12 @@ _COPIES_PER_SALT = 1_000
 _MAX_SALTS_PER_PARTITION = 8
 
 
+def attach_devices(rows: DataFrame, devices: DataFrame, how: str = "full") -> DataFrame:
+    """The rows with the columns of their device, and ``registered``, which is false if there is no such device."""
+    joined = rows.join(devices.withColumn("registered", F.lit(True)), "device_id", how)
+    return joined.fillna(False, ["registered"])
+
+
 def fan_out(rows: DataFrame, receivers: DataFrame, on: str, spread_by: Sequence[str]) -> DataFrame:
     """Give every receiver its own copy of the rows that share its value of ``on``. Both are read more than once.
 

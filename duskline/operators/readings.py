@@ -8,7 +8,7 @@ aggregate, so any number of repeats collapses on the map side before the shuffle
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duskline.functions.numbers import is_numeric
@@ -27,29 +27,32 @@ from duskline.schemas import (
 TIME_FIRST_KEY = KEY[::-1]
 
 
+def numeric_values(logs: DataFrame) -> DataFrame:
+    """The log rows that have both times and a numeric value, with that value as ``amount``."""
+    numeric = logs.where(all_filled(*TIME_COLUMNS) & is_numeric("raw_value"))
+    return numeric.withColumn("amount", F.col("raw_value").try_cast("double"))
+
+
 def usable_samples(
     logs: DataFrame, devices: DataFrame, metrics: Collection[str] = METRICS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Log rows with both times and a numeric ``amount`` of a wanted metric, each with its streetlight.
+    """The ``numeric_values`` of the wanted metrics, each with its streetlight.
 
     ``by`` names further device columns to carry along. The register grows with the fleet, so the join has
     no hint: Spark broadcasts it while it is small, and otherwise splits a talkative device's partition.
     """
     lamps = named_streetlights(devices).select("device_id", *by, *LAMP)
-    return (
-        filter_metrics(logs, metrics)
-        .where(all_filled(*TIME_COLUMNS) & is_numeric("raw_value"))
-        .withColumn("amount", F.col("raw_value").try_cast("double"))
-        .join(lamps, "device_id")
-    )
+    return numeric_values(filter_metrics(logs, metrics)).join(lamps, "device_id")
 
 
-def pivot_metrics(
-    samples: DataFrame, metrics: Mapping[str, str] = METRIC_COLUMNS, by: Sequence[str] = ()
-) -> DataFrame:
-    """One row per delivery, with the largest value of each metric in the column that ``metrics`` gives it."""
-    amounts = [F.expr(f"max(amount) FILTER (WHERE metric = '{name}') AS {column}") for name, column in metrics.items()]
-    return samples.groupBy(*by, *KEY, "update_time").agg(*amounts)
+def largest_amounts(metrics: Mapping[str, str]) -> list[Column]:
+    """One aggregate per metric, its largest ``amount``, in the column that ``metrics`` gives it."""
+    return [F.expr(f"max(amount) FILTER (WHERE metric = '{name}') AS {column}") for name, column in metrics.items()]
+
+
+def pivot_metrics(samples: DataFrame, metrics: Mapping[str, str] = METRIC_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
+    """One row per delivery, with the ``largest_amounts`` of its metrics."""
+    return samples.groupBy(*by, *KEY, "update_time").agg(*largest_amounts(metrics))
 
 
 def first_deliveries(deliveries: DataFrame, by: Sequence[str] = ()) -> DataFrame:

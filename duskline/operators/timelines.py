@@ -1,4 +1,4 @@
-"""Running totals, runs and gaps along each key's timeline, for keys of any size.
+"""Running totals, latest values, runs and gaps along each key's timeline, for keys of any size.
 
 A window over a whole key would put a busy device or account in one task. These operators first reduce to one
 row per key and second, then work one day at a time (at most 86,400 rows), and link the days through a
@@ -7,7 +7,7 @@ summary of one or two rows each.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duskline.functions.times import epoch_seconds, seconds_between
@@ -26,6 +26,30 @@ def running_totals(changes: DataFrame, by: Sequence[str], amounts: Sequence[str]
     return instants.join(days, [*by, "_day"]).select(*by, "instant", *amounts, *totals)
 
 
+def carry_forward(instants: DataFrame, by: Sequence[str], columns: Sequence[str], max_age_seconds: int) -> DataFrame:
+    """Fill each null of the columns with the key's latest value at or before the ``instant``, unless too old.
+
+    A key has at most one value of a column per instant. Further rows may share that instant, and so can ask
+    for the values as of their time without a join.
+    """
+    seen_at = {f"_{name}_at": F.when(F.col(name).isNotNull(), F.col("instant")) for name in columns}
+    stamped = instants.withColumns({"_day": F.to_date("instant"), **seen_at})
+    closings = [F.max_by(part, f"_{name}_at").alias(part) for name in columns for part in (name, f"_{name}_at")]
+    earlier_days = Window.partitionBy(*by).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    openings = [F.last(part, True).over(earlier_days).alias(f"_opening_{part}") for part in (*columns, *seen_at)]
+    days = stamped.groupBy(*by, "_day").agg(*closings).select(*by, "_day", *openings)
+
+    def latest(part: str) -> Column:
+        today = Window.partitionBy(*by, "_day").orderBy("instant")
+        return F.coalesce(F.last(part, True).over(today), f"_opening_{part}")
+
+    filled = {
+        name: F.when(seconds_between(latest(f"_{name}_at"), F.col("instant")) <= max_age_seconds, latest(name))
+        for name in columns
+    }
+    return stamped.join(days, [*by, "_day"]).withColumns(filled).select(*instants.columns)
+
+
 def flagged_runs(instants: DataFrame, by: Sequence[str], flag: str, weight: str = "1") -> DataFrame:
     """The unbroken runs of instants at which the SQL ``flag`` holds, from one row per key and ``instant``.
 

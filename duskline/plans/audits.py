@@ -1,17 +1,21 @@
 """Audits of the loads: what they drop, merge, miss or have yet to store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duskline.functions.numbers import is_numeric
-from duskline.functions.times import floor_hour, seconds_between
+from duskline.functions.times import HOUR_SECONDS, floor_hour, seconds_between
 from duskline.operators.averages import dimensions
 from duskline.operators.columns import stack
 from duskline.operators.filters import STREETLIGHT, all_filled, filter_metrics, filter_time_range, named_streetlights
+from duskline.operators.joins import attach_devices
 from duskline.operators.medians import exact_median
-from duskline.operators.readings import pivot_metrics, union_batches, usable_samples
+from duskline.operators.readings import TIME_FIRST_KEY, build_readings, pivot_metrics, union_batches, usable_samples
+from duskline.operators.storage_types import cast_storage_types, split_misfits
 from duskline.ranges import LOOK_BACK_SECONDS, TimeRange
-from duskline.schemas import KEY, LAMP, METRIC_COLUMNS, METRICS, TIME_COLUMNS
+from duskline.schemas import KEY, LAMP, MEASURE_COLUMNS, METRIC_COLUMNS, METRICS, TIME_COLUMNS
 from duskline.scratch import materialize
 from duskline.stores.quarantine import Quarantine
 
@@ -23,16 +27,15 @@ def log_reject_reasons(logs: DataFrame, devices: DataFrame, quarantine: Quaranti
     its rows, counted from the id column alone, less the dropped ones.
     """
     outcome = (
-        F.when(F.col("registered").isNull(), "unknown_device")
+        F.when(~F.col("registered"), "unknown_device")
         .when(~F.col("category").eqNullSafe(STREETLIGHT), "not_streetlight")
         .when(F.col("metric").isNull() | ~F.col("metric").isin(*METRICS), "other_metric")
         .when(~all_filled(*LAMP), "no_zone_or_name")
         .when(~all_filled(*TIME_COLUMNS), "no_time")
         .when(F.col("raw_value").isNull() | ~is_numeric("raw_value"), "not_numeric")
     )
-    judged = logs.join(devices.withColumn("registered", F.lit(True)), "device_id", "left")
-    rejected = judged.select(*logs.columns, outcome.alias("outcome")).where(all_filled("outcome"))
-    quarantine.report("rejected_log_values", run, rejected)
+    judged = attach_devices(logs, devices, "left").select(*logs.columns, outcome.alias("outcome"))
+    quarantine.report("rejected_log_values", run, judged.where(all_filled("outcome")))
 
     dropped = quarantine.read("rejected_log_values", run).groupBy("device_id", "outcome").count()
     entries = union_batches(
@@ -67,6 +70,31 @@ def store_reconciliation(logs: DataFrame, devices: DataFrame, readings: DataFram
     )
 
 
+def rebuild_preview(
+    logs: DataFrame, devices: DataFrame, readings: DataFrame, span: TimeRange | None = None
+) -> DataFrame:
+    """What rebuilding the closed range, or the whole store, from the log would do to each key that it affects.
+
+    The ``change`` is 'added', 'removed' or 'changed'. A changed reading lists its ``changed_columns``.
+    """
+    if span:
+        logs, readings = (filter_time_range(rows, span, closed=True) for rows in (logs, readings))
+    rebuilt, _ = split_misfits(cast_storage_types(build_readings(logs, devices)))
+    values = ["update_time", *MEASURE_COLUMNS]
+    old = readings.select(*KEY, F.struct(*values).alias("old"))
+    new = rebuilt.select(*KEY, F.struct(*values).alias("new"))
+    differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in values)
+    return (
+        old.join(new, list(TIME_FIRST_KEY), "full")
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(
+            *KEY,
+            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
+            f"IF(change = 'changed', concat_ws(',', {differing}), NULL) AS changed_columns",
+        )
+    )
+
+
 def discarded_corrections(logs: DataFrame, devices: DataFrame) -> DataFrame:
     """The metrics whose latest value for an instant is not the one that its first delivery gave the reading."""
     versions = ", ".join(
@@ -117,6 +145,26 @@ def late_arrival_audit(logs: DataFrame) -> DataFrame:
     return audited.select("device_id", "value_count", "early_count", "missed_count", median, "max_delay")
 
 
+def look_back_catch_rates(
+    logs: DataFrame, devices: DataFrame, look_back_hours: Sequence[int] = (1, 3, 6, 12, 24, 48, 72, 168)
+) -> DataFrame:
+    """Per zone, how many of the log's readings the hourly loads would have caught with each look-back.
+
+    A longer look-back catches more late readings, and fetches every other one more often. A reading is caught
+    if it was first delivered by the time of the last load that asks for its hour.
+    """
+    wait = seconds_between(floor_hour(F.col("event_time")), F.min("update_time"))
+    caught = [(hours, f"count_if(wait <= {hours * HOUR_SECONDS})") for hours in look_back_hours]
+    return (
+        usable_samples(logs, devices)
+        .groupBy(*KEY)
+        .agg(wait.alias("wait"))
+        .groupBy("zone_path")
+        .agg(stack(["look_back_hours", "caught_count"], caught), F.count("*").alias("reading_count"))
+        .withColumn("caught_share", F.col("caught_count") / F.col("reading_count"))
+    )
+
+
 def lamp_name_collisions(logs: DataFrame, devices: DataFrame) -> DataFrame:
     """Streetlights that share zone and name, and the instants at which more than one of them reported."""
     lamps = named_streetlights(devices).select("device_id", *LAMP)
@@ -146,8 +194,8 @@ def lamp_name_collisions(logs: DataFrame, devices: DataFrame) -> DataFrame:
 def device_log_coverage(logs: DataFrame, devices: DataFrame) -> DataFrame:
     """Every device of the register or the log, to find silent devices and logs that belong to none."""
     logged = logs.groupBy("device_id").agg(F.count("*").alias("log_rows"), *_first_and_last("event_time"))
-    presence = F.when(F.col("registered").isNull(), "log_only").when(F.col("log_rows").isNull(), "device_only")
-    return logged.join(devices.withColumn("registered", F.lit(True)), "device_id", "full").select(
+    presence = F.when(~F.col("registered"), "log_only").when(F.col("log_rows").isNull(), "device_only")
+    return attach_devices(logged, devices).select(
         "device_id",
         presence.otherwise("both").alias("presence"),
         *LAMP,

@@ -1,15 +1,15 @@
-"""What happened to each lamp over time: its use, its silences, its alarms and its changes of identity."""
+"""What happened to each lamp over time: its use, its silences, its latest values and its changes of identity."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duskline.functions.times import seconds_between
+from duskline.functions.times import HOUR_SECONDS, seconds_between
 from duskline.operators.columns import stack
-from duskline.operators.filters import all_filled, filter_metrics
+from duskline.operators.filters import all_filled
 from duskline.operators.ordering import number_rows
-from duskline.operators.timelines import activity_spans, flagged_runs, silences
+from duskline.operators.timelines import activity_spans, carry_forward, silences
 from duskline.ranges import LOOK_BACK_SECONDS
-from duskline.schemas import KEY, LAMP
+from duskline.schemas import GAUGE_COLUMNS, KEY, LAMP
 from duskline.sources.replies import read_devices
 
 _COUNTERS = ("energy", "hours")
@@ -69,22 +69,16 @@ def reporting_gaps(readings: DataFrame, limit_seconds: int = LOOK_BACK_SECONDS)
     )
 
 
-def alarm_episodes(logs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each alarm of each device from when it was raised until it was next reported clear, if ever.
+def filled_readings(readings: DataFrame, max_age_seconds: int = HOUR_SECONDS) -> DataFrame:
+    """The readings with each missing gauge taken from the lamp's latest value, and how many were so ``filled``.
 
-    An instant that is reported both ways counts as raised.
+    Lamps report their measures at different moments, so a scatter sheet, which needs two at once, sees few of
+    the stored readings. It can be given these instead. Counters are left alone, since an old count is a wrong one.
     """
-    # The catalogue is a fixed list of a few dozen metrics, so its alarms can be a filter at the scan.
-    alarms = [row.metric for row in catalog.where("kind = 'alarm'").collect()]
-    instants = (
-        filter_metrics(logs, alarms)
-        .where("event_time IS NOT NULL AND raw_value IN ('true', 'false')")
-        .groupBy("device_id", "metric", F.col("event_time").alias("instant"))
-        .agg(F.bool_or(F.col("raw_value") == "true").alias("raised"))
-    )
-    return flagged_runs(instants, ["device_id", "metric"], "raised").withColumnsRenamed(
-        {"run_start": "started_at", "run_end": "cleared_at", "run_weight": "raised_count"}
-    )
+    present = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in GAUGE_COLUMNS))
+    timeline = readings.withColumns({"instant": F.col("event_time"), "measured": present})
+    filled = carry_forward(timeline, LAMP, GAUGE_COLUMNS, max_age_seconds)
+    return filled.select(*readings.columns, (present - F.col("measured")).alias("filled"))
 
 
 def device_changes(listings: DataFrame) -> DataFrame:

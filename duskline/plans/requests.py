@@ -10,7 +10,8 @@ from duskline.operators.readings import union_batches
 from duskline.operators.slices import day_slices
 from duskline.operators.timelines import cover_counts, flagged_runs, running_totals
 from duskline.ranges import HISTORY_START, LOOK_BACK_SECONDS
-from duskline.sources.replies import is_good_reply
+from duskline.schemas import SAMPLE_KEY
+from duskline.sources.replies import HTTP_OK, entry_count, is_good_reply, read_log_entries
 
 
 def resolve_load_ranges(requests: DataFrame) -> DataFrame:
@@ -88,3 +89,31 @@ def refetch_plan(responses: DataFrame) -> DataFrame:
     return flagged_runs(cover, ["device_id"], "total_failed > 0 AND total_good = 0").select(
         "device_id", F.col("run_start").alias("missing_from"), add_seconds(F.col("run_end"), -1).alias("missing_to")
     )
+
+
+def service_reliability(responses: DataFrame) -> DataFrame:
+    """Per hour of asking: how many log requests failed and how, and how much of what came back was new.
+
+    Every scheduled load asks for a whole day again, so ``entry_count`` over ``new_sample_count`` is the price
+    of the look-back. A sample is new in the hour of the first request that returned it.
+    """
+    hour = floor_hour(F.col("requested_at")).alias("hour_start")
+    answered = F.col("http_status").eqNullSafe(HTTP_OK)
+    replies = (
+        with_columns_once(responses, {"entries": entry_count()})
+        .groupBy(hour)
+        .agg(
+            F.count("*").alias("request_count"),
+            F.count_if(~answered).alias("bad_status_count"),
+            F.count_if(answered & F.isnull("entries")).alias("unreadable_count"),
+            F.sum("entries").alias("entry_count"),
+        )
+    )
+    news = (
+        read_log_entries(responses)
+        .groupBy(*SAMPLE_KEY)
+        .agg(F.min("requested_at").alias("requested_at"))
+        .groupBy(hour)
+        .agg(F.count("*").alias("new_sample_count"))
+    )
+    return replies.join(news, "hour_start", "left").fillna(0)

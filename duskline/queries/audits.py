@@ -25,6 +25,11 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.store_reconciliation(*read_tables(spark, data_dir, "log_values", "devices", "readings"))
 
 
+def rebuild_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that rebuilding the whole store from the log would add, remove or change."""
+    return audits.rebuild_preview(*read_tables(spark, data_dir, "log_values", "devices", "readings"))
+
+
 def discarded_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections and late metrics that are lost because only an instant's first delivery is kept."""
     return audits.discarded_corrections(*read_tables(spark, data_dir, "log_values", "devices"))
@@ -35,6 +40,11 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_arrival_audit(read_table(spark, data_dir, "log_values"))
 
 
+def look_back_catch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each zone's readings that hourly loads would catch with look-backs from an hour to a week."""
+    return audits.look_back_catch_rates(*read_tables(spark, data_dir, "log_values", "devices"))
+
+
 def lamp_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streetlights that the store merges because they share zone and name."""
     return audits.lamp_name_collisions(*read_tables(spark, data_dir, "log_values", "devices"))

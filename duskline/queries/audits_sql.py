@@ -1,7 +1,7 @@
 """What the queries in ``audits`` return, in DuckDB's SQL."""
 
 from duskline.queries import common_sql as sql
-from duskline.schemas import METRICS
+from duskline.schemas import MEASURE_COLUMNS, METRICS
 
 LOG_REJECT_REASONS = f"""
     SELECT l.device_id,
@@ -31,6 +31,20 @@ STORE_RECONCILIATION = f"""
     FULL JOIN (SELECT {sql.KEY}, true AS kept FROM readings) USING ({sql.KEY})
     GROUP BY ALL"""
 
+_CHANGED_COLUMNS = ", ".join(
+    f"CASE WHEN first({name} ORDER BY side) IS DISTINCT FROM last({name} ORDER BY side) THEN '{name}' END"
+    for name in ("update_time", *MEASURE_COLUMNS)
+)
+
+REBUILD_PREVIEW = f"""
+    WITH rebuilt AS {sql.fitting(sql.built())}
+    SELECT {sql.KEY}, CASE WHEN count(*) = 2 THEN 'changed' ELSE min(side) END AS change,
+        nullif(concat_ws(',', {_CHANGED_COLUMNS}), '') AS changed_columns
+    FROM (
+        SELECT 'added' AS side, * FROM (FROM rebuilt EXCEPT FROM readings)
+        UNION ALL SELECT 'removed', * FROM (FROM readings EXCEPT FROM rebuilt))
+    GROUP BY {sql.KEY}"""
+
 DISCARDED_CORRECTIONS = f"""
     SELECT {sql.KEY}, metric, max(amount) FILTER (update_time = first_update) AS kept_value,
         max(amount) FILTER (update_time = latest_update) AS latest_value, latest_update
@@ -50,6 +64,13 @@ LATE_ARRIVAL_AUDIT = f"""
         FROM log_values WHERE metric IN {METRICS} AND delay IS NOT NULL)
     GROUP BY ALL"""
 
+LOOK_BACK_CATCH_RATES = f"""
+    SELECT zone_path, look_back_hours,
+        count(*) FILTER (update_time <= {sql.HOUR} + to_hours(look_back_hours)) AS caught_count,
+        count(*) AS reading_count, caught_count / reading_count AS caught_share
+    FROM (SELECT *, unnest([1, 3, 6, 12, 24, 48, 72, 168]) AS look_back_hours FROM {sql.built()})
+    GROUP BY zone_path, look_back_hours"""
+
 LAMP_NAME_COLLISIONS = f"""
     WITH lamps AS (
         FROM devices WHERE category = 'streetlight' AND zone_path IS NOT NULL AND lamp_name IS NOT NULL),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duskline.queries import (
     accounts,
+    alarms,
     audits,
     history,
     loads,
@@ -21,7 +22,7 @@ from duskline.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (loads, sources, stores, requests, accounts, sheets, reports, audits, history, streams, models)
+_MODULES = (loads, sources, stores, requests, accounts, sheets, reports, audits, history, alarms, streams, models)
 
 
 def all_queries() -> dict[str, Query]:

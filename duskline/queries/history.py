@@ -16,9 +16,9 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reporting_gaps(read_table(spark, data_dir, "readings"))
 
 
-def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failure and alarm flags of each device as episodes with a start and an end."""
-    return history.alarm_episodes(*read_tables(spark, data_dir, "log_values", "metric_catalog"))
+def filled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sparse readings with each missing gauge taken from what the lamp measured in the hour before."""
+    return history.filled_readings(read_table(spark, data_dir, "readings"))
 
 
 def device_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the queries in ``history`` return, in DuckDB's SQL."""
 
 from duskline.queries import common_sql as sql
-from duskline.schemas import MEASURE_COLUMNS
+from duskline.schemas import GAUGE_COLUMNS, MEASURE_COLUMNS
 
 DAILY_ENERGY_AND_HOURS = f"""
     SELECT {sql.LAMP}, CAST(event_time AS DATE) AS event_date,
@@ -20,16 +20,14 @@ REPORTING_GAPS = f"""
         date_diff('second', gap_start, gap_end) AS gap_seconds
     FROM readings QUALIFY gap_seconds > 86400"""
 
-ALARM_EPISODES = """
-    WITH instants AS (
-        SELECT device_id, metric, event_time, bool_or(raw_value = 'true') AS raised
-        FROM log_values JOIN metric_catalog USING (metric)
-        WHERE kind = 'alarm' AND event_time IS NOT NULL AND raw_value IN ('true', 'false') GROUP BY ALL)
-    SELECT up.device_id, up.metric, min(up.event_time) AS started_at, down.event_time AS cleared_at,
-        count(*) AS raised_count
-    FROM (FROM instants WHERE raised) up ASOF LEFT JOIN (FROM instants WHERE NOT raised) down
-        ON up.device_id = down.device_id AND up.metric = down.metric AND up.event_time < down.event_time
-    GROUP BY ALL"""
+_FILLED_GAUGES = ", ".join(f"last_value({name} IGNORE NULLS) OVER past_hour AS {name}" for name in GAUGE_COLUMNS)
+_PRESENT_GAUGES = " + ".join(f"CAST({name} IS NOT NULL AS INTEGER)" for name in GAUGE_COLUMNS)
+
+FILLED_READINGS = f"""
+    SELECT {sql.READING}, {_PRESENT_GAUGES} - measured AS filled
+    FROM (
+        SELECT * REPLACE ({_FILLED_GAUGES}) FROM (SELECT *, {_PRESENT_GAUGES} AS measured FROM readings)
+        WINDOW past_hour AS (PARTITION BY {sql.LAMP} ORDER BY event_time RANGE INTERVAL 1 HOUR PRECEDING))"""
 
 DEVICE_CHANGES = f"""
     WITH appearances AS (

@@ -29,3 +29,8 @@ def account_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of each device that were asked for but never came back in a good reply."""
     return requests.refetch_plan(read_table(spark, data_dir, "log_responses"))
+
+
+def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log service hour by hour: failed requests, and how few of the returned entries were new."""
+    return requests.service_reliability(read_table(spark, data_dir, "log_responses"))

@@ -68,3 +68,15 @@ REFETCH_PLAN = f"""
         WHERE range_from <= range_start AND range_start < range_after GROUP BY ALL HAVING NOT bool_or(good))
     SELECT device_id, first AS missing_from, last - INTERVAL 1 SECOND AS missing_to
     FROM {_stretches("missing", "device_id")}"""
+
+SERVICE_RELIABILITY = f"""
+    WITH entries AS (
+        SELECT response_id, row_number() OVER (
+            PARTITION BY device_id, metric, event_time, update_time ORDER BY requested_at) AS sighting
+        FROM {sql.LOG_ENTRIES})
+    SELECT date_trunc('hour', requested_at) AS hour_start, count(DISTINCT response_id) AS request_count,
+        count(DISTINCT response_id) FILTER (http_status IS DISTINCT FROM 200) AS bad_status_count,
+        count(DISTINCT response_id) FILTER (http_status = 200 AND NOT readable) AS unreadable_count,
+        count(sighting) AS entry_count, count(*) FILTER (sighting = 1) AS new_sample_count
+    FROM (SELECT *, objects IS NOT NULL AS readable FROM {sql.with_objects("log_responses")})
+    LEFT JOIN entries USING (response_id) GROUP BY ALL"""

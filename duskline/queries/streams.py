@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duskline.plans.summaries import averages_table
 from duskline.queries.workspace import Workspace
+from duskline.schemas import SAMPLE_KEY
 from duskline.sources.tables import read_table, read_tables
 from duskline.stores.segments import SegmentStore
 from duskline.streaming import dedup, ingest, live_tables
@@ -42,7 +43,7 @@ def stream_dedup(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
     workspace = Workspace(spark)
     table = dedup.samples_table(spark, workspace.path("samples"))
     replay(logs, "update_time", batches, workspace.path("stream"), partial(dedup.stream_dedup, table=table))
-    return table.read().select(*dedup.SAMPLE_KEY, "raw_value", "status")
+    return table.read().select(*SAMPLE_KEY, "raw_value", "status")
 
 
 def stream_zone_hourly_averages(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

@@ -62,11 +62,13 @@ class LoadCall:
     scheduled: bool
 
 
-def resolve_call(as_of: datetime, from_text: str | None = None, to_text: str | None = None) -> LoadCall:
+def resolve_call(
+    as_of: datetime, from_text: str | None = None, to_text: str | None = None, look_back: timedelta = LOOK_BACK
+) -> LoadCall:
     """Check a load's dates and fill in the missing ones from the clock ``as_of``.
 
-    Without dates the load is scheduled and covers the last 24 whole hours. A lone end reaches back to
-    ``HISTORY_START`` and a lone start runs to the last whole hour; if that leaves no time, the range is
+    Without dates the load is scheduled and covers the ``look_back`` before the last whole hour. A lone end reaches
+    back to ``HISTORY_START`` and a lone start runs to the last whole hour; if that leaves no time, the range is
     empty. Malformed dates, and two dates in the wrong order, raise ``ValueError``.
     """
     last_hour = as_of.replace(minute=0, second=0, microsecond=0)
@@ -78,7 +80,7 @@ def resolve_call(as_of: datetime, from_text: str | None = None, to_text: str | N
     elif end:
         span = TimeRange(min(HISTORY_START, end), end)
     else:
-        span = TimeRange(last_hour - LOOK_BACK, last_hour)
+        span = TimeRange(last_hour - look_back, last_hour)
     return LoadCall(as_of, span, scheduled=not (start or end))
 
 

@@ -37,11 +37,17 @@ MEASURE_COLUMNS = tuple(measure.column for measure in MEASURES)
 METRIC_COLUMNS = {measure.metric: measure.column for measure in MEASURES}
 METRICS = tuple(METRIC_COLUMNS)
 
+# The measures that describe a moment; the other two are cumulative counters.
+GAUGE_COLUMNS = ("temperature", "current_amps", "main_voltage", "metered_power", "power_factor")
+
 LAMP = ("zone_path", "lamp_name")
 KEY = (*LAMP, "event_time")
 TIME_COLUMNS = ("event_time", "update_time")
 READING_COLUMNS = (*LAMP, *TIME_COLUMNS, *MEASURE_COLUMNS)
 
+# Log rows that are equal in these columns are repeats of one sample.
+SAMPLE_KEY = ("device_id", "metric", *TIME_COLUMNS)
+
 # The least values at which a lamp counts as lit and not on standby.
 LIT_WATTS = 10
 LIT_AMPS = 0.1

@@ -6,6 +6,7 @@ the log rows that they return, each with its ``slice_end``. Logging in and talki
 
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,13 +18,16 @@ from duskline.operators.ordering import number_rows
 from duskline.operators.slices import day_slices
 from duskline.ranges import TimeRange
 from duskline.schemas import METRICS
-from duskline.sources.replies import read_log_entries
+from duskline.scratch import scratch_folder
+from duskline.sources.replies import HTTP_OK, read_log_entries
 
 Transport = Callable[[DataFrame], DataFrame]
 
 # Sends one request for (device ids, metrics, first second, last second) and gives its HTTP status and body.
 Send = Callable[[list[int], list[str], datetime, datetime], tuple[int, str | None]]
 
+_REQUEST_KEY = ("slice_end", "device_ids")
+_REPLY_SCHEMA = "slice_end timestamp_ntz, body string"
 _FETCHED_COLUMNS = ("slice_end", "device_id", "event_time", "update_time", "metric", "raw_value", "status")
 
 
@@ -51,32 +55,34 @@ def plan_requests(
     return day_slices(ranges).select("slice_start", "slice_end", "device_ids", wanted)
 
 
-def remote_transport(send: Send, connections: int = 8) -> Transport:
-    """Call ``send`` for every request from at most ``connections`` tasks, to spare the service.
+def remote_transport(send: Send, connections: int = 8, requests_per_task: int = 1_000) -> Transport:
+    """Call ``send`` for every request from at most ``connections`` tasks at a time, to spare the service.
 
+    The requests go out in waves whose replies are written down as they are. A lost executor then repeats about
+    ``requests_per_task`` requests at most, and the whole cluster shares the parsing.
     A reply other than 200, or an unreadable one, fails the fetch: a load must not mistake it for silence.
     """
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, request in enumerate(batch.to_pylist()):
-                status, body = send(
-                    request["device_ids"], request["metrics"], request["slice_start"], request["slice_end"]
-                )
+                first, last = request["slice_start"], request["slice_end"]
+                status, body = send(request["device_ids"], request["metrics"], first, last)
+                if status != HTTP_OK:
+                    raise OSError(f"The log service answered {status} when asked for {first} to {last}")
                 # Replies can be large, so each is handed on before the next is asked for.
-                yield pa.record_batch(
-                    {
-                        "slice_end": batch["slice_end"].slice(row, 1),
-                        "http_status": pa.array([status], pa.int32()),
-                        "body": pa.array([body], pa.string()),
-                    }
-                )
+                reply = {"slice_end": batch["slice_end"].slice(row, 1), "body": pa.array([body], pa.string())}
+                yield pa.record_batch(reply)
 
     def transport(requests: DataFrame) -> DataFrame:
-        replies = requests.repartition(connections, "slice_end", "device_ids").mapInArrow(
-            send_all, "slice_end timestamp_ntz, http_status int, body string"
-        )
-        return read_log_entries(replies, strict=True)
+        landing = scratch_folder(requests.sparkSession)
+        waves = ceil(requests.count() / (connections * requests_per_task))
+        for wave in range(waves):
+            due = requests.where(F.pmod(F.xxhash64(*_REQUEST_KEY), F.lit(waves)) == wave)
+            replies = due.repartition(connections, *_REQUEST_KEY).mapInArrow(send_all, _REPLY_SCHEMA)
+            replies.write.parquet(landing.child(f"wave-{wave}"))
+        landed = requests.sparkSession.read.schema(_REPLY_SCHEMA).parquet(landing.path, recursiveFileLookup=True)
+        return read_log_entries(landed.withColumn("http_status", F.lit(HTTP_OK)), strict=True)
 
     return transport
 

@@ -91,6 +91,11 @@ def is_readable(body: Column) -> Column:
     return json_objects(body, "").isNotNull()
 
 
+def entry_count() -> Column:
+    """How many objects a row's reply holds; null unless it is a good reply."""
+    return F.when(F.col("http_status") == HTTP_OK, F.array_size(json_objects(F.col("body"), "")))
+
+
 def is_good_reply() -> Column:
     """Whether a row's reply has status 200 and a readable body; never null."""
     return F.col("http_status").eqNullSafe(HTTP_OK) & is_readable(F.col("body"))

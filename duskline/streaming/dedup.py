@@ -12,12 +12,11 @@ from pyspark.sql.types import StructType
 from duskline.functions.times import seconds_between
 from duskline.operators.filters import all_filled
 from duskline.ranges import LOOK_BACK_SECONDS, TimeRange
+from duskline.schemas import SAMPLE_KEY
 from duskline.sources.tables import TABLE_SCHEMAS
 from duskline.stores.partitioned import DailyTable
 from duskline.streaming.running import Run
 
-SAMPLE_KEY = ("device_id", "metric", "event_time", "update_time")
-
 # Sorts by the key seldom have to look past its times when these come first.
 _TIME_FIRST_KEY = ["event_time", "update_time", "device_id", "metric"]
 

@@ -1,5 +1,7 @@
 """The command line, from the first load of an empty store to its exports."""
 
+import json
+import re
 import shlex
 
 import pyarrow.parquet as pq
@@ -8,12 +10,26 @@ import pytest
 from duskline.cli import main
 from duskline.queries.catalog import all_queries
 from duskline.stores.extracts import read_export
+from duskline.stores.parquet import ParquetStore
 from tests.awkward_tables import write_tables
-from tests.rows import arrow_table, at, device, log, rows_of
+from tests.rows import arrow_table, at, data_files, device, frame, log, reading, rows_of
 
 LOGS = [log(1, "10:00", "10:05", "Energy", "1"), log(1, "2023-06-01", "2023-06-01", "Energy", "2")]
 
 
+def made_up_service():
+    """A log service at which every device reported at the first second asked for."""
+
+    def send(device_ids, metrics, first, last):
+        entry = {"eventTime": str(first), "updateTime": str(last), "name": metrics[0], "value": 1}
+        return 200, json.dumps([{"deviceId": device_id, **entry} for device_id in device_ids])
+
+    return send
+
+
+SERVICE = made_up_service()
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command line in which ``@`` stands for a folder that also holds the input tables."""
@@ -29,6 +45,27 @@ def test_scheduled_load_backfill_and_export(spark, run, tmp_path):
     assert rows_of(read_export(spark, f"{tmp_path}/export"), "row_no", "energy") == [(1, 2), (2, 1)]
 
 
+def test_a_fetch_asks_the_named_sender_for_its_look_back(spark, run, tmp_path):
+    arguments = "--data @ --store @/store --quarantine @/bad --as-of '2024/01/03 00:30:00' --look-back 48"
+    run(f"fetch --sender {__name__}:SERVICE --connections 2 {arguments}")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/store"), "event_time") == [(at("00:00"),), (at("23:59:59"),)]
+
+
+def test_a_dry_run_counts_what_the_rebuild_then_does(spark, run, tmp_path, capsys):
+    stored = [reading("01", "10:00", energy=9), reading("gone", "10:00"), reading("also gone", "10:00")]
+    ParquetStore(spark, f"{tmp_path}/store").create(frame(spark, "readings", stored))
+    before = data_files(tmp_path)
+    arguments = "--store @/store --from '2023/01/01 00:00:00' --to '2024/01/01 10:00:00'"
+    run(f"rebuild --data @ --quarantine @/bad {arguments} --dry-run")
+    printed = dict(re.findall(r"(\w+)\| *(\d+)", capsys.readouterr().out))
+    assert printed == {"added": "1", "changed": "1", "removed": "2"}
+    assert data_files(tmp_path) == before
+
+    run(f"rebuild --data @ --quarantine @/bad {arguments}")
+    run(f"compact-store {arguments}")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/store"), "lamp_name", "energy") == [("01", 1), ("01", 2)]
+
+
 def test_a_csv_store_can_be_imported(spark, run, tmp_path):
     run("load-csv --data @ --output @/segments --as-of '2024/01/01 11:30:00'")
     run("import-segments --files @/segments --store @/store --quarantine @/bad")

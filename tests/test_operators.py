@@ -19,7 +19,7 @@ from duskline.operators.ordering import number_rows, rank_by_mean
 from duskline.operators.readings import build_readings, dedup_readings, merge_readings
 from duskline.operators.slices import day_slices
 from duskline.operators.storage_types import cast_storage_types, split_misfits
-from duskline.operators.timelines import flagged_runs, running_totals
+from duskline.operators.timelines import carry_forward, flagged_runs, running_totals
 from duskline.operators.trends import fit_lines, linear_trend, trend_band
 from duskline.schemas import MEASURE_COLUMNS, WORKING_READINGS
 from duskline.scratch import materialize
@@ -207,6 +207,15 @@ def test_runs_and_totals_carry_across_days(spread_out, share_flagged):
     assert rows_of(totals, "instant", "total_up") == list(zip(times, accumulate(flags)))
 
 
+def test_values_are_carried_across_days_until_they_are_too_old(spread_out):
+    given = [("23:00", 1), ("23:00", None), ("2024-01-02", None), ("2024-01-04 23:00", None)]
+    given += [("2024-01-04 23:00:01", None), ("2024-01-09", 2), ("22:59:59", None)]
+    rows = [(1, at(time), value) for time, value in given] + [(2, at("23:30"), None)]
+    table = frame(spread_out, "lamp int, instant timestamp_ntz, watts int", rows)
+    filled = carry_forward(table, ["lamp"], ["watts"], max_age_seconds=3 * 86_400)
+    assert [watts for _, _, watts in rows_of(filled)] == [None, 1, 1, 1, 1, None, 2, None]
+
+
 def test_descendants_of_a_deep_chain_and_of_a_loop(spark):
     links = [(zone, zone - 1 if zone else None) for zone in range(300)]
     links += [(500, 502), (501, 500), (502, 501), (503, 502)]

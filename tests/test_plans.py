@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from duskline.plans.loads import run_load
-from duskline.queries import audits, history, loads, requests, sheets, sources, stores
+from duskline.queries import alarms, audits, history, loads, requests, sheets, sources, stores
 from duskline.queries.workspace import SCHEDULED_LOAD, Workspace
 from duskline.scratch import materialized, shared_root
 from duskline.sources.tables import read_table
@@ -46,7 +46,9 @@ def test_a_sheet_reads_only_its_zones_and_columns(verbose, sample_dir):
         loads.zone_averages_from_logs,
         audits.store_reconciliation,
         audits.lamp_name_collisions,
-        history.alarm_episodes,
+        alarms.alarm_episodes,
+        alarms.alarm_conditions,
+        history.filled_readings,
         history.daily_energy_and_hours,
         requests.account_load_coverage,
         requests.refetch_plan,

@@ -106,3 +106,21 @@ def test_one_failed_request_fails_the_fetch(spark):
     transport = remote_transport(lambda _ids, _metrics, _first, last: (503 if last.day == 2 else 200, "[]"), 2)
     with pytest.raises(PySparkException, match="503"):
         fetch_log_values(frame(spark, "devices", [device(1, "01")]), THREE_DAYS, transport).collect()
+
+
+def test_an_unreadable_reply_fails_the_fetch(spark):
+    transport = remote_transport(lambda _ids, _metrics, _first, _last: (200, "<html>"), 2)
+    with pytest.raises(PySparkException, match="unreadable"):
+        fetch_log_values(frame(spark, "devices", [device(1, "01")]), THREE_DAYS, transport).collect()
+
+
+def test_each_request_is_sent_once_however_often_its_rows_are_read(spark, tmp_path):
+    def send(device_ids, _metrics, _first, last):
+        (tmp_path / f"{device_ids[0]} on {last.day}").touch(exist_ok=False)
+        return 200, "[{}]"
+
+    devices = frame(spark, "devices", [device(1, "01"), device(2, "02")])
+    transport = remote_transport(send, connections=2, requests_per_task=1)
+    fetched = fetch_log_values(devices, THREE_DAYS, transport, devices_per_request=1)
+    assert fetched.count() == fetched.count() == len(list(tmp_path.iterdir())) == 6
+    assert fetch_log_values(devices.limit(0), THREE_DAYS, transport).count() == 0
