@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duskline.concurrency import run_together
 from duskline.functions.times import epoch_seconds, time_literal
 from duskline.operators.filters import filter_category, filter_time_range
+from duskline.operators.joins import join_lookup
 from duskline.operators.readings import union_batches
 from duskline.ranges import TimeRange
 from duskline.schemas import LAMP, LIT_POWER_FACTOR
@@ -63,8 +64,7 @@ def _examples(readings: DataFrame, devices: DataFrame, logs: DataFrame, horizon:
     alarms = filter_time_range(logs, horizon).where("metric = 'LampFailure' AND raw_value = 'true'")
     failures = alarms.groupBy("device_id").agg(F.lit(1.0).alias("label"))
     return (
-        filter_category(devices)
-        .join(lamps, list(LAMP))
+        join_lookup(filter_category(devices), lamps, LAMP)
         .join(failures, "device_id", "left")
         .withColumns({"label": F.zeroifnull("label"), "fold": F.pmod(F.hash(*LAMP), F.lit(_FOLDS))})
         .select("device_id", "label", "fold", *_FEATURES)

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duskline.operators.joins import join_lookup
 from duskline.plans.sheets import LIT_CURRENT
 from duskline.schemas import LAMP
 from duskline.scratch import materialize
@@ -50,7 +51,7 @@ def _zone_offsets(readings: DataFrame) -> DataFrame:
         F.count("*").alias("zone_lamps"), *(median(m, _MIN_LAMPS_PER_ZONE).alias(f"zone_{m}") for m in _NOISE)
     )
     offsets = [F.expr(f"{measure} - zone_{measure} AS {measure}_offset") for measure in _NOISE]
-    return lamps.join(zones, "zone_path").select(*LAMP, "lit_readings", "zone_lamps", *offsets)
+    return join_lookup(lamps, zones, ["zone_path"]).select(*LAMP, "lit_readings", "zone_lamps", *offsets)
 
 
 def _covariance(offsets: DataFrame) -> np.ndarray:

@@ -1,18 +1,29 @@
-"""Joins with the device register, and a join for results that are much larger than their inputs."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_ANY_NUMBER_OF_PARTITIONS = 1_000_000
 _COPIES_PER_SALT = 1_000
 _MAX_SALTS_PER_PARTITION = 8
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join the rows to a table with one row, or a few, for each key, so that no key has to fit one task.
+
+    Adaptive execution broadcasts the lookup if it measures it as small, and otherwise splits busy keys. It splits
+    only if both sides come straight from a shuffle, which a lookup that was just grouped by the key does not.
+    A ``coalesce`` that merges nothing makes Spark forget that grouping.
+    """
+    return rows.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(on), how)
+
+
 def attach_devices(rows: DataFrame, devices: DataFrame, how: str = "full") -> DataFrame:
     """The rows with the columns of their device, and ``registered``, which is false if there is no such device."""
-    joined = rows.join(devices.withColumn("registered", F.lit(True)), "device_id", how)
-    return joined.fillna(False, ["registered"])
+    register = devices.withColumn("registered", F.lit(True))
+    return join_lookup(rows, register, ["device_id"], how).fillna(False, ["registered"])
 
 
 def fan_out(rows: DataFrame, receivers: DataFrame, on: str, spread_by: Sequence[str]) -> DataFrame:
@@ -28,7 +39,7 @@ def fan_out(rows: DataFrame, receivers: DataFrame, on: str, spread_by: Sequence[
     limit = f"least(count_if(is_row), {partitions * _MAX_SALTS_PER_PARTITION})"
     salts = sides.groupBy(on).agg(F.expr(f"greatest(1, least({wanted}, {limit})) AS _salts"))
 
-    salted = rows.join(salts, on).withColumn("_salt", F.pmod(F.hash(*spread_by), "_salts"))
-    repeated = receivers.join(salts, on).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    salted = join_lookup(rows, salts, [on]).withColumn("_salt", F.pmod(F.hash(*spread_by), "_salts"))
+    repeated = join_lookup(receivers, salts, [on]).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
     left, right = (side.drop("_salts").repartition(partitions, on, "_salt") for side in (salted, repeated))
     return left.join(right.hint("merge"), [on, "_salt"]).drop("_salt")

@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duskline.operators.joins import join_lookup
 from duskline.scratch import materialize
 
 
@@ -20,7 +21,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, by: S
     if not by:
         return numbered
     starts = numbered.groupBy(*by).agg(F.min(name).alias("_first"))
-    return numbered.join(starts, list(by)).selectExpr(*rows.columns, f"{name} - _first + 1 AS {name}")
+    return join_lookup(numbered, starts, by).selectExpr(*rows.columns, f"{name} - _first + 1 AS {name}")
 
 
 def number_blocks(rows: DataFrame, block: Column, name: str) -> DataFrame:

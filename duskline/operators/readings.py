@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from duskline.functions.numbers import is_numeric
 from duskline.operators.filters import all_filled, filter_metrics, named_streetlights
+from duskline.operators.joins import join_lookup
 from duskline.schemas import (
     KEY,
     LAMP,
@@ -38,11 +39,11 @@ def usable_samples(
 ) -> DataFrame:
     """The ``numeric_values`` of the wanted metrics, each with its streetlight.
 
-    ``by`` names further device columns to carry along. The register grows with the fleet, so the join has
-    no hint: Spark broadcasts it while it is small, and otherwise splits a talkative device's partition.
+    ``by`` names further device columns to carry along. The register grows with the fleet, and so is broadcast
+    only while Spark finds it small.
     """
     lamps = named_streetlights(devices).select("device_id", *by, *LAMP)
-    return numeric_values(filter_metrics(logs, metrics)).join(lamps, "device_id")
+    return join_lookup(numeric_values(filter_metrics(logs, metrics)), lamps, ["device_id"])
 
 
 def largest_amounts(metrics: Mapping[str, str]) -> list[Column]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duskline.functions.student_t import t_critical
 from duskline.operators.averages import in_steps
+from duskline.operators.joins import join_lookup
 
 _ZERO_TOLERANCE = 1e-9
 
@@ -29,7 +30,7 @@ def trend_band(points: DataFrame, lines: DataFrame, by: Sequence[str], x: str, l
     lines = lines.withColumn("t", t_critical(F.col("n_points") - 2, level))
     fit = f"intercept + slope * {x}"
     margin = f"t * sqrt(residual_variance * (1 / n_points + pow({x} - x_mean, 2) / x_squares))"
-    return points.join(lines, list(by)).selectExpr(
+    return join_lookup(points, lines, by).selectExpr(
         "*", f"{fit} AS fit", f"{fit} - {margin} AS band_low", f"{fit} + {margin} AS band_high"
     )
 

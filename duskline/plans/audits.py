@@ -10,7 +10,7 @@ from duskline.functions.times import HOUR_SECONDS, floor_hour, seconds_between
 from duskline.operators.averages import dimensions
 from duskline.operators.columns import stack
 from duskline.operators.filters import STREETLIGHT, all_filled, filter_metrics, filter_time_range, named_streetlights
-from duskline.operators.joins import attach_devices
+from duskline.operators.joins import attach_devices, join_lookup
 from duskline.operators.medians import exact_median
 from duskline.operators.readings import TIME_FIRST_KEY, build_readings, pivot_metrics, union_batches, usable_samples
 from duskline.operators.storage_types import cast_storage_types, split_misfits
@@ -177,7 +177,7 @@ def lamp_name_collisions(logs: DataFrame, devices: DataFrame) -> DataFrame:
         )
         .where(F.col("device_count") > 1)
     )
-    members = lamps.join(shared, list(LAMP)).select("device_id", "first_device_id")
+    members = join_lookup(lamps, shared, LAMP).select("device_id", "first_device_id")
     clashes = (
         filter_metrics(logs)
         .where(all_filled("event_time"))

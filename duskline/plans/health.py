@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duskline.operators.averages import dimensions
 from duskline.operators.columns import stack
+from duskline.operators.joins import join_lookup
 from duskline.operators.timelines import flagged_runs
 from duskline.schemas import LAMP, LIT_AMPS, LIT_WATTS, MEASURE_COLUMNS
 
@@ -61,7 +62,7 @@ def switching_faults(readings: DataFrame, agreement_percent: int = 90) -> DataFr
         F.expr(f"100 * count_if(NOT lit) >= {agreement_percent} * count(*) AS is_day"),
     )
     return (
-        lamp_hours.join(hours, "hour_start")
+        join_lookup(lamp_hours, hours, ["hour_start"])
         .where("IF(lit, is_day, is_night)")
         .groupBy(*LAMP, F.to_date("hour_start").alias("event_date"))
         .agg(F.count_if("lit").alias("hours_lit_by_day"), F.expr("count_if(NOT lit) AS hours_dark_at_night"))

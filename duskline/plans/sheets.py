@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from duskline.operators.averages import averages, stack_measures
 from duskline.operators.boxes import box_summary, distinct_points
 from duskline.operators.filters import MeasureRange, filter_time_range, filter_zones
+from duskline.operators.joins import join_lookup
 from duskline.operators.ordering import rank_by_mean
 from duskline.operators.trends import fit_lines, trend_band
 from duskline.ranges import TimeRange
@@ -116,7 +117,7 @@ def voltage_by_lamp(
 def temp_vs_current(readings: DataFrame, zones: Zones = None, within: MeasureRange = LIT_CURRENT) -> DataFrame:
     """Current against temperature for lit lamps, which are ranked by mean voltage within their zone."""
     lit = _chosen(readings, zones, within)
-    return distinct_points(lit, LAMP, ["temperature", "current_amps"]).join(_voltage_ranks(lit), list(LAMP))
+    return join_lookup(distinct_points(lit, LAMP, ["temperature", "current_amps"]), _voltage_ranks(lit), LAMP)
 
 
 def temp_vs_power(readings: DataFrame, zones: Zones = None, within: MeasureRange = LIT_CURRENT) -> DataFrame:
@@ -133,7 +134,7 @@ def temp_vs_power(readings: DataFrame, zones: Zones = None, within: MeasureRange
 def temp_vs_voltage(readings: DataFrame, zones: Zones = None, within: MeasureRange = LIT_CURRENT) -> DataFrame:
     """Mains voltage against temperature for lit lamps, which are ranked by mean voltage within their zone."""
     lit = _chosen(readings, zones, within)
-    return distinct_points(lit, LAMP, ["temperature", "main_voltage"]).join(_voltage_ranks(lit), list(LAMP))
+    return join_lookup(distinct_points(lit, LAMP, ["temperature", "main_voltage"]), _voltage_ranks(lit), LAMP)
 
 
 def voltage_vs_current(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from duskline.operators.averages import averages, dimensions, in_steps, total
+from duskline.operators.joins import join_lookup
 from duskline.plans.loads import Store
 from duskline.ranges import TimeRange
 from duskline.schemas import LAMP, MEASURE_COLUMNS
@@ -58,7 +59,7 @@ def voltage_distinct_counts(readings: DataFrame) -> DataFrame:
         F.sum("count").alias("record_count"), F.count("main_voltage").alias("lamp_voltages")
     )
     zones = readings.groupBy("zone_path").agg(F.count_distinct("main_voltage").alias("zone_voltages"))
-    return lamps.join(zones, "zone_path")
+    return join_lookup(lamps, zones, ["zone_path"])
 
 
 def zone_subtree_averages(readings: DataFrame) -> DataFrame:

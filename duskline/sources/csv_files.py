@@ -16,6 +16,7 @@ from duskline.functions.segment_names import segment_range
 from duskline.functions.times import parse_time
 from duskline.operators.columns import with_columns_once
 from duskline.operators.filters import all_filled
+from duskline.operators.joins import join_lookup
 from duskline.ranges import TimeRange
 from duskline.schemas import CSV_NAMES, KEY, LAMP, MEASURE_COLUMNS, STANDARD_HEADER, TIME_COLUMNS
 from duskline.sources.landed import file_identity
@@ -46,7 +47,7 @@ def folder_lines(spark: SparkSession, path: str) -> DataFrame:
         .groupBy(*file)
         .agg(F.min_by("line", "read_at").alias("header"))
     )
-    lines = text.join(headers, file).select("folder", "file_name", "header", "line")
+    lines = join_lookup(text, headers, file).select("folder", "file_name", "header", "line")
     return lines.where(F.col("line") != F.col("header"))
 
 

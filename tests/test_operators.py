@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from duskline.operators.boxes import BOX_COLUMNS, box_points, box_summary, peel_outliers
 from duskline.operators.filters import filter_zone_subtree, filter_zones
 from duskline.operators.hierarchy import descendants
-from duskline.operators.joins import fan_out
+from duskline.operators.joins import fan_out, join_lookup
 from duskline.operators.medians import exact_median
 from duskline.operators.ordering import number_rows, rank_by_mean
 from duskline.operators.readings import build_readings, dedup_readings, merge_readings
@@ -225,6 +225,19 @@ def test_descendants_of_a_deep_chain_and_of_a_loop(spark):
     assert rows_of(descendants(frame(spark, "zones", links), roots)) == expected
 
 
+def test_a_busy_key_is_split_when_it_is_joined_to_its_own_summary(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    rows = session.range(0, 100_000, numPartitions=8).selectExpr("IF(id % 10 > 0, 0, id) AS zone", "id")
+    joined = join_lookup(rows, rows.groupBy("zone").count(), ["zone"])
+    tasks = Counter(joined.select("id", F.spark_partition_id().alias("task")).toArrow()["task"].to_pylist())
+    assert tasks.total() == 100_000
+    assert max(tasks.values()) < tasks.total() / 3
+
+
 def test_one_popular_key_fans_out_over_all_partitions(spark):
     lamps = spark.range(900).selectExpr("1 AS root", "id AS lamp")
     accounts = spark.range(50).selectExpr("1 AS root", "id AS account")
