@@ -22,7 +22,7 @@ from duskline.stores.parquet import ParquetStore
 from duskline.stores.quarantine import Quarantine
 from duskline.stores.segments import SegmentStore
 from duskline.stores.sql import SqlStore
-from duskline.streaming import dedup, ingest, live_tables
+from duskline.streaming import arrivals, dedup, ingest, live_tables
 from duskline.streaming.running import Run
 from duskline.streaming.silence import SilenceMonitor
 
@@ -271,6 +271,12 @@ def _stream_silence(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return SilenceMonitor(spark, args.output).watch(logs, devices, args.run)
 
 
+@_command("stream-arrivals", *_STREAM)
+def _stream_arrivals(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Count, hour by hour, the values of each metric that reach the server, and how late they are."""
+    return arrivals.stream_hourly_arrivals(stream_table(spark, args.inbox, "log_values"), args.output, args.run)
+
+
 @_command("query", "name", "--data", "--save")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made report, audit or model over a folder of input tables."""

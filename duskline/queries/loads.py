@@ -9,7 +9,6 @@ from duskline.operators import readings as reading_steps
 from duskline.plans import loads, sheets, summaries
 from duskline.queries.workspace import CLOCK, JANUARY_BACKFILL, NEW_YEAR, SCHEDULED_LOAD, Workspace
 from duskline.ranges import LoadCall, TimeRange, resolve_call
-from duskline.schemas import STAMPED_READINGS
 from duskline.sources.csv_files import body_lines
 from duskline.sources.log_service import archive_transport
 from duskline.sources.tables import read_tables
@@ -65,11 +64,11 @@ def load_hourly_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the loads of 12:00, 13:00 and, following an outage, 18:00, with the one that added each row."""
     logs, devices, readings = read_tables(spark, data_dir, "log_values", "devices", "readings")
     workspace = Workspace(spark)
-    store = workspace.parquet_store(readings, STAMPED_READINGS)
+    path = workspace.parquet_store(readings, stamped=True).path
     for hour in (12, 13, 18):
         call = resolve_call(datetime(2016, 1, 15, hour))
-        loads.rerun_as_scheduled(logs, devices, store, workspace.quarantine, call)
-    return store.read()
+        loads.rerun_as_scheduled(logs, devices, ParquetStore(spark, path), workspace.quarantine, call)
+    return ParquetStore(spark, path).read()
 
 
 def load_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:

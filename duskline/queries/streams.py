@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duskline.plans.summaries import averages_table
 from duskline.queries.workspace import Workspace
-from duskline.schemas import SAMPLE_KEY
+from duskline.schemas import SAMPLE_KEY, TIME_COLUMNS
 from duskline.sources.tables import read_table, read_tables
 from duskline.stores.segments import SegmentStore
-from duskline.streaming import dedup, ingest, live_tables
+from duskline.streaming import arrivals, dedup, ingest, live_tables
 from duskline.streaming.running import replay
 from duskline.streaming.silence import SilenceMonitor
 
@@ -72,3 +72,12 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str, batches: int = BAT
     job = partial(monitor.watch, devices=devices)
     replay(logs.select("device_id", "update_time"), "update_time", batches, workspace.path("stream"), job)
     return monitor.alerts.read()
+
+
+def stream_hourly_arrivals(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """How many values of each metric reached the server in every finished hour, and how late."""
+    logs = read_table(spark, data_dir, "log_values").select("metric", *TIME_COLUMNS)
+    workspace = Workspace(spark)
+    path = workspace.path("arrivals")
+    replay(logs, "update_time", batches, workspace.path("stream"), partial(arrivals.stream_hourly_arrivals, path=path))
+    return spark.read.schema(arrivals.hourly_arrivals(logs).schema).parquet(path)

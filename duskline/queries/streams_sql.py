@@ -29,3 +29,9 @@ STREAM_SILENCE_ALERTS = """
         SELECT DISTINCT device_id, update_time FROM log_values JOIN devices USING (device_id)
         WHERE category = 'streetlight' AND update_time IS NOT NULL)
     QUALIFY coalesce(heard_again, (SELECT max(update_time) FROM log_values)) > last_heard + INTERVAL 24 HOURS"""
+
+STREAM_HOURLY_ARRIVALS = """
+    SELECT metric, date_trunc('hour', update_time) AS hour_start, count(*) AS row_count,
+        count(*) FILTER (update_time > event_time + INTERVAL 24 HOURS) AS late_count,
+        max(date_diff('second', event_time, update_time)) AS max_delay
+    FROM log_values WHERE hour_start + INTERVAL 2 HOURS <= (SELECT max(update_time) FROM log_values) GROUP BY ALL"""

@@ -5,10 +5,8 @@ from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from duskline.ranges import resolve_call
-from duskline.schemas import STORED_READINGS
 from duskline.scratch import scratch_folder
 from duskline.stores.parquet import ParquetStore
 from duskline.stores.quarantine import Quarantine
@@ -34,10 +32,10 @@ class Workspace:
         """A place inside the workspace."""
         return self.folder.child(name)
 
-    def parquet_store(self, readings: DataFrame, schema: StructType = STORED_READINGS) -> ParquetStore:
+    def parquet_store(self, readings: DataFrame, stamped: bool = False) -> ParquetStore:
         """A new store that starts as a copy of the readings."""
-        store = ParquetStore(self.spark, self.path("store"), schema)
-        store.create(readings)
+        store = ParquetStore(self.spark, self.path("store"))
+        store.create(readings, stamped)
         return store
 
     def sql_store(self) -> SqlStore:

@@ -1,30 +1,36 @@
 """The default home of the readings: Parquet with one folder per event date."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from duskline.folders import Folder
 from duskline.operators.readings import TIME_FIRST_KEY
 from duskline.ranges import TimeRange
-from duskline.schemas import STORED_READINGS
+from duskline.schemas import STAMPED_READINGS, STORED_READINGS
 from duskline.stores.partitioned import DailyTable
 
+_STAMPED = "_stamped"
 
-class ParquetStore:
-    """Stored readings that any Parquet reader can use. A load lists, reads and writes only its own days.
 
-    With ``schema=STAMPED_READINGS`` the store also keeps the clock of the load that added each row.
-    Always open a store with the schema it was created with: a load writes only the columns it knows.
-    """
+class ParquetStore:
+    """Stored readings that any Parquet reader can use. A load lists, reads and writes only its own days."""
 
     table_type = DailyTable
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = STORED_READINGS):
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
-        self.table = self.table_type(spark, path, schema, TIME_FIRST_KEY, "event_time")
+        self.table = self._table(stamped=_STAMPED in Folder(spark, path).names())
 
-    def create(self, readings: DataFrame) -> None:
-        """Start the store with readings that are already in the stored types. Fails if it exists."""
-        self.table.create(readings.to(self.table.schema))
+    def create(self, readings: DataFrame, stamped: bool = False) -> None:
+        """Start the store with readings that are already in the stored types. Fails if it exists.
+
+        A ``stamped`` store, whoever opens it later, also keeps ``added_at``: the clock of the load that added a row.
+        """
+        table = self._table(stamped)
+        table.create(readings.to(table.schema))
+        if stamped:
+            table.folder.write_text(_STAMPED, "")
+        self.table = table
 
     def read(self, span: TimeRange | None = None) -> DataFrame:
         """The readings of the closed range, or all of them."""
@@ -48,3 +54,7 @@ class ParquetStore:
     def compact(self, span: TimeRange) -> None:
         """Rewrite the days of the range, unchanged, in place of the many small files that appends leave."""
         self.table.overwrite(self.table.read(self.table.days(span)))
+
+    def _table(self, stamped: bool) -> DailyTable:
+        schema = STAMPED_READINGS if stamped else STORED_READINGS
+        return self.table_type(self.spark, self.path, schema, TIME_FIRST_KEY, "event_time")

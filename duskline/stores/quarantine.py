@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duskline.folders import Folder
+
 _log = logging.getLogger(__name__)
 
 
@@ -17,6 +19,7 @@ class Quarantine:
     def report(self, kind: str, run: str, rows: DataFrame) -> int:
         """Keep the rows in place of those from an earlier attempt at this run, and log and return their number."""
         path = self._path(kind, run)
+        Folder(self.spark, path).check_replaceable()
         rows.write.mode("overwrite").parquet(path)
         count = self.spark.read.schema(rows.schema).parquet(path).count()
         if count:

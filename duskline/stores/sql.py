@@ -7,21 +7,23 @@ stored rows as they were.
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime, time
+from datetime import date, datetime, time, timedelta
 from functools import cached_property
+from itertools import pairwise
+from math import ceil
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from duskline.functions.times import DAY_SECONDS
 from duskline.operators.columns import no_rows
 from duskline.ranges import TimeRange
 from duskline.schemas import KEY, LAMP, READING_COLUMNS, STORED_READINGS, TIME_COLUMNS
 from duskline.scratch import materialized
 
 _TEXT_TYPES = ", ".join(f"{name} VARCHAR(4000)" for name in LAMP)
-_LAST_SECOND = time(23, 59, 59)
 _FILL_ATTEMPTS = 5
 
 
@@ -56,17 +58,21 @@ class SqlStore:
         """Add the index by which ranges are found. After a bulk load is much quicker than before it."""
         self._transact(f"CREATE INDEX by_time_{uuid4().hex[:12]} ON {self.table} ({self._quoted('event_time')})")
 
-    def read(self, span: TimeRange | None = None) -> DataFrame:
-        """The readings of the closed range, or all of them, fetched in parallel with one query per day."""
+    def read(self, span: TimeRange | None = None, rows_per_query: int = 50_000) -> DataFrame:
+        """The readings of the closed range, or all of them, fetched in parallel.
+
+        Each day is one query, or is cut into as many equal parts as it holds multiples of ``rows_per_query``.
+        """
         in_span = self._within(span) if span else "1 = 1"
-        date = f"CAST({self._quoted('event_time')} AS DATE)"
-        days = [
-            TimeRange(datetime.combine(day, time.min), datetime.combine(day, _LAST_SECOND))
-            for (day,) in self._select(f"SELECT DISTINCT {date} AS event_date FROM {self.table} WHERE {in_span}")
+        day = f"CAST({self._quoted('event_time')} AS DATE)"
+        sizes = f"SELECT {day} AS event_date, COUNT(*) AS readings FROM {self.table} WHERE {in_span} GROUP BY {day}"
+        predicates = [
+            f"{self._within(part)} AND {in_span}"
+            for event_date, count in self._select(sizes)
+            for part in _parts_of_day(event_date, ceil(count / rows_per_query))
         ]
-        predicates = [f"{self._within(day)} AND {in_span}" for day in days] or [in_span]
         options = {"fetchsize": "10000", **self.properties, "preferTimestampNTZ": "true", "pushDownPredicate": "false"}
-        rows = self.spark.read.jdbc(self.url, self.table, predicates=predicates, properties=options)
+        rows = self.spark.read.jdbc(self.url, self.table, predicates=predicates or [in_span], properties=options)
         return self._shift_times(rows.coalesce(self.connections).to(STORED_READINGS), "UTC", self._jvm_zone)
 
     def append(self, readings: DataFrame) -> None:
@@ -161,3 +167,13 @@ class SqlStore:
         finally:
             connection.rollback()
             connection.close()
+
+
+def _parts_of_day(day: date, parts: int) -> list[TimeRange]:
+    """Closed ranges of about equal length that hold each second of the day once."""
+    midnight = datetime.combine(day, time.min)
+    edges = [*range(0, DAY_SECONDS, ceil(DAY_SECONDS / parts)), DAY_SECONDS]
+    return [
+        TimeRange(midnight + timedelta(seconds=start), midnight + timedelta(seconds=end - 1))
+        for start, end in pairwise(edges)
+    ]

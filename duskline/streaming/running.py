@@ -43,10 +43,12 @@ def replay(rows: DataFrame, order: str, batches: int, folder: str, job: Callable
     """Feed a table to ``job(stream, run=...)`` as a file stream, in about equal batches by the time ``order``.
 
     Rows of one time arrive together, and those without a time come first. After each batch has landed in
-    ``folder``, the job resumes from its checkpoint there, uses up the input and stops.
+    ``folder``, the job resumes from its checkpoint there, uses up the input and stops. The landed files are
+    removed at the end.
     """
     spark = rows.sparkSession
-    place = NewFolder(spark, folder, "replay")
+    run = Run(NewFolder(spark, folder, "checkpoint").path)
+    place = NewFolder(spark, folder, "landing")
     _write_batches(rows, order, batches, place.child("due"))
     for batch in range(batches):
         if f"batch={batch}" in place.names("due"):
@@ -54,7 +56,8 @@ def replay(rows: DataFrame, order: str, batches: int, folder: str, job: Callable
         else:
             rows.limit(0).write.parquet(place.child(f"inbox/{batch}"))
         stream = spark.readStream.schema(rows.schema).parquet(place.child("inbox"), recursiveFileLookup=True)
-        job(stream, run=Run(place.child("checkpoint"))).awaitTermination()
+        job(stream, run=run).awaitTermination()
+    place.remove()
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

@@ -1,10 +1,12 @@
 """What every load promises: stored rows win, a second run changes nothing, and a stop loses nothing."""
 
+from datetime import timedelta
 from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from duskline.folders import Folder, NewFolder
 from duskline.plans.loads import LoadCounts, rebuild_range, run_load
@@ -113,6 +115,14 @@ def test_readings_without_a_range_are_appended_and_can_be_compacted(spark, parqu
     assert contents(parquet_store) == [*BEFORE, ("west", at("11:00"), None)]
 
 
+def test_a_stamped_store_keeps_its_stamps_whoever_opens_it(spark, inputs, stored, quarantine, tmp_path):
+    path = str(tmp_path / "store")
+    ParquetStore(spark, path).create(stored, stamped=True)
+    run_load(*inputs, ParquetStore(spark, path), quarantine, BACKFILL)
+    ParquetStore(spark, path).compact(BACKFILL.span)
+    assert rows_of(ParquetStore(spark, path).read().groupBy("added_at").count()) == [(None, 4), (BACKFILL.as_of, 2)]
+
+
 def stop_inside_the_pending_file(folder, name, text, write_text=Folder.write_text):
     write_text(folder, name, text[:-1])
     raise Stop
@@ -178,6 +188,15 @@ def test_tasks_that_run_twice_do_not_double_appended_rows(spark, sql_store):
     assert contents(sql_store) == [*BEFORE, ("west", at("10:00"), None)]
 
 
+def test_a_busy_day_is_read_from_the_database_in_parts(spark):
+    times = [at("00:00") + timedelta(seconds=second) for second in [*range(0, 86_400, 400), 28_799, 86_399]]
+    store = Workspace(spark).sql_store()
+    store.create(frame(spark, "readings", [reading("01", str(time)) for time in times]))
+    in_parts = store.read(rows_per_query=100)
+    assert rows_of(in_parts, "event_time") == [(time,) for time in sorted(times)]
+    assert rows_of(in_parts.groupBy(F.spark_partition_id()).count(), "count") == [(72,), (73,), (73,)]
+
+
 def test_kept_averages_follow_hours_that_change_or_empty(spark, inputs, parquet_store, quarantine, tmp_path):
     table = averages_table(spark, str(tmp_path / "averages"))
     table.create(hourly_zone_averages(parquet_store.read()))

@@ -15,7 +15,7 @@ from duskline.plans.summaries import averages_table
 from duskline.sources.tables import stream_table
 from duskline.stores.parquet import ParquetStore
 from duskline.stores.segments import SegmentStore
-from duskline.streaming import dedup, ingest, live_tables
+from duskline.streaming import arrivals, dedup, ingest, live_tables
 from duskline.streaming.running import Run
 from duskline.streaming.silence import SilenceMonitor
 from tests.rows import arrow_table, at, data_files, device, frame, log, reading, rows_of
@@ -164,3 +164,13 @@ def test_an_alert_opens_during_the_silence_and_closes_on_return(spark, devices,
     feed.send(heard(1, "2024-01-05"))
     feed.repeat_last_batch()
     assert rows_of(monitor.alerts.read()) == [(1, at("10:00"), at("2024-01-05"))]
+
+
+def test_an_hour_of_arrivals_is_written_once_and_then_forgotten(spark, tmp_path):
+    path = str(tmp_path / "arrivals")
+    feed = Feed(spark, tmp_path, "log_values", partial(arrivals.stream_hourly_arrivals, path=path))
+    feed.send(log(1, "10:00", "10:05", "Energy", "1"), log(2, "2037-01-01", "11:59:59", "Energy", "1"))
+    query = feed.send(log(1, "2023-12-30 10:30", "10:30", "Energy", "1"), log(1, "13:00", "13:00", "Energy", "1"))
+    written = rows_of(spark.read.parquet(path), "hour_start", "row_count", "late_count")
+    assert written == [(at("10:00"), 2, 1), (at("11:00"), 1, 0)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
