@@ -69,7 +69,7 @@ def train_power_model(readings: DataFrame) -> PowerModel:
 
     steps, per_watt = in_steps(metered, "metered_power")
     state = [*LAMP, "lit", "period"]
-    counts = (
+    counts = materialize(
         _with_state(metered, night_hours)
         .withColumn("period", F.explode(F.array("period", F.lit(_ALL_DAY))))
         .groupBy(*state, F.expr(f"bigint({steps}) AS steps"))

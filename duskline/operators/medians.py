@@ -20,7 +20,7 @@ def exact_median(counts: DataFrame, by: Sequence[str], value: str, weight: str)
     """The ``median`` per group, from one row per distinct whole ``value`` with its ``weight``.
 
     Values are first summed in bands of 65,536. A window over a group's bands finds the one or two that hold
-    the middle, and only those are sorted value by value.
+    the middle, and only those are sorted value by value. ``counts`` is read twice.
     """
     banded = counts.withColumn("_band", F.shiftright(value, _BAND_BITS))
     group = Window.partitionBy(*by)

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duskline.functions.times import epoch_seconds, seconds_between
+from duskline.scratch import materialize
 
 
 def running_totals(changes: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """One row per key and ``instant`` with each amount's sum there, and ``total_<amount>`` up to there."""
     sums = [F.sum(name).alias(name) for name in amounts]
-    instants = changes.groupBy(*by, "instant").agg(*sums).selectExpr("*", "date(instant) AS _day")
+    instants = materialize(changes.groupBy(*by, "instant").agg(*sums)).selectExpr("*", "date(instant) AS _day")
     earlier_days = Window.partitionBy(*by).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     openings = [F.sum(name).over(earlier_days).alias(f"_opening_{name}") for name in amounts]
     days = instants.groupBy(*by, "_day").agg(*sums).select(*by, "_day", *openings)
@@ -30,7 +31,7 @@ def carry_forward(instants: DataFrame, by: Sequence[str], columns: Sequence[str]
     """Fill each null of the columns with the key's latest value at or before the ``instant``, unless too old.
 
     A key has at most one value of a column per instant. Further rows may share that instant, and so can ask
-    for the values as of their time without a join.
+    for the values as of their time without a range join. The rows are read twice.
     """
     seen_at = {f"_{name}_at": F.when(F.col(name).isNotNull(), F.col("instant")) for name in columns}
     stamped = instants.withColumns({"_day": F.to_date("instant"), **seen_at})

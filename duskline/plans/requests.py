@@ -1,6 +1,6 @@
 """Planning from the record of load calls and log requests: what was asked for, how big it is, what is missing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duskline.functions.segment_names import segment_name
@@ -57,10 +57,18 @@ def load_range_sizes(requests: DataFrame, readings: DataFrame) -> DataFrame:
     probed_times = F.array(add_seconds(F.col("range_start"), -1), "range_end")
     probes = ranges.select("*", F.posexplode(probed_times).alias("is_end", "instant"))
 
-    seconds = readings.groupBy(F.col("event_time").alias("instant")).agg(F.count("*").alias("readings"))
-    days = seconds.groupBy(F.to_date("instant")).agg(F.min("instant").alias("first"), F.max("instant").alias("last"))
-    day_marks = days.selectExpr("stack(2, first, 1, 0, last, 0, 1) AS (instant, days_begun, days_ended)")
-    marks = union_batches(seconds, day_marks, probes.select("instant")).fillna(0)
+    instant = F.col("instant")
+    day = Window.partitionBy(F.to_date(instant))
+    seconds = (
+        readings.groupBy(F.col("event_time").alias("instant"))
+        .agg(F.count("*").alias("readings"))
+        .select(
+            "*",
+            (instant == F.min(instant).over(day)).cast("int").alias("days_begun"),
+            (instant == F.max(instant).over(day)).cast("int").alias("days_ended"),
+        )
+    )
+    marks = union_batches(seconds, probes.select(instant)).fillna(0)
     totals = running_totals(marks, [], ["readings", "days_begun", "days_ended"])
     return (
         probes.join(totals, "instant")
