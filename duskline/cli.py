@@ -10,9 +10,11 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from duskline.functions.segment_names import PREFIX
 from duskline.plans import accounts, audits, csv_stores, loads, summaries, workbook
 from duskline.queries.catalog import all_queries
 from duskline.ranges import LOOK_BACK, parse_argument, resolve_call
+from duskline.schemas import CSV_NAMES
 from duskline.session import build_session
 from duskline.sources.csv_files import folder_lines
 from duskline.sources.log_service import remote_transport
@@ -36,9 +38,11 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables, each as <table>.parquet"},
     "--store": {"required": True, "help": "folder of a Parquet store, or the JDBC URL of a database"},
     "--table": {"default": "readings", "help": "the store's table, if it is a database"},
+    "--header-names": {"action": "store_true", "help": "that table's columns are named as in the CSV header"},
     "--quarantine": {"required": True, "help": "folder for the rows that cannot be used"},
     "--output": {"required": True, "help": "folder to write"},
     "--files": {"required": True, "help": "folder of CSV files, searched at every depth"},
+    "--prefix": {"default": PREFIX, "help": "what the names of those that are segments start with"},
     "--existing": {"help": "folder of further CSV segment files whose rows count as already stored"},
     "--averages": {"help": "folder of a table of hourly zone averages to bring up to date"},
     "--from": {"dest": "from_text", "help": f"start of the range, {_DATE_FORMAT}"},
@@ -55,7 +59,7 @@ _OPTIONS = {
     "--save": {"help": "a new folder for the result as Parquet; without it, the first rows are shown"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of those that 'list' prints"},
 }
-_STORE = ("--store", "--table")
+_STORE = ("--store", "--table", "--header-names")
 _RANGE = ("--from", "--to", "--as-of", "--look-back")
 _STREAM = ("--inbox", "--output", "--checkpoint", "--hourly")
 
@@ -113,7 +117,7 @@ def _store(spark: SparkSession, args: Namespace) -> ParquetStore | SqlStore:
     if not args.store.startswith("jdbc:"):
         return ParquetStore(spark, args.store)
     login = {name: os.environ[variable] for name, variable in _JDBC_LOGIN.items() if variable in os.environ}
-    return SqlStore(spark, args.store, args.table, login)
+    return SqlStore(spark, args.store, args.table, login, column_names=CSV_NAMES if args.header_names else None)
 
 
 def _stored_readings(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -192,17 +196,18 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
     _log.info("%d readings built", built)
 
 
-@_command("import-segments", "--files", *_STORE, "--quarantine")
+@_command("import-segments", "--files", "--prefix", *_STORE, "--quarantine")
 def _import_segments(spark: SparkSession, args: Namespace) -> None:
     """Merge CSV segment files into a store, adding only what it lacks."""
     lines = folder_lines(spark, args.files)
-    _log.info("%s", loads.import_segments(lines, _store(spark, args), Quarantine(spark, args.quarantine)))
+    quarantine = Quarantine(spark, args.quarantine)
+    _log.info("%s", loads.import_segments(lines, _store(spark, args), quarantine, prefix=args.prefix))
 
 
-@_command("compact-segments", "--files", "--output")
+@_command("compact-segments", "--files", "--prefix", "--output")
 def _compact_segments(spark: SparkSession, args: Namespace) -> None:
     """Rewrite each folder's overlapping CSV segment files as daily segments in a new place."""
-    csv_stores.compact_segments(folder_lines(spark, args.files), args.output)
+    csv_stores.compact_segments(folder_lines(spark, args.files), args.output, args.prefix)
 
 
 @_command("workbook", *_STORE, "--output", "--zone")

@@ -1,17 +1,20 @@
-"""Segment names, ``lamps-<start>-<end>.csv``, which say what time range a CSV file stands for."""
+"""Segment names, ``<prefix>-<start>-<end>.csv``, which say what time range a CSV file stands for."""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duskline.functions.times import DAY_SECONDS, HOUR_SECONDS, add_seconds, floor_day, floor_hour, parse_time
 
-_NAME = r"\Alamps-([0-9]{14})-([0-9]{14})\.csv\z"
+# Segments are written with this prefix. Those of other tools can be read under their own.
+PREFIX = "lamps"
 
 
 def segment_name(start: Column, end: Column) -> Column:
     """The name of the segment for ``[start, end)``, both written ``yyyyMMddHHmmss``."""
     first, last = (F.translate(time.cast("string"), "-: ", "") for time in (start, end))
-    return F.concat(F.lit("lamps-"), first, F.lit("-"), last, F.lit(".csv"))
+    return F.concat(F.lit(f"{PREFIX}-"), first, F.lit("-"), last, F.lit(".csv"))
 
 
 def hourly_segment(time: Column) -> Column:
@@ -24,9 +27,12 @@ def daily_segment(time: Column) -> Column:
     return segment_name(floor_day(time), add_seconds(floor_day(time), DAY_SECONDS))
 
 
-def segment_range(column: str) -> tuple[Column, Column]:
+def segment_range(column: str, prefix: str = PREFIX) -> tuple[Column, Column]:
     """The start and end that a file name claims. Both are null unless it is exactly a segment's name."""
-    start, end = (_parse_stamp(f"regexp_extract({column}, r'{_NAME}', {group})") for group in (1, 2))
+    if not re.fullmatch(r"[\w-]+", prefix):
+        raise ValueError(f"A segment prefix consists of letters, digits, '_' and '-', unlike {prefix!r}")
+    name = rf"\A{prefix}-([0-9]{{14}})-([0-9]{{14}})\.csv\z"
+    start, end = (_parse_stamp(f"regexp_extract({column}, r'{name}', {group})") for group in (1, 2))
     return F.when(end.isNotNull(), start), F.when(start.isNotNull(), end)
 
 

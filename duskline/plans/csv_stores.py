@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duskline.functions.segment_names import segment_range
+from duskline.functions.segment_names import PREFIX, segment_range
 from duskline.operators.columns import with_columns_once
 from duskline.operators.filters import filter_time_range
 from duskline.operators.readings import build_readings, dedup_readings, merge_readings, union_batches
@@ -34,9 +34,9 @@ def run_csv_load(
     return count
 
 
-def compact_segments(lines: DataFrame, path: str) -> None:
+def compact_segments(lines: DataFrame, path: str, prefix: str = PREFIX) -> None:
     """Rewrite each folder's overlapping segments as daily ones with one row per key, below a new ``path``."""
-    write_daily_stores(dedup_readings(read_segments(lines), by=["folder"]), path)
+    write_daily_stores(dedup_readings(read_segments(lines, prefix=prefix), by=["folder"]), path)
 
 
 def segment_catalog(files: DataFrame) -> DataFrame:

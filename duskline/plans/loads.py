@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duskline.functions.segment_names import PREFIX
 from duskline.functions.times import time_literal
 from duskline.operators.filters import filter_time_range, named_streetlights
 from duskline.operators.readings import build_readings, dedup_readings
@@ -39,9 +40,7 @@ class LoadCounts:
     misfits: int
 
 
-def run_load(
-    logs: DataFrame, devices: DataFrame, store: Store, quarantine: Quarantine, call: LoadCall
-) -> LoadCounts:
+def run_load(logs: DataFrame, devices: DataFrame, store: Store, quarantine: Quarantine, call: LoadCall) -> LoadCounts:
     """Merge the logs of a scheduled load or a backfill into the store. Stored rows win whole.
 
     ``call`` comes from ``resolve_call``, which has refused bad dates before anything is written.
@@ -89,9 +88,11 @@ def load_replies(
     return merge_into(store, readings, quarantine, run)
 
 
-def import_segments(lines: DataFrame, store: Store, quarantine: Quarantine, run: str = "segments") -> LoadCounts:
-    """Merge the readings of CSV segments into the store, one line for each key."""
-    return merge_into(store, dedup_readings(read_segments(lines)), quarantine, run)
+def import_segments(
+    lines: DataFrame, store: Store, quarantine: Quarantine, run: str = "segments", prefix: str = PREFIX
+) -> LoadCounts:
+    """Merge the readings of the CSV segments with this ``prefix`` into the store, one line for each key."""
+    return merge_into(store, dedup_readings(read_segments(lines, prefix=prefix)), quarantine, run)
 
 
 def merge_into(

@@ -113,6 +113,10 @@ LISTED_DEVICES = f"""(
         SELECT listing_id, fetched_at, unnest(objects) AS item, generate_subscripts(objects, 1) AS position
         FROM {with_objects("device_listings")}))"""
 
+LAST_LISTED_DEVICES = f"""(
+    FROM {LISTED_DEVICES} WHERE device_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY fetched_at DESC, listing_id DESC, position DESC) = 1)"""
+
 LOG_ENTRIES = f"""(
     SELECT response_id, requested_at, {_integer("deviceId")} AS device_id,
         {time("(item ->> 'eventTime')")} AS event_time, {time("(item ->> 'updateTime')")} AS update_time,

@@ -24,13 +24,8 @@ LOAD_OPEN_RANGES = sql.store_with(
     )
 )
 
-_LATEST_DEVICES = f"""(
-    FROM {sql.LISTED_DEVICES}
-    QUALIFY row_number() OVER (
-        PARTITION BY device_id ORDER BY fetched_at DESC, listing_id DESC, position DESC) = 1)"""
-
 LOAD_FROM_RESPONSES = sql.store_with(
-    sql.first_per_key(sql.deliveries(sql.samples(logs=sql.LOG_ENTRIES, devices=_LATEST_DEVICES)))
+    sql.first_per_key(sql.deliveries(sql.samples(logs=sql.LOG_ENTRIES, devices=sql.LAST_LISTED_DEVICES)))
 )
 
 _REBUILT = "event_time BETWEEN '2015-12-20 12:00:00' AND '2016-01-01 00:00:00'"

@@ -16,6 +16,11 @@ def read_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.read_devices(listings).select("listing_id", *DEVICE_COLUMNS)
 
 
+def latest_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A device register made from the landed JSON listings, with each device as it was last listed."""
+    return replies.latest_devices(read_table(spark, data_dir, "device_listings"))
+
+
 def read_log_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed log rows in the landed JSON replies. Failed and unreadable replies go to the quarantine."""
     responses = read_table(spark, data_dir, "log_responses")

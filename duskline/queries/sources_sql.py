@@ -5,6 +5,8 @@ from duskline.schemas import MEASURES, METRICS
 
 READ_DEVICES = f"SELECT * EXCLUDE (fetched_at, position) FROM {sql.LISTED_DEVICES}"
 
+LATEST_DEVICES = f"SELECT device_id, zone_path, category, id_on_controller, lamp_name FROM {sql.LAST_LISTED_DEVICES}"
+
 READ_LOG_VALUES = f"""
     SELECT response_id, device_id, event_time, update_time, metric, {sql.number("raw_value")} AS amount, status
     FROM {sql.LOG_ENTRIES}"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from duskline.functions.csv_cells import split_cells
 from duskline.functions.numbers import is_numeric
-from duskline.functions.segment_names import segment_range
+from duskline.functions.segment_names import PREFIX, segment_range
 from duskline.functions.times import parse_time
 from duskline.operators.columns import with_columns_once
 from duskline.operators.filters import all_filled
@@ -27,9 +27,7 @@ def body_lines(files: DataFrame) -> DataFrame:
     identity = [name for name in files.columns if name != "body"]
     headed = with_columns_once(files, {"header": _without_return(F.substring_index("body", "\n", 1))})
     lines = headed.select(*identity, "header", F.posexplode(F.split("body", "\n")).alias("number", "text"))
-    return lines.where(F.col("number") > 0).select(
-        *identity, "header", _without_return(F.col("text")).alias("line")
-    )
+    return lines.where(F.col("number") > 0).select(*identity, "header", _without_return(F.col("text")).alias("line"))
 
 
 def folder_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -66,12 +64,12 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return _checked_standard(lines).where(is_bad).select(*_identity(lines), "line", "problem")
 
 
-def read_segments(lines: DataFrame, window: TimeRange | None = None) -> DataFrame:
+def read_segments(lines: DataFrame, window: TimeRange | None = None, prefix: str = PREFIX) -> DataFrame:
     """The good lines of segments, or of those whose named range overlaps ``window``.
 
     Files are chosen by name before they are opened or split, and are then read whole.
     """
-    start, end = segment_range("file_name")
+    start, end = segment_range("file_name", prefix)
     return read_readings_csv(lines.where(window.overlaps(start, end) if window else start.isNotNull()))
 
 

@@ -23,15 +23,15 @@ from duskline.ranges import TimeRange
 from duskline.schemas import KEY, LAMP, READING_COLUMNS, STORED_READINGS, TIME_COLUMNS
 from duskline.scratch import materialized
 
-_TEXT_TYPES = ", ".join(f"{name} VARCHAR(4000)" for name in LAMP)
 _FILL_ATTEMPTS = 5
 
 
 class SqlStore:
     """Stored readings in ``table`` at the JDBC ``url``, over at most ``connections`` connections at a time.
 
-    ``properties`` are JDBC options such as ``user`` and ``password``. Zones and names are only ever compared
-    in Spark, because databases tend to ignore case or trailing spaces.
+    ``properties`` are JDBC options such as ``user`` and ``password``, and ``column_names`` the table's own names
+    for any columns of the readings. Zones and names are only ever compared in Spark, because databases tend to
+    ignore case or trailing spaces.
     """
 
     def __init__(
@@ -41,12 +41,14 @@ class SqlStore:
         table: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
+        column_names: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.url = url
         self.table = table
         self.properties = dict(properties or {})
         self.connections = connections
+        self.column_names = {name: (column_names or {}).get(name, name) for name in READING_COLUMNS}
 
     def create(self, readings: DataFrame | None = None) -> None:
         """Create the table with the stored types, empty or with its first readings. Fails if it exists."""
@@ -73,7 +75,8 @@ class SqlStore:
         ]
         options = {"fetchsize": "10000", **self.properties, "preferTimestampNTZ": "true", "pushDownPredicate": "false"}
         rows = self.spark.read.jdbc(self.url, self.table, predicates=predicates or [in_span], properties=options)
-        return self._shift_times(rows.coalesce(self.connections).to(STORED_READINGS), "UTC", self._jvm_zone)
+        readings = rows.select(*self.column_names.values()).toDF(*READING_COLUMNS).to(STORED_READINGS)
+        return self._shift_times(readings.coalesce(self.connections), "UTC", self._jvm_zone)
 
     def append(self, readings: DataFrame) -> None:
         """Insert the readings, all or none, and leave earlier rows alone."""
@@ -121,8 +124,9 @@ class SqlStore:
         raise RuntimeError(f"Repeated tasks kept doubling the rows of {new_table}; is speculation on?")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        options = {"createTableColumnTypes": _TEXT_TYPES, "numPartitions": str(self.connections), **self.properties}
-        rows.write.jdbc(self.url, table, mode, options)
+        text_types = ", ".join(f"`{self.column_names[name]}` VARCHAR(4000)" for name in LAMP)
+        options = {"createTableColumnTypes": text_types, "numPartitions": str(self.connections), **self.properties}
+        rows.withColumnsRenamed(self.column_names).write.jdbc(self.url, table, mode, options)
 
     def _select(self, statement: str) -> list[Row]:
         return self.spark.read.jdbc(self.url, f"({statement}) answer", properties=self.properties).collect()
@@ -141,7 +145,7 @@ class SqlStore:
         return f"{self._quoted('event_time')} BETWEEN '{span.start}' AND '{span.end}'"
 
     def _quoted(self, *columns: str) -> str:
-        return ", ".join(f"{self._quote}{name}{self._quote}" for name in columns)
+        return ", ".join(f"{self._quote}{self.column_names[name]}{self._quote}" for name in columns)
 
     @cached_property
     def _quote(self) -> str:

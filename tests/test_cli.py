@@ -9,6 +9,8 @@ import pytest
 
 from duskline.cli import main
 from duskline.queries.catalog import all_queries
+from duskline.queries.workspace import Workspace
+from duskline.schemas import STANDARD_HEADER
 from duskline.stores.extracts import read_export
 from duskline.stores.parquet import ParquetStore
 from tests.awkward_tables import write_tables
@@ -72,6 +74,21 @@ def test_a_csv_store_can_be_imported(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/store"), "event_time", "energy") == [(at("10:00"), 1)]
 
 
+def test_files_and_tables_can_keep_the_names_that_they_have(spark, run, tmp_path):
+    (tmp_path / "old").mkdir()
+    for prefix in ("city", "lamps"):
+        segment = tmp_path / "old" / f"{prefix}-20240101090000-20240101100000.csv"
+        segment.write_text(f"{STANDARD_HEADER}\nZ,{prefix},2024-01-01 09:00:00,,,,7,,,,\n")
+    url = Workspace(spark).sql_store().url
+    store = f"--store '{url}' --table history --header-names"
+    run(f"create-store --data @ {store}")
+    run(f"import-segments --files @/old --prefix city {store} --quarantine @/bad")
+    run(f"load --data @ {store} --quarantine @/bad --as-of '2024/01/01 11:30:00'")
+    table = spark.read.jdbc(url, "history")
+    assert table.columns == STANDARD_HEADER.split(",")
+    assert rows_of(table, "name", "Energy") == [("01", 1), ("city", 7)]
+
+
 def test_a_stream_runs_until_its_input_is_used_up(spark, run, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("log_values", LOGS), tmp_path / "inbox" / "first.parquet")
