@@ -16,7 +16,7 @@ from duskline.queries.catalog import all_queries
 from duskline.ranges import LOOK_BACK, parse_argument, resolve_call
 from duskline.schemas import CSV_NAMES
 from duskline.session import build_session
-from duskline.sources.csv_files import folder_lines
+from duskline.sources.csv_files import bad_lines, folder_lines, is_segment
 from duskline.sources.log_service import remote_transport
 from duskline.sources.tables import read_table, read_tables, stream_table
 from duskline.stores import extracts
@@ -191,23 +191,25 @@ def _load_accounts(spark: SparkSession, args: Namespace) -> None:
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Merge device logs into a CSV store: one segment per hour, or one for the whole of a backfill."""
     logs, devices = read_tables(spark, args.data, "log_values", "devices")
-    existing = folder_lines(spark, args.existing) if args.existing else None
+    existing = folder_lines(spark, args.existing, is_segment(args.call.span)) if args.existing else None
     built = csv_stores.run_csv_load(logs, devices, SegmentStore(spark, args.output), args.call, existing)
     _log.info("%d readings built", built)
 
 
 @_command("import-segments", "--files", "--prefix", *_STORE, "--quarantine")
 def _import_segments(spark: SparkSession, args: Namespace) -> None:
-    """Merge CSV segment files into a store, adding only what it lacks."""
-    lines = folder_lines(spark, args.files)
+    """Merge CSV segment files into a store, adding only what it lacks. Bad lines go to the quarantine."""
+    lines = folder_lines(spark, args.files, is_segment(prefix=args.prefix))
     quarantine = Quarantine(spark, args.quarantine)
+    quarantine.report("bad_lines", "segments", bad_lines(lines))
     _log.info("%s", loads.import_segments(lines, _store(spark, args), quarantine, prefix=args.prefix))
 
 
 @_command("compact-segments", "--files", "--prefix", "--output")
 def _compact_segments(spark: SparkSession, args: Namespace) -> None:
     """Rewrite each folder's overlapping CSV segment files as daily segments in a new place."""
-    csv_stores.compact_segments(folder_lines(spark, args.files), args.output, args.prefix)
+    lines = folder_lines(spark, args.files, is_segment(prefix=args.prefix))
+    csv_stores.compact_segments(lines, args.output, args.prefix)
 
 
 @_command("workbook", *_STORE, "--output", "--zone")

@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins that hold up when both sides grow with the fleet, or one key has a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -26,6 +26,16 @@ def attach_devices(rows: DataFrame, devices: DataFrame, how: str = "full") -> Da
     return join_lookup(rows, register, ["device_id"], how).fillna(False, ["registered"])
 
 
+def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key ``known`` lacks, by a merge join that can spill.
+
+    Keys compress so well that Spark, going by file size, would broadcast millions of them. It would also move an
+    anti join below the aggregates that reduce the rows, which it does not do with an outer join.
+    """
+    keys = known.select(*key, F.lit(True).alias("_known")).hint("merge")
+    return rows.join(keys, list(key), "left").where("_known IS NULL").select(*rows.columns)
+
+
 def fan_out(rows: DataFrame, receivers: DataFrame, on: str, spread_by: Sequence[str]) -> DataFrame:
     """Give every receiver its own copy of the rows that share its value of ``on``. Both are read more than once.
 

@@ -59,7 +59,8 @@ def pivot_metrics(samples: DataFrame, metrics: Mapping[str, str] = METRIC_COLUMN
 def first_deliveries(deliveries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each instant's delivery with the earliest update time, whole; later ones fill none of its nulls."""
     others = [name for name in deliveries.columns if name not in (*by, *KEY)]
-    return deliveries.groupBy(*by, *KEY).agg(*(F.expr(f"min_by({name}, update_time) AS {name}") for name in others))
+    earliest = [F.expr(f"min_by({name}, update_time) AS {name}") for name in others]
+    return deliveries.groupBy(*TIME_FIRST_KEY, *by).agg(*earliest).select(*by, *KEY, *others)
 
 
 def build_readings(

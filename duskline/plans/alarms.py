@@ -42,7 +42,7 @@ def alarm_conditions(logs: DataFrame, catalog: DataFrame, max_age_seconds: int =
         .agg(*largest_amounts(_GAUGES))
     )
     timeline = union_batches(episodes.withColumn("instant", F.col("started_at")), restrict_to_devices(measured, episodes))
-    filled = carry_forward(timeline, ["device_id"], GAUGE_COLUMNS, max_age_seconds)
+    filled = carry_forward(materialize(timeline), ["device_id"], GAUGE_COLUMNS, max_age_seconds)
     return filled.where("started_at IS NOT NULL").drop("instant")
 
 

@@ -1,5 +1,6 @@
 """What the queries that write have in common: a place to do it, and the dates that they run with."""
 
+import os
 from datetime import datetime
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -48,9 +49,10 @@ class Workspace:
         return SqlStore(self.spark, url, f"readings_{uuid4().hex[:12]}")
 
     def _embedded_database(self) -> str:
-        location = urlparse(self.path("database"))
-        if not self.spark.sparkContext._jsc.isLocal() or location.scheme not in ("", "file"):
+        if not self.spark.sparkContext._jsc.isLocal():
             raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that every executor can reach")
-        settings = self.spark._jvm.java.lang.System.getProperties()
-        settings.putIfAbsent("derby.stream.error.file", f"{location.path}.log")
-        return f"jdbc:derby:{location.path};create=true"
+        # Derby would leave a log in the working directory; its errors reach the caller anyway.
+        self.spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
+        location = urlparse(self.path("database"))
+        database = location.path if location.scheme in ("", "file") else f"memory:{self.folder.name}"
+        return f"jdbc:derby:{database};create=true"

@@ -30,13 +30,20 @@ def body_lines(files: DataFrame) -> DataFrame:
     return lines.where(F.col("number") > 0).select(*identity, "header", _without_return(F.col("text")).alias("line"))
 
 
-def folder_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files below the folder ``path``. A large file is split among tasks like any text file."""
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        *file_identity(spark, path),
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("offset"),
-        _without_return(F.col("value")).alias("line"),
+def folder_lines(spark: SparkSession, path: str, chosen: Column | str = "true") -> DataFrame:
+    """The lines of the files below the folder ``path``. A large file is split among tasks like any text file.
+
+    ``chosen`` is a condition on ``folder`` and ``file_name``, such as ``is_segment``. Other files are not opened.
+    """
+    text = (
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        .select(
+            *file_identity(spark, path),
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("offset"),
+            _without_return(F.col("value")).alias("line"),
+        )
+        .where(chosen)
     )
     file = ["folder", "file_name", "file_path"]
     headers = (
@@ -64,13 +71,15 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return _checked_standard(lines).where(is_bad).select(*_identity(lines), "line", "problem")
 
 
-def read_segments(lines: DataFrame, window: TimeRange | None = None, prefix: str = PREFIX) -> DataFrame:
-    """The good lines of segments, or of those whose named range overlaps ``window``.
-
-    Files are chosen by name before they are opened or split, and are then read whole.
-    """
+def is_segment(window: TimeRange | None = None, prefix: str = PREFIX) -> Column:
+    """Whether ``file_name`` is that of a segment, or of one whose named range overlaps ``window``."""
     start, end = segment_range("file_name", prefix)
-    return read_readings_csv(lines.where(window.overlaps(start, end) if window else start.isNotNull()))
+    return window.overlaps(start, end) if window else start.isNotNull()
+
+
+def read_segments(lines: DataFrame, window: TimeRange | None = None, prefix: str = PREFIX) -> DataFrame:
+    """The good lines of the files for which ``is_segment`` holds. They are chosen by name alone, and read whole."""
+    return read_readings_csv(lines.where(is_segment(window, prefix)))
 
 
 def union_by_header(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from duskline.schemas import CSV_NAMES, LAMP
+from duskline.schemas import CSV_NAMES, KEY, LAMP
 
 # Left alone, Spark would trim names, escape quotes with a backslash and write times with a "T".
 _OPTIONS = {
@@ -17,6 +17,18 @@ _OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Spark numbers a job's files with five digits, so the names of any more would not sort in order.
+_MAX_FILES = 100_000
+
+
+def sort_readings(readings: DataFrame, *partitions: str) -> DataFrame:
+    """Readings laid out so that each partition's files, taken in name order, are sorted by key."""
+    settings = readings.sparkSession.conf
+    usual = settings.get("spark.sql.shuffle.partitions")
+    if int(settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", usual)) > _MAX_FILES:
+        return readings.repartitionByRange(_MAX_FILES, *partitions, *KEY).sortWithinPartitions(*partitions, *KEY)
+    return readings.orderBy(*partitions, *KEY)
+
 
 def csv_writer(readings: DataFrame) -> DataFrameWriter:
     """A writer of standard files for readings in column order; further columns should be partitions."""

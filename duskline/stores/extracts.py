@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from duskline.folders import Folder
 from duskline.operators.ordering import number_blocks
-from duskline.schemas import KEY, READING_COLUMNS, STORED_READINGS
-from duskline.stores.csv_format import csv_writer, read_written_csv
+from duskline.schemas import READING_COLUMNS, STORED_READINGS
+from duskline.stores.csv_format import csv_writer, read_written_csv, sort_readings
 
 
 def write_snapshot(readings: DataFrame, path: str) -> None:
@@ -23,7 +23,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def export_sorted(readings: DataFrame, path: str) -> None:
     """Replace the export at ``path`` with standard CSV files that, in name order, are sorted by key."""
     Folder(readings.sparkSession, path).check_replaceable()
-    csv_writer(readings.select(*READING_COLUMNS).orderBy(*KEY)).mode("overwrite").save(path)
+    csv_writer(sort_readings(readings.select(*READING_COLUMNS))).mode("overwrite").save(path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

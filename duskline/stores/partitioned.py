@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from duskline.folders import Folder, NewFolder
 from duskline.operators.columns import no_rows
+from duskline.operators.joins import without_keys
 from duskline.ranges import TimeRange
 from duskline.scratch import written
 
@@ -91,7 +92,7 @@ class PartitionedTable:
         """The rows whose key the table lacks. Unless told their ``partitions``, this reads the rows."""
         if partitions is None:
             partitions = self.partitions_of(rows)
-        return rows.join(self.read(partitions).select(*self.key), self.key, "left_anti")
+        return without_keys(rows, self.read(partitions), self.key)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are ``absent`` as further files, so that the cost does not depend on what is stored.
@@ -115,7 +116,7 @@ class PartitionedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, each in place of any stored row with its key."""
-        self._replace(rows, lambda stored, new: stored.join(new.select(*self.key), self.key, "left_anti"))
+        self._replace(rows, lambda stored, new: without_keys(stored, new, self.key))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the partitions in which they belong."""

@@ -12,8 +12,8 @@ from duskline.functions.segment_names import daily_segment, hourly_segment, segm
 from duskline.functions.times import time_literal
 from duskline.operators.readings import TIME_FIRST_KEY
 from duskline.ranges import TimeRange
-from duskline.schemas import KEY, READING_COLUMNS, WORKING_READINGS
-from duskline.stores.csv_format import csv_writer, read_written_csv
+from duskline.schemas import READING_COLUMNS, WORKING_READINGS
+from duskline.stores.csv_format import csv_writer, read_written_csv, sort_readings
 from duskline.stores.partitioned import PartitionedTable
 
 _SEGMENT_ROWS = StructType([StructField("segment", StringType()), *WORKING_READINGS])
@@ -42,7 +42,7 @@ class SegmentStore(PartitionedTable):
         self.overwrite(readings.withColumn("segment", name))
 
     def _arrange(self, placed: DataFrame) -> DataFrame:
-        return placed.orderBy("segment", *KEY)
+        return sort_readings(placed, "segment")
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return read_written_csv(self.spark, self.folder.path, self.schema, paths)
@@ -64,7 +64,7 @@ def write_daily_stores(readings: DataFrame, path: str) -> None:
         daily_segment(F.col("event_time")).alias("segment"),
         *READING_COLUMNS,
     )
-    csv_writer(placed.orderBy("folder", "segment", *KEY)).partitionBy("folder", "segment").save(path)
+    csv_writer(sort_readings(placed, "folder", "segment")).partitionBy("folder", "segment").save(path)
 
 
 def read_daily_stores(spark: SparkSession, path: str) -> DataFrame:

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from duskline.functions.times import DAY_SECONDS
 from duskline.operators.columns import no_rows
+from duskline.operators.joins import without_keys
+from duskline.operators.readings import TIME_FIRST_KEY
 from duskline.ranges import TimeRange
-from duskline.schemas import KEY, LAMP, READING_COLUMNS, STORED_READINGS, TIME_COLUMNS
+from duskline.schemas import LAMP, READING_COLUMNS, STORED_READINGS, TIME_COLUMNS
 from duskline.scratch import materialized
 
 _FILL_ATTEMPTS = 5
@@ -91,7 +93,7 @@ class SqlStore:
     def merge(self, readings: DataFrame, span: TimeRange | None = None) -> None:
         """Add the readings whose key is not stored; ``span`` is the range they lie in, where that is known."""
         with materialized(self.read(span)) as stored:
-            absent = readings.select(*READING_COLUMNS).join(stored, list(KEY), "left_anti")
+            absent = without_keys(readings.select(*READING_COLUMNS), stored, TIME_FIRST_KEY)
             if span:
                 self.replace_range(stored.unionByName(absent), span)
             else:

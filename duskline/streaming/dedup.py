@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from duskline.functions.times import seconds_between
 from duskline.operators.filters import all_filled
+from duskline.operators.joins import without_keys
 from duskline.ranges import LOOK_BACK_SECONDS, TimeRange
 from duskline.schemas import SAMPLE_KEY
 from duskline.sources.tables import TABLE_SCHEMAS
@@ -45,6 +46,6 @@ def stream_dedup(logs: DataFrame, table: DailyTable, run: Run) -> StreamingQuery
         first, last = batch.agg(F.min("update_time"), F.max("update_time")).first()
         if first is not None:
             passed_on = table.read_range(TimeRange(first, last))
-            table.append(distinct_samples(batch).join(passed_on, table.key, "left_anti"))
+            table.append(without_keys(distinct_samples(batch), passed_on, table.key))
 
     return run.for_each_batch(logs, append_batch)

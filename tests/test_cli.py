@@ -78,7 +78,7 @@ def test_files_and_tables_can_keep_the_names_that_they_have(spark, run, tmp_path
     (tmp_path / "old").mkdir()
     for prefix in ("city", "lamps"):
         segment = tmp_path / "old" / f"{prefix}-20240101090000-20240101100000.csv"
-        segment.write_text(f"{STANDARD_HEADER}\nZ,{prefix},2024-01-01 09:00:00,,,,7,,,,\n")
+        segment.write_text(f"{STANDARD_HEADER}\nZ,{prefix},2024-01-01 09:00:00,,,,7,,,,\nZ,made up and cut off")
     url = Workspace(spark).sql_store().url
     store = f"--store '{url}' --table history --header-names"
     run(f"create-store --data @ {store}")
@@ -87,6 +87,8 @@ def test_files_and_tables_can_keep_the_names_that_they_have(spark, run, tmp_path
     table = spark.read.jdbc(url, "history")
     assert table.columns == STANDARD_HEADER.split(",")
     assert rows_of(table, "name", "Energy") == [("01", 1), ("city", 7)]
+    reported = rows_of(spark.read.parquet(f"{tmp_path}/bad/bad_lines"), "file_name", "problem")
+    assert reported == [("city-20240101090000-20240101100000.csv", "wrong_cell_count")]
 
 
 def test_a_stream_runs_until_its_input_is_used_up(spark, run, tmp_path):

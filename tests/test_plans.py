@@ -9,6 +9,7 @@ from duskline.queries import alarms, audits, history, loads, requests, sheets, s
 from duskline.queries.workspace import SCHEDULED_LOAD, Workspace
 from duskline.scratch import materialized, shared_root
 from duskline.sources.tables import read_table
+from duskline.stores.csv_format import sort_readings
 from duskline.stores.parquet import ParquetStore
 from tests.rows import device, frame, log, rows_of
 
@@ -74,6 +75,15 @@ def test_text_is_parsed_once(verbose, sample_dir, query, parser):
     assert plan_of(query(verbose, sample_dir)).count(parser) == 1
 
 
+@pytest.mark.parametrize("setting", ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"])
+def test_sorted_files_never_outnumber_the_digits_of_their_names(spark, sample_dir, setting):
+    session = spark.newSession()
+    session.conf.set(f"spark.sql.{setting}", "400000")
+    plan = plan_of(sort_readings(read_table(session, sample_dir, "readings")))
+    assert ", 100000)" in plan
+    assert ", 400000)" not in plan
+
+
 def test_a_range_of_the_store_opens_only_its_days(spark, sample_dir):
     store = Workspace(spark).parquet_store(read_table(spark, sample_dir, "readings"))
     folders = {path.split("/")[-2] for path in store.read(SCHEDULED_LOAD.span).inputFiles()}

@@ -47,6 +47,11 @@ def test_segments_in_a_folder_are_chosen_by_name_and_read_whole(spark, tmp_path)
     chosen = csv_files.read_segments(csv_files.folder_lines(spark, str(tmp_path)), TimeRange(at("10:00"), at("12:00")))
     assert rows_of(chosen, "lamp_name", "file_name") == [("in", names["in"]), ("into", names["into"])]
 
+    # A made-up damaged archive, which would fail any job that opened it.
+    (tmp_path / "archive.csv.gz").write_text("not compressed")
+    lines = csv_files.folder_lines(spark, str(tmp_path), csv_files.is_segment(TimeRange(at("10:00"), at("12:00"))))
+    assert rows_of(csv_files.read_readings_csv(lines)) == rows_of(chosen)
+
 
 def test_a_file_that_is_split_among_tasks_keeps_its_own_header(spark, tmp_path):
     lines = [f"{number},2024-01-01 10:00:00,{number},Z" for number in range(2_000)]
