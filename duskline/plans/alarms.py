@@ -41,8 +41,9 @@ def alarm_conditions(logs: DataFrame, catalog: DataFrame, max_age_seconds: int =
         .groupBy("device_id", F.col("event_time").alias("instant"))
         .agg(*largest_amounts(_GAUGES))
     )
-    timeline = union_batches(episodes.withColumn("instant", F.col("started_at")), restrict_to_devices(measured, episodes))
-    filled = carry_forward(materialize(timeline), ["device_id"], GAUGE_COLUMNS, max_age_seconds)
+    starts = episodes.withColumn("instant", F.col("started_at"))
+    timeline = materialize(union_batches(starts, restrict_to_devices(measured, episodes)))
+    filled = carry_forward(timeline, ["device_id"], GAUGE_COLUMNS, max_age_seconds)
     return filled.where("started_at IS NOT NULL").drop("instant")
 
 

@@ -3,6 +3,7 @@
 import json
 import re
 import shlex
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -128,3 +129,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == all_queries().keys()
     assert "None" not in listed.values()
+
+
+def test_every_query_is_documented_with_its_purpose():
+    page = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", page, re.MULTILINE))
+    assert documented == {name: query.__doc__ for name, query in all_queries().items()}
