@@ -5,6 +5,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from inspect import signature
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "rebuild" and not (args.from_text and args.to_text):
         parser.error("rebuild discards stored rows, and so needs both --from and --to")
+    if args.command == "query" and args.zones and "zones" not in signature(all_queries()[args.name]).parameters:
+        parser.error(f"{args.name} takes no zone selection; only the sheets and the dashboard do")
     if "from_text" in args:
         try:
             as_of = parse_argument(args.as_of) if args.as_of else datetime.now().replace(microsecond=0)
@@ -284,10 +287,11 @@ def _stream_arrivals(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return arrivals.stream_hourly_arrivals(stream_table(spark, args.inbox, "log_values"), args.output, args.run)
 
 
-@_command("query", "name", "--data", "--save")
+@_command("query", "name", "--data", "--zone", "--save")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made report, audit or model over a folder of input tables."""
-    result = all_queries()[args.name](spark, args.data)
+    selection = {"zones": args.zones} if args.zones else {}
+    result = all_queries()[args.name](spark, args.data, **selection)
     if args.save:
         result.write.parquet(args.save)
     else:

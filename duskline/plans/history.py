@@ -9,7 +9,7 @@ from duskline.operators.filters import all_filled
 from duskline.operators.ordering import number_rows
 from duskline.operators.timelines import activity_spans, carry_forward, silences
 from duskline.ranges import LOOK_BACK_SECONDS
-from duskline.schemas import GAUGE_COLUMNS, KEY, LAMP
+from duskline.schemas import GAUGE_COLUMNS, KEY, LAMP, READING_COLUMNS
 from duskline.sources.replies import read_devices
 
 _COUNTERS = ("energy", "hours")
@@ -78,7 +78,7 @@ def filled_readings(readings: DataFrame, max_age_seconds: int = HOUR_SECONDS) ->
     present = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in GAUGE_COLUMNS))
     timeline = readings.withColumns({"instant": F.col("event_time"), "measured": present})
     filled = carry_forward(timeline, LAMP, GAUGE_COLUMNS, max_age_seconds)
-    return filled.select(*readings.columns, (present - F.col("measured")).alias("filled"))
+    return filled.select(*READING_COLUMNS, (present - F.col("measured")).alias("filled"))
 
 
 def device_changes(listings: DataFrame) -> DataFrame:

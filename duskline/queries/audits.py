@@ -62,4 +62,4 @@ def metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_log_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log numbered in order of time, device and metric."""
-    return ordering.sort_log_values(read_table(spark, data_dir, "log_values"))
+    return ordering.sort_log_values(read_table(spark, data_dir, "log_values").drop("event_date"))

@@ -18,7 +18,7 @@ from duskline.operators.ordering import number_rows
 from duskline.operators.slices import day_slices
 from duskline.ranges import TimeRange
 from duskline.schemas import METRICS
-from duskline.scratch import scratch_folder
+from duskline.scratch import materialize, scratch_folder
 from duskline.sources.replies import HTTP_OK, read_log_entries
 
 Transport = Callable[[DataFrame], DataFrame]
@@ -75,6 +75,7 @@ def remote_transport(send: Send, connections: int = 8, requests_per_task: int =
                 yield pa.record_batch(reply)
 
     def transport(requests: DataFrame) -> DataFrame:
+        requests = materialize(requests)
         landing = scratch_folder(requests.sparkSession)
         waves = ceil(requests.count() / (connections * requests_per_task))
         for wave in range(waves):

@@ -25,6 +25,7 @@ class ParquetStore:
         """Start the store with readings that are already in the stored types. Fails if it exists.
 
         A ``stamped`` store, whoever opens it later, also keeps ``added_at``: the clock of the load that added a row.
+        It is null for the first readings, and for those from imports, rebuilds and streams.
         """
         table = self._table(stamped)
         table.create(readings.to(table.schema))
@@ -36,6 +37,10 @@ class ParquetStore:
         """The readings of the closed range, or all of them."""
         return self.table.read_range(span) if span else self.table.read()
 
+    def append(self, readings: DataFrame) -> None:
+        """Add readings whose keys are known to be new, and leave all stored files alone."""
+        self.table.append(readings.to(self.table.schema))
+
     def merge(self, readings: DataFrame, span: TimeRange | None = None) -> None:
         """Add the readings whose key is not stored; ``span`` is the range they lie in, where that is known.
 
@@ -43,13 +48,13 @@ class ParquetStore:
         alone. Readings without a range may be strewn over the whole history, and are appended to their days.
         """
         if span:
-            self.table.insert_absent(readings, self.table.days(span))
+            self.table.insert_absent(readings.to(self.table.schema), self.table.days(span))
         else:
-            self.table.append(self.table.absent(readings))
+            self.append(self.table.absent(readings))
 
     def replace_range(self, readings: DataFrame, span: TimeRange) -> None:
         """Make the readings of the closed range the only ones stored in it. Other rows stay."""
-        self.table.replace_range(readings, span)
+        self.table.replace_range(readings.to(self.table.schema), span)
 
     def compact(self, span: TimeRange) -> None:
         """Rewrite the days of the range, unchanged, in place of the many small files that appends leave."""

@@ -44,7 +44,7 @@ def stream_ingest(
         with materialized(cast_storage_types(unseen)) as checked:
             fitting, rejected = split_misfits(checked)
             misfits.append(rejected)
-            store.table.append(fitting)
+            store.append(fitting)
 
     return run.for_each_batch(logs, merge_batch)
 

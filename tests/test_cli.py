@@ -110,6 +110,15 @@ def test_a_query_can_be_saved(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 2
 
 
+def test_the_dashboard_shows_the_chosen_zones_of_a_store(spark, run, tmp_path):
+    stored = [reading("01", "2015-12-01", zone_path=zone) for zone in "ABC"]
+    ParquetStore(spark, f"{tmp_path}/lake/readings.parquet").create(frame(spark, "readings", stored))
+    run("query zone_overview --data @/lake --zone A --zone C --save @/result")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result").groupBy("zone_path").count()) == [("A", 8), ("C", 8)]
+    with pytest.raises(SystemExit, match="2"):
+        run("query yearly_totals --data @/lake --zone A")
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -123,6 +123,14 @@ def test_a_stamped_store_keeps_its_stamps_whoever_opens_it(spark, inputs, stored
     assert rows_of(ParquetStore(spark, path).read().groupBy("added_at").count()) == [(None, 4), (BACKFILL.as_of, 2)]
 
 
+def test_jobs_without_a_clock_add_unstamped_rows_to_a_stamped_store(spark, inputs, stored, quarantine, tmp_path):
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    store.create(stored, stamped=True)
+    rebuild_range(*inputs, store, quarantine, TimeRange(at("10:00"), at("10:00")))
+    store.merge(frame(spark, "readings", [reading("west", "11:00")]))
+    assert rows_of(store.read().groupBy("added_at").count()) == [(None, 6)]
+
+
 def stop_inside_the_pending_file(folder, name, text, write_text=Folder.write_text):
     write_text(folder, name, text[:-1])
     raise Stop
