@@ -24,6 +24,11 @@ class Folder:
         qualified = self._files.makeQualified(self._root)
         return qualified.depth() + bool(qualified.toUri().getAuthority())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same to programs that do not know Spark's default file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def child(self, name: str) -> str:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
