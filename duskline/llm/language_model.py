@@ -19,13 +19,13 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duskline.folders import Folder
 from duskline.llm.arrays import bounds_of, mix, pair_hashes, run_bounds
 from duskline.llm.batches import Batches, list_array
-from duskline.llm.exchange import PARCELS, Exchange, bucket_count, pack, records_of, unpack
+from duskline.llm.exchange import BUCKET_RECORDS, PARCELS, Exchange, bucket_count, pack, records_of, unpack
 from duskline.llm.frames import releasing_shuffles, share
 from duskline.llm.ngram_trie import Level, Trie, distinct_children
 from duskline.llm.vocabulary import UNKNOWN, WordCounts, count_words, token_blocks, with_word_ids, word_ids
@@ -33,15 +33,11 @@ from duskline.scratch import materialize, materialized, scratch_folder, written
 
 # Probabilities are stored as costs: whole steps of 1/32 in -log10, about nine bits each.
 _STEPS_PER_DECADE = 32
-_TOKENS_AT_ONCE = 1_200_000
 
-_PATH = [("w", "i8"), ("v", "i8"), ("u", "i8")]
-_COUNT = np.dtype([*_PATH, ("count", "u4")])
-_QUESTION = np.dtype([*_PATH, ("row", "i8")])
 _ANSWER = np.dtype([("row", "i8"), ("cost", "i8")])
 _ENCODED = (
     "row array<long>, doc_id array<long>, n_tokens array<long>, n_known array<long>, base_score array<double>, "
-    "ids binary"
+    "training array<boolean>, ids binary"
 )
 
 
@@ -77,16 +73,15 @@ class LanguageModel:
         A null text is empty, and repeated rows count as often as they occur. A model of no rows knows no word and
         gives every text the probability 1.
         """
-        spark = documents.sparkSession
-        home = Folder(spark, folder) if folder else scratch_folder(spark)
-        with releasing_shuffles(spark), materialized(token_blocks(documents)) as blocks:
-            vocabulary = written(count_words(blocks), home.child("vocabulary"))
-            counts = WordCounts.of(vocabulary)
-            end = vocabulary.where(F.length("word") == 0).agg(F.max("word_id")).first()[0]
-            model = cls(home.uri, bucket_count(spark, counts.tokens), smoothing)
-            model._write_shards(with_word_ids(blocks, vocabulary), share(spark, counts), end)
-        home.write_text("model.json", json.dumps({"shards": model.shards, "smoothing": asdict(smoothing)}))
-        return model
+        return cls._fit(documents, F.lit(True), folder, smoothing)[0]
+
+    @classmethod
+    def train_and_score(
+        cls, documents: DataFrame, training: Column, folder: str | None = None, smoothing: Smoothing = Smoothing()
+    ) -> DataFrame:
+        """``train`` on the rows for which ``training`` holds and ``score`` all, splitting each text only once."""
+        model, encoded, counts = cls._fit(documents, training, folder, smoothing)
+        return model._scores(encoded, counts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
@@ -106,32 +101,43 @@ class LanguageModel:
         """
         spark = documents.sparkSession
         vocabulary = spark.read.parquet(f"{self.folder}/vocabulary")
-        counts = WordCounts.of(vocabulary)
-        shared_counts = share(spark, counts)
+        counts = share(spark, WordCounts.of(vocabulary))
+        with releasing_shuffles(spark), materialized(token_blocks(documents, F.lit(False))) as blocks:
+            encoded = materialize(_encode(with_word_ids(blocks, vocabulary), counts))
+        return self._scores(encoded, counts)
+
+    @classmethod
+    def _fit(
+        cls, documents: DataFrame, training: Column, folder: str | None, smoothing: Smoothing
+    ) -> tuple["LanguageModel", DataFrame, Broadcast]:
+        spark = documents.sparkSession
+        home = Folder(spark, folder) if folder else scratch_folder(spark)
         with releasing_shuffles(spark):
-            with materialized(token_blocks(documents)) as blocks:
-                encoded = materialize(_encode(with_word_ids(blocks, vocabulary), shared_counts))
-            costs = materialize(self._costs(encoded, shared_counts))
-        texts = encoded.select(F.inline(F.arrays_zip("row", "doc_id", "n_tokens", "n_known", "base_score")))
-        return texts.join(costs, "row").select(
-            "doc_id",
-            "n_tokens",
-            "n_known",
-            F.lit(counts.tokens).cast("long").alias("train_tokens"),
-            "base_score",
-            (-F.col("cost") / _STEPS_PER_DECADE).alias("score"),
-        )
+            with materialized(token_blocks(documents, training)) as blocks:
+                vocabulary = written(count_words(blocks), home.child("vocabulary"))
+                counts = share(spark, WordCounts.of(vocabulary))
+                encoded = materialize(_encode(with_word_ids(blocks, vocabulary), counts))
+            model = cls(home.uri, bucket_count(spark, counts.value.tokens), smoothing)
+            model._write_shards(encoded, counts, vocabulary.where("length(word) = 0").agg(F.max("word_id")).first()[0])
+        home.write_text("model.json", json.dumps({"shards": model.shards, "smoothing": asdict(smoothing)}))
+        return model, encoded, counts
 
     def _shard_file(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard:08}.arrow"
 
-    def _write_shards(self, blocks: DataFrame, counts: Broadcast, end: int | None) -> None:
-        exchange = Exchange(_COUNT, _pair_hash, self.shards)
+    def _by_shard(self, counts: Broadcast, payload: tuple[str, str]) -> Exchange:
+        record = np.dtype([*((name, counts.value.id_type) for name in "wvu"), payload])
+        return Exchange(record, lambda paths: pair_hashes(mix(paths["v"]), paths["w"].astype(np.uint64)), self.shards)
+
+    def _write_shards(self, encoded: DataFrame, counts: Broadcast, end: int | None) -> None:
+        exchange = self._by_shard(counts, ("count", "u4"))
 
         def count(batches: Batches) -> Batches:
             for block in _single_rows(batches):
-                for _, *path in _paths(word_ids(block), block["n_tokens"].flatten().to_numpy()):
-                    yield exchange.send(_count_paths(*path))
+                training = block["training"].flatten().to_numpy(zero_copy_only=False)
+                for text, *path in _paths(block, counts.value.id_type):
+                    counted = _count_paths(*(words[training[text]] for words in path))
+                    yield exchange.send(records_of(exchange.dtype, *counted))
 
         def build(batches: Batches) -> Batches:
             for shard, trigrams in exchange.receive(batches):
@@ -139,19 +145,31 @@ class LanguageModel:
                 yield pa.record_batch({"shard": [shard]})
 
         # A shard without n-grams gets a file too, so that a missing file is always an error.
-        every_shard = blocks.sparkSession.range(self.shards).select("id", F.lit(pack(np.empty(0, _COUNT))))
-        delivered = exchange.deliver(blocks.mapInArrow(count, PARCELS), also=every_shard)
-        delivered.mapInArrow(build, "shard long").write.format("noop").mode("append").save()
+        every_shard = encoded.sparkSession.range(self.shards).select("id", F.lit(pack(np.empty(0, exchange.dtype))))
+        exchange.deliver(encoded.mapInArrow(count, PARCELS), also=every_shard).mapInArrow(build, "shard long").count()
+
+    def _scores(self, encoded: DataFrame, counts: Broadcast) -> DataFrame:
+        with releasing_shuffles(encoded.sparkSession):
+            costs = materialize(self._costs(encoded, counts))
+        texts = encoded.select(F.inline(F.arrays_zip("row", "doc_id", "n_tokens", "n_known", "base_score")))
+        return texts.join(costs, "row").select(
+            "doc_id",
+            "n_tokens",
+            "n_known",
+            F.lit(counts.value.tokens).cast("long").alias("train_tokens"),
+            "base_score",
+            (-F.col("cost") / _STEPS_PER_DECADE).alias("score"),
+        )
 
     def _costs(self, encoded: DataFrame, counts: Broadcast) -> DataFrame:
-        questions = Exchange(_QUESTION, _pair_hash, self.shards)
+        questions = self._by_shard(counts, ("row", "i8"))
         answers = Exchange(_ANSWER, lambda records: mix(records["row"] >> 8), self.shards)
 
         def ask(batches: Batches) -> Batches:
             for block in _single_rows(batches):
-                rows, lengths = (block[name].flatten().to_numpy() for name in ("row", "n_tokens"))
-                for text, *path in _paths(unpack(block["ids"][0].as_py(), np.int64), lengths):
-                    yield questions.send(records_of(_QUESTION, *path, rows[text]))
+                rows = block["row"].flatten().to_numpy()
+                for text, *path in _paths(block, counts.value.id_type):
+                    yield questions.send(records_of(questions.dtype, *path, rows[text]))
 
         def answer(batches: Batches) -> Batches:
             for shard, asked in questions.receive(batches, whole=False):
@@ -166,7 +184,7 @@ class LanguageModel:
                 rows, which = np.unique(parts["row"], return_inverse=True)
                 yield pa.record_batch({"row": rows, "cost": np.bincount(which, parts["cost"]).astype(np.int64)})
 
-        asked = questions.deliver(encoded.select("row", "n_tokens", "ids").mapInArrow(ask, PARCELS), whole=False)
+        asked = questions.deliver(encoded.mapInArrow(ask, PARCELS), whole=False)
         answered = answers.deliver(asked.mapInArrow(answer, PARCELS), whole=False)
         return answered.mapInArrow(add_up, "row long, cost long").groupBy("row").agg(F.sum("cost").alias("cost"))
 
@@ -176,10 +194,10 @@ def _encode(blocks: DataFrame, counts: Broadcast) -> DataFrame:
 
     def encode(batches: Batches) -> Batches:
         for block in _single_rows(batches):
-            ids = word_ids(block)
+            ids, tokens = word_ids(block)
             starts = bounds_of(block["n_tokens"].flatten().to_numpy())[:-1]
-            known = np.add.reduceat(ids != UNKNOWN, starts, dtype=np.int64)
-            base = np.add.reduceat(np.log10(counts.value.probability(ids)), starts)
+            known = np.add.reduceat((ids != UNKNOWN)[tokens], starts, dtype=np.int64)
+            base = np.add.reduceat(np.log10(counts.value.probability(ids))[tokens], starts)
             yield pa.record_batch(
                 {
                     "row": block["rows"],
@@ -187,7 +205,8 @@ def _encode(blocks: DataFrame, counts: Broadcast) -> DataFrame:
                     "n_tokens": block["n_tokens"],
                     "n_known": list_array([known], np.int64),
                     "base_score": list_array([base], np.float64),
-                    "ids": pa.array([pack(ids)]),
+                    "training": block["training"],
+                    "ids": pa.array([pack(ids.astype(counts.value.id_type)[tokens])]),
                 }
             )
 
@@ -198,26 +217,21 @@ def _single_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
     return (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
 
 
-def _paths(ids: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Portions of the tokens as text, *w*, *v* and *u*. A text's first token has only the end token before it."""
-    bounds = bounds_of(lengths)
-    for start in range(0, len(ids), _TOKENS_AT_ONCE):
-        places = np.arange(start, min(start + _TOKENS_AT_ONCE, len(ids)))
-        text = np.searchsorted(bounds, places, "right") - 1
-        # Every text ends with the end token, so the place before a text holds one, even by wrapping around.
-        v, u = ids.take(places - 1, mode="wrap"), ids.take(places - 2, mode="wrap")
-        yield text, ids[places], v, np.where(places == bounds[text], UNKNOWN, u)
+def _paths(block: pa.RecordBatch, id_type: np.dtype) -> Iterator[tuple[np.ndarray, ...]]:
+    """Portions of a block's tokens as text, *w*, *v* and *u*. A text's first token has only the end token before it."""
+    w, lengths = unpack(block["ids"][0].as_py(), id_type), block["n_tokens"].flatten().to_numpy()
+    # Every text ends with the end token, so the place before a text holds one, even by wrapping around.
+    v, u = np.roll(w, 1), np.roll(w, 2)
+    u[bounds_of(lengths)[:-1]] = UNKNOWN
+    text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    return zip(*(np.array_split(column, len(w) // BUCKET_RECORDS + 1) for column in (text, w, v, u)))
 
 
-def _count_paths(w: np.ndarray, v: np.ndarray, u: np.ndarray) -> np.ndarray:
-    order = np.argsort(mix(mix(mix(w) + v.view(np.uint64)) + u.view(np.uint64)))
+def _count_paths(w: np.ndarray, v: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, ...]:
+    order = np.argsort(mix(mix(w) + v.astype(np.uint64)) + u.astype(np.uint64))
     w, v, u = w[order], v[order], u[order]
     bounds = run_bounds(w, v, u)
-    return records_of(_COUNT, *(words[bounds[:-1]] for words in (w, v, u)), np.diff(bounds))
-
-
-def _pair_hash(records: np.ndarray) -> np.ndarray:
-    return pair_hashes(mix(records["v"]), records["w"].astype(np.uint64))
+    return *(words[bounds[:-1]] for words in (w, v, u)), np.diff(bounds)
 
 
 def _cost(probabilities: np.ndarray) -> np.ndarray:

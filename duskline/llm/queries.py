@@ -31,7 +31,7 @@ URL_LIST = (
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model that is learned from six sevenths of them."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, 7)
-    scores = LanguageModel.train(documents.where(~held_out)).score(documents)
+    scores = LanguageModel.train_and_score(documents, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

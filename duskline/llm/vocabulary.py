@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duskline.llm.batches import list_array, text_blocks, unnest
@@ -22,17 +22,19 @@ UNKNOWN = 0
 # The token that ends every text. No word is empty.
 _END = b""
 _BLOCKS = (
-    "block long, rows array<long>, doc_ids array<long>, n_tokens array<long>, "
+    "block long, rows array<long>, doc_ids array<long>, n_tokens array<long>, training array<boolean>, "
     "words array<binary>, counts array<long>, tokens binary"
 )
 
 
-def token_blocks(documents: DataFrame) -> DataFrame:
+def token_blocks(documents: DataFrame, training: Column) -> DataFrame:
     """The lower-cased words of each text and an end token, as places in their block's ``words``.
 
-    ``rows`` numbers the documents by where they were read, so write the result down before using it twice.
+    ``counts`` are those of the ``training`` documents. ``rows`` numbers the documents by where they were read, so
+    write the result down before using it twice.
     """
-    texts = documents.select(F.monotonically_increasing_id().alias("row"), doc_id(), text_bytes())
+    row, training = F.monotonically_increasing_id().alias("row"), training.eqNullSafe(True).alias("training")
+    texts = documents.select(row, training, doc_id(), text_bytes())
     return texts.mapInArrow(lambda batches: map(_tokenize, text_blocks(batches)), _BLOCKS)
 
 
@@ -46,6 +48,12 @@ def _tokenize(block: list[pa.RecordBatch]) -> pa.RecordBatch:
     encoded = pa.chunked_array(words).dictionary_encode().chunks
     places = np.concatenate([chunk.indices.to_numpy() for chunk in encoded])
     tokens = np.insert(places[1:], np.cumsum(lengths), places[0])
+    training = pa.concat_arrays([rows["training"] for rows in block])
+    counted = tokens[np.repeat(training.to_numpy(zero_copy_only=False), lengths + 1)]
+    dictionary = encoded[-1].dictionary.cast(pa.binary())
+    # Arrow would keep this memory from the later steps, which run in the same workers but allocate through NumPy.
+    del words, encoded
+    pa.default_memory_pool().release_unused()
 
     def one_list(values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays([0, len(values)], values)
@@ -56,8 +64,9 @@ def _tokenize(block: list[pa.RecordBatch]) -> pa.RecordBatch:
             "rows": one_list(pa.concat_arrays([rows["row"] for rows in block])),
             "doc_ids": one_list(pa.concat_arrays([rows["doc_id"] for rows in block])),
             "n_tokens": list_array([lengths + 1], np.int64),
-            "words": one_list(encoded[-1].dictionary.cast(pa.binary())),
-            "counts": list_array([np.bincount(tokens)], np.int64),
+            "training": one_list(training),
+            "words": one_list(dictionary),
+            "counts": list_array([np.bincount(counted, minlength=len(dictionary))], np.int64),
             "tokens": pa.array([pack(tokens)]),
         }
     )
@@ -65,7 +74,7 @@ def _tokenize(block: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 def count_words(blocks: DataFrame) -> DataFrame:
     """The vocabulary: each ``word`` with its ``count`` and its ``word_id``, from 1 in order of falling count."""
-    entries = blocks.select(F.inline(F.arrays_zip("words", "counts")))
+    entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
     totals = entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
     return number_rows(totals, [F.desc("count"), "word"], "word_id")
 
@@ -78,13 +87,13 @@ def with_word_ids(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return blocks.drop("words", "counts").join(ids, "block", "left")
 
 
-def word_ids(block: pa.RecordBatch) -> np.ndarray:
-    """In a task: the id of every token of a single block."""
+def word_ids(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """In a task: the id of each word of a single block, and its tokens as places among those."""
     tokens = unpack(block["tokens"][0].as_py(), np.int32)
     _, (places, ids) = unnest(block["ids"])
     table = np.full(tokens.max() + 1, UNKNOWN, np.int64)
     table[places] = ids
-    return table[tokens]
+    return table, tokens
 
 
 @dataclass(frozen=True)
@@ -106,6 +115,11 @@ class WordCounts:
         counts, first_ids, words = (column.to_numpy() for column in steps.toArrow().sort_by("first_id").columns)
         return cls(np.append(UNKNOWN, first_ids), np.append(0, counts), int(counts @ words), int(words.sum()))
 
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrowest signed integers that hold every word id."""
+        return np.min_scalar_type(-self.words - 1)
+
     def __getitem__(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
 
