@@ -4,10 +4,14 @@ Every coordinate has its own learning rate, and L1 regularization leaves most we
 "Ad Click Prediction: a View from the Trenches", KDD 2013). Shards of the examples learn side by side from the same
 state, and their states are averaged after each epoch. All that the driver holds or broadcasts is bounded by the
 fixed number of hashed coordinates.
+
+Abuse is a few rare words among many ordinary ones. So a feature that is present has a value that grows with how
+lopsided its labels are, and each update sees a random half of an example's features, so that no rare word can
+hide behind a frequent one (both after Wang and Manning, 2012 and 2013).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +35,13 @@ _COORDINATES = _BIAS + 1
 _STEM_BYTES = 5
 _LONGEST_SKIP = 2
 
-_STATE = np.dtype([("coordinate", "i4"), ("z", "f4"), ("n", "f4")])
+# The coordinates that were touched, with their two numbers: toxic and all examples, or FTRL's z and n.
+_SPARSE = np.dtype([("coordinate", "i4"), ("numbers", "f4", 2)])
+# How many examples of average toxicity a feature is taken to have had before its own.
+_PRIOR_EXAMPLES = 4
+
+# Updates a table of two numbers per coordinate from a shard's examples: coordinates, label and a random seed.
+Update = Callable[[np.ndarray, Iterator[tuple[np.ndarray, int, int]]], None]
 
 
 def hashed_features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -51,21 +61,22 @@ def hashed_features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray
 class Ftrl:
     """The learner's settings. A coordinate learns at the rate ``alpha / (beta + sqrt(its squared gradients))``."""
 
-    alpha: float = 2.0
+    alpha: float = 5.0
     beta: float = 1.0
-    l1: float = 3.0
-    l2: float = 0.1
-    epochs: int = 4
+    l1: float = 1.0
+    l2: float = 0.02
+    epochs: int = 6
+    dropout: float = 0.5
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights of a state, in closed form."""
         return -np.sign(z) * np.maximum(np.abs(z) - self.l1, 0) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, coordinates: np.ndarray, label: int) -> None:
-        """Update the rows *z*, *n* of ``state`` for one example, which has these features."""
+    def learn(self, state: np.ndarray, coordinates: np.ndarray, values: np.ndarray, label: int) -> None:
+        """Update the rows *z*, *n* of ``state`` for one example, which has these values at these coordinates."""
         z, n = state.take(coordinates, 0).T
         weights = self.weights(z, n)
-        gradient = _logistic(weights.sum()) - label
+        gradient = (_logistic((weights * values).sum()) - label) * values
         grown = n + gradient**2
         state[coordinates, 0] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
         state[coordinates, 1] = grown
@@ -95,12 +106,12 @@ class ToxicityModel:
         marked = marked.groupBy("doc_id").agg(F.max("label").alias("label")).withColumn("turn", F.xxhash64("doc_id"))
         sample = F.broadcast(marked.orderBy("turn", "doc_id").limit(max_examples))
         examples = documents.select(doc_id(), text_bytes()).join(sample, "doc_id")
-        state = np.empty(0, _STATE)
         with releasing_shuffles(documents.sparkSession), materialized(examples) as examples:
-            shards = math.ceil(min(examples.count(), max_examples) / shard_examples)
-            for epoch in range(ftrl.epochs if shards else 0):
-                state = _run_epoch(examples.withColumn("turn", F.xxhash64("turn", F.lit(epoch))), shards, state, ftrl)
-        weights = ftrl.weights(state["z"], state["n"])
+            if not (shards := math.ceil(min(examples.count(), max_examples) / shard_examples)):
+                return cls(np.empty(0, np.int32), np.empty(0, np.float32))
+            values = _feature_values(examples, shards)
+            state = _learn(examples, shards, values, ftrl)
+        weights = ftrl.weights(*state["numbers"].T) * values[state["coordinate"]]
         return cls(state["coordinate"][weights != 0], weights[weights != 0])
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -139,32 +150,71 @@ def _distinct_features(rows: pa.RecordBatch, wanted: np.ndarray | None = None) -
     return keys >> 32, keys & (1 << 32) - 1
 
 
-def _run_epoch(examples: DataFrame, shards: int, state: np.ndarray, ftrl: Ftrl) -> np.ndarray:
-    start = examples.sparkSession.sparkContext.broadcast(pack(state))
+def _feature_values(examples: DataFrame, shards: int) -> np.ndarray:
+    """For each coordinate, how far the share of toxic examples among its own is from that among all."""
+
+    def count(table: np.ndarray, shard: Iterator[tuple[np.ndarray, int, int]]) -> None:
+        for coordinates, label, _ in shard:
+            table[coordinates] += np.float32([label, 1])
+
+    counts = _sum_over_shards(examples, shards, np.empty(0, _SPARSE), count)
+    toxic, seen = counts["numbers"].T
+    usual = toxic[-1] / seen[-1]
+    values = np.zeros(_COORDINATES, np.float16)
+    values[counts["coordinate"]] = np.abs(toxic - usual * seen) / (seen + _PRIOR_EXAMPLES)
+    values[_BIAS] = 1
+    return values
+
+
+def _learn(examples: DataFrame, shards: int, values: np.ndarray, ftrl: Ftrl) -> np.ndarray:
+    shared = examples.sparkSession.sparkContext.broadcast(pack(values))
 
-    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _mean_state([start.value])
+    def learn(table: np.ndarray, shard: Iterator[tuple[np.ndarray, int, int]]) -> None:
+        known = unpack(shared.value, np.float16)
+        for coordinates, label, seed in shard:
+            draws = np.random.default_rng(abs(seed)).random(len(coordinates))
+            shown = coordinates[(draws >= ftrl.dropout) | (coordinates == _BIAS)]
+            ftrl.learn(table, shown, known[shown].astype(np.float32), label)
+
+    state = np.empty(0, _SPARSE)
+    for epoch in range(ftrl.epochs):
+        state = _sum_over_shards(examples.withColumn("turn", F.xxhash64("turn", F.lit(epoch))), shards, state, learn)
+        state["numbers"] /= shards
+    shared.destroy()
+    return state
+
+
+def _sum_over_shards(examples: DataFrame, shards: int, start: np.ndarray, update: Update) -> np.ndarray:
+    """Let every shard update its own copy of a sparse table, taking its examples in ``turn``, and add the copies."""
+    shared = examples.sparkSession.sparkContext.broadcast(pack(start))
+
+    def run_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _added([shared.value])
         shard = pa.Table.from_batches(batches).sort_by([("turn", "ascending"), ("text", "ascending")])
-        for rows in text_slices(shard.to_batches()):
-            text, coordinates = _distinct_features(rows)
-            for features, label in zip(np.split(coordinates, run_bounds(text)[1:-1]), rows["label"].to_pylist()):
-                ftrl.learn(own, features, label)
-        yield pa.record_batch({"state": [pack(_sparse(own))]})
+        update(table, _examples(shard))
+        yield pa.record_batch({"table": [pack(_sparse(table))]})
+
+    dealt = examples.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+    tables = dealt.groupBy("shard").applyInArrow(run_shard, "table binary").toArrow()["table"]
+    shared.destroy()
+    return _sparse(_added(sorted(tables.to_pylist())))
+
 
-    dealt = examples.withColumn("shard", F.pmod("turn", F.lit(shards))).repartition(8 * shards, "shard")
-    learned = dealt.groupBy("shard").applyInArrow(learn_shard, "state binary").toArrow()
-    start.destroy()
-    return _sparse(_mean_state(sorted(learned["state"].to_pylist())))
+def _examples(shard: pa.Table) -> Iterator[tuple[np.ndarray, int, int]]:
+    for rows in text_slices(shard.to_batches()):
+        text, coordinates = _distinct_features(rows)
+        features = np.split(coordinates, run_bounds(text)[1:-1])
+        yield from zip(features, rows["label"].to_pylist(), rows["turn"].to_pylist())
 
 
-def _mean_state(packed_states: list[bytes]) -> np.ndarray:
-    mean = np.zeros((_COORDINATES, 2), np.float32)
-    for packed in packed_states:
-        state = unpack(packed, _STATE)
-        mean[state["coordinate"]] += np.column_stack((state["z"], state["n"])) / len(packed_states)
-    return mean
+def _added(packed_tables: list[bytes]) -> np.ndarray:
+    total = np.zeros((_COORDINATES, 2), np.float32)
+    for packed in packed_tables:
+        table = unpack(packed, _SPARSE)
+        total[table["coordinate"]] += table["numbers"]
+    return total
 
 
-def _sparse(state: np.ndarray) -> np.ndarray:
-    used = np.flatnonzero(state[:, 1])
-    return records_of(_STATE, used, *state[used].T)
+def _sparse(table: np.ndarray) -> np.ndarray:
+    touched = np.flatnonzero(table[:, 1])
+    return records_of(_SPARSE, touched, table[touched])

@@ -53,5 +53,5 @@ def test_awkward_rows_can_be_learned_from(spark, awkward):
 def test_one_step_by_hand():
     ftrl, state = Ftrl(alpha=0.5, beta=1, l1=1, l2=0), np.array([(-9.0, 1.0), (0.5, 4.0), (7.0, 7.0)])
     assert ftrl.weights(*state[:2].T).tolist() == [2, 0]
-    ftrl.learn(state, np.array([0, 1]), 0)
+    ftrl.learn(state, np.array([0, 1]), np.ones(2), 0)
     assert state == pytest.approx(np.array([(-8.5 - 4 * (math.sqrt(1.25) - 1), 1.25), (1, 4.25), (7, 7)]))
