@@ -1,28 +1,41 @@
 """Strict reading of the server's replies, each of which should be one JSON array of objects."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+
+# A word that no body can know, and so cannot use to close its own envelope.
+_SEAL = f"seal_{token_hex(12)}"
 
 
 def json_objects(body: Column, fields: str) -> Column:
     """The body's objects as an array of structs with the DDL ``fields``; null if the body is unreadable.
 
-    On its own ``from_json`` accepts a lone object and ignores whatever follows the array. Parsing the body
-    as the first item of ``[<body>,null]`` turns both into errors without a second pass over the text.
-    A field of the wrong type is null and leaves the rest of its object alone.
+    This is the one test of readability, so whoever asks about a kind of body should name the same fields. They must
+    be strings or variants, which take any value: every error that the parser then meets is one of syntax or shape.
+
+    On its own ``from_json`` accepts a lone object and ignores whatever follows the array. The body is therefore
+    parsed inside an envelope, where it has to be followed directly by a seal.
     """
-    enclosed = F.concat(F.lit("["), body, F.lit(",null]"))
-    items = F.from_json(enclosed, f"array<array<struct<{fields}>>>", _STANDARD_JSON)
+    first_field = fields.split()[0]
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',[{{"{first_field}":"{_SEAL}"}}]]}}'))
+    schema = f"{_SEAL} array<array<struct<{fields}>>>, error string"
 
-    def only_array(parsed: Column) -> Column:
-        objects = F.get(parsed, 0)
-        alone = (F.size(parsed) == 2) & F.get(parsed, 1).isNull()
-        return F.when(alone & F.forall(objects, lambda item: item.isNotNull()), objects)
+    def only_array(envelope: Column) -> Column:
+        objects, follower = (F.get(envelope[_SEAL], place) for place in (0, 1))
+        sealed = F.get(follower, 0)[first_field].cast("string") == _SEAL
+        return F.when(envelope["error"].isNull() & sealed & F.forall(objects, lambda item: item.isNotNull()), objects)
 
     # The lambda's argument names the parsed value, so the checks do not parse the text again.
-    return F.get(F.transform(F.array(items), only_array), 0)
+    return F.get(F.transform(F.array(F.from_json(enclosed, schema, _STANDARD_JSON)), only_array), 0)
+
+
+def json_integer(variant: Column) -> Column:
+    """A variant as a bigint if it was written as a JSON integer in that range; null for anything else."""
+    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.cast("bigint"))
 
 
 def first_entry(entries: Column, key: str) -> Column:

@@ -8,7 +8,7 @@ JSON array of objects. Any other body gives no rows at all, not even from the in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duskline.functions.json_arrays import json_objects
+from duskline.functions.json_arrays import json_integer, json_objects
 from duskline.functions.numbers import parse_number
 from duskline.functions.times import parse_time
 from duskline.operators.columns import with_columns_once
@@ -17,18 +17,18 @@ from duskline.operators.filters import DEVICE_COLUMNS
 HTTP_OK = 200
 
 # The fields of the server's objects.
-_DEVICE_FIELDS = "id bigint, geoZoneNamesPath string, categoryStrId string, idOnController string, name string"
-_LOG_FIELDS = "deviceId bigint, eventTime string, updateTime string, name string, value string, status string"
+_DEVICE_FIELDS = "id variant, geoZoneNamesPath string, categoryStrId string, idOnController string, name string"
+_LOG_FIELDS = "deviceId variant, eventTime string, updateTime string, name string, value string, status string"
 
 
 def read_devices(listings: DataFrame) -> DataFrame:
     """One row per object of every readable device listing, with its ``position`` there."""
     carried = _carried(listings)
-    objects = F.posexplode(json_objects(F.col("body"), _DEVICE_FIELDS)).alias("position", "item")
-    return listings.select(*carried, objects).selectExpr(
+    items = listings.select(*carried, F.posexplode(_listed_objects()).alias("position", "item"))
+    return items.withColumn("device_id", json_integer(F.col("item.id"))).selectExpr(
         *carried,
         "position",
-        "item.id AS device_id",
+        "device_id",
         "item.geoZoneNamesPath AS zone_path",
         "item.categoryStrId AS category",
         "item.idOnController AS id_on_controller",
@@ -48,9 +48,16 @@ def latest_devices(listings: DataFrame) -> DataFrame:
     )
 
 
+def current_devices(listings: DataFrame) -> DataFrame:
+    """The ``latest_devices`` of each zone's last readable listing alone, so devices that have gone are left out."""
+    readable = listings.where(_listed_objects().isNotNull())
+    last = readable.groupBy("zone_id").agg(F.expr("max_by(listing_id, (fetched_at, listing_id)) AS listing_id"))
+    return latest_devices(listings.join(last, "listing_id", "left_semi"))
+
+
 def unreadable_listings(listings: DataFrame) -> DataFrame:
     """The listings that ``read_devices`` has to skip."""
-    return listings.where(~is_readable(F.col("body")))
+    return listings.where(_listed_objects().isNull())
 
 
 def read_log_entries(responses: DataFrame, strict: bool = False) -> DataFrame:
@@ -59,12 +66,10 @@ def read_log_entries(responses: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict``, a reply that failed or is unreadable fails the job that reads it.
     """
     carried = _carried(responses)
-    objects = F.when(F.col("http_status") == HTTP_OK, json_objects(F.col("body"), _LOG_FIELDS))
-    if strict:
-        objects = F.coalesce(objects, reply_error(*carried))
+    objects = F.coalesce(_logged_objects(), reply_error(*carried)) if strict else _logged_objects()
     items = responses.select(*carried, F.explode(objects).alias("item"))
     fields = {
-        "device_id": F.col("item.deviceId"),
+        "device_id": json_integer(F.col("item.deviceId")),
         "event_time": parse_time("item.eventTime"),
         "update_time": parse_time("item.updateTime"),
         "metric": F.col("item.name"),
@@ -86,19 +91,14 @@ def failed_replies(responses: DataFrame) -> DataFrame:
     )
 
 
-def is_readable(body: Column) -> Column:
-    """Whether a body is one JSON array of objects. No field is extracted to find out."""
-    return json_objects(body, "").isNotNull()
-
-
 def entry_count() -> Column:
     """How many objects a row's reply holds; null unless it is a good reply."""
-    return F.when(F.col("http_status") == HTTP_OK, F.array_size(json_objects(F.col("body"), "")))
+    return F.array_size(_logged_objects())
 
 
 def is_good_reply() -> Column:
     """Whether a row's reply has status 200 and a readable body; never null."""
-    return F.col("http_status").eqNullSafe(HTTP_OK) & is_readable(F.col("body"))
+    return _logged_objects().isNotNull()
 
 
 def reply_error(*identity: str) -> Column:
@@ -106,5 +106,13 @@ def reply_error(*identity: str) -> Column:
     return F.raise_error(F.concat(F.lit("Failed or unreadable reply: "), F.to_json(F.struct(*identity))))
 
 
+def _listed_objects() -> Column:
+    return json_objects(F.col("body"), _DEVICE_FIELDS)
+
+
+def _logged_objects() -> Column:
+    return F.when(F.col("http_status") == HTTP_OK, json_objects(F.col("body"), _LOG_FIELDS))
+
+
 def _carried(replies: DataFrame) -> list[str]:
     return [name for name in replies.columns if name != "body"]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duskline.functions.csv_cells import split_cells
-from duskline.functions.json_arrays import first_entry, json_objects
+from duskline.functions.json_arrays import first_entry, json_integer, json_objects
 from duskline.functions.numbers import format_measure, parse_number
 from duskline.functions.segment_names import daily_segment, hourly_segment, segment_range
 from duskline.functions.student_t import t_critical
@@ -74,7 +74,8 @@ def test_a_body_is_one_array_of_objects_or_nothing(spark):
     expected = {" [] ": [], '[{"id": 1, "more": [2]}, {}, {"id": "3"}, {"id": 4.0}]': [1, None, None, None]}
     # Made-up damaged bodies.
     expected |= dict.fromkeys([None, "", "null", '{"id": 1}', "[1]", "[null]", '[{"id": 1}', "[{}] x", "[],[]", "[]]"])
-    assert evaluate(spark, "string", json_objects(F.col("given"), "id bigint")["id"], expected) == expected
+    ids = F.transform(json_objects(F.col("given"), "id variant")["id"], json_integer)
+    assert evaluate(spark, "string", ids, expected) == expected
 
 
 def test_the_first_entry_counts_even_without_a_value(spark):

@@ -14,6 +14,35 @@ from tests.rows import at, device, frame, log, rows_of
 
 THREE_DAYS = TimeRange(at("2024-01-01"), at("2024-01-03 12:00"))
 GOOD_REPLY = {"response_id": 1, "http_status": 200, "body": '[{"deviceId": 7, "name": "Current", "value": 0.5}]'}
+INVALID = [
+    "[{",
+    '[{"id":1,"name":"a\\u12"},{"id":2}]',
+    '[{"id":1}],null] <html>',
+    '[{"id":1}],[{}]]} <html>',
+    '[{"id":1}],[{}]],"more":[[]',
+    '[{"id":1,"name":"raw\ttab"}]',
+    '[{"id":1,"other":"\\x"}]',
+    '[{"id":01}]',
+    '[{"id":1,"name":{"a":}}]',
+]
+
+
+def test_a_reply_either_gives_rows_or_is_reported(spark):
+    valid = '[{"id":1,"deviceId":1,"name":"a\\u00e9\\n","value":-1.5e3,"x":[{"y":null}]},{"id":"2","status":true}]'
+    damaged = [valid[:cut] + noise + valid[cut + 1 :] for cut in range(len(valid)) for noise in ("", *'"\\]},0')]
+    bodies = list(enumerate([valid, *INVALID, *damaged]))
+
+    def is_readable(body: str) -> bool:
+        try:
+            return isinstance(items := json.loads(body), list) and all(isinstance(item, dict) for item in items)
+        except ValueError:
+            return False
+
+    table = spark.createDataFrame(bodies, "number long, body string").selectExpr("*", "200 AS http_status")
+    readers = {replies.read_devices: replies.unreadable_listings, replies.read_log_values: replies.failed_replies}
+    for read, refuse in readers.items():
+        assert set(rows_of(read(table), "number")) == {(number,) for number, body in bodies if is_readable(body)}
+        assert rows_of(refuse(table), "number") == [(number,) for number, body in bodies if not is_readable(body)]
 
 
 def test_replies_can_be_read_from_landed_files(spark, tmp_path):
@@ -28,7 +57,8 @@ def test_replies_can_be_read_from_landed_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("status", "body", "problem"), [(500, "[]", "bad_status"), (None, "[]", "bad_status"), (200, "[{", "unreadable")]
+    ("status", "body", "problem"),
+    [(500, "[]", "bad_status"), (None, "[]", "bad_status"), *((200, body, "unreadable") for body in INVALID[:3])],
 )
 def test_a_failed_reply_is_reported_or_fails_a_strict_read(spark, status, body, problem):
     responses = frame(spark, "log_responses", [GOOD_REPLY, {"response_id": 2, "http_status": status, "body": body}])
