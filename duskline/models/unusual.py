@@ -4,12 +4,11 @@ import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskline.operators.joins import join_lookup
-from duskline.plans.sheets import LIT_CURRENT
-from duskline.schemas import LAMP
+from duskline.schemas import LAMP, LIT_AMPS, LIT_POWER_FACTOR, LIT_WATTS
 from duskline.scratch import materialize
 
 # The compared measures, each with the difference between two lamps that is no more than sensor noise.
@@ -19,45 +18,71 @@ _OFFSETS = [f"{measure}_offset" for measure in _NOISE]
 # The 99.9% points of the chi-squared distribution with one to four degrees of freedom.
 _UNUSUAL_SQUARED_DISTANCES = (10.828, 13.816, 16.266, 18.467)
 
+_LIT = f"metered_power >= {LIT_WATTS} OR current_amps >= {LIT_AMPS} OR power_factor >= {LIT_POWER_FACTOR}"
+
+# An offset of this many times the fleet's median offset is too wild to enter the first covariance.
+_WILD = 10
 _MIN_VALUES_PER_LAMP = 3
 _MIN_LAMPS_PER_ZONE = 3
 
 
 def unusual_lamps(readings: DataFrame) -> DataFrame:
-    """Score every lamp that has been lit by how unlike its zone it behaves.
+    """Score every lamp by how unlike its zone it behaves.
 
-    A lamp's ``<measure>_offset`` is its median while lit, less the median of those medians in its zone.
+    A lamp's ``<measure>_offset`` is its median while lit, less the median of those medians in its zone, or in the
+    fleet if the zone has too few. A reading is lit if its power, current or power factor says so, however high.
     ``score`` is the Mahalanobis length of the four offsets under the fleet's covariance: a lamp with twice
     its neighbours' current and power is just a bigger lamp, while one with twice the current at the same
     power is suspect. ``is_unusual`` marks what would happen by chance once in a thousand lamps, and
-    ``main_cause`` is the measure that adds most. Offsets with too little data are null and left out.
+    ``main_cause`` is the measure that adds most. Measures with few values are left out where a lamp has better ones.
+    A lamp without a score has the ``reason`` 'never_lit' or 'nothing_measured'.
     """
     offsets = materialize(_zone_offsets(readings))
-    first_scores = _scored(offsets, _covariance(offsets))
     # The unusual lamps inflate the covariance and so hide each other; it is taken again without them.
-    return _scored(offsets, _covariance(first_scores.where(~F.col("is_unusual"))))
+    first_scores = _scored(offsets, _covariance(_tame(offsets)))
+    scores = _scored(offsets, _covariance(first_scores.where(~F.col("is_unusual"))))
+    reason = "CASE WHEN lit_readings = 0 THEN 'never_lit' WHEN score IS NULL THEN 'nothing_measured' END AS reason"
+    return scores.selectExpr("*", reason)
 
 
-def _zone_offsets(readings: DataFrame) -> DataFrame:
-    def median(name: str, min_count: int) -> Column:
-        return F.expr(f"IF(count({name}) >= {min_count}, percentile_approx(double({name}), 0.5, 1000), NULL)")
+def _median(value: str) -> str:
+    return f"percentile_approx({value}, 0.5, 1000)"
 
-    lamps = materialize(
-        readings.where(LIT_CURRENT.closed())
-        .groupBy(*LAMP)
-        .agg(F.count("*").alias("lit_readings"), *(median(m, _MIN_VALUES_PER_LAMP).alias(m) for m in _NOISE))
-    )
-    zones = lamps.groupBy("zone_path").agg(
-        F.count("*").alias("zone_lamps"), *(median(m, _MIN_LAMPS_PER_ZONE).alias(f"zone_{m}") for m in _NOISE)
-    )
-    offsets = [F.expr(f"{measure} - zone_{measure} AS {measure}_offset") for measure in _NOISE]
+
+def _zone_offsets(readings: DataFrame) -> DataFrame:
+    lit = readings.selectExpr(*LAMP, f"{_LIT} AS lit", *(f"IF({_LIT}, double({m}), NULL) AS lit_{m}" for m in _NOISE))
+    enough = f"least({_MIN_VALUES_PER_LAMP}, greatest({', '.join(f'count(lit_{m})' for m in _NOISE)}))"
+    own = [F.expr(f"IF(count(lit_{m}) >= {enough}, {_median(f'lit_{m}')}, NULL) AS {m}") for m in _NOISE]
+    lamps = materialize(lit.groupBy(*LAMP).agg(F.count_if("lit").alias("lit_readings"), *own))
+
+    fleet = lamps.selectExpr(*(f"{_median(m)} AS {m}" for m in _NOISE)).first()
+    usual = [
+        F.when(F.count(m) >= _MIN_LAMPS_PER_ZONE, F.expr(_median(m))).otherwise(fleet[m]).alias(f"usual_{m}")
+        for m in _NOISE
+    ]
+    zones = lamps.groupBy("zone_path").agg(F.count("*").alias("zone_lamps"), *usual)
+    offsets = [F.expr(f"{measure} - usual_{measure} AS {measure}_offset") for measure in _NOISE]
     return join_lookup(lamps, zones, ["zone_path"]).select(*LAMP, "lit_readings", "zone_lamps", *offsets)
 
 
+def _tame(offsets: DataFrame) -> DataFrame:
+    typical = offsets.selectExpr(*(f"zeroifnull({_median(f'abs({offset})')})" for offset in _OFFSETS)).first()
+    limits = (_WILD * (size + noise) for size, noise in zip(typical, _NOISE.values()))
+    return offsets.where(" AND ".join(f"zeroifnull(abs({name})) <= {limit}" for name, limit in zip(_OFFSETS, limits)))
+
+
 def _covariance(offsets: DataFrame) -> np.ndarray:
-    """The mean products of the offsets of lamps that have all four; the sensor noise keeps it invertible."""
-    products = [F.expr(f"zeroifnull(avg({row} * {column}))") for row in _OFFSETS for column in _OFFSETS]
-    means = offsets.dropna(subset=_OFFSETS).agg(*products).first()
+    """The mean products of the offsets of lamps that have all four; the sensor noise keeps it invertible.
+
+    If no lamp has all four, the measures are taken to be independent.
+    """
+    complete = f"FILTER (WHERE {' + '.join(_OFFSETS)} IS NOT NULL)"
+    products = [
+        f"coalesce(avg({row} * {column}) {complete}, avg({row} * {column}) * {int(row == column)}, 0)"
+        for row in _OFFSETS
+        for column in _OFFSETS
+    ]
+    means = offsets.selectExpr(*products).first()
     return np.reshape(list(means), (len(_OFFSETS), -1)) + np.diag(np.square(list(_NOISE.values())))
 
 

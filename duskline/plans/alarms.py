@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskline.functions.times import DAY_SECONDS, seconds_between
-from duskline.operators.filters import filter_metric_kind, filter_metrics, named_streetlights, restrict_to_devices
+from duskline.operators.filters import filter_metric_kind, filter_metrics, restrict_to_devices
 from duskline.operators.medians import exact_median
 from duskline.operators.readings import largest_amounts, numeric_values, union_batches
 from duskline.operators.timelines import carry_forward, flagged_runs
@@ -48,11 +48,14 @@ def alarm_conditions(logs: DataFrame, catalog: DataFrame, max_age_seconds: int =
 
 
 def alarm_repair_times(logs: DataFrame, catalog: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per zone and alarm: its streetlights' episodes, those still open, and the seconds that the others lasted."""
+    """Per zone and alarm: its episodes, those still open, and the seconds that the others lasted.
+
+    Every registered device that has a zone counts, whatever its category and whether or not it has a name.
+    """
     by = ["zone_path", "metric"]
     durations = materialize(
         alarm_episodes(logs, catalog)
-        .join(named_streetlights(devices), "device_id")
+        .join(devices.where("zone_path IS NOT NULL"), "device_id")
         .groupBy(*by, seconds_between(F.col("started_at"), F.col("cleared_at")).alias("seconds"))
         .count()
     )

@@ -1,35 +1,76 @@
 """Faults that show in the stored readings: of sensors, of the supply and of switching."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duskline.functions.times import DAY_SECONDS, seconds_between
 from duskline.operators.averages import dimensions
 from duskline.operators.columns import stack
 from duskline.operators.joins import join_lookup
 from duskline.operators.timelines import flagged_runs
-from duskline.schemas import LAMP, LIT_AMPS, LIT_WATTS, MEASURE_COLUMNS
+from duskline.schemas import GAUGE_COLUMNS, LAMP, LIT_AMPS, LIT_WATTS, MEASURE_COLUMNS
+from duskline.scratch import materialize
+
+# Whether a reading shows its lamp lit, by power or else by current; null if it has neither.
+_LIT = f"coalesce(metered_power >= {LIT_WATTS}, current_amps >= {LIT_AMPS}) AS lit"
 
 
 def sensor_health(readings: DataFrame, min_evidence: int = 20) -> DataFrame:
-    """The ``verdict`` on each sensor of each lamp, since a dead or frozen one skews every mean it enters.
+    """The ``verdict`` on each sensor of each lamp as it is now, since a dead or frozen one skews every mean.
 
-    It is 'absent' after ``min_evidence`` readings without a value and 'stuck' after as many values that are
-    all equal, 'ok' if the values vary, and otherwise 'unproven'.
+    It is 'absent' if the lamp's last ``min_evidence`` readings, or more, lack its value and 'stuck' if as many of its
+    last values are equal; ``since`` is when that began. Otherwise it is 'ok' if its values have ever varied, and
+    'unproven' if not. A sensor that was always sparse gets more time before it is 'absent'. Zeros and counters rest
+    while a lamp is off, so they are 'stuck' only after more than a day.
     """
-    sensors = [
-        (f"'{name}'", f"count({name})", f"double(min({name}))", f"double(max({name}))") for name in MEASURE_COLUMNS
-    ]
-    stacked = stack(["measure", "value_count", "least_value", "greatest_value"], sensors)
-    return (
-        readings.groupBy(*LAMP)
-        .agg(F.count("*").alias("record_count"), stacked)
-        .selectExpr(
-            "*",
-            f"""CASE WHEN least_value < greatest_value THEN 'ok'
-                WHEN value_count >= {min_evidence} THEN 'stuck'
-                WHEN value_count = 0 AND record_count >= {min_evidence} THEN 'absent'
-                ELSE 'unproven' END AS verdict""",
-        )
+
+    def per_sensor(*templates: str) -> list[Column]:
+        return [F.expr(template.format(name)) for name in MEASURE_COLUMNS for template in templates]
+
+    latest = per_sensor("max_by({0}, event_time) FILTER (WHERE {0} IS NOT NULL) AS last_{0}")
+    changes = per_sensor(
+        "max(event_time) FILTER (WHERE {0} != last_{0}) AS differed_{0}",
+        "max(event_time) FILTER (WHERE {0} IS NOT NULL) AS seen_{0}",
+    )
+    lamps = readings.groupBy(*LAMP).agg(*latest)
+    lamps = join_lookup(readings, lamps, LAMP).groupBy(*LAMP).agg(*changes)
+
+    in_run = "FILTER (WHERE {0} IS NOT NULL AND (differed_{0} IS NULL OR event_time > differed_{0}))"
+    in_gap = "FILTER (WHERE seen_{0} IS NULL OR event_time > seen_{0})"
+    facts = {
+        "measure": "'{0}'",
+        "value_count": "count({0})",
+        "least_value": "double(min({0}))",
+        "greatest_value": "double(max({0}))",
+        "last_value": f"double(max({{0}}) {in_run})",
+        "run_count": f"count(*) {in_run}",
+        "run_start": f"min(event_time) {in_run}",
+        "run_end": "max(seen_{0})",
+        "gap_count": f"count(*) {in_gap}",
+        "gap_start": f"min(event_time) {in_gap}",
+    }
+    stacked = stack(list(facts), [[fact.format(name) for fact in facts.values()] for name in MEASURE_COLUMNS])
+    sensors = join_lookup(readings, lamps, LAMP).groupBy(*LAMP).agg(F.count("*").alias("record_count"), stacked)
+
+    # At the rate at which the sensor used to report, a gap this long would happen by chance once in 10,000 times.
+    unlikely_gap = "value_count = 0 OR pow(1 - try_divide(value_count, record_count - gap_count), gap_count) < 1e-4"
+    may_rest = (F.col("last_value") == 0) | ~F.col("measure").isin(*GAUGE_COLUMNS)
+    for_over_a_day = seconds_between(F.col("run_start"), F.col("run_end")) > DAY_SECONDS
+    verdict = (
+        F.when((F.col("gap_count") >= min_evidence) & F.expr(unlikely_gap), "absent")
+        .when((F.col("run_count") >= min_evidence) & (~may_rest | for_over_a_day), "stuck")
+        .when(F.expr("least_value < greatest_value"), "ok")
+        .otherwise("unproven")
+    )
+    return sensors.withColumn("verdict", verdict).selectExpr(
+        *LAMP,
+        "record_count",
+        "measure",
+        "value_count",
+        "least_value",
+        "greatest_value",
+        "verdict",
+        "CASE verdict WHEN 'absent' THEN gap_start WHEN 'stuck' THEN run_start END AS since",
     )
 
 
@@ -44,26 +85,58 @@ def voltage_excursions(readings: DataFrame, low_volts: int = 207, high_volts: in
     )
 
 
-def switching_faults(readings: DataFrame, agreement_percent: int = 90) -> DataFrame:
+def switching_faults(readings: DataFrame, agreement_percent: int = 80, nearby_days: int = 3) -> DataFrame:
     """The days on which a lamp burned by daylight or stayed dark at night, with the hours of each.
 
-    No timetable is needed: a calendar hour is night if at least ``agreement_percent`` of the lamps that reported
-    in it were lit, and day if as many were not. Dusk and dawn are neither. A lamp is lit in an hour if most of
-    its readings are, judged by power or else by current.
+    No timetable is needed: an hour is night if at least ``agreement_percent`` of the reports of other lamps in that
+    clock hour, from ``nearby_days`` before to as many after, say lit, and day if as many say not. Dusk and dawn are
+    neither, and one night's outage does not outvote the other nights. A lamp is lit in an hour if most of its
+    readings are.
     """
-    lamp_hours = (
-        readings.selectExpr("*", f"coalesce(metered_power >= {LIT_WATTS}, current_amps >= {LIT_AMPS}) AS lit")
+    lamp_hours = materialize(
+        readings.selectExpr("*", _LIT)
         .where("lit IS NOT NULL")
-        .groupBy(*dimensions([*LAMP, "hour_start"]))
+        .groupBy(*dimensions([*LAMP, "event_date", "hour_of_day"]))
         .agg(F.expr("2 * count_if(lit) > count(*) AS lit"))
     )
-    hours = lamp_hours.groupBy("hour_start").agg(
-        F.expr(f"100 * count_if(lit) >= {agreement_percent} * count(*) AS is_night"),
-        F.expr(f"100 * count_if(NOT lit) >= {agreement_percent} * count(*) AS is_day"),
+    nearby = Window.orderBy(F.unix_date("event_date")).rangeBetween(-nearby_days, nearby_days)
+    fleet, own = nearby.partitionBy("hour_of_day"), nearby.partitionBy(*LAMP, "hour_of_day")
+    hours = lamp_hours.groupBy("event_date", "hour_of_day").agg(
+        F.sum(F.count("*")).over(fleet).alias("votes"), F.sum(F.count_if("lit")).over(fleet).alias("lit_votes")
     )
+    voters = lamp_hours.withColumns({"own_votes": F.count("*").over(own), "own_lit": F.count_if("lit").over(own)})
+    others, lit_others = F.col("votes") - F.col("own_votes"), F.col("lit_votes") - F.col("own_lit")
+    against = F.when(F.col("lit"), others - lit_others).otherwise(lit_others)
     return (
-        join_lookup(lamp_hours, hours, ["hour_start"])
-        .where("IF(lit, is_day, is_night)")
-        .groupBy(*LAMP, F.to_date("hour_start").alias("event_date"))
+        join_lookup(voters, hours, ["event_date", "hour_of_day"])
+        .where((others > 0) & (100 * against >= agreement_percent * others))
+        .groupBy(*LAMP, "event_date")
         .agg(F.count_if("lit").alias("hours_lit_by_day"), F.expr("count_if(NOT lit) AS hours_dark_at_night"))
     )
+
+
+def timetable_compliance(readings: DataFrame, timetable: DataFrame, grace_seconds: int = 900) -> DataFrame:
+    """Per lamp and day: the readings that its zone's timetable can judge, and those lit or dark against it.
+
+    An entry is usable if it switches off and later on again on one date, and the last usable entry of a zone and
+    date counts. Readings within ``grace_seconds`` of a switching time are not judged, nor those without power and
+    current. A day without an entry has null times and no judged readings.
+    """
+    entries = (
+        timetable.where("off_at < on_at AND date(off_at) = date(on_at)")
+        .groupBy("zone_path", F.col("off_at").cast("date").alias("event_date"))
+        .agg(*(F.max_by(time, "entry_id").alias(time) for time in ("off_at", "on_at")))
+    )
+    dated = readings.selectExpr(*LAMP, "event_time", "date(event_time) AS event_date", _LIT)
+    time, lit = F.col("event_time"), F.col("lit")
+    into_the_day = F.least(seconds_between(F.col("off_at"), time), seconds_between(time, F.col("on_at")))
+    by_day, at_night = into_the_day > grace_seconds, into_the_day < -grace_seconds
+    return (
+        join_lookup(dated, entries, ["zone_path", "event_date"], "left")
+        .groupBy(*LAMP, "event_date", "off_at", "on_at")
+        .agg(
+            F.count_if(lit.isNotNull() & (by_day | at_night)).alias("judged_count"),
+            F.count_if(lit & by_day).alias("lit_by_day_count"),
+            F.count_if(~lit & at_night).alias("dark_at_night_count"),
+        )
+    )

@@ -31,4 +31,4 @@ ALARM_REPAIR_TIMES = f"""
         max(seconds) AS max_seconds, median(seconds) AS median_seconds
     FROM (SELECT *, date_diff('second', started_at, cleared_at) AS seconds FROM ({ALARM_EPISODES}))
     JOIN devices USING (device_id)
-    WHERE category = 'streetlight' AND zone_path IS NOT NULL AND lamp_name IS NOT NULL GROUP BY ALL"""
+    WHERE zone_path IS NOT NULL GROUP BY ALL"""

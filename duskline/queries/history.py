@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duskline.plans import health, history
-from duskline.sources.tables import read_table
+from duskline.sources.tables import read_table, read_tables
 
 
 def daily_energy_and_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def device_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sensors of each lamp work, and which are absent or stuck on one value."""
+    """Which sensors of each lamp work, and since when others have been absent or stuck on one value."""
     return health.sensor_health(read_table(spark, data_dir, "readings"))
 
 
@@ -39,3 +39,8 @@ def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
 def switching_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a lamp burned by daylight or stayed dark at night, judged by the rest of the fleet."""
     return health.switching_faults(read_table(spark, data_dir, "readings"))
+
+
+def timetable_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often on each day a lamp was lit or dark against its zone's switching timetable."""
+    return health.timetable_compliance(*read_tables(spark, data_dir, "readings", "switching_times"))

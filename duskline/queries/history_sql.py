@@ -42,11 +42,22 @@ DEVICE_CHANGES = f"""
     QUALIFY row_number() OVER history > 1 AND old_value IS DISTINCT FROM new_value"""
 
 SENSOR_HEALTH = " UNION ALL ".join(
-    f"""SELECT {sql.LAMP}, count(*) AS record_count, '{name}' AS measure, count({name}) AS value_count,
-        CAST(min({name}) AS DOUBLE) AS least_value, CAST(max({name}) AS DOUBLE) AS greatest_value,
-        CASE WHEN count(DISTINCT {name}) > 1 THEN 'ok' WHEN value_count >= 20 THEN 'stuck'
-            WHEN value_count = 0 AND record_count >= 20 THEN 'absent' ELSE 'unproven' END AS verdict
-    FROM readings GROUP BY {sql.LAMP}"""
+    f"""SELECT {sql.LAMP}, len(times) AS record_count, '{name}' AS measure, len(known) AS value_count,
+        list_min(known) AS least_value, list_max(known) AS greatest_value,
+        CASE WHEN gap >= 20 AND (value_count = 0 OR pow(1 - value_count / (record_count - gap), gap) < 1e-4)
+                THEN 'absent'
+            WHEN run >= 20 AND ({name in GAUGE_COLUMNS} AND known[1] <> 0
+                OR known_times[1] > known_times[run] + INTERVAL 24 HOURS) THEN 'stuck'
+            WHEN least_value < greatest_value THEN 'ok' ELSE 'unproven' END AS verdict,
+        CASE verdict WHEN 'absent' THEN times[gap] WHEN 'stuck' THEN known_times[run] END AS since
+    FROM (
+        SELECT *, coalesce(list_position(times, known_times[1]) - 1, len(times)) AS gap,
+            coalesce(list_position([amount <> known[1] FOR amount IN known], true) - 1, len(known)) AS run
+        FROM (
+            SELECT {sql.LAMP}, list(event_time ORDER BY event_time DESC) AS times,
+                list(event_time ORDER BY event_time DESC) FILTER ({name} IS NOT NULL) AS known_times,
+                coalesce(list({name}::DOUBLE ORDER BY event_time DESC) FILTER ({name} IS NOT NULL), []) AS known
+            FROM readings GROUP BY ALL))"""
     for name in MEASURE_COLUMNS
 )
 
@@ -66,6 +77,23 @@ SWITCHING_FAULTS = f"""
     SELECT {sql.LAMP}, CAST(hour_start AS DATE) AS event_date,
         count(*) FILTER (lit) AS hours_lit_by_day, count(*) FILTER (NOT lit) AS hours_dark_at_night
     FROM (
-        FROM lamp_hours
-        QUALIFY 10 * count(*) OVER (PARTITION BY hour_start, lit) <= count(*) OVER (PARTITION BY hour_start))
+        SELECT own.* FROM lamp_hours own JOIN lamp_hours other ON hour(own.hour_start) = hour(other.hour_start)
+        WHERE abs(date_diff('day', own.hour_start, other.hour_start)) <= 3
+            AND (own.zone_path, own.lamp_name) <> (other.zone_path, other.lamp_name)
+        GROUP BY ALL HAVING 5 * count(*) FILTER (other.lit <> own.lit) >= 4 * count(*))
+    GROUP BY ALL"""
+
+TIMETABLE_COMPLIANCE = f"""
+    SELECT {sql.LAMP}, event_date, off_at, on_at, count(lit) FILTER (by_day OR at_night) AS judged_count,
+        count(*) FILTER (lit AND by_day) AS lit_by_day_count,
+        count(*) FILTER (NOT lit AND at_night) AS dark_at_night_count
+    FROM (
+        SELECT *, coalesce(metered_power >= 10, current_amps >= 0.1) AS lit,
+            event_time > off_at + INTERVAL 15 MINUTES AND event_time < on_at - INTERVAL 15 MINUTES AS by_day,
+            event_time < off_at - INTERVAL 15 MINUTES OR event_time > on_at + INTERVAL 15 MINUTES AS at_night
+        FROM (SELECT *, CAST(event_time AS DATE) AS event_date FROM readings) LEFT JOIN (
+            SELECT *, CAST(off_at AS DATE) AS event_date FROM switching_times
+            WHERE off_at < on_at AND CAST(off_at AS DATE) = CAST(on_at AS DATE)
+            QUALIFY entry_id = max(entry_id) OVER (PARTITION BY zone_path, CAST(off_at AS DATE))
+        ) USING (zone_path, event_date))
     GROUP BY ALL"""

@@ -21,4 +21,7 @@ FAILURE_LABELS = f"""
     FROM devices SEMI JOIN (FROM readings WHERE event_time < '2016-01-01') USING ({sql.LAMP})
     WHERE category = 'streetlight'"""
 
-LIT_LAMPS = f"SELECT {sql.LAMP}, count(*) AS lit_readings FROM readings WHERE {sql.LIT_CURRENT} GROUP BY ALL"
+LIT_LAMPS = f"""
+    SELECT {sql.LAMP},
+        count(*) FILTER (metered_power >= 10 OR current_amps >= 0.1 OR power_factor >= 0.5) AS lit_readings
+    FROM readings GROUP BY ALL"""

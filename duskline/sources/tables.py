@@ -26,6 +26,7 @@ TABLE_SCHEMAS = {
         "request_id bigint, account_id bigint, submitted_at timestamp_ntz, from_text string, to_text string"
     ),
     "metric_catalog": "metric string, kind string",
+    "switching_times": "entry_id bigint, zone_path string, off_at timestamp_ntz, on_at timestamp_ntz",
 }
 
 

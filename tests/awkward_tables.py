@@ -21,6 +21,7 @@ _NUMBERS = ["0", "1.005", "-0.05", " 2.5 ", "+.5", "5.", "1e0", "0.0000015", "9.
 _NOT_NUMBERS = [None, "", "NaN", "Infinity", "1e999", "231,4", "12d", "0x1p3", "1\n", "\t1", "１"]
 _BAD_TIMES = [None, "", "2016-02-30 00:00:00", "2016-01-14 24:00:00", "2016-1-14 12:00:00", "2016-01-14T12:00:00"]
 _UNREADABLE = [None, "", "<html>", "null", "{}", "[1]", "[null]", "[{}] x", "[{}][{}]", "[],[]", "[{'id':1}]"]
+_UNREADABLE += ['[{"id":1,"deviceId":1,"name":"a\\u12"},{"id":2}]', '[{"id":1,"deviceId":1}],null] <html>']
 _BOUNDS = [
     *("2015-01-01", "2015-03-22", "2015-12-20 12:00", "2015-12-22", "2016-01-01", "2016-01-06", "2016-01-10"),
     *("2016-01-14 06:00", "2016-01-14 12:00", "2016-01-14 18:00", "2016-01-15", "2016-01-15 12:00"),
@@ -60,6 +61,7 @@ class AwkwardTables(Random):
             "segment_files": list({row[1:3]: row for row in map(self._file, range(80))}.values()),
             "load_requests": [self._request(number) for number in range(150)],
             "metric_catalog": list(kinds.items()),
+            "switching_times": [self._switching(number) for number in range(200)],
         }
 
     def _mostly(self, usual: object, odd: list, odd_share: float = 0.1) -> object:
@@ -151,6 +153,11 @@ class AwkwardTables(Random):
         name = self._mostly(name, [name + "\n", name.upper(), "x" + name, "lamps-20160230000000-20160301000000.csv"])
         return number, self.choice(["01", "1", "a/b=c é%+", ""]), name, self._mostly(body, [None, ""])
 
+    def _switching(self, number: int) -> tuple:
+        off = self._time() + timedelta(seconds=self.choice([-901, -900, 0, 900, 901]))
+        on = off + timedelta(hours=self.choice([-1, 0, 1, 6, 6, 30]))
+        return number, self.choice([*_ZONES[:3], None]), self._mostly(off, [None]), self._mostly(on, [None])
+
     def _request(self, number: int) -> tuple:
         odd = ["", " ", "2016/02/30 00:00:00", "2016-01-10 00:00:00", "2016/01/10 24:00:00", "2016/01/10 00:00:00\n"]
         start = self._time()

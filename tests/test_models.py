@@ -98,4 +98,19 @@ def test_a_lamp_is_unusual_for_breaking_the_pattern_and_not_for_its_size(spark):
         ("hot", "temperature"),
         ("leaking", "current_amps"),
     ]
-    assert rows_of(scores.where("score IS NULL"), "lamp_name") == [("alone",)]
+    assert scores.where("score IS NULL").count() == 0
+
+
+def test_every_lamp_gets_a_score_or_a_reason_and_the_wildest_is_flagged(spark):
+    usual = {"current_amps": 0.5, "metered_power": 110, "temperature": 40, "main_voltage": 230}
+    lamps = {str(number): {**usual, "temperature": 38 + number % 5} for number in range(8)} | {
+        "wild": {**usual, "current_amps": 5, "temperature": 90},
+        "no current": {"metered_power": 110},
+        "dark": {"metered_power": 0, "temperature": 5},
+        "bare": {"power_factor": 0.9},
+    }
+    scores = unusual_lamps(frame(spark, "readings", [reading(name, "22:00", **lamps[name]) for name in lamps]))
+    assert scores.count() == len(lamps)
+    assert rows_of(scores.where("is_unusual"), "lamp_name") == [("wild",)]
+    unscored = scores.where("score IS NULL OR reason IS NOT NULL")
+    assert rows_of(unscored, "lamp_name", "reason") == [("bare", "nothing_measured"), ("dark", "never_lit")]
