@@ -15,6 +15,8 @@ from duskline.functions.times import TIME_PARTS
 from duskline.operators.columns import stack
 from duskline.schemas import MEASURE_COLUMNS
 
+SUM_COLUMNS = ("record_count", *(f"{term}_{name}" for name in MEASURE_COLUMNS for term in ("steps", "count")))
+
 
 def in_steps(rows: DataFrame, measure: str) -> tuple[str, int]:
     """The SQL for a measure in steps, and the number of steps in one unit. Other types than decimal have one."""
@@ -43,7 +45,7 @@ def dimensions(by: Sequence[str]) -> list[Column | str]:
 
 
 def averages(readings: DataFrame, by: Sequence[str], measures: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
-    """``record_count`` and ``mean_<measure>`` per group of the ``dimensions``, for a table or a stream.
+    """``record_count`` and ``mean_<measure>`` per group of the ``dimensions``.
 
     Readings without a measure count as records, and a group without values keeps a null mean.
     """
@@ -51,6 +53,28 @@ def averages(readings: DataFrame, by: Sequence[str], measures: Sequence[str] = M
     return readings.groupBy(*dimensions(by)).agg(F.count("*").alias("record_count"), *means)
 
 
+def partial_sums(readings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each reading as the terms of its group's ``averages``: ``record_count``, ``steps_*`` and ``count_*``."""
+    terms = ["1L AS record_count"]
+    for name in MEASURE_COLUMNS:
+        terms += [f"{in_steps(readings, name)[0]} AS steps_{name}", f"bigint({name} IS NOT NULL) AS count_{name}"]
+    return readings.select(*dimensions(by), *map(F.expr, terms))
+
+
+def add_up(sums: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+    """``partial_sums`` added up to coarser groups, which can be added up again."""
+    return sums.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in SUM_COLUMNS))
+
+
+def means_of_sums(sums: DataFrame, like: DataFrame) -> DataFrame:
+    """The ``averages`` for added-up ``partial_sums`` of readings with the column types of ``like``."""
+    means = [
+        f"try_divide(steps_{name}, double(count_{name}) * {in_steps(like, name)[1]}) AS mean_{name}"
+        for name in MEASURE_COLUMNS
+    ]
+    return sums.selectExpr(*(name for name in sums.columns if name not in SUM_COLUMNS), "record_count", *means)
+
+
 def stack_measures(rows: DataFrame, ids: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The columns in ``order`` as rows of ``measure``, ``measure_pos`` from 1 and ``amount``, nulls kept."""
     measures = [(f"'{name}'", position, f"double({name})") for position, name in enumerate(order, start=1)]

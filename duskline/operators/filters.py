@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duskline.ranges import TimeRange
-from duskline.schemas import LAMP, METRICS
+from duskline.schemas import LAMP, MEASURE_COLUMNS, METRICS
 
 STREETLIGHT = "streetlight"
 DEVICE_COLUMNS = ("device_id", "zone_path", "category", "id_on_controller", "lamp_name")
@@ -22,6 +22,12 @@ class MeasureRange:
     low: Decimal
     high: Decimal
 
+    def __post_init__(self) -> None:
+        if self.measure not in MEASURE_COLUMNS:
+            raise ValueError(f"{self.measure!r} is none of the measures {', '.join(MEASURE_COLUMNS)}")
+        if self.high < self.low:
+            raise ValueError(f"The bounds on {self.measure} end at {self.high}, below their start at {self.low}")
+
     def closed(self) -> Column:
         """``low <= measure <= high``; a null measure is outside."""
         return F.col(self.measure).between(self.low, self.high)

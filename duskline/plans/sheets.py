@@ -5,6 +5,7 @@ row filter take other bounds too.
 """
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -43,10 +44,32 @@ OVERVIEW_ORDER = (
 )
 
 
+@dataclass(frozen=True)
+class Filters:
+    """The row filters of all sheets. A ``period`` of None is all time."""
+
+    period: TimeRange | None = REPORT_PERIOD
+    temperature: MeasureRange = WORKING_TEMPERATURE
+    power_factor: MeasureRange = WORKING_POWER_FACTOR
+    lit_current: MeasureRange = LIT_CURRENT
+    any_current: MeasureRange = ANY_CURRENT
+
+    def within(self, bounds: MeasureRange) -> "Filters":
+        """These filters with other bounds for all the sheets that filter on that measure."""
+        names = [name for name, value in vars(self).items() if getattr(value, "measure", None) == bounds.measure]
+        if not names:
+            raise ValueError(f"No sheet filters on {bounds.measure}")
+        return replace(self, **dict.fromkeys(names, bounds))
+
+
 def all_averages(readings: DataFrame, zones: Zones = None, period: TimeRange | None = REPORT_PERIOD) -> DataFrame:
     """The record count and all seven means per zone and hour of the closed ``period``, stacked in order."""
     chosen = filter_zones(filter_time_range(readings, period, closed=True) if period else readings, zones)
-    hours = averages(chosen, ["zone_path", "hour_start"])
+    return stack_overview(averages(chosen, ["zone_path", "hour_start"]))
+
+
+def stack_overview(hours: DataFrame) -> DataFrame:
+    """The ``averages`` per zone and hour as the rows of the overview."""
     named = hours.toDF(*(name.removeprefix("mean_") for name in hours.columns))
     return stack_measures(named, ["zone_path", "hour_start"], OVERVIEW_ORDER)
 
@@ -117,24 +140,19 @@ def voltage_by_lamp(
 def temp_vs_current(readings: DataFrame, zones: Zones = None, within: MeasureRange = LIT_CURRENT) -> DataFrame:
     """Current against temperature for lit lamps, which are ranked by mean voltage within their zone."""
     lit = _chosen(readings, zones, within)
-    return join_lookup(distinct_points(lit, LAMP, ["temperature", "current_amps"]), _voltage_ranks(lit), LAMP)
+    return ranked_points(lit, voltage_ranks(lit), "current_amps")
 
 
 def temp_vs_power(readings: DataFrame, zones: Zones = None, within: MeasureRange = LIT_CURRENT) -> DataFrame:
     """Power against temperature for lit lamps, ranked by mean voltage, with each lamp's line and 95% band."""
     lit = _chosen(readings, zones, within)
-    axes = ("temperature", "metered_power")
-    points = distinct_points(lit, LAMP, axes)
-    # Lines and ranks meet first: adaptive execution splits a busy lamp in one join, but not in two in a row.
-    lines = fit_lines(points, LAMP, *axes).join(_voltage_ranks(lit), list(LAMP))
-    banded = trend_band(points, lines, LAMP, "temperature")
-    return banded.select(*LAMP, *axes, "lamp_rank", "fit", "band_low", "band_high")
+    return ranked_power_trends(lit, voltage_ranks(lit))
 
 
 def temp_vs_voltage(readings: DataFrame, zones: Zones = None, within: MeasureRange = LIT_CURRENT) -> DataFrame:
     """Mains voltage against temperature for lit lamps, which are ranked by mean voltage within their zone."""
     lit = _chosen(readings, zones, within)
-    return join_lookup(distinct_points(lit, LAMP, ["temperature", "main_voltage"]), _voltage_ranks(lit), LAMP)
+    return ranked_points(lit, voltage_ranks(lit), "main_voltage")
 
 
 def voltage_vs_current(
@@ -144,6 +162,27 @@ def voltage_vs_current(
     return distinct_points(_chosen(readings, zones, within), LAMP, ["current_amps", "main_voltage"])
 
 
+def voltage_ranks(readings: DataFrame) -> DataFrame:
+    """Each lamp's rank by mean voltage within its zone. One without points still takes up its number."""
+    ranks = rank_by_mean(averages(readings, LAMP, ["main_voltage"]), "mean_main_voltage", by=["zone_path"])
+    return ranks.select(*LAMP, "lamp_rank")
+
+
+def ranked_points(lit: DataFrame, ranks: DataFrame, measure: str) -> DataFrame:
+    """The points of a measure against temperature, with their lamps' ``voltage_ranks``."""
+    return join_lookup(distinct_points(lit, LAMP, ["temperature", measure]), ranks, LAMP)
+
+
+def ranked_power_trends(lit: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The points of power against temperature, with their lamps' ``voltage_ranks``, lines and bands."""
+    axes = ("temperature", "metered_power")
+    points = distinct_points(lit, LAMP, axes)
+    # Lines and ranks meet first: adaptive execution splits a busy lamp in one join, but not in two in a row.
+    lines = fit_lines(points, LAMP, *axes).join(ranks, list(LAMP))
+    banded = trend_band(points, lines, LAMP, "temperature")
+    return banded.select(*LAMP, *axes, "lamp_rank", "fit", "band_low", "band_high")
+
+
 def _chosen(readings: DataFrame, zones: Zones, within: MeasureRange) -> DataFrame:
     return filter_zones(readings, zones).where(within.closed())
 
@@ -154,9 +193,3 @@ def _mean_sheet(readings: DataFrame, zones: Zones, by: Sequence[str], measure: s
 
 def _ranked_boxes(readings: DataFrame, measure: str) -> DataFrame:
     return rank_by_mean(box_summary(readings, LAMP, measure), "mean", by=["zone_path"])
-
-
-def _voltage_ranks(readings: DataFrame) -> DataFrame:
-    """Lamps are ranked over all the readings, so one without points still takes up its number."""
-    ranks = rank_by_mean(averages(readings, LAMP, ["main_voltage"]), "mean_main_voltage", by=["zone_path"])
-    return ranks.select(*LAMP, "lamp_rank")

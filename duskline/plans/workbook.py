@@ -1,6 +1,8 @@
 """The workbook as a whole: its dashboard, its controls and labels, and refreshing all its sheets."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,19 +10,20 @@ from pyspark.sql import functions as F
 from duskline.concurrency import run_together
 from duskline.folders import Folder
 from duskline.functions.numbers import format_measure
-from duskline.operators.averages import averages, stack_measures
+from duskline.operators.averages import add_up, averages, means_of_sums, partial_sums, stack_measures
 from duskline.operators.boxes import BOX_COLUMNS, box_points, box_summary, distinct_points, peel_outliers
 from duskline.operators.filters import all_filled, filter_zones
 from duskline.operators.ordering import rank_by_mean
 from duskline.operators.readings import union_batches
 from duskline.operators.trends import linear_trend
 from duskline.plans import sheets
-from duskline.schemas import KEY, LAMP, MEASURE_COLUMNS
+from duskline.plans.sheets import Filters
+from duskline.schemas import LAMP
 from duskline.scratch import materialized
 
 Sheet = Callable[[DataFrame], DataFrame]
 
-# The sheets of one measure per lamp and hour. A refresh computes all five in one aggregation.
+# The sheets of one measure per lamp and hour.
 _OVER_TIME = {
     sheets.current_by_lamp_over_time: "current_amps",
     sheets.power_factor_by_lamp_over_time: "power_factor",
@@ -53,42 +56,87 @@ _BOX_FILTERS = {
 }
 
 
-def refresh_workbook(readings: DataFrame, path: str, zones: sheets.Zones = None) -> DataFrame:
+def refresh_workbook(
+    readings: DataFrame, path: str, zones: sheets.Zones = None, filters: Filters = Filters()
+) -> DataFrame:
     """Replace the table ``<path>/<sheet>`` of every sheet, and return each ``sheet`` with its ``row_count``.
 
-    The sheets read one frozen copy of the chosen zones, so a load that runs meanwhile cannot set them at odds.
+    All sheets see one state of the store: readings from files keep to the files that they were opened with, and
+    any others are copied first. The eight sheets of means come from one table of sums per lamp and hour, and the
+    scatter sheets of lit lamps share their readings and ranks.
     """
     spark = readings.sparkSession
-    with (
-        materialized(filter_zones(readings, zones).select(*KEY, *MEASURE_COLUMNS)) as frozen,
-        materialized(averages(frozen, sheets.LAMP_HOUR, list(_OVER_TIME.values()))) as lamp_hours,
-    ):
+    for sheet in SHEETS:
+        Folder(spark, f"{path}/{sheet.__name__}").check_replaceable()
+
+    with ExitStack() as scratch:
+
+        def kept(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(materialized(rows))
 
         def refresh(sheet: Sheet) -> DataFrame:
-            name, measure = sheet.__name__, _OVER_TIME.get(sheet)
-            table = lamp_hours.select(*sheets.LAMP_HOUR, f"mean_{measure}") if measure else sheet(frozen)
-            Folder(spark, f"{path}/{name}").check_replaceable()
+            name, table = sheet.__name__, plans[sheet]()
             table.write.mode("overwrite").parquet(f"{path}/{name}")
             stored = spark.read.schema(table.schema).parquet(f"{path}/{name}")
             return stored.selectExpr(f"'{name}' AS sheet", "count(*) AS row_count")
 
+        chosen = filter_zones(readings, zones)
+        frozen = chosen if readings.inputFiles() else kept(chosen)
+        groups = run_together(spark, lambda group: group(frozen, filters, kept), (_mean_sheets, _point_sheets))
+        plans = groups[0] | groups[1]
         return union_batches(*run_together(spark, refresh, SHEETS))
 
 
-def zone_overview(readings: DataFrame, zones: sheets.Zones = None) -> DataFrame:
+def _mean_sheets(readings: DataFrame, filters: Filters, kept: Sheet) -> dict[Sheet, Callable[[], DataFrame]]:
+    by = [*sheets.LAMP_HOUR, "in_period"]
+    marked = readings.withColumn("in_period", filters.period.closed() if filters.period else F.lit(True))
+    sums = kept(add_up(partial_sums(marked, by), by)).withColumn("hour_of_day", F.hour("hour_start"))
+
+    def means(measure: str, *groups: str) -> DataFrame:
+        return means_of_sums(add_up(sums, groups), readings).select(*groups, f"mean_{measure}")
+
+    overview = means_of_sums(add_up(sums.where("in_period"), ["zone_path", "hour_start"]), readings)
+    return {
+        sheets.all_averages: partial(sheets.stack_overview, overview),
+        **{sheet: partial(means, measure, *sheets.LAMP_HOUR) for sheet, measure in _OVER_TIME.items()},
+        sheets.temperature_by_hour_of_day: partial(means, "temperature", "zone_path", "hour_of_day"),
+        sheets.voltage_by_lamp_by_hour: partial(means, "main_voltage", *LAMP, "hour_of_day"),
+    }
+
+
+def _point_sheets(readings: DataFrame, filters: Filters, kept: Sheet) -> dict[Sheet, Callable[[], DataFrame]]:
+    plotted = ("temperature", "current_amps", "metered_power", "main_voltage")
+    lit = kept(readings.where(filters.lit_current.closed()).select(*LAMP, *plotted))
+    ranks = kept(sheets.voltage_ranks(lit))
+    bounds = {
+        sheets.driver_temp_by_lamp: filters.temperature,
+        sheets.power_factor_by_lamp: filters.power_factor,
+        sheets.power_by_lamp: filters.power_factor,
+        sheets.voltage_by_lamp: filters.power_factor,
+        sheets.voltage_vs_current: filters.any_current,
+    }
+    return {
+        **{sheet: partial(sheet, readings, within=within) for sheet, within in bounds.items()},
+        sheets.temp_vs_current: partial(sheets.ranked_points, lit, ranks, "current_amps"),
+        sheets.temp_vs_power: partial(sheets.ranked_power_trends, lit, ranks),
+        sheets.temp_vs_voltage: partial(sheets.ranked_points, lit, ranks, "main_voltage"),
+    }
+
+
+def zone_overview(readings: DataFrame, zones: sheets.Zones = None, filters: Filters = Filters()) -> DataFrame:
     """The dashboard's panels 'averages', 'power' and 'scatter' in one long table, for one zone selection.
 
     The dashboard labels lamps by name alone, so lamps of one name in several chosen zones are drawn as one.
     """
     chosen = filter_zones(readings, zones)
-    metered = chosen.where(sheets.WORKING_POWER_FACTOR.closed() & all_filled("metered_power"))
+    metered = chosen.where(filters.power_factor.closed() & all_filled("metered_power"))
     boxes = rank_by_mean(box_summary(metered, ["lamp_name"], "metered_power"), "mean")
     items = ["mean", "stddev", "rank", *BOX_COLUMNS]
     points = distinct_points(
-        chosen.where(sheets.ANY_CURRENT.closed()), ["lamp_name"], ["current_amps", "main_voltage"]
+        chosen.where(filters.any_current.closed()), ["lamp_name"], ["current_amps", "main_voltage"]
     )
     panels = {
-        "averages": sheets.all_averages(chosen),
+        "averages": sheets.all_averages(chosen, period=filters.period),
         "power": stack_measures(boxes.withColumnRenamed("lamp_rank", "rank"), ["lamp_name"], items),
         "scatter": points.selectExpr(
             "lamp_name", "'point' AS measure", "double(current_amps) AS x", "double(main_voltage) AS amount"

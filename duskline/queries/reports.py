@@ -1,25 +1,41 @@
 """Reports over the stored readings beyond the single sheets: dashboard, roll-ups and column statistics."""
 
+from datetime import datetime
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duskline.operators import readings as reading_steps
-from duskline.plans import profiles, summaries, workbook
-from duskline.plans.sheets import Zones
+from duskline.operators.filters import MeasureRange
+from duskline.plans import comparison, profiles, summaries, workbook
+from duskline.plans.sheets import REPORT_PERIOD, Filters, Zones
 from duskline.queries.workspace import Workspace
+from duskline.ranges import TimeRange
 from duskline.sources.tables import read_table
 
 DASHBOARD_ZONES = ("Fleet/North/Pilot", "Fleet/Northwest")
 
 
-def zone_overview(spark: SparkSession, data_dir: str, zones: Zones = DASHBOARD_ZONES) -> DataFrame:
+def zone_overview(
+    spark: SparkSession, data_dir: str, zones: Zones = DASHBOARD_ZONES, filters: Filters = Filters()
+) -> DataFrame:
     """The dashboard: hourly averages, power by lamp and voltage against current for one zone selection."""
-    return workbook.zone_overview(read_table(spark, data_dir, "readings"), zones)
+    return workbook.zone_overview(read_table(spark, data_dir, "readings"), zones, filters)
 
 
-def refresh_workbook(spark: SparkSession, data_dir: str, zones: Zones = None) -> DataFrame:
+def refresh_workbook(
+    spark: SparkSession, data_dir: str, zones: Zones = None, filters: Filters = Filters()
+) -> DataFrame:
     """The row count of each of the sixteen sheet tables after all were written from one state of the store."""
     path = Workspace(spark).path("workbook")
-    return workbook.refresh_workbook(read_table(spark, data_dir, "readings"), path, zones)
+    return workbook.refresh_workbook(read_table(spark, data_dir, "readings"), path, zones, filters)
+
+
+def compare_periods(spark: SparkSession, data_dir: str, zones: Zones = None) -> DataFrame:
+    """How each lit lamp's gauges have drifted from the report period to all the time since."""
+    since = TimeRange(datetime(2016, 1, 6), datetime.max)
+    lit = MeasureRange("power_factor", Decimal("0.896"), Decimal(1))
+    return comparison.compare_periods(read_table(spark, data_dir, "readings"), REPORT_PERIOD, since, lit, zones=zones)
 
 
 def box_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from duskline.plans.workbook import SHEETS
 from duskline.queries import common_sql as sql
 from duskline.queries import sheets_sql
-from duskline.schemas import LAMP, MEASURE_COLUMNS, MEASURES, READING_COLUMNS, TIME_COLUMNS
+from duskline.schemas import GAUGE_COLUMNS, LAMP, MEASURE_COLUMNS, MEASURES, READING_COLUMNS, TIME_COLUMNS
 
 _DASHBOARD = "zone_path IN ('Fleet/North/Pilot', 'Fleet/Northwest')"
 _METERED = f"{_DASHBOARD} AND {sql.WORKING_POWER_FACTOR} AND metered_power IS NOT NULL"
@@ -143,3 +143,13 @@ def _profile(name: str) -> str:
 
 
 COLUMN_PROFILE = " UNION ALL ".join(map(_profile, READING_COLUMNS))
+
+COMPARE_PERIODS = " UNION ALL ".join(
+    f"""SELECT {sql.LAMP}, '{name}' AS measure,
+        count({name}) FILTER ({sql.REPORT_PERIOD}) AS earlier_count,
+        count({name}) FILTER (event_time >= '2016-01-06') AS later_count,
+        avg({name}) FILTER ({sql.REPORT_PERIOD}) AS earlier_mean,
+        avg({name}) FILTER (event_time >= '2016-01-06') AS later_mean, later_mean - earlier_mean AS mean_change
+    FROM readings WHERE power_factor BETWEEN 0.896 AND 1 AND event_time >= '2015-03-22' GROUP BY {sql.LAMP}"""
+    for name in GAUGE_COLUMNS
+)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duskline.plans import sheets
-from duskline.plans.sheets import Zones
+from duskline.plans.sheets import Filters, Zones
 from duskline.sources.tables import read_table
 
 
-def all_averages(spark: SparkSession, data_dir: str, zones: Zones = None) -> DataFrame:
+def all_averages(spark: SparkSession, data_dir: str, zones: Zones = None, filters: Filters = Filters()) -> DataFrame:
     """The overview: record count and all seven means per zone and hour of the report period."""
-    return sheets.all_averages(read_table(spark, data_dir, "readings"), zones)
+    return sheets.all_averages(read_table(spark, data_dir, "readings"), zones, filters.period)
 
 
 def current_by_lamp_over_time(spark: SparkSession, data_dir: str, zones: Zones = None) -> DataFrame:
@@ -47,41 +47,47 @@ def voltage_by_lamp_by_hour(spark: SparkSession, data_dir: str, zones: Zones = N
     return sheets.voltage_by_lamp_by_hour(read_table(spark, data_dir, "readings"), zones)
 
 
-def driver_temp_by_lamp(spark: SparkSession, data_dir: str, zones: Zones = None) -> DataFrame:
+def driver_temp_by_lamp(
+    spark: SparkSession, data_dir: str, zones: Zones = None, filters: Filters = Filters()
+) -> DataFrame:
     """The box plot of each lamp's working temperatures."""
-    return sheets.driver_temp_by_lamp(read_table(spark, data_dir, "readings"), zones)
+    return sheets.driver_temp_by_lamp(read_table(spark, data_dir, "readings"), zones, filters.temperature)
 
 
-def power_factor_by_lamp(spark: SparkSession, data_dir: str, zones: Zones = None) -> DataFrame:
+def power_factor_by_lamp(
+    spark: SparkSession, data_dir: str, zones: Zones = None, filters: Filters = Filters()
+) -> DataFrame:
     """The lamps of every zone compared and ranked by power factor."""
-    return sheets.power_factor_by_lamp(read_table(spark, data_dir, "readings"), zones)
+    return sheets.power_factor_by_lamp(read_table(spark, data_dir, "readings"), zones, filters.power_factor)
 
 
-def power_by_lamp(spark: SparkSession, data_dir: str, zones: Zones = None) -> DataFrame:
+def power_by_lamp(spark: SparkSession, data_dir: str, zones: Zones = None, filters: Filters = Filters()) -> DataFrame:
     """The lamps of every zone compared and ranked by metered power."""
-    return sheets.power_by_lamp(read_table(spark, data_dir, "readings"), zones)
+    return sheets.power_by_lamp(read_table(spark, data_dir, "readings"), zones, filters.power_factor)
 
 
-def voltage_by_lamp(spark: SparkSession, data_dir: str, zones: Zones = None) -> DataFrame:
+def voltage_by_lamp(spark: SparkSession, data_dir: str, zones: Zones = None, filters: Filters = Filters()) -> DataFrame:
     """The lamps of every zone compared and ranked by mains voltage."""
-    return sheets.voltage_by_lamp(read_table(spark, data_dir, "readings"), zones)
+    return sheets.voltage_by_lamp(read_table(spark, data_dir, "readings"), zones, filters.power_factor)
 
 
-def temp_vs_current(spark: SparkSession, data_dir: str, zones: Zones = None) -> DataFrame:
+def temp_vs_current(spark: SparkSession, data_dir: str, zones: Zones = None, filters: Filters = Filters()) -> DataFrame:
     """The scatter of current against temperature for lit lamps."""
-    return sheets.temp_vs_current(read_table(spark, data_dir, "readings"), zones)
+    return sheets.temp_vs_current(read_table(spark, data_dir, "readings"), zones, filters.lit_current)
 
 
-def temp_vs_power(spark: SparkSession, data_dir: str, zones: Zones = None) -> DataFrame:
+def temp_vs_power(spark: SparkSession, data_dir: str, zones: Zones = None, filters: Filters = Filters()) -> DataFrame:
     """The scatter of power against temperature for lit lamps, with trend lines and their bands."""
-    return sheets.temp_vs_power(read_table(spark, data_dir, "readings"), zones)
+    return sheets.temp_vs_power(read_table(spark, data_dir, "readings"), zones, filters.lit_current)
 
 
-def temp_vs_voltage(spark: SparkSession, data_dir: str, zones: Zones = None) -> DataFrame:
+def temp_vs_voltage(spark: SparkSession, data_dir: str, zones: Zones = None, filters: Filters = Filters()) -> DataFrame:
     """The scatter of voltage against temperature for lit lamps."""
-    return sheets.temp_vs_voltage(read_table(spark, data_dir, "readings"), zones)
+    return sheets.temp_vs_voltage(read_table(spark, data_dir, "readings"), zones, filters.lit_current)
 
 
-def voltage_vs_current(spark: SparkSession, data_dir: str, zones: Zones = None) -> DataFrame:
+def voltage_vs_current(
+    spark: SparkSession, data_dir: str, zones: Zones = None, filters: Filters = Filters()
+) -> DataFrame:
     """The scatter of voltage against current, unlit lamps included."""
-    return sheets.voltage_vs_current(read_table(spark, data_dir, "readings"), zones)
+    return sheets.voltage_vs_current(read_table(spark, data_dir, "readings"), zones, filters.any_current)

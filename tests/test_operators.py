@@ -170,11 +170,10 @@ def test_a_group_is_numbered_across_partitions(spread_out):
     assert rows_of(number_rows(table, ["value"], "place", by=["lamp"])) == expected
 
 
-@pytest.mark.parametrize("window_rows", [3, 4])
-def test_ranks_are_the_same_for_zones_too_large_for_a_window(spread_out, window_rows):
+def test_ranks_run_through_zones_that_span_several_partitions(spread_out):
     lamps = [("A", "2", 1.0), ("A", "10", 1.0), ("A", "dark", None), ("A", "low", 0.5), ("B", "2", 9.0)]
     table = frame(spread_out, "zone_path string, lamp_name string, mean double", lamps)
-    ranked = rank_by_mean(table, "mean", ["zone_path"], window_rows)
+    ranked = rank_by_mean(table, "mean", ["zone_path"])
     assert ranked.dtypes[-1] == ("lamp_rank", "bigint")
     assert rows_of(ranked, "zone_path", "lamp_rank", "lamp_name") == [
         ("A", 1, "dark"),
