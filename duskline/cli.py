@@ -5,6 +5,8 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from decimal import Decimal, InvalidOperation
+from functools import reduce
 from inspect import signature
 from pkgutil import resolve_name
 
@@ -12,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duskline.functions.segment_names import PREFIX
-from duskline.plans import accounts, audits, csv_stores, loads, summaries, workbook
+from duskline.operators.filters import MeasureRange
+from duskline.plans import accounts, audits, comparison, csv_stores, loads, renames, summaries, workbook
+from duskline.plans.sheets import Filters
 from duskline.queries.catalog import all_queries
-from duskline.ranges import LOOK_BACK, parse_argument, resolve_call
-from duskline.schemas import CSV_NAMES
+from duskline.ranges import LOOK_BACK, TimeRange, parse_argument, resolve_call
+from duskline.schemas import CSV_NAMES, METRICS, choose_measures
 from duskline.session import build_session
 from duskline.sources.csv_files import bad_lines, folder_lines, is_segment
-from duskline.sources.log_service import remote_transport
-from duskline.sources.tables import read_table, read_tables, stream_table
+from duskline.sources.log_service import remote_listings, remote_profiles, remote_transport
+from duskline.sources.tables import TABLE_SCHEMAS, read_table, read_tables, stream_table
 from duskline.stores import extracts
+from duskline.stores.log_archive import LogArchive
 from duskline.stores.parquet import ParquetStore
 from duskline.stores.quarantine import Quarantine
 from duskline.stores.segments import SegmentStore
@@ -33,6 +38,12 @@ _log = logging.getLogger(__name__)
 
 _DATE_FORMAT = "'yyyy/MM/dd HH:mm:ss'"
 _JDBC_LOGIN = {"user": "DUSKLINE_JDBC_USER", "password": "DUSKLINE_JDBC_PASSWORD"}
+_PERIOD = {"nargs": 2, "metavar": ("FROM", "THROUGH")}
+_LIVE_TABLES = {
+    "averages": live_tables.ZoneHourlyAverages,
+    "latest": live_tables.LatestValues,
+    "arrivals": arrivals.HourlyArrivals,
+}
 
 # Every option of every command.
 _OPTIONS = {
@@ -51,6 +62,23 @@ _OPTIONS = {
     "--as-of": {"help": f"the clock from which missing dates are derived, {_DATE_FORMAT}; now by default"},
     "--look-back": {"type": int, "metavar": "HOURS", "help": "how far a load without dates reaches; 24 by default"},
     "--sender": {"required": True, "type": resolve_name, "help": "module:function that sends one log request"},
+    "--profiles": {"type": resolve_name, "help": "module:function that asks for the profiles; needs --lister"},
+    "--lister": {"type": resolve_name, "help": "module:function that lists one zone's devices, in place of a register"},
+    "--metric": {"dest": "numbers", "action": "append", "help": "a numeric metric to load; the seven by default"},
+    "--text-metric": {"dest": "texts", "action": "append", "default": [], "help": "a metric to load as text"},
+    "--delivery": {"required": True, "help": "a name under which these rows are landed only once"},
+    "--rows": {"required": True, "help": "Parquet file or folder of log values"},
+    "--period": {**_PERIOD, "help": f"the overview's period, each end {_DATE_FORMAT} or '' for none"},
+    "--earlier": {**_PERIOD, "required": True, "help": f"each end {_DATE_FORMAT} or '' for none"},
+    "--later": {**_PERIOD, "required": True, "help": "the period to compare with the earlier one"},
+    "--within": {
+        "nargs": 3,
+        "action": "append",
+        "default": [],
+        "metavar": ("MEASURE", "LOW", "HIGH"),
+        "help": "bounds on a measure, such as: power_factor 0.9 1; repeat for several",
+    },
+    "--kind": {"required": True, "choices": _LIVE_TABLES, "help": "which stream writes the table"},
     "--connections": {"type": int, "default": 8, "help": "how many requests may be under way at a time"},
     "--dry-run": {"action": "store_true", "help": "count what would change, and change nothing"},
     "--zone": {"dest": "zones", "action": "append", "help": "an exact zone path; repeat for several"},
@@ -62,6 +90,9 @@ _OPTIONS = {
 }
 _STORE = ("--store", "--table", "--header-names")
 _RANGE = ("--from", "--to", "--as-of", "--look-back")
+_METRICS = ("--metric", "--text-metric")
+_SERVICE = ("--sender", "--profiles", "--lister", "--connections")
+_SHEET = ("--zone", "--period", "--within")
 _STREAM = ("--inbox", "--output", "--checkpoint", "--hourly")
 
 Command = Callable[[SparkSession, Namespace], StreamingQuery | None]
@@ -69,26 +100,18 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Bad dates are refused before Spark is started."""
+    """Run one command. Bad dates, bounds and metrics are refused before Spark is started."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {query.__doc__}")
         return
-    if args.command == "rebuild" and not (args.from_text and args.to_text):
-        parser.error("rebuild discards stored rows, and so needs both --from and --to")
-    if args.command == "query" and args.zones and "zones" not in signature(all_queries()[args.name]).parameters:
-        parser.error(f"{args.name} takes no zone selection; only the sheets and the dashboard do")
-    if "from_text" in args:
-        try:
-            as_of = parse_argument(args.as_of) if args.as_of else datetime.now().replace(microsecond=0)
-            look_back = LOOK_BACK if args.look_back is None else timedelta(hours=args.look_back)
-            args.call = resolve_call(as_of, args.from_text, args.to_text, look_back)
-        except ValueError as error:
-            parser.error(str(error))
-    if "checkpoint" in args:
-        args.run = Run(args.checkpoint, args.hourly)
+    try:
+        _check_combination(args)
+        _interpret(args)
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("duskline").setLevel(logging.INFO)
@@ -97,6 +120,48 @@ def main(argv: Sequence[str] | None = None) -> None:
         stream.awaitTermination()
 
 
+def _check_combination(args: Namespace) -> None:
+    if args.command == "rebuild" and not (args.from_text and args.to_text):
+        raise ValueError("rebuild discards stored rows, and so needs both --from and --to")
+    if args.command == "fetch" and bool(args.profiles) != bool(args.lister):
+        raise ValueError("To find its own devices, fetch needs both --profiles and --lister")
+    if args.command == "query":
+        accepted = signature(all_queries()[args.name]).parameters
+        if args.zones and "zones" not in accepted:
+            raise ValueError(f"{args.name} takes no zone selection")
+        if (args.period or args.within) and "filters" not in accepted:
+            raise ValueError(f"{args.name} takes no period or bounds")
+
+
+def _interpret(args: Namespace) -> None:
+    """Turn the typed options into the objects that the jobs take."""
+    if "from_text" in args:
+        as_of = parse_argument(args.as_of) if args.as_of else datetime.now().replace(microsecond=0)
+        look_back = LOOK_BACK if args.look_back is None else timedelta(hours=args.look_back)
+        args.call = resolve_call(as_of, args.from_text, args.to_text, look_back)
+    if "numbers" in args:
+        args.measures = choose_measures(args.numbers or METRICS, args.texts)
+    if "within" in args:
+        args.within = [_bounds(*typed) for typed in args.within]
+    if "period" in args:
+        args.filters = reduce(Filters.within, args.within, Filters(_period(*args.period)) if args.period else Filters())
+    if "earlier" in args:
+        args.earlier, args.later = _period(*args.earlier), _period(*args.later)
+    if "checkpoint" in args:
+        args.run = Run(args.checkpoint, args.hourly)
+
+
+def _period(start: str, end: str) -> TimeRange:
+    return TimeRange(parse_argument(start) if start else datetime.min, parse_argument(end) if end else datetime.max)
+
+
+def _bounds(measure: str, low: str, high: str) -> MeasureRange:
+    try:
+        return MeasureRange(measure, Decimal(low), Decimal(high))
+    except InvalidOperation as error:
+        raise ValueError(f"The bounds on {measure} must be numbers") from error
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="duskline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -131,6 +196,13 @@ def _stored_readings(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.read()
 
 
+def _present(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=False)
+
+
 @_command("create-store", "--data", *_STORE)
 def _create_store(spark: SparkSession, args: Namespace) -> None:
     """Start a new store, or a new table in a database, as a copy of the input table of readings."""
@@ -140,23 +212,34 @@ def _create_store(spark: SparkSession, args: Namespace) -> None:
         store.add_time_index()
 
 
-@_command("load", "--data", *_STORE, "--quarantine", *_RANGE, "--averages")
+@_command("land-log", "--rows", "--delivery", "--data")
+def _land_log(spark: SparkSession, args: Namespace) -> None:
+    """Add one delivery of log values to the input table, which is kept by event date. A retry adds nothing."""
+    rows = spark.read.schema(TABLE_SCHEMAS["log_values"]).parquet(args.rows)
+    LogArchive(spark, f"{args.data}/log_values.parquet").land(args.delivery, rows)
+
+
+@_command("load", "--data", *_STORE, "--quarantine", *_RANGE, *_METRICS, "--averages")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Merge device logs into a store: the last 24 whole hours, or a backfill if a date is given."""
     logs, devices = read_tables(spark, args.data, "log_values", "devices")
     store = _store(spark, args)
-    _log.info("%s", loads.run_load(logs, devices, store, Quarantine(spark, args.quarantine), args.call))
+    _log.info("%s", loads.run_load(logs, devices, store, Quarantine(spark, args.quarantine), args.call, args.measures))
     if args.averages:
         summaries.refresh_averages(summaries.averages_table(spark, args.averages), store, args.call.span)
 
 
-@_command("fetch", "--sender", "--connections", "--data", *_STORE, "--quarantine", *_RANGE)
+@_command("fetch", *_SERVICE, "--data", *_STORE, "--quarantine", *_RANGE, *_METRICS)
 def _fetch(spark: SparkSession, args: Namespace) -> None:
-    """Like 'load', but ask the log service for the logs of the registered streetlights."""
+    """Like 'load', but ask the service for the logs of the registered streetlights, or of those that it lists now."""
     transport = remote_transport(args.sender, args.connections)
-    devices = read_table(spark, args.data, "devices")
-    quarantine = Quarantine(spark, args.quarantine)
-    _log.info("%s", loads.fetch_and_load(transport, devices, _store(spark, args), quarantine, args.call))
+    into = _store(spark, args), Quarantine(spark, args.quarantine), args.call, args.measures
+    if args.lister:
+        listings = remote_listings(args.lister, args.call.as_of, args.connections)
+        service = loads.Service(remote_profiles(spark, args.profiles), listings, transport)
+        _log.info("%s", loads.discover_and_load(service, read_table(spark, args.data, "zones"), *into))
+    else:
+        _log.info("%s", loads.fetch_and_load(transport, read_table(spark, args.data, "devices"), *into))
 
 
 @_command("rebuild", "--data", *_STORE, "--quarantine", *_RANGE, "--dry-run")
@@ -170,6 +253,14 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
         _log.info("%s", loads.rebuild_range(logs, devices, store, Quarantine(spark, args.quarantine), span))
 
 
+@_command("follow-renames", "--data", "--store", "--quarantine")
+def _follow_renames(spark: SparkSession, args: Namespace) -> None:
+    """Move the history of renamed and relocated lamps in a Parquet store to their last listed zone and name."""
+    devices, listings = read_tables(spark, args.data, "devices", "device_listings")
+    run = f"{datetime.now():%Y%m%d%H%M%S}"
+    renames.follow_renames(ParquetStore(spark, args.store), devices, listings, Quarantine(spark, args.quarantine), run)
+
+
 @_command("compact-store", "--store", *_RANGE)
 def _compact_store(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that streams and imports leave in some days of a Parquet store."""
@@ -190,15 +281,22 @@ def _load_accounts(spark: SparkSession, args: Namespace) -> None:
     accounts.load_accounts(*inputs, args.output, Quarantine(spark, args.quarantine), args.call.span)
 
 
-@_command("load-csv", "--data", "--output", "--existing", *_RANGE)
+@_command("load-csv", "--data", "--output", "--prefix", "--existing", *_RANGE)
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Merge device logs into a CSV store: one segment per hour, or one for the whole of a backfill."""
     logs, devices = read_tables(spark, args.data, "log_values", "devices")
-    existing = folder_lines(spark, args.existing, is_segment(args.call.span)) if args.existing else None
-    built = csv_stores.run_csv_load(logs, devices, SegmentStore(spark, args.output), args.call, existing)
+    existing = folder_lines(spark, args.existing, is_segment(args.call.span, args.prefix)) if args.existing else None
+    built = csv_stores.run_csv_load(logs, devices, SegmentStore(spark, args.output, args.prefix), args.call, existing)
     _log.info("%d readings built", built)
 
 
+@_command("load-csv-in-place", "--data", "--files", "--prefix", *_RANGE)
+def _load_csv_in_place(spark: SparkSession, args: Namespace) -> None:
+    """Update directories of CSV segment files where they lie, each with its own lamps and one plain file per hour."""
+    logs, devices = read_tables(spark, args.data, "log_values", "devices")
+    csv_stores.load_in_place(logs, devices, args.files, args.call.span, args.prefix)
+
+
 @_command("import-segments", "--files", "--prefix", *_STORE, "--quarantine")
 def _import_segments(spark: SparkSession, args: Namespace) -> None:
     """Merge CSV segment files into a store, adding only what it lacks. Bad lines go to the quarantine."""
@@ -215,10 +313,17 @@ def _compact_segments(spark: SparkSession, args: Namespace) -> None:
     csv_stores.compact_segments(lines, args.output, args.prefix)
 
 
-@_command("workbook", *_STORE, "--output", "--zone")
+@_command("workbook", *_STORE, "--output", *_SHEET)
 def _workbook(spark: SparkSession, args: Namespace) -> None:
     """Write the tables of all sixteen report sheets from one state of the store."""
-    workbook.refresh_workbook(_stored_readings(spark, args), args.output, args.zones).show(truncate=False)
+    workbook.refresh_workbook(_stored_readings(spark, args), args.output, args.zones, args.filters).show(truncate=False)
+
+
+@_command("compare", *_STORE, "--earlier", "--later", "--within", "--zone", "--save")
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Compare the means of every lamp's gauges in two periods."""
+    readings = _stored_readings(spark, args)
+    _present(comparison.compare_periods(readings, args.earlier, args.later, *args.within, zones=args.zones), args)
 
 
 @_command("snapshot", *_STORE, "--output")
@@ -242,12 +347,12 @@ def _stream_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return ingest.stream_ingest(logs, devices, ParquetStore(spark, args.output), misfits, args.run)
 
 
-@_command("stream-segments", *_STREAM, "--data", "--quarantine")
+@_command("stream-segments", *_STREAM, "--data", "--prefix", "--quarantine")
 def _stream_segments(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep hourly CSV segments current from a stream of raw log replies."""
     responses = stream_table(spark, args.inbox, "log_responses")
     devices = read_table(spark, args.data, "devices")
-    store = SegmentStore(spark, args.output)
+    store = SegmentStore(spark, args.output, args.prefix)
     quarantine = Quarantine(spark, args.quarantine)
     return ingest.stream_hourly_segments(responses, devices, store, quarantine, args.run)
 
@@ -262,15 +367,14 @@ def _stream_dedup(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command("stream-averages", *_STREAM)
 def _stream_averages(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep hourly zone averages live from a stream of readings."""
-    table = summaries.averages_table(spark, args.output)
-    return live_tables.stream_zone_hourly_averages(stream_table(spark, args.inbox, "readings"), table, args.run)
+    table = live_tables.ZoneHourlyAverages(spark, args.output)
+    return table.follow(stream_table(spark, args.inbox, "readings"), args.run)
 
 
 @_command("stream-latest", *_STREAM)
 def _stream_latest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the latest value of every metric of every device live from a stream of log values."""
-    table = live_tables.latest_values_table(spark, args.output)
-    return live_tables.stream_latest_values(stream_table(spark, args.inbox, "log_values"), table, args.run)
+    return live_tables.LatestValues(spark, args.output).follow(stream_table(spark, args.inbox, "log_values"), args.run)
 
 
 @_command("stream-silence", *_STREAM, "--data")
@@ -284,15 +388,25 @@ def _stream_silence(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command("stream-arrivals", *_STREAM)
 def _stream_arrivals(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Count, hour by hour, the values of each metric that reach the server, and how late they are."""
-    return arrivals.stream_hourly_arrivals(stream_table(spark, args.inbox, "log_values"), args.output, args.run)
+    return arrivals.HourlyArrivals(spark, args.output).follow(stream_table(spark, args.inbox, "log_values"), args.run)
+
+
+@_command("read-live", "--kind", "--output", "--save")
+def _read_live(spark: SparkSession, args: Namespace) -> None:
+    """Give the current rows of the live table that a stream writes to --output."""
+    _present(_LIVE_TABLES[args.kind](spark, args.output).read(), args)
+
 
+@_command("compact-live", "--kind", "--output")
+def _compact_live(spark: SparkSession, args: Namespace) -> None:
+    """Fold the batches of a live table into one, which makes it quicker to read."""
+    _LIVE_TABLES[args.kind](spark, args.output).compact()
 
-@_command("query", "name", "--data", "--zone", "--save")
+
+@_command("query", "name", "--data", *_SHEET, "--save")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made report, audit or model over a folder of input tables."""
-    selection = {"zones": args.zones} if args.zones else {}
-    result = all_queries()[args.name](spark, args.data, **selection)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=False)
+    choices = {"zones": args.zones} if args.zones else {}
+    if args.period or args.within:
+        choices["filters"] = args.filters
+    _present(all_queries()[args.name](spark, args.data, **choices), args)

@@ -43,6 +43,17 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
+    def exists(self, name: str) -> bool:
+        """Whether the folder has this entry."""
+        return self._files.exists(self._hadoop_path(self.child(name)))
+
+    def move(self, name: str, new_path: str) -> None:
+        """Give an entry a new path, at which nothing may lie yet."""
+        target = self._hadoop_path(new_path)
+        self._files.mkdirs(target.getParent())
+        if not self.exists(name) or not self._files.rename(self._hadoop_path(self.child(name)), target):
+            raise OSError(f"Could not move {self.child(name)} to {new_path}")
+
     def check_replaceable(self) -> None:
         """Refuse to let a job overwrite a folder that holds anything but the output of an earlier job."""
         foreign = [name for name in self.names() if not _JOB_OUTPUT.fullmatch(name)]
@@ -77,13 +88,6 @@ class NewFolder(Folder):
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._files.mkdirs(self._root)
 
-    def move(self, name: str, new_path: str) -> None:
-        """Move something that was written here to the free path at which it is to be read."""
-        target = self._hadoop_path(new_path)
-        self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._hadoop_path(self.child(name)), target):
-            raise OSError(f"Could not move {self.child(name)} to {new_path}")
-
     def remove(self) -> None:
         """Remove the folder with everything that was written into it."""
         self._files.delete(self._root, True)

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from duskline.functions.times import DAY_SECONDS, HOUR_SECONDS, add_seconds, floor_day, floor_hour, parse_time
 
-# Segments are written with this prefix. Those of other tools can be read under their own.
+# The prefix of segments for which no other is chosen.
 PREFIX = "lamps"
 
 
-def segment_name(start: Column, end: Column) -> Column:
+def segment_name(start: Column, end: Column, prefix: str = PREFIX) -> Column:
     """The name of the segment for ``[start, end)``, both written ``yyyyMMddHHmmss``."""
     first, last = (F.translate(time.cast("string"), "-: ", "") for time in (start, end))
-    return F.concat(F.lit(f"{PREFIX}-"), first, F.lit("-"), last, F.lit(".csv"))
+    return F.concat(F.lit(f"{prefix}-"), first, F.lit("-"), last, F.lit(".csv"))
 
 
-def hourly_segment(time: Column) -> Column:
+def hourly_segment(time: Column, prefix: str = PREFIX) -> Column:
     """The name of the segment for the time's clock hour."""
-    return segment_name(floor_hour(time), add_seconds(floor_hour(time), HOUR_SECONDS))
+    return segment_name(floor_hour(time), add_seconds(floor_hour(time), HOUR_SECONDS), prefix)
 
 
 def daily_segment(time: Column) -> Column:
@@ -27,11 +27,16 @@ def daily_segment(time: Column) -> Column:
     return segment_name(floor_day(time), add_seconds(floor_day(time), DAY_SECONDS))
 
 
-def segment_range(column: str, prefix: str = PREFIX) -> tuple[Column, Column]:
-    """The start and end that a file name claims. Both are null unless it is exactly a segment's name."""
+def segment_pattern(prefix: str) -> str:
+    """The regular expression for a segment's name, with its two time stamps as groups."""
     if not re.fullmatch(r"[\w-]+", prefix):
         raise ValueError(f"A segment prefix consists of letters, digits, '_' and '-', unlike {prefix!r}")
-    name = rf"\A{prefix}-([0-9]{{14}})-([0-9]{{14}})\.csv\z"
+    return rf"{prefix}-([0-9]{{14}})-([0-9]{{14}})\.csv"
+
+
+def segment_range(column: str, prefix: str = PREFIX) -> tuple[Column, Column]:
+    """The start and end that a file name claims. Both are null unless it is exactly a segment's name."""
+    name = rf"\A{segment_pattern(prefix)}\z"
     start, end = (_parse_stamp(f"regexp_extract({column}, r'{name}', {group})") for group in (1, 2))
     return F.when(end.isNotNull(), start), F.when(start.isNotNull(), end)
 

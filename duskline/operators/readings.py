@@ -28,14 +28,20 @@ from duskline.schemas import (
 TIME_FIRST_KEY = KEY[::-1]
 
 
-def numeric_values(logs: DataFrame) -> DataFrame:
-    """The log rows that have both times and a numeric value, with that value as ``amount``."""
-    numeric = logs.where(all_filled(*TIME_COLUMNS) & is_numeric("raw_value"))
-    return numeric.withColumn("amount", F.col("raw_value").try_cast("double"))
+def numeric_values(logs: DataFrame, texts: Collection[str] = ()) -> DataFrame:
+    """The log rows that have both times and a numeric value, as ``amount``. The metrics ``texts`` need just a value."""
+    usable = is_numeric("raw_value")
+    if texts:
+        usable |= F.col("metric").isin(list(texts)) & all_filled("raw_value")
+    return logs.where(all_filled(*TIME_COLUMNS) & usable).withColumn("amount", F.col("raw_value").try_cast("double"))
 
 
 def usable_samples(
-    logs: DataFrame, devices: DataFrame, metrics: Collection[str] = METRICS, by: Sequence[str] = ()
+    logs: DataFrame,
+    devices: DataFrame,
+    metrics: Collection[str] = METRICS,
+    by: Sequence[str] = (),
+    texts: Collection[str] = (),
 ) -> DataFrame:
     """The ``numeric_values`` of the wanted metrics, each with its streetlight.
 
@@ -43,17 +49,22 @@ def usable_samples(
     only while Spark finds it small.
     """
     lamps = named_streetlights(devices).select("device_id", *by, *LAMP)
-    return join_lookup(numeric_values(filter_metrics(logs, metrics)), lamps, ["device_id"])
+    return join_lookup(numeric_values(filter_metrics(logs, metrics), texts), lamps, ["device_id"])
 
 
-def largest_amounts(metrics: Mapping[str, str]) -> list[Column]:
-    """One aggregate per metric, its largest ``amount``, in the column that ``metrics`` gives it."""
-    return [F.expr(f"max(amount) FILTER (WHERE metric = '{name}') AS {column}") for name, column in metrics.items()]
+def largest_amounts(metrics: Mapping[str, str], texts: Collection[str] = ()) -> list[Column]:
+    """One aggregate per metric, its largest ``amount`` or text, in the column that ``metrics`` gives it."""
+    return [
+        F.expr(f"max({'raw_value' if name in texts else 'amount'}) FILTER (WHERE metric = '{name}') AS {column}")
+        for name, column in metrics.items()
+    ]
 
 
-def pivot_metrics(samples: DataFrame, metrics: Mapping[str, str] = METRIC_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
+def pivot_metrics(
+    samples: DataFrame, metrics: Mapping[str, str] = METRIC_COLUMNS, by: Sequence[str] = (), texts: Collection[str] = ()
+) -> DataFrame:
     """One row per delivery, with the ``largest_amounts`` of its metrics."""
-    return samples.groupBy(*by, *KEY, "update_time").agg(*largest_amounts(metrics))
+    return samples.groupBy(*by, *KEY, "update_time").agg(*largest_amounts(metrics, texts))
 
 
 def first_deliveries(deliveries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -64,32 +75,48 @@ def first_deliveries(deliveries: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def build_readings(
-    logs: DataFrame, devices: DataFrame, metrics: Mapping[str, str] = METRIC_COLUMNS, by: Sequence[str] = ()
+    logs: DataFrame,
+    devices: DataFrame,
+    metrics: Mapping[str, str] = METRIC_COLUMNS,
+    by: Sequence[str] = (),
+    texts: Collection[str] = (),
 ) -> DataFrame:
-    """One unrounded reading per lamp and instant. Devices that share zone and name are one lamp."""
-    samples = usable_samples(logs, devices, metrics, by)
-    return first_deliveries(pivot_metrics(samples, metrics, by), by)
+    """One unrounded reading per lamp and instant. Devices that share zone and name are one lamp.
+
+    ``texts`` are those of the metrics whose values are kept as text.
+    """
+    samples = usable_samples(logs, devices, metrics, by, texts)
+    return first_deliveries(pivot_metrics(samples, metrics, by, texts), by)
+
+
+def combine_readings(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Readings that were built from parts of a lamp's devices, as if built from all those devices together."""
+    largest = [F.max(name).alias(name) for name in MEASURE_COLUMNS]
+    together = readings.repartition(*by, *KEY)
+    return first_deliveries(together.groupBy(*by, *KEY, "update_time").agg(*largest), by)
 
 
 def dedup_readings(readings: DataFrame, by: Sequence[str] = (), prefer: Sequence[str] = ()) -> DataFrame:
     """One whole row per ``by`` and key, chosen by its content so that row order never matters.
 
     The least values in the ``prefer`` columns win, then the earliest update time, then the smallest measures
-    in column order. A null update time or measure loses to any value.
+    in column order. A null update time or measure loses to any value. Measures may be numeric text, and stay so.
     """
     payload = ("update_time", *MEASURE_COLUMNS)
-    precedence = ", ".join([*prefer, *(f"{name} IS NULL, {name}" for name in payload)])
+    texts = [name for name, kind in readings.dtypes if name in payload and kind == "string"]
+    ranks = (f"{name} IS NULL, {f'double({name}) AS _{name}' if name in texts else name}" for name in payload)
+    precedence = ", ".join([*prefer, *ranks, *texts])
     winners = readings.groupBy(*TIME_FIRST_KEY, *by).agg(F.expr(f"min(struct({precedence})) AS winner"))
     return winners.select(*by, *KEY, *(f"winner.{name}" for name in payload))
 
 
-def merge_readings(existing: DataFrame, new: DataFrame) -> DataFrame:
-    """Both sets of readings with one row per key; an existing row beats a new one whole."""
+def merge_readings(existing: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Both sets of readings with one row per ``by`` and key; an existing row beats a new one whole."""
     sides = [
-        rows.select(*READING_COLUMNS, F.lit(is_new).alias("is_new"))
+        rows.select(*by, *READING_COLUMNS, F.lit(is_new).alias("is_new"))
         for rows, is_new in ((existing, False), (new, True))
     ]
-    return dedup_readings(union_batches(*sides), prefer=["is_new"])
+    return dedup_readings(union_batches(*sides), by, prefer=["is_new"])
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from duskline.functions.json_arrays import first_entry, json_objects
 from duskline.operators.columns import with_columns_once
 from duskline.operators.filters import filter_category, filter_time_range
 from duskline.operators.hierarchy import descendants
-from duskline.operators.joins import fan_out
-from duskline.operators.readings import build_readings
+from duskline.operators.joins import fan_out, join_lookup
+from duskline.operators.readings import build_readings, combine_readings
 from duskline.ranges import TimeRange
 from duskline.schemas import KEY, WORKING_READINGS
 from duskline.scratch import materialize, materialized
@@ -52,6 +52,22 @@ def account_lamps(profiles: DataFrame, zones: DataFrame, devices: DataFrame) ->
     return seen.select("account_id", "device_id", "zone_id", "levels_below")
 
 
+def visible_zones(profiles: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``zone_id`` at or below any account's root, once; and the accounts that have no usable root."""
+    roots = materialize(profile_root_zone(profiles, zones))
+    return descendants(zones, _loadable(roots)).select("zone_id").distinct(), roots.where(F.col("outcome") != "ok")
+
+
+def root_readings(logs: DataFrame, devices: DataFrame, below: DataFrame) -> DataFrame:
+    """The readings that each ``root_zone_id`` sees, given the ``descendants`` of the roots.
+
+    The log is reduced to readings per zone before it is multiplied by the roots above it. It cannot be reduced
+    for the whole fleet, since a root may see only one of two devices that share a zone path and name.
+    """
+    per_zone = build_readings(logs, devices, by=["zone_id"])
+    return combine_readings(join_lookup(per_zone, below, ["zone_id"]), ["root_zone_id"])
+
+
 def load_accounts(
     profiles: DataFrame,
     zones: DataFrame,
@@ -63,15 +79,14 @@ def load_accounts(
 ) -> None:
     """Replace the table at ``path`` with every account's readings of the half-open range.
 
-    Readings are built once per root zone and then copied to the accounts that share it. They are not built
-    once for the fleet, since an account may see only one of two devices that share a zone path and name.
+    The ``root_readings`` are copied to the accounts that share a root.
     """
     Folder(profiles.sparkSession, path).check_replaceable()
     with materialized(profile_root_zone(profiles, zones)) as roots:
         quarantine.report("accounts_without_root", span.label, roots.where(F.col("outcome") != "ok"))
         accounts = _loadable(roots)
-        visible = devices.join(descendants(zones, accounts), "zone_id")
-        with materialized(build_readings(filter_time_range(logs, span), visible, by=["root_zone_id"])) as readings:
+        readings = root_readings(filter_time_range(logs, span), devices, descendants(zones, accounts))
+        with materialized(readings) as readings:
             _write_account_readings(fan_out(readings, accounts, "root_zone_id", KEY), path)
 
 

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duskline.functions.segment_names import PREFIX, segment_range
+from duskline.functions.segment_names import PREFIX, hourly_segment, segment_range
 from duskline.operators.columns import with_columns_once
 from duskline.operators.filters import filter_time_range
+from duskline.operators.joins import join_lookup
 from duskline.operators.readings import build_readings, dedup_readings, merge_readings, union_batches
 from duskline.operators.timelines import cover_counts, flagged_runs
-from duskline.ranges import LoadCall
+from duskline.ranges import LoadCall, TimeRange
+from duskline.schemas import KEY, LAMP, STANDARD_HEADER
 from duskline.scratch import materialized
-from duskline.sources.csv_files import body_lines, read_readings_csv, read_segments
+from duskline.sources.csv_files import body_lines, folder_lines, is_segment, read_readings_csv, read_segments
+from duskline.stores.csv_format import csv_line
+from duskline.stores.named_files import write_named_files
 from duskline.stores.segments import SegmentStore, write_daily_stores
 
 
@@ -24,16 +28,38 @@ def run_csv_load(
     range; without usable logs, nothing is written.
     """
     with materialized(build_readings(filter_time_range(logs, call.span), devices)) as new:
-        count = new.count()
-        if count:
+        if not (count := new.count()):
+            return 0
+        with store.turn():
             existing = store.read_overlapping(call.span)
             if other_lines is not None:
-                existing = union_batches(existing, read_segments(other_lines, call.span))
+                existing = union_batches(existing, read_segments(other_lines, call.span, store.prefix))
             write = store.write_hourly if call.scheduled else store.write_range
             write(merge_readings(existing, new), call.span)
     return count
 
 
+def load_in_place(logs: DataFrame, devices: DataFrame, root: str, window: TimeRange, prefix: str = PREFIX) -> None:
+    """Bring every directory of segment files at or below ``root`` up to date for the half-open window.
+
+    A directory's lamps are those in its segments. If the log has readings of them, these are merged with its
+    overlapping segments, existing rows winning whole, and each hour that has rows is written as one plain file, as
+    other tools expect. All other files stay as they are. Directories and hours are written side by side.
+    """
+
+    def good_lines(span: TimeRange | None) -> DataFrame:
+        return read_readings_csv(folder_lines(logs.sparkSession, root, is_segment(span, prefix), decode_folders=False))
+
+    lamps = good_lines(None).select("folder", *LAMP).distinct()
+    with materialized(join_lookup(build_readings(filter_time_range(logs, window), devices), lamps, LAMP)) as new:
+        gaining = new.select("folder").distinct()
+        existing = join_lookup(good_lines(window).where(window.half_open()), gaining, ["folder"])
+        file_name = hourly_segment(F.col("event_time"), prefix).alias("file_name")
+        lines = merge_readings(existing, new, ["folder"]).select("folder", file_name, *KEY, csv_line().alias("text"))
+        with materialized(lines) as lines:
+            write_named_files(lines, root, KEY, f"{STANDARD_HEADER}\n")
+
+
 def compact_segments(lines: DataFrame, path: str, prefix: str = PREFIX) -> None:
     """Rewrite each folder's overlapping segments as daily ones with one row per key, below a new ``path``."""
     write_daily_stores(dedup_readings(read_segments(lines, prefix=prefix), by=["folder"]), path)

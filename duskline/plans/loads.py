@@ -1,21 +1,25 @@
 """Loads into a store of readings. All of them can be repeated: a second run changes nothing."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from duskline.functions.segment_names import PREFIX
 from duskline.functions.times import time_literal
 from duskline.operators.filters import filter_time_range, named_streetlights
 from duskline.operators.readings import build_readings, dedup_readings
 from duskline.operators.storage_types import cast_storage_types, split_misfits
+from duskline.plans.accounts import visible_zones
 from duskline.ranges import LoadCall, TimeRange
+from duskline.schemas import MEASURES, Measure
 from duskline.scratch import materialized
-from duskline.sources.csv_files import read_segments
+from duskline.sources.csv_files import is_segment, read_readings_csv
 from duskline.sources.log_service import Transport, fetch_log_values
-from duskline.sources.replies import failed_replies, latest_devices, read_log_entries, unreadable_listings
+from duskline.sources.replies import current_devices, failed_replies, latest_devices, read_log_entries, unreadable_listings
 from duskline.stores.quarantine import Quarantine
 
 
@@ -31,6 +35,9 @@ class Store(Protocol):
     def replace_range(self, readings: DataFrame, span: TimeRange) -> None:
         """Make the readings of the closed range the only ones stored in it."""
 
+    def widen(self, columns: Sequence[StructField]) -> None:
+        """Add those of the columns that the store lacks, null in all stored rows."""
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -40,22 +47,69 @@ class LoadCounts:
     misfits: int
 
 
-def run_load(logs: DataFrame, devices: DataFrame, store: Store, quarantine: Quarantine, call: LoadCall) -> LoadCounts:
+def run_load(
+    logs: DataFrame,
+    devices: DataFrame,
+    store: Store,
+    quarantine: Quarantine,
+    call: LoadCall,
+    measures: Sequence[Measure] = MEASURES,
+) -> LoadCounts:
     """Merge the logs of a scheduled load or a backfill into the store. Stored rows win whole.
 
-    ``call`` comes from ``resolve_call``, which has refused bad dates before anything is written.
+    ``call`` comes from ``resolve_call``, which has refused bad dates before anything is written. ``measures`` come
+    from ``choose_measures``; the store is widened by those that it lacks, whether or not they were logged.
     """
-    readings = build_readings(filter_time_range(logs, call.span), devices)
-    stamped = readings.withColumn("added_at", time_literal(call.as_of))
+    if further := [StructField(measure.column, measure.stored_type) for measure in measures if measure not in MEASURES]:
+        store.widen(further)
+    columns = {measure.metric: measure.column for measure in measures}
+    texts = [measure.metric for measure in measures if measure.stored_type == StringType()]
+    readings = build_readings(filter_time_range(logs, call.span), devices, columns, texts=texts)
+    left_out = {measure.column: F.lit(None).cast("double") for measure in MEASURES if measure not in measures}
+    stamped = readings.withColumns({**left_out, "added_at": time_literal(call.as_of)})
     return merge_into(store, stamped, quarantine, call.span.label, call.span)
 
 
 def fetch_and_load(
-    transport: Transport, devices: DataFrame, store: Store, quarantine: Quarantine, call: LoadCall
+    transport: Transport,
+    devices: DataFrame,
+    store: Store,
+    quarantine: Quarantine,
+    call: LoadCall,
+    measures: Sequence[Measure] = MEASURES,
 ) -> LoadCounts:
     """``run_load`` straight from the remote service. If any request fails, nothing is written."""
-    logs = fetch_log_values(named_streetlights(devices), call.span, transport)
-    return run_load(logs, devices, store, quarantine, call)
+    logs = fetch_log_values(named_streetlights(devices), call.span, transport, [measure.metric for measure in measures])
+    return run_load(logs, devices, store, quarantine, call, measures)
+
+
+@dataclass(frozen=True)
+class Service:
+    """The caller's ways to ask the server: for the accounts' profiles, the listings of some ``zone_id`` and logs."""
+
+    profiles: Callable[[], DataFrame]
+    listings: Callable[[DataFrame], DataFrame]
+    logs: Transport
+
+
+def discover_and_load(
+    service: Service,
+    zones: DataFrame,
+    store: Store,
+    quarantine: Quarantine,
+    call: LoadCall,
+    measures: Sequence[Measure] = MEASURES,
+) -> LoadCounts:
+    """``fetch_and_load`` without a register: the zones below all accounts' roots are listed anew, each once.
+
+    Accounts without a usable root and unreadable listings are reported, once the load has succeeded.
+    """
+    asked, rootless = visible_zones(service.profiles(), zones)
+    with materialized(service.listings(asked)) as listings, materialized(current_devices(listings)) as devices:
+        counts = fetch_and_load(service.logs, devices, store, quarantine, call, measures)
+        quarantine.report("accounts_without_root", call.span.label, rootless)
+        quarantine.report("unreadable_listings", call.span.label, unreadable_listings(listings))
+    return counts
 
 
 def rerun_as_scheduled(
@@ -92,7 +146,8 @@ def import_segments(
     lines: DataFrame, store: Store, quarantine: Quarantine, run: str = "segments", prefix: str = PREFIX
 ) -> LoadCounts:
     """Merge the readings of the CSV segments with this ``prefix`` into the store, one line for each key."""
-    return merge_into(store, dedup_readings(read_segments(lines, prefix=prefix)), quarantine, run)
+    as_written = read_readings_csv(lines.where(is_segment(prefix=prefix)), measure_type="string")
+    return merge_into(store, dedup_readings(as_written), quarantine, run)
 
 
 def merge_into(

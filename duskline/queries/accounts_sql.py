@@ -19,14 +19,16 @@ PROFILE_ROOT_ZONE = f"""
             FROM {sql.with_objects("profiles")}))
     LEFT JOIN zones ON zone_id = CASE WHEN digits THEN TRY_CAST(root_value AS BIGINT) END"""
 
-_ACCOUNT_DEVICES = f"""(
+ACCOUNT_ZONES = f"""(
     WITH RECURSIVE walk AS (
         SELECT account_id, root_zone_id, root_zone_id AS zone_id, 0 AS levels_below
         FROM ({PROFILE_ROOT_ZONE}) WHERE outcome = 'ok'
         UNION ALL
         SELECT account_id, root_zone_id, zones.zone_id, levels_below + 1
         FROM walk JOIN zones ON parent_id = walk.zone_id WHERE zones.zone_id <> root_zone_id)
-    FROM walk JOIN devices USING (zone_id))"""
+    FROM walk)"""
+
+_ACCOUNT_DEVICES = f"(FROM {ACCOUNT_ZONES} JOIN devices USING (zone_id))"
 
 ACCOUNT_LAMPS = f"""
     SELECT account_id, device_id, zone_id, levels_below FROM {_ACCOUNT_DEVICES} WHERE category = 'streetlight'"""

@@ -105,17 +105,26 @@ def _integer(field: str) -> str:
     return f"CASE WHEN json_type(item, '{field}') LIKE '%BIGINT' THEN TRY_CAST(item ->> '{field}' AS BIGINT) END"
 
 
-LISTED_DEVICES = f"""(
-    SELECT listing_id, fetched_at, position, {_integer("id")} AS device_id,
-        item ->> 'geoZoneNamesPath' AS zone_path, item ->> 'categoryStrId' AS category,
-        item ->> 'idOnController' AS id_on_controller, item ->> 'name' AS lamp_name
-    FROM (
-        SELECT listing_id, fetched_at, unnest(objects) AS item, generate_subscripts(objects, 1) AS position
-        FROM {with_objects("device_listings")}))"""
+def listed_devices(listings: str = "device_listings") -> str:
+    """The entries of the readable listings."""
+    return f"""(
+        SELECT listing_id, fetched_at, position, {_integer("id")} AS device_id,
+            item ->> 'geoZoneNamesPath' AS zone_path, item ->> 'categoryStrId' AS category,
+            item ->> 'idOnController' AS id_on_controller, item ->> 'name' AS lamp_name
+        FROM (
+            SELECT listing_id, fetched_at, unnest(objects) AS item, generate_subscripts(objects, 1) AS position
+            FROM {with_objects(listings)}))"""
+
+
+def last_listed_devices(listings: str = "device_listings") -> str:
+    """Each device's last entry."""
+    return f"""(
+        FROM {listed_devices(listings)} WHERE device_id IS NOT NULL QUALIFY row_number() OVER (
+            PARTITION BY device_id ORDER BY fetched_at DESC, listing_id DESC, position DESC) = 1)"""
+
 
-LAST_LISTED_DEVICES = f"""(
-    FROM {LISTED_DEVICES} WHERE device_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY fetched_at DESC, listing_id DESC, position DESC) = 1)"""
+LISTED_DEVICES = listed_devices()
+LAST_LISTED_DEVICES = last_listed_devices()
 
 LOG_ENTRIES = f"""(
     SELECT response_id, requested_at, {_integer("deviceId")} AS device_id,

@@ -4,16 +4,21 @@ from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from duskline.folders import Folder
+from duskline.functions.times import time_literal
 from duskline.operators import readings as reading_steps
-from duskline.plans import loads, sheets, summaries
+from duskline.plans import loads, renames, sheets, summaries
 from duskline.queries.workspace import CLOCK, JANUARY_BACKFILL, NEW_YEAR, SCHEDULED_LOAD, Workspace
 from duskline.ranges import LoadCall, TimeRange, resolve_call
+from duskline.schemas import METRICS, choose_measures
 from duskline.sources.csv_files import body_lines
 from duskline.sources.log_service import archive_transport
-from duskline.sources.tables import read_tables
+from duskline.sources.tables import read_table, read_tables
+from duskline.stores.log_archive import LogArchive
 from duskline.stores.parquet import ParquetStore
-from duskline.stores.partitioned import Change, DailyTable
+from duskline.stores.publishing import Publisher
 
 
 def build_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +81,12 @@ def load_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     logs, devices, readings = read_tables(spark, data_dir, "log_values", "devices", "readings")
     workspace = Workspace(spark)
     call = resolve_call(CLOCK, "2015/12/22 00:00:00", "2016/01/21 00:00:00")
-    path = workspace.parquet_store(readings).path
+    stopping = workspace.parquet_store(readings)
+    stopping.table.publisher = _StoppingPublisher(spark, stopping.table.folder)
     with suppress(_Stopped):
-        loads.run_load(logs, devices, _StoppingStore(spark, path), workspace.quarantine, call)
+        loads.run_load(logs, devices, stopping, workspace.quarantine, call)
 
-    restarted = ParquetStore(spark, path)
+    restarted = ParquetStore(spark, stopping.path)
     loads.run_load(logs, devices, restarted, workspace.quarantine, call)
     return restarted.read()
 
@@ -94,6 +100,51 @@ def load_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def load_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after a week's load that finds its own streetlights, from the accounts' profiles and fresh listings."""
+    profiles, zones, listings = read_tables(spark, data_dir, "profiles", "zones", "device_listings")
+    logs, readings = read_tables(spark, data_dir, "log_values", "readings")
+    service = loads.Service(
+        profiles=lambda: profiles,
+        listings=lambda asked: listings.join(asked, "zone_id", "left_semi"),
+        logs=archive_transport(logs),
+    )
+    workspace = Workspace(spark)
+    store = workspace.parquet_store(readings)
+    call = resolve_call(CLOCK, "2016/01/14 00:00:00", "2016/01/21 00:00:00")
+    loads.discover_and_load(service, zones, store, workspace.quarantine, call)
+    return store.read()
+
+
+def load_chosen_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after a backfill of twelve metrics, five of which become new columns."""
+    logs, devices, readings = read_tables(spark, data_dir, "log_values", "devices", "readings")
+    workspace = Workspace(spark)
+    store = workspace.parquet_store(readings)
+    measures = choose_measures([*METRICS, "RSSI", "CycleCount", "LuxLevel"], texts=["LampSwitch", "LampFailure"])
+    loads.run_load(logs, devices, store, workspace.quarantine, JANUARY_BACKFILL, measures)
+    return ParquetStore(spark, store.path).read()
+
+
+def land_log_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An archive of the raw log by event date after two deliveries, the second of which is landed twice."""
+    logs = read_table(spark, data_dir, "log_values")
+    early = (F.col("update_time") < time_literal(datetime(2016, 1, 15, 12))).eqNullSafe(True)
+    archive = LogArchive(spark, Workspace(spark).path("archive"))
+    for delivery, rows in (("first", early), ("second", ~early), ("second", ~early)):
+        archive.land(delivery, logs.where(rows))
+    return archive.read()
+
+
+def follow_lamp_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after the history of every renamed or relocated lamp has moved to its current zone and name."""
+    readings, devices, listings = read_tables(spark, data_dir, "readings", "devices", "device_listings")
+    workspace = Workspace(spark)
+    store = workspace.parquet_store(readings)
+    renames.follow_renames(store, devices, listings, workspace.quarantine)
+    return store.read()
+
+
 def load_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after loading the landed JSON: device listings and overlapping log replies."""
     listings, responses, readings = read_tables(spark, data_dir, "device_listings", "log_responses", "readings")
@@ -147,13 +198,9 @@ class _Stopped(Exception):
     """The planned stop of the restart drill."""
 
 
-class _StoppingTable(DailyTable):
-    """Stops at the worst moment: a day's old rows are gone and its new ones are not there yet."""
+class _StoppingPublisher(Publisher):
+    """Stops at the worst moment: one day has its new files, and the others do not."""
 
-    def _publish(self, change: Change) -> None:
-        self._write_empty(change.partitions[0])
+    def _move_in(self, staged: Folder, subfolder: str) -> None:
+        super()._move_in(staged, subfolder)
         raise _Stopped
-
-
-class _StoppingStore(ParquetStore):
-    table_type = _StoppingTable

@@ -1,6 +1,8 @@
 """What the queries in ``loads`` return, in DuckDB's SQL."""
 
 from duskline.queries import common_sql as sql
+from duskline.queries.accounts_sql import ACCOUNT_ZONES
+from duskline.schemas import METRICS
 
 BUILD_READINGS = f"FROM {sql.built()}"
 PIVOT_METRICS = f"FROM {sql.deliveries(sql.samples())}"
@@ -44,3 +46,48 @@ LOAD_HOURLY_SCHEDULE = f"""
         SELECT *, CAST(NULL AS TIMESTAMP) AS added_at FROM readings
         UNION ALL {_seen_at(12)} UNION ALL {_seen_at(13)} UNION ALL {_seen_at(18)})
     QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY added_at NULLS FIRST) = 1"""
+
+_CURRENT_LISTINGS = f"""(
+    SELECT * EXCLUDE (objects) FROM {sql.with_objects("device_listings")} SEMI JOIN {ACCOUNT_ZONES} USING (zone_id)
+    WHERE objects IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY zone_id ORDER BY fetched_at DESC, listing_id DESC) = 1)"""
+
+_DISCOVERED_SAMPLES = sql.samples(
+    "event_time >= '2016-01-14' AND event_time < '2016-01-21'", devices=sql.last_listed_devices(_CURRENT_LISTINGS)
+)
+
+LOAD_FROM_PROFILES = sql.store_with(sql.first_per_key(sql.deliveries(_DISCOVERED_SAMPLES)))
+
+LOAD_CHOSEN_METRICS = f"""
+    WITH chosen AS (
+        SELECT *, {sql.number("raw_value")} AS amount FROM log_values JOIN devices USING (device_id)
+        WHERE category = 'streetlight' AND zone_path IS NOT NULL AND lamp_name IS NOT NULL
+            AND {sql.JANUARY_BACKFILL} AND update_time IS NOT NULL
+            AND (metric IN {(*METRICS, "RSSI", "CycleCount", "LuxLevel")} AND amount IS NOT NULL
+                OR metric IN ('LampSwitch', 'LampFailure') AND raw_value IS NOT NULL)
+        QUALIFY update_time = min(update_time) OVER (PARTITION BY {sql.KEY})),
+    further AS (
+        SELECT {sql.KEY}, max(amount) FILTER (metric = 'RSSI') AS rssi,
+            max(amount) FILTER (metric = 'CycleCount') AS cycle_count,
+            max(amount) FILTER (metric = 'LuxLevel') AS lux_level,
+            max(raw_value) FILTER (metric = 'LampSwitch') AS lamp_switch,
+            max(raw_value) FILTER (metric = 'LampFailure') AS lamp_failure
+        FROM chosen GROUP BY ALL)
+    FROM readings UNION ALL BY NAME
+    FROM {sql.fitting(sql.deliveries("chosen"))} JOIN further USING ({sql.KEY}) ANTI JOIN readings USING ({sql.KEY})"""
+
+LAND_LOG_BY_DATE = "SELECT CAST(event_time AS DATE) AS event_date, * FROM log_values"
+
+FOLLOW_LAMP_RENAMES = f"""
+    WITH moves AS (
+        SELECT borne.zone_path, borne.lamp_name, listed.zone_path AS new_zone, listed.lamp_name AS new_name
+        FROM (FROM devices WHERE category = 'streetlight' QUALIFY count(*) OVER (PARTITION BY {sql.LAMP}) = 1) borne
+        JOIN {sql.LAST_LISTED_DEVICES} listed USING (device_id)
+        WHERE length(new_zone) <= 100 AND length(new_name) <= 45
+            AND (new_zone <> borne.zone_path OR new_name <> borne.lamp_name))
+    FROM (
+        SELECT coalesce(new_zone, zone_path) AS zone_path, coalesce(new_name, lamp_name) AS lamp_name,
+            event_time, update_time, {sql.MEASURE_LIST},
+            moves.zone_path AS former_zone_path, moves.lamp_name AS former_lamp_name
+        FROM readings LEFT JOIN moves USING ({sql.LAMP}))
+    QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY former_zone_path NULLS FIRST, former_lamp_name) = 1"""

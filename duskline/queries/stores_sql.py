@@ -45,3 +45,17 @@ SEGMENT_GAPS = f"""
 SQL_APPEND_AND_READ_RANGE = "FROM readings WHERE event_time BETWEEN '2016-01-10' AND '2016-01-20'"
 SNAPSHOT_READINGS = "FROM readings"
 EXPORT_SORTED_READINGS = f"SELECT row_number() OVER (ORDER BY {sql.KEY}) AS row_no, * FROM readings"
+
+LOAD_CSV_IN_PLACE = f"""
+    WITH lines AS (FROM {sql.SEGMENT_LINES}),
+    new AS (
+        FROM {sql.built(sql.LAST_24_HOURS)} JOIN (SELECT DISTINCT folder, {sql.LAMP} FROM lines) USING ({sql.LAMP})),
+    rivals AS (
+        SELECT 0 AS side, folder, {sql.READING} FROM lines SEMI JOIN new USING (folder)
+        WHERE segment_end > '2016-01-14 12:00:00' AND segment_start < '2016-01-15 12:00:00' AND {sql.LAST_24_HOURS}
+        UNION ALL SELECT 1, folder, {sql.READING} FROM new),
+    written AS (
+        SELECT folder, {sql.HOURLY_SEGMENT} AS segment, {sql.READING}
+        FROM {sql.first_per_key("rivals", f"folder, {sql.KEY}", "side, update_time")})
+    FROM written UNION ALL
+    FROM (SELECT folder, file_name AS segment, {sql.READING} FROM lines) ANTI JOIN written USING (folder, segment)"""

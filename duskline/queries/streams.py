@@ -4,12 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duskline.plans.summaries import averages_table
 from duskline.queries.workspace import Workspace
 from duskline.schemas import SAMPLE_KEY, TIME_COLUMNS
 from duskline.sources.tables import read_table, read_tables
 from duskline.stores.segments import SegmentStore
 from duskline.streaming import arrivals, dedup, ingest, live_tables
+from duskline.streaming.live import LiveTable
 from duskline.streaming.running import replay
 from duskline.streaming.silence import SilenceMonitor
 
@@ -48,20 +48,12 @@ def stream_dedup(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
 
 def stream_zone_hourly_averages(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The live table of hourly zone averages after all readings have streamed in."""
-    workspace = Workspace(spark)
-    table = averages_table(spark, workspace.path("averages"))
-    job = partial(live_tables.stream_zone_hourly_averages, table=table)
-    replay(read_table(spark, data_dir, "readings"), "update_time", batches, workspace.path("stream"), job)
-    return table.read()
+    return _after_streaming(live_tables.ZoneHourlyAverages, read_table(spark, data_dir, "readings"), batches)
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The live table of each device's latest value of every metric after the whole log has streamed in."""
-    workspace = Workspace(spark)
-    table = live_tables.latest_values_table(spark, workspace.path("latest"))
-    job = partial(live_tables.stream_latest_values, table=table)
-    replay(read_table(spark, data_dir, "log_values"), "update_time", batches, workspace.path("stream"), job)
-    return table.read()
+    return _after_streaming(live_tables.LatestValues, read_table(spark, data_dir, "log_values"), batches)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -75,9 +67,13 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str, batches: int = BAT
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """How many values of each metric reached the server in every finished hour, and how late."""
+    """How many values of each metric reached the server in every hour, and how late."""
     logs = read_table(spark, data_dir, "log_values").select("metric", *TIME_COLUMNS)
-    workspace = Workspace(spark)
-    path = workspace.path("arrivals")
-    replay(logs, "update_time", batches, workspace.path("stream"), partial(arrivals.stream_hourly_arrivals, path=path))
-    return spark.read.schema(arrivals.hourly_arrivals(logs).schema).parquet(path)
+    return _after_streaming(arrivals.HourlyArrivals, logs, batches)
+
+
+def _after_streaming(kind: type[LiveTable], rows: DataFrame, batches: int) -> DataFrame:
+    workspace = Workspace(rows.sparkSession)
+    table = kind(rows.sparkSession, workspace.path("live"))
+    replay(rows, "update_time", batches, workspace.path("stream"), table.follow)
+    return table.read()

@@ -33,5 +33,6 @@ STREAM_SILENCE_ALERTS = """
 STREAM_HOURLY_ARRIVALS = """
     SELECT metric, date_trunc('hour', update_time) AS hour_start, count(*) AS row_count,
         count(*) FILTER (update_time > event_time + INTERVAL 24 HOURS) AS late_count,
-        max(date_diff('second', event_time, update_time)) AS max_delay
-    FROM log_values WHERE hour_start + INTERVAL 2 HOURS <= (SELECT max(update_time) FROM log_values) GROUP BY ALL"""
+        max(date_diff('second', event_time, update_time)) AS max_delay,
+        hour_start + INTERVAL 2 HOURS <= (SELECT max(update_time) FROM log_values) AS is_final
+    FROM log_values WHERE update_time IS NOT NULL GROUP BY metric, hour_start"""

@@ -1,5 +1,7 @@
 """The data model: the seven measures, the key of a reading, and the types in which readings are kept."""
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -79,3 +81,20 @@ STORED_READINGS = StructType([*_LAMP_AND_TIMES, *(StructField(m.column, m.stored
 
 # Stored readings that also record the clock of the load that added them.
 STAMPED_READINGS = StructType([*STORED_READINGS, StructField("added_at", TimestampNTZType())])
+
+
+def choose_measures(numbers: Iterable[str] = METRICS, texts: Iterable[str] = ()) -> tuple[Measure, ...]:
+    """The measures for a choice of metrics. Any beyond the seven gets a column named like ``cycle_count``."""
+    standard = {measure.metric: measure for measure in MEASURES}
+
+    def further(metric: str, stored_type: DataType) -> Measure:
+        column = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", metric).lower()
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9]*", metric) or column in STAMPED_READINGS.names:
+            raise ValueError(f"The metric {metric!r} cannot have a column of its own")
+        return Measure(column, metric, stored_type)
+
+    chosen = [standard.get(metric) or further(metric, DoubleType()) for metric in numbers]
+    chosen += [further(metric, StringType()) for metric in texts]
+    if len({measure.column for measure in chosen}) != len(chosen) or not chosen:
+        raise ValueError("Choose at least one metric, and each only once")
+    return tuple(chosen)

@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself works in any session."""
+"""The Spark session of the command line. The library works in any classic session, but not over Spark Connect."""
 
 from collections.abc import Mapping
 

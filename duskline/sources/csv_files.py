@@ -5,7 +5,7 @@ and one of its later lines as ``line``. ``body_lines`` makes them from a table o
 ``folder_lines`` from files on storage.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +30,22 @@ def body_lines(files: DataFrame) -> DataFrame:
     return lines.where(F.col("number") > 0).select(*identity, "header", _without_return(F.col("text")).alias("line"))
 
 
-def folder_lines(spark: SparkSession, path: str, chosen: Column | str = "true") -> DataFrame:
-    """The lines of the files below the folder ``path``. A large file is split among tasks like any text file.
+def folder_lines(
+    spark: SparkSession,
+    path: str,
+    chosen: Column | str = "true",
+    entries: Sequence[str] = ("",),
+    decode_folders: bool = True,
+) -> DataFrame:
+    """The lines of the files below the folder ``path``, or below some of its ``entries``, with their ``file_identity``.
 
     ``chosen`` is a condition on ``folder`` and ``file_name``, such as ``is_segment``. Other files are not opened.
+    A large file is split among tasks like any text file.
     """
     text = (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        spark.read.text([f"{path}/{entry}" for entry in entries], lineSep="\n", recursiveFileLookup=True)
         .select(
-            *file_identity(spark, path),
+            *file_identity(spark, path, decode_folders),
             "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("offset"),
             _without_return(F.col("value")).alias("line"),

@@ -9,17 +9,19 @@ from duskline.folders import Folder
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def file_identity(spark: SparkSession, root: str) -> list[Column]:
+def file_identity(spark: SparkSession, root: str, decode_folders: bool = True) -> list[Column]:
     """``folder``, relative to ``root``, and ``file_name`` for a file scan. A filter on them prunes whole files.
 
     The parts of a segment that this library wrote, ``folder=<a>/segment=<b>/part-*``, count as the file ``a/b``.
+    Without ``decode_folders``, its folder keeps the name that it has on storage.
     """
     below_root = F.regexp_replace("_metadata.file_path", rf"\A[^/]*/+(?:[^/]+/){{{Folder(spark, root).depth}}}", "")
     path = F.regexp_replace(_unescaped(below_root), r"(\A|/)segment=([^/]+)/part-[^/]+\z", "$1$2")
     folder = F.regexp_replace(path, r"/?[^/]+\z", "")
     encoded_name = F.regexp_replace(folder, rf"\Afolder=({_EMPTY_PARTITION})?", "")
     written_name = F.when(folder.rlike(r"\Afolder=[^/]+\z"), F.try_url_decode(_unescaped(encoded_name)))
-    return [F.coalesce(written_name, folder).alias("folder"), F.substring_index(path, "/", -1).alias("file_name")]
+    folder = F.coalesce(written_name, folder) if decode_folders else folder
+    return [folder.alias("folder"), F.substring_index(path, "/", -1).alias("file_name")]
 
 
 def read_landed_replies(spark: SparkSession, path: str) -> DataFrame:

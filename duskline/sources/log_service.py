@@ -4,12 +4,12 @@ A *transport* turns a DataFrame of requests (``slice_start``, ``slice_end``, ``d
 the log rows that they return, each with its ``slice_end``. Logging in and talking HTTP are the caller's part.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duskline.functions.times import time_literal
@@ -20,12 +20,16 @@ from duskline.ranges import TimeRange
 from duskline.schemas import METRICS
 from duskline.scratch import materialize, scratch_folder
 from duskline.sources.replies import HTTP_OK, read_log_entries
+from duskline.sources.tables import TABLE_SCHEMAS
 
 Transport = Callable[[DataFrame], DataFrame]
 
 # Sends one request for (device ids, metrics, first second, last second) and gives its HTTP status and body.
 Send = Callable[[list[int], list[str], datetime, datetime], tuple[int, str | None]]
 
+# Asks for the devices of one zone and gives the reply's HTTP status and body.
+ListZone = Callable[[int], tuple[int, str | None]]
+
 _REQUEST_KEY = ("slice_end", "device_ids")
 _REPLY_SCHEMA = "slice_end timestamp_ntz, body string"
 _FETCHED_COLUMNS = ("slice_end", "device_id", "event_time", "update_time", "metric", "raw_value", "status")
@@ -88,6 +92,28 @@ def remote_transport(send: Send, connections: int = 8, requests_per_task: int =
     return transport
 
 
+def remote_profiles(spark: SparkSession, ask: Callable[[], Iterable[tuple[int, str]]]) -> Callable[[], DataFrame]:
+    """Call ``ask`` for the id and the profile body of each account that the caller can log in to."""
+    return lambda: spark.createDataFrame(list(ask()), TABLE_SCHEMAS["profiles"])
+
+
+def remote_listings(list_zone: ListZone, clock: datetime, connections: int = 8) -> Callable[[DataFrame], DataFrame]:
+    """Call ``list_zone`` for every ``zone_id`` from at most ``connections`` tasks. A reply other than 200 fails."""
+
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for zone_id in (zone_id for batch in batches for zone_id in batch["zone_id"].to_pylist()):
+            status, body = list_zone(zone_id)
+            if status != HTTP_OK:
+                raise OSError(f"The service answered {status} when asked for the devices of zone {zone_id}")
+            yield pa.record_batch({"zone_id": [zone_id], "body": pa.array([body], pa.string())})
+
+    def listings(zones: DataFrame) -> DataFrame:
+        replies = zones.repartition(connections, "zone_id").mapInArrow(ask_all, "zone_id bigint, body string")
+        return replies.withColumns({"listing_id": F.col("zone_id"), "fetched_at": time_literal(clock)})
+
+    return listings
+
+
 def archive_transport(logs: DataFrame) -> Transport:
     """Answer the requests from a copy of the server's log, all in one join on device and date."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from duskline.schemas import CSV_NAMES, KEY, LAMP
+from duskline.schemas import CSV_NAMES, KEY, LAMP, READING_COLUMNS
 
 # Left alone, Spark would trim names, escape quotes with a backslash and write times with a "T".
 _OPTIONS = {
@@ -35,6 +35,12 @@ def csv_writer(readings: DataFrame) -> DataFrameWriter:
     return readings.withColumnsRenamed(CSV_NAMES).write.format("csv").options(**_OPTIONS)
 
 
+def csv_line() -> Column:
+    """A reading as ``csv_writer`` would write it, with its line feed."""
+    options = {name: str(value) for name, value in _OPTIONS.items()}
+    return F.concat(F.to_csv(F.struct(*READING_COLUMNS), options), F.lit("\n"))
+
+
 def read_written_csv(spark: SparkSession, root: str, schema: StructType, paths: list[str]) -> DataFrame:
     """Read back ``paths`` at or below the folder that ``csv_writer`` saved to. Damage fails the read."""
     # Cells are read as text, because a cast parses times and decimals twice as fast as the CSV reader does.

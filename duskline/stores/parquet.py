@@ -1,21 +1,25 @@
 """The default home of the readings: Parquet with one folder per event date."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from duskline.folders import Folder
+from duskline.operators.joins import without_keys
 from duskline.operators.readings import TIME_FIRST_KEY
 from duskline.ranges import TimeRange
 from duskline.schemas import STAMPED_READINGS, STORED_READINGS
 from duskline.stores.partitioned import DailyTable
 
 _STAMPED = "_stamped"
+# One empty file per added column, named <place>-<name>-<type>, so that no stop can damage the list.
+_ADDED_COLUMNS = "_columns"
 
 
 class ParquetStore:
     """Stored readings that any Parquet reader can use. A load lists, reads and writes only its own days."""
 
-    table_type = DailyTable
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -33,6 +37,17 @@ class ParquetStore:
             table.folder.write_text(_STAMPED, "")
         self.table = table
 
+    def widen(self, columns: Iterable[StructField]) -> None:
+        """Add those of the columns that the store lacks. No file is rewritten, and earlier rows read as null there."""
+        for column in columns:
+            known = {field.name: field.dataType for field in self.table.schema}
+            if column.name not in known:
+                entry = f"{len(known):04}-{column.name}-{column.dataType.simpleString()}"
+                self.table.folder.write_text(f"{_ADDED_COLUMNS}/{entry}", "")
+                self.table.schema = StructType([*self.table.schema, column])
+            elif known[column.name] != column.dataType:
+                raise ValueError(f"The store already has {column.name} as {known[column.name].simpleString()}")
+
     def read(self, span: TimeRange | None = None) -> DataFrame:
         """The readings of the closed range, or all of them."""
         return self.table.read_range(span) if span else self.table.read()
@@ -44,13 +59,13 @@ class ParquetStore:
     def merge(self, readings: DataFrame, span: TimeRange | None = None) -> None:
         """Add the readings whose key is not stored; ``span`` is the range they lie in, where that is known.
 
-        A range is replaced, all or nothing, by its stored and new rows together; days that gain none are left
-        alone. Readings without a range may be strewn over the whole history, and are appended to their days.
+        All of them appear or none. They become further files of their days, so no stored row is written again.
         """
-        if span:
-            self.table.insert_absent(readings.to(self.table.schema), self.table.days(span))
-        else:
-            self.append(self.table.absent(readings))
+        with self.table.turn():
+            if span:
+                self.append(without_keys(readings, self.read(span), self.table.key))
+            else:
+                self.append(self.table.absent(readings))
 
     def replace_range(self, readings: DataFrame, span: TimeRange) -> None:
         """Make the readings of the closed range the only ones stored in it. Other rows stay."""
@@ -58,8 +73,11 @@ class ParquetStore:
 
     def compact(self, span: TimeRange) -> None:
         """Rewrite the days of the range, unchanged, in place of the many small files that appends leave."""
-        self.table.overwrite(self.table.read(self.table.days(span)))
+        with self.table.turn():
+            self.table.overwrite(self.table.read(self.table.days(span)))
 
     def _table(self, stamped: bool) -> DailyTable:
-        schema = STAMPED_READINGS if stamped else STORED_READINGS
-        return self.table_type(self.spark, self.path, schema, TIME_FIRST_KEY, "event_time")
+        entries = (entry.split("-") for entry in sorted(Folder(self.spark, self.path).names(_ADDED_COLUMNS)))
+        added = [StructField(name, DataType.fromDDL(kind)) for _, name, kind in entries]
+        schema = StructType([*(STAMPED_READINGS if stamped else STORED_READINGS), *added])
+        return DailyTable(self.spark, self.path, schema, TIME_FIRST_KEY, "event_time")

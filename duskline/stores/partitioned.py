@@ -1,51 +1,30 @@
-"""Changing a partitioned folder of files without ever losing a row.
+"""Tables in partitioned folders of files. Each change writes its rows once and is published all or nothing."""
 
-Appended rows are staged below ``_staged``, which readers ignore, and their files are then moved in.
-
-Replacing partitions takes more care. Spark's dynamic overwrite clears a partition before it moves the new files
-in, so a job that dies in between loses the partition. It is therefore done in three steps:
-
-1. Stage the complete new content of the touched partitions.
-2. Name the staged folder and those partitions in the file ``_pending``.
-3. Overwrite the partitions from the staged copy, and empty ``_pending``.
-
-A stop before step 2 changes nothing. After it, readers take the named partitions from the staged copy, and the
-next writer begins by repeating step 3. One writer at a time is assumed.
-"""
-
-import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from contextlib import AbstractContextManager
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duskline.folders import Folder, NewFolder
+from duskline.folders import Folder
+from duskline.functions.times import HOUR_SECONDS, epoch_seconds
 from duskline.operators.columns import no_rows
 from duskline.operators.joins import without_keys
 from duskline.ranges import TimeRange
-from duskline.scratch import written
-
-_PENDING = "_pending"
-_STAGED = "_staged"
-_DEVICE_BUCKETS = 8
-
+from duskline.scratch import materialized
+from duskline.stores.publishing import Publisher
 
-@dataclass(frozen=True)
-class Change:
-    """A staged folder and the partitions whose whole content it holds."""
-
-    staged: str
-    partitions: list[str]
-    maybe_empty: list[str]
+_RECEIPTS = "_receipts"
 
 
 class PartitionedTable:
     """A Parquet table with one row per ``key``, in folders ``<partition_column>=<partition_value>``.
 
     The partition must follow from the key. Its values pass through the application's memory as strings, so
-    they should be few: dates, hours or a fixed number of buckets.
+    they should be few: dates, hours or batches.
     """
 
     def __init__(
@@ -59,6 +38,7 @@ class PartitionedTable:
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.publisher = Publisher(spark, self.folder)
         self.schema = schema
         self.key = list(key)
         self.partition_column = partition_column
@@ -66,9 +46,8 @@ class PartitionedTable:
 
     def partitions(self) -> set[str]:
         """The partitions that exist."""
-        found = {name.partition("=")[2] for name in self._partition_folders(self.folder)}
-        pending = self._pending()
-        return found.union(pending.partitions) if pending else found
+        entries = (entry for _, entries in self.publisher.places() for entry in entries)
+        return set(map(self._partition_in, entries)) - {None}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which the rows belong."""
@@ -77,127 +56,90 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the other folders are not even listed."""
-        wanted = self.partitions() if partitions is None else self.partitions().intersection(partitions)
-        pending = self._pending()
-        if pending is None:
-            return self._read_published(wanted)
-        staged = self._read_staged(pending).where(self.partition_value.cast("string").isin(sorted(wanted)))
-        return self._read_published(wanted.difference(pending.partitions)).union(staged)
+        wanted, scans = self.partitions() if partitions is None else set(partitions), []
+        for folder, entries in self.publisher.places():
+            if chosen := sorted(entry for entry in entries if self._partition_in(entry) in wanted):
+                scans.append(self._scan(folder, chosen).select(*self.schema.names))
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, self.schema)
+
+    def turn(self) -> AbstractContextManager[None]:
+        """Enclose reading the table and a change that rests on it. That fails if another writer came between."""
+        return self.publisher.turn()
 
     def create(self, rows: DataFrame) -> None:
         """Write the table's first rows. Fails if its folder exists."""
-        self._write_partitions(rows, "errorifexists")
+        self._partition_writer(rows).save(self.folder.path)
 
-    def absent(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows whose key the table lacks. Unless told their ``partitions``, this reads the rows."""
-        if partitions is None:
-            partitions = self.partitions_of(rows)
-        return without_keys(rows, self.read(partitions), self.key)
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks. They are read once beforehand, to see where to look."""
+        return without_keys(rows, self.read(self.partitions_of(rows)), self.key)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, receipt: str | None = None) -> None:
         """Add rows that are ``absent`` as further files, so that the cost does not depend on what is stored.
 
-        A stop may leave only some of them added, and the next attempt then finds the others still absent.
-        Spark's own append would also publish whatever the tasks of an earlier, killed job had finished.
+        If a ``receipt`` is named, it is published with the rows, and no later append under that name does anything.
         """
-        self._finish_pending()
-        staging = NewFolder(self.spark, self.folder.child(_STAGED), "append")
-        try:
-            self._partition_writer(rows).mode("append").save(staging.path)
-            for partition in self._partition_folders(staging):
-                for name in staging.names(partition):
-                    staging.move(f"{partition}/{name}", self.folder.child(f"{partition}/{name}"))
-        finally:
-            staging.remove()
+        with self.turn():
+            if not (receipt and self.folder.exists(f"{_RECEIPTS}/{receipt}")):
+                self._change(rows, lambda _: (), receipt)
 
-    def insert_absent(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+    def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows that are ``absent`` by writing the partitions that gain one again, whole and in order."""
-        self._replace(self.absent(rows, partitions), lambda stored, _: stored)
+        with self.turn(), materialized(self.absent(rows).select(*self.schema.names)) as new:
+            self.overwrite(self.read(self.partitions_of(new)).union(new))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, each in place of any stored row with its key."""
-        self._replace(rows, lambda stored, new: without_keys(stored, new, self.key))
+        with self.turn(), materialized(rows.select(*self.schema.names)) as new:
+            self.overwrite(without_keys(self.read(self.partitions_of(new)), new, self.key).union(new))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the partitions in which they belong."""
-        self._replace(rows, lambda stored, _: stored.limit(0))
+    def overwrite(self, rows: DataFrame, also: Collection[str] = ()) -> None:
+        """Make the rows the whole content of the partitions in which they belong, and ``also`` of some others."""
+        with self.turn():
+            self._change(rows, lambda written: {*written, *also})
 
-    def _finish_pending(self) -> None:
-        """Complete the change of a writer that was stopped. Its staged folder is left to be inspected."""
-        if pending := self._pending():
-            self._publish(pending)
-
-    def _replace(
-        self, rows: DataFrame, keep: Callable[[DataFrame, DataFrame], DataFrame], also: Collection[str] = ()
+    def _change(
+        self, rows: DataFrame, to_replace: Callable[[set[str]], Collection[str]], receipt: str | None = None
     ) -> None:
-        """Make each touched partition hold the new rows, which are computed once, and what ``keep`` keeps."""
-        self._finish_pending()
-        staging = NewFolder(self.spark, self.folder.child(_STAGED), "change")
-        new = written(rows.select(*self.schema.names), staging.child("new"))
-        gaining, existing = self.partitions_of(new), self.partitions()
-        touched = gaining | existing.intersection(also)
-        if touched & existing:
-            keep(self.read(touched), new).select(*self.schema.names).write.parquet(staging.child("kept"))
-        if touched:
-            change = Change(staging.name, sorted(touched), sorted(touched - gaining))
-            self.folder.write_text(_PENDING, json.dumps(asdict(change)))
-            self._publish(change)
-        staging.remove()
-
-    def _publish(self, change: Change) -> None:
-        # A dynamic overwrite passes over partitions for which it has no rows.
-        for partition in change.maybe_empty:
-            self._write_empty(partition)
-        self._write_partitions(self._read_staged(change), "overwrite")
-        self.folder.write_text(_PENDING, "")
-
-    def _pending(self) -> Change | None:
+        staging = self.publisher.new_staging()
         try:
-            return Change(**json.loads(self.folder.read_text(_PENDING)))
-        except json.JSONDecodeError:
-            # Empty, or cut off by a stop; either way no partition is in the middle of being overwritten.
-            return None
-
-    def _read_staged(self, change: Change) -> DataFrame:
-        path = self.folder.child(f"{_STAGED}/{change.staged}")
-        return self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
-
-    def _read_published(self, partitions: Collection[str]) -> DataFrame:
-        if not partitions:
-            return no_rows(self.spark, self.schema)
-        return self._scan([self._partition_path(name) for name in sorted(partitions)]).select(*self.schema.names)
-
-    def _write_partitions(self, rows: DataFrame, mode: str) -> None:
-        self._partition_writer(rows).option("partitionOverwriteMode", "dynamic").mode(mode).save(self.folder.path)
+            self._partition_writer(rows).mode("append").save(staging.path)
+        except Exception:
+            staging.remove()
+            raise
+        if receipt:
+            staging.write_text(f"{_RECEIPTS}/{receipt}", "")
+        written = set(map(self._partition_in, staging.names())) - {None}
+        replaced = to_replace(written)
+        if written or replaced or receipt:
+            entries = [name for name in self.folder.names() if self._partition_in(name) in replaced]
+            self.publisher.publish(staging, entries)
+        else:
+            staging.remove()
 
     def _partition_writer(self, rows: DataFrame) -> DataFrameWriter:
         placed = rows.select(*self.schema.names).withColumn(self.partition_column, self.partition_value)
         return self._writer(self._arrange(placed)).partitionBy(self.partition_column)
 
-    def _write_empty(self, partition: str) -> None:
-        writer = self._writer(no_rows(self.spark, self.schema).drop(self.partition_column))
-        writer.mode("overwrite").save(self._partition_path(partition))
-
-    def _partition_folders(self, folder: Folder) -> list[str]:
-        return [name for name in folder.names() if name.startswith(f"{self.partition_column}=")]
-
-    def _partition_path(self, partition: str) -> str:
-        return self.folder.child(f"{self.partition_column}={partition}")
+    def _partition_in(self, entry: str) -> str | None:
+        """The partition that an entry of the folder holds, if any."""
+        column, _, value = entry.partition("=")
+        return value if column == self.partition_column else None
 
     def _arrange(self, placed: DataFrame) -> DataFrame:
         """Lay rows out for writing: a large partition is split among tasks, and each file is in key order."""
         balanced = placed.hint("rebalance", self.partition_column)
         return balanced.sortWithinPartitions(self.partition_column, *self.key)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _scan(self, folder: Folder, entries: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(folder.child, entries))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
 
 class DailyTable(PartitionedTable):
-    """A table with one partition, named ``date``, for each date of the key column ``time``."""
+    """A table with one partition, named ``day``, for each date of the key column ``time``."""
 
     def __init__(
         self,
@@ -206,9 +148,9 @@ class DailyTable(PartitionedTable):
         schema: StructType,
         key: Sequence[str],
         time: str,
-        date: str = "event_date",
+        day: str = "event_date",
     ):
-        super().__init__(spark, path, schema, key, date, F.col(time).cast("date"))
+        super().__init__(spark, path, schema, key, day, F.col(time).cast("date"))
         self.time = time
 
     def days(self, span: TimeRange) -> list[str]:
@@ -222,12 +164,19 @@ class DailyTable(PartitionedTable):
     def replace_range(self, rows: DataFrame, span: TimeRange) -> None:
         """Make those of the rows that lie in the closed range the only ones there. Other stored rows stay."""
         in_range = span.closed(self.time)
-        self._replace(rows.where(in_range), lambda stored, _: stored.where(~in_range), self.days(span))
+        with self.turn():
+            days = self.days(span)
+            self.overwrite(self.read(days).where(~in_range).union(rows.where(in_range).select(self.schema.names)), days)
 
+    def absent(self, rows: DataFrame, also_from: "DailyTable | None" = None) -> DataFrame:
+        """The rows whose key the table lacks, and another with the same key too, if one is given.
 
-class DeviceTable(PartitionedTable):
-    """A table whose devices are hashed into a fixed number of partitions, called ``bucket``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        bucket = F.pmod(F.xxhash64("device_id"), F.lit(_DEVICE_BUCKETS))
-        super().__init__(spark, path, schema, key, "bucket", bucket)
+        Only the rows' own days are opened, and only the stored keys of their own hours are shuffled.
+        """
+        hour = F.floor(epoch_seconds(F.col(self.time)) / HOUR_SECONDS).alias("_hour")
+        if not (hours := [number for (number,) in rows.select(hour).distinct().collect()]):
+            return rows.limit(0)
+        days = {str(date(1970, 1, 1) + timedelta(days=number // 24)) for number in hours}
+        keys = (table.read(days).select(*self.key, hour) for table in (self, also_from) if table)
+        stored = reduce(DataFrame.union, keys).where(f"_hour IN ({', '.join(map(str, hours))})")
+        return without_keys(rows, stored, self.key)

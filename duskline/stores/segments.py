@@ -1,18 +1,24 @@
 """The CSV store: standard files grouped into segments that are named for their time range.
 
 A segment is written as a folder, ``segment=lamps-<start>-<end>.csv``, so that many tasks can share a large
-one. Its files each have the header and, taken in name order, are sorted by key.
+one. Its files each have the header and, taken in name order, are sorted by key. Segments that are plain
+files, as other tools write them, belong to the store as well.
 """
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from duskline.functions.segment_names import daily_segment, hourly_segment, segment_name
+from duskline.folders import Folder
+from duskline.functions.segment_names import PREFIX, daily_segment, hourly_segment, segment_name, segment_pattern
 from duskline.functions.times import time_literal
 from duskline.operators.readings import TIME_FIRST_KEY
 from duskline.ranges import TimeRange
 from duskline.schemas import READING_COLUMNS, WORKING_READINGS
+from duskline.sources.csv_files import folder_lines, read_segments
 from duskline.stores.csv_format import csv_writer, read_written_csv, sort_readings
 from duskline.stores.partitioned import PartitionedTable
 
@@ -23,37 +29,49 @@ _FOLDER_ROWS = StructType([StructField("folder", StringType()), *_SEGMENT_ROWS])
 class SegmentStore(PartitionedTable):
     """Unrounded readings in CSV segments. A key is unique within a segment, but segments may overlap."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, prefix: str = PREFIX):
         super().__init__(spark, path, _SEGMENT_ROWS, TIME_FIRST_KEY, "segment", F.col("segment"))
+        self.prefix = prefix
+        self._name = re.compile(segment_pattern(prefix))
 
     def read_overlapping(self, window: TimeRange) -> DataFrame:
         """All rows of the segments whose named range overlaps the window."""
         opens, closes = window.label.split("-")
-        stamps = {name: name.removesuffix(".csv").split("-")[1:] for name in self.partitions()}
+        stamps = {name: self._name.fullmatch(name).groups() for name in self.partitions()}
         return self.read([name for name, (start, end) in stamps.items() if end > opens and start < closes])
 
     def write_hourly(self, readings: DataFrame, window: TimeRange) -> None:
         """Overwrite the segment of every hour of the half-open window in which there are readings."""
-        self.overwrite(in_hourly_segments(readings.where(window.half_open())))
+        self.overwrite(in_hourly_segments(readings.where(window.half_open()), self.prefix))
 
     def write_range(self, readings: DataFrame, span: TimeRange) -> None:
         """Overwrite the one segment named for the range with all the readings."""
-        name = segment_name(time_literal(span.start), time_literal(span.end))
+        name = segment_name(time_literal(span.start), time_literal(span.end), self.prefix)
         self.overwrite(readings.withColumn("segment", name))
 
     def _arrange(self, placed: DataFrame) -> DataFrame:
         return sort_readings(placed, "segment")
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return read_written_csv(self.spark, self.folder.path, self.schema, paths)
+    def _partition_in(self, entry: str) -> str | None:
+        name = entry.removeprefix("segment=")
+        return name if self._name.fullmatch(name) else None
+
+    def _scan(self, folder: Folder, entries: list[str]) -> DataFrame:
+        scans = []
+        if written := [folder.child(entry) for entry in entries if "=" in entry]:
+            scans.append(read_written_csv(self.spark, folder.path, self.schema, written))
+        if plain := [entry for entry in entries if "=" not in entry]:
+            good_lines = read_segments(folder_lines(self.spark, folder.path, entries=plain), prefix=self.prefix)
+            scans.append(good_lines.select(F.col("file_name").alias("segment"), *READING_COLUMNS))
+        return reduce(DataFrame.unionByName, scans)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return csv_writer(rows)
 
 
-def in_hourly_segments(readings: DataFrame) -> DataFrame:
+def in_hourly_segments(readings: DataFrame, prefix: str = PREFIX) -> DataFrame:
     """The readings with the ``segment`` of their clock hour."""
-    return readings.withColumn("segment", hourly_segment(F.col("event_time")))
+    return readings.withColumn("segment", hourly_segment(F.col("event_time"), prefix))
 
 
 def write_daily_stores(readings: DataFrame, path: str) -> None:

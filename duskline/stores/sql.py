@@ -5,7 +5,7 @@ table, and a single transaction in the database then deletes and inserts. A fail
 stored rows as they were.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from functools import cached_property
@@ -16,6 +16,7 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from duskline.functions.times import DAY_SECONDS
 from duskline.operators.columns import no_rows
@@ -62,6 +63,10 @@ class SqlStore:
         """Add the index by which ranges are found. After a bulk load is much quicker than before it."""
         self._transact(f"CREATE INDEX by_time_{uuid4().hex[:12]} ON {self.table} ({self._quoted('event_time')})")
 
+    def widen(self, columns: Sequence[StructField]) -> None:
+        """Refuse further columns: a database's tables are for its owner to alter."""
+        raise ValueError(f"Only a Parquet store can be widened by {', '.join(column.name for column in columns)}")
+
     def read(self, span: TimeRange | None = None, rows_per_query: int = 50_000) -> DataFrame:
         """The readings of the closed range, or all of them, fetched in parallel.
 

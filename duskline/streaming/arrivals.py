@@ -1,42 +1,39 @@
 """A running account of what reaches the server, which shows a feed drying up or falling behind as it happens."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from duskline.functions.times import HOUR_SECONDS, floor_hour, seconds_between, time_literal
+from duskline.functions.times import HOUR_SECONDS, floor_hour, seconds_between
 from duskline.operators.filters import all_filled
 from duskline.ranges import LOOK_BACK_SECONDS
-from duskline.streaming.running import Run
+from duskline.streaming.live import LiveTable
 
 
-def hourly_arrivals(logs: DataFrame, grace_seconds: int = HOUR_SECONDS) -> DataFrame:
+class HourlyArrivals(LiveTable):
     """Per metric and hour of arrival: the log rows, those older than the look-back, and the longest delay.
 
-    The watermark follows the server's clock, which no lamp can set wrong. On a stream, an hour is final and
-    forgotten once that clock is ``grace_seconds`` past its end.
+    Every row with an ``update_time`` is counted at once, even if it lands long after its hour. An hour ``is_final``
+    when the server's clock is a further hour past its end, so that no more rows are to be expected.
     """
-    arrival = F.col("update_time")
-    delay = seconds_between(F.col("event_time"), arrival)
-    # A watermark needs a zoned time after 1970. Any midnight will do as the origin, and this one precedes every row.
-    server_clock = F.timestamp_seconds(seconds_between(time_literal(datetime.min), arrival))
-    return (
-        logs.where(all_filled("update_time"))
-        .withColumn("server_clock", server_clock)
-        .withWatermark("server_clock", f"{grace_seconds} seconds")
-        .groupBy("metric", F.window("server_clock", "1 hour"))
-        .agg(
-            floor_hour(F.min(arrival)).alias("hour_start"),
-            F.count("*").alias("row_count"),
-            F.count_if(delay > LOOK_BACK_SECONDS).alias("late_count"),
-            F.max(delay).alias("max_delay"),
+
+    key = ("metric", "hour_start")
+    summary_schema = "metric string, hour_start timestamp_ntz, row_count bigint, late_count bigint, max_delay bigint"
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        delay = seconds_between(F.col("event_time"), F.col("update_time"))
+        return rows.where(all_filled("update_time")).select(
+            "metric",
+            floor_hour(F.col("update_time")).alias("hour_start"),
+            F.lit(1).alias("row_count"),
+            F.when(delay > LOOK_BACK_SECONDS, 1).otherwise(0).alias("late_count"),
+            delay.alias("max_delay"),
         )
-        .drop("window")
-    )
 
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        counts = [F.sum(name).alias(name) for name in ("row_count", "late_count")]
+        return summaries.groupBy(*self.key).agg(*counts, F.max("max_delay").alias("max_delay"))
 
-def stream_hourly_arrivals(logs: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Append each final row of ``hourly_arrivals`` to a Parquet table, exactly once."""
-    return run.start(logs.sparkSession, hourly_arrivals(logs).writeStream.format("parquet").option("path", path))
+    def read(self) -> DataFrame:
+        newest_hour = self.summaries.read().select(F.max("hour_start")).scalar()
+        is_final = seconds_between(F.col("hour_start"), newest_hour) >= 2 * HOUR_SECONDS
+        return super().read().withColumn("is_final", is_final)

@@ -44,7 +44,9 @@ def stream_dedup(logs: DataFrame, table: DailyTable, run: Run) -> StreamingQuery
 
     def append_batch(batch: DataFrame, _: int) -> None:
         first, last = batch.agg(F.min("update_time"), F.max("update_time")).first()
-        if first is not None:
+        if first is None:
+            return
+        with table.turn():
             passed_on = table.read_range(TimeRange(first, last))
             table.append(without_keys(distinct_samples(batch), passed_on, table.key))
 

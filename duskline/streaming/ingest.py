@@ -14,7 +14,7 @@ from duskline.schemas import WORKING_READINGS
 from duskline.scratch import materialized
 from duskline.sources.replies import failed_replies, read_log_entries
 from duskline.stores.parquet import ParquetStore
-from duskline.stores.partitioned import DailyTable, PartitionedTable
+from duskline.stores.partitioned import DailyTable
 from duskline.stores.quarantine import Quarantine
 from duskline.stores.segments import SegmentStore, in_hourly_segments
 from duskline.streaming.running import Run
@@ -23,28 +23,28 @@ _MISFITS = StructType([*WORKING_READINGS, StructField("misfit", StringType())])
 _REPLY_ORDER = ("requested_at", "response_id")
 
 
-def misfit_table(spark: SparkSession, path: str) -> PartitionedTable:
+def misfit_table(spark: SparkSession, path: str) -> DailyTable:
     """The readings that ``stream_ingest`` could not store, unrounded, with the column that did not fit."""
     return DailyTable(spark, path, _MISFITS, TIME_FIRST_KEY, "event_time")
 
 
 def stream_ingest(
-    logs: DataFrame, devices: DataFrame, store: ParquetStore, misfits: PartitionedTable, run: Run
+    logs: DataFrame, devices: DataFrame, store: ParquetStore, misfits: DailyTable, run: Run
 ) -> StreamingQuery:
     """Merge a stream of log rows into the store, with the result of one load over the whole log.
 
     Rows must arrive in order of ``update_time``, those of one time together. ``misfits`` is both the report
     and a memory: an instant whose first delivery did not fit stays out, whichever batch brings a later one.
-    Batches are appended, so a late row does not cost a rewrite of its day; see ``ParquetStore.compact``.
+    A batch is compared with the stored keys of its readings' hours and appended; see ``ParquetStore.compact``.
     """
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        days = store.table.partitions_of(batch)
-        unseen = misfits.absent(store.table.absent(build_readings(batch, devices), days), days)
-        with materialized(cast_storage_types(unseen)) as checked:
+        readings = cast_storage_types(build_readings(batch, devices))
+        with materialized(readings) as checked, store.table.turn(), misfits.turn():
             fitting, rejected = split_misfits(checked)
-            misfits.append(rejected)
-            store.append(fitting)
+            # An instant is in one of the two tables at most, so a stop between these steps does no harm.
+            misfits.append(misfits.absent(rejected, also_from=store.table))
+            store.append(store.table.absent(fitting, also_from=misfits))
 
     return run.for_each_batch(logs, merge_batch)
 
@@ -61,7 +61,8 @@ def stream_hourly_segments(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         quarantine.report("failed_replies", f"batch-{batch_id}", failed_replies(batch))
         deliveries = pivot_metrics(usable_samples(read_log_entries(batch), devices), by=_REPLY_ORDER)
-        with materialized(in_hourly_segments(dedup_readings(deliveries, prefer=_REPLY_ORDER))) as readings:
+        readings = in_hourly_segments(dedup_readings(deliveries, prefer=_REPLY_ORDER), store.prefix)
+        with materialized(readings) as readings:
             store.insert_absent(readings)
 
     return run.for_each_batch(responses, merge_batch)

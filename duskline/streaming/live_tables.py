@@ -1,45 +1,49 @@
-"""Streaming aggregates whose changed rows are upserted into tables. Input may come in any order."""
+"""Live aggregates of the readings and of the log. Input may come in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from duskline.functions.times import DAY_SECONDS, seconds_between
+from duskline.operators.averages import add_up, means_of_sums, partial_sums
+from duskline.operators.columns import no_rows
 from duskline.operators.filters import all_filled
-from duskline.plans.summaries import hourly_zone_averages
-from duskline.stores.partitioned import DeviceTable, PartitionedTable
-from duskline.streaming.running import Run
+from duskline.schemas import MEASURE_COLUMNS, STORED_READINGS
+from duskline.streaming.live import LiveTable
 
-_LATEST_VALUES = (
-    "device_id bigint, metric string, event_time timestamp_ntz, update_time timestamp_ntz, raw_value string"
-)
 
+class ZoneHourlyAverages(LiveTable):
+    """The record count and all seven means per zone and hour, from a stream of stored readings."""
 
-def stream_zone_hourly_averages(readings: DataFrame, table: PartitionedTable, run: Run) -> StreamingQuery:
-    """Keep an ``averages_table`` live. The sums of every zone and hour are kept, so no reading is too late."""
-    return run.for_each_batch(hourly_zone_averages(readings), lambda changed, _: table.upsert(changed))
+    key = ("zone_path", "hour_start")
+    summary_schema = "zone_path string, hour_start timestamp_ntz, record_count bigint, " + ", ".join(
+        f"steps_{name} double, count_{name} bigint" for name in MEASURE_COLUMNS
+    )
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return partial_sums(rows.to(STORED_READINGS), self.key)
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return add_up(summaries, self.key)
+
+    def read(self) -> DataFrame:
+        return means_of_sums(super().read(), no_rows(self.summaries.spark, STORED_READINGS))
 
 
-def latest_values(logs: DataFrame) -> DataFrame:
-    """The newest value of every metric of every device, from a table or a stream.
+class LatestValues(LiveTable):
+    """The newest value of every metric of every device, from a stream of log rows.
 
     A sample dated over a day after its arrival has a wrong clock, and would otherwise stay the newest for years.
     """
-    plausible = seconds_between(F.col("update_time"), F.col("event_time")) <= DAY_SECONDS
-    return (
-        logs.where(all_filled("metric", "raw_value") & plausible)
-        .groupBy("device_id", "metric")
-        .agg(F.max(F.struct("event_time", "update_time", "raw_value")).alias("newest"))
-        .select("device_id", "metric", "newest.*")
-    )
-
 
-def latest_values_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """A kept table of ``latest_values``."""
-    return DeviceTable(spark, path, StructType.fromDDL(_LATEST_VALUES), ["device_id", "metric"])
+    key = ("device_id", "metric")
+    summary_schema = (
+        "device_id bigint, metric string, event_time timestamp_ntz, update_time timestamp_ntz, raw_value string"
+    )
 
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        plausible = seconds_between(F.col("update_time"), F.col("event_time")) <= DAY_SECONDS
+        return rows.where(all_filled("metric", "raw_value") & plausible)
 
-def stream_latest_values(logs: DataFrame, table: PartitionedTable, run: Run) -> StreamingQuery:
-    """Keep a ``latest_values_table`` live. An older sample that arrives late replaces nothing."""
-    return run.for_each_batch(latest_values(logs), lambda changed, _: table.upsert(changed))
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("event_time", "update_time", "raw_value")).alias("newest")
+        return summaries.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")

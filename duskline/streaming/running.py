@@ -5,13 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from duskline.folders import NewFolder
 from duskline.functions.times import epoch_seconds
 
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 _MIN_ROWS_PER_FILE = 25_000
 
 
@@ -22,21 +20,11 @@ class Run:
     checkpoint: str
     hourly: bool = False
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the job, with settings for its state where the session has made none."""
-        trigger = {"processingTime": "1 hour"} if self.hourly else {"availableNow": True}
-        added = {name: value for name, value in _state_settings(spark).items() if not spark.conf.get(name, None)}
-        for name, value in added.items():
-            spark.conf.set(name, value)
-        try:
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            for name in added:
-                spark.conf.unset(name)
-
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand each batch's new or changed rows to ``handle``, which must be safe to repeat after a stop."""
-        return self.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle))
+        """Hand each batch's rows and id to ``handle``, which must be safe to repeat after a stop."""
+        trigger = {"processingTime": "1 hour"} if self.hourly else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).start()
 
 
 def replay(rows: DataFrame, order: str, batches: int, folder: str, job: Callable[..., StreamingQuery]) -> None:
@@ -60,14 +48,6 @@ def replay(rows: DataFrame, order: str, batches: int, folder: str, job: Callable
     place.remove()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State goes to disk, not to the heap. Its partitions are never merged, so one machine gets one per core."""
-    settings = {"spark.sql.streaming.stateStore.providerClass": _DISK_STATE_STORE}
-    if spark.sparkContext.master.startswith("local"):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
-
 def _write_batches(rows: DataFrame, time: str, batches: int, path: str) -> None:
     """Write one partition per ``batch``, each in enough files to keep all cores busy."""
     seconds = epoch_seconds(F.col(time))

@@ -9,12 +9,29 @@ from duskline.functions.times import DAY_SECONDS, epoch_seconds
 from duskline.operators.filters import filter_category, restrict_to_devices
 from duskline.operators.timelines import activity_spans, silences
 from duskline.scratch import materialized
-from duskline.stores.partitioned import DailyTable, DeviceTable
+from duskline.stores.partitioned import DailyTable
+from duskline.streaming.live import LiveTable
 from duskline.streaming.running import Run
 
 _HEARD = "device_id bigint, last_heard timestamp_ntz"
 _ALERTS = f"{_HEARD}, heard_again timestamp_ntz"
 
+# Every batch reads when all devices were last heard, so the parts of that table must not pile up.
+_BATCHES_BETWEEN_COMPACTIONS = 24
+
+
+class LastHeard(LiveTable):
+    """When each device was last heard, from its spans of activity."""
+
+    key = ("device_id",)
+    summary_schema = _HEARD
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return rows.select("device_id", F.col("last_seen").alias("last_heard"))
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("device_id").agg(F.max("last_heard").alias("last_heard"))
+
 
 class SilenceMonitor:
     """Two tables below ``path``: when each device was last ``heard``, and the ``alerts``.
@@ -26,38 +43,36 @@ class SilenceMonitor:
 
     def __init__(self, spark: SparkSession, path: str, limit_seconds: int = DAY_SECONDS):
         self.limit_seconds = limit_seconds
-        self.heard = DeviceTable(spark, f"{path}/heard", StructType.fromDDL(_HEARD), ["device_id"])
+        self.heard = LastHeard(spark, f"{path}/heard")
         self.alerts = DailyTable(
             spark, f"{path}/alerts", StructType.fromDDL(_ALERTS), ["device_id", "last_heard"], "last_heard"
         )
 
     def watch(self, logs: DataFrame, devices: DataFrame, run: Run) -> StreamingQuery:
         """Follow a stream of log rows that arrive in order of ``update_time``."""
-        return run.for_each_batch(logs, lambda batch, _: self.advance(batch, devices))
+        return run.for_each_batch(logs, lambda batch, batch_id: self.advance(batch, batch_id, devices))
 
-    def advance(self, logs: DataFrame, devices: DataFrame) -> None:
+    def advance(self, logs: DataFrame, batch_id: int, devices: DataFrame) -> None:
         """Take in the next log rows. Alerts are written before the state, so a repeat after a stop is safe."""
-        with materialized(self._pauses(logs)) as pauses:
-            ongoing = F.col("heard_again").isNull()
-            newly_overdue = self._overdue(pauses) & ~self._overdue(self.heard.read())
-            self.alerts.upsert(restrict_to_devices(pauses.where(~ongoing | newly_overdue), filter_category(devices)))
-            self.heard.overwrite(pauses.where(ongoing))
-
-    def _pauses(self, logs: DataFrame) -> DataFrame:
-        """The long pauses that these rows end, and the ongoing pause of every device heard so far."""
-        heard, last_heard = self.heard.read(), F.col("last_heard")
-        timed = logs.where(F.col("update_time").isNotNull())
-        new_spans = (
-            activity_spans(timed, ["device_id"], "update_time", self.limit_seconds)
-            .join(heard, "device_id", "left")
-            .where(last_heard.isNull() | (F.col("last_seen") > last_heard))
-            .select("device_id", "first_seen", "last_seen")
-        )
-        spans = new_spans.union(heard.select("device_id", last_heard, last_heard))
-        return silences(spans, ["device_id"], self.limit_seconds).toDF("device_id", "last_heard", "heard_again")
-
-    def _overdue(self, heard: DataFrame) -> Column:
-        """Whether ``last_heard`` is past the limit by the clock of ``heard``, which is its latest time."""
-        seconds = epoch_seconds(F.col("last_heard"))
-        clock = heard.agg(F.max(seconds)).first()[0]
-        return F.lit(False) if clock is None else seconds < clock - self.limit_seconds
+        with self.heard.summaries.turn():
+            heard, last_heard = self.heard.read(), F.col("last_heard")
+            with materialized(self._new_spans(logs, heard)) as new:
+                spans = new.union(heard.select("device_id", last_heard, last_heard))
+                pauses = silences(spans, ["device_id"], self.limit_seconds).toDF(*self.alerts.schema.names)
+                changed = pauses.where(F.col("heard_again").isNotNull() | self._newly_overdue(heard, new))
+                self.alerts.upsert(restrict_to_devices(changed, filter_category(devices)))
+                self.heard.add(new, batch_id)
+            if len(self.heard.summaries.partitions()) > _BATCHES_BETWEEN_COMPACTIONS:
+                self.heard.compact()
+
+    def _new_spans(self, logs: DataFrame, heard: DataFrame) -> DataFrame:
+        spans = activity_spans(logs.where("update_time IS NOT NULL"), ["device_id"], "update_time", self.limit_seconds)
+        unknown = spans.join(heard, "device_id", "left").where("last_heard IS NULL OR last_seen > last_heard")
+        return unknown.drop("last_heard")
+
+    def _newly_overdue(self, heard: DataFrame, new_spans: DataFrame) -> Column:
+        """Whether the limit after ``last_heard`` passes between the clocks before and after the new spans."""
+        deadline = epoch_seconds(F.col("last_heard")) + self.limit_seconds
+        before = heard.agg(F.max(epoch_seconds(F.col("last_heard")))).first()[0]
+        after = new_spans.agg(F.max(epoch_seconds(F.col("last_seen")))).first()[0]
+        return (deadline < after) & (F.lit(before is None) | (deadline >= before))

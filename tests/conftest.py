@@ -8,6 +8,12 @@ from duskline.session import build_session
 from duskline.stores.quarantine import Quarantine
 
 
+def _data_root() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail(
+        "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False
+    )
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
@@ -27,13 +33,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables of a fleet of about 160 devices."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(_data_root(), "sf0.01")
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
 def any_sample_dir(request) -> str:
     """Each of the sample fleets that is large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return os.path.join(_data_root(), request.param)
 
 
 @pytest.fixture

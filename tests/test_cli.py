@@ -30,13 +30,23 @@ def made_up_service():
     return send
 
 
+def made_up_listings():
+    """A service that lists one streetlight in each zone, under the zone's id."""
+    return lambda zone: (200, f'[{{"id":{zone},"geoZoneNamesPath":"Z","categoryStrId":"streetlight","name":"{zone}"}}]')
+
+
+def made_up_profiles():
+    return [(1, '[{"key":"geoZoneRootId","value":"20"}]'), (2, "[]")]
+
+
 SERVICE = made_up_service()
+LISTINGS = made_up_listings()
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command line in which ``@`` stands for a folder that also holds the input tables."""
-    write_tables(tmp_path, {"log_values": LOGS, "devices": [device(1, "01")]})
+    write_tables(tmp_path, {"log_values": LOGS, "devices": [device(1, "01")], "zones": [(10,), (20, 10), (30, 20)]})
     return lambda line: main([word.replace("@", str(tmp_path)) for word in shlex.split(line)])
 
 
@@ -54,6 +64,53 @@ def test_a_fetch_asks_the_named_sender_for_its_look_back(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/store"), "event_time") == [(at("00:00"),), (at("23:59:59"),)]
 
 
+def test_a_fetch_finds_lamps_that_no_register_has(spark, run, tmp_path):
+    service = f"--sender {__name__}:SERVICE --profiles {__name__}:made_up_profiles --lister {__name__}:LISTINGS"
+    run(f"fetch {service} --data @ --store @/store --quarantine @/bad --as-of '2024/01/03 00:30:00' --metric RSSI")
+    assert rows_of(ParquetStore(spark, f"{tmp_path}/store").read(), "lamp_name", "rssi") == [("20", 1), ("30", 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad/accounts_without_root"), "account_id") == [(2,)]
+
+
+def test_a_load_reads_the_landed_archive(spark, run, tmp_path):
+    frame(spark, "devices", [device(1, "01")]).write.parquet(f"{tmp_path}/lake/devices.parquet")
+    for _ in range(2):
+        run("land-log --rows @/log_values.parquet --delivery monday --data @/lake")
+    run("load --data @/lake --store @/store --quarantine @/bad --as-of '2024/01/01 11:30:00'")
+    assert spark.read.parquet(f"{tmp_path}/lake/log_values.parquet/event_date=2023-06-01").count() == 1
+    assert rows_of(spark.read.parquet(f"{tmp_path}/store"), "energy") == [(1,)]
+
+
+def test_reports_take_a_period_and_bounds(spark, run, tmp_path):
+    values = {"10:00": (0.5, 40), "11:00": (0.6, 55), "12:00": (0.95, 90)}
+    stored = [reading("01", time, power_factor=factor, metered_power=watts) for time, (factor, watts) in values.items()]
+    ParquetStore(spark, f"{tmp_path}/lake/readings.parquet").create(frame(spark, "readings", stored))
+    store, within = "--store @/lake/readings.parquet", "--within power_factor 0.5 0.6"
+    run(f"workbook {store} --output @/workbook --period '2024/01/01 11:00:00' '' {within}")
+    assert spark.read.parquet(f"{tmp_path}/workbook/all_averages").count() == 2 * 8
+    assert rows_of(spark.read.parquet(f"{tmp_path}/workbook/power_by_lamp"), "mean") == [(47.5,)]
+
+    run(f"query zone_overview --data @/lake --period '' '' {within} --save @/dashboard")
+    marks = spark.read.parquet(f"{tmp_path}/dashboard").where("item IN ('mean', 'metered_power')")
+    assert rows_of(marks, "amount") == [(40,), (47.5,), (55,), (90,)]
+
+    run(f"compare {store} --earlier '' '2024/01/01 10:00:00' --later '2024/01/01 11:00:00' '' {within} --save @/drift")
+    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/drift"), "measure", "mean_change"))["metered_power"] == 15
+
+
+@pytest.mark.parametrize(
+    "options",
+    [
+        "--within power_factor 1 0",
+        "--within power_factor low 1",
+        "--within energy 0 1",
+        "--period '2024/01/02 00:00:00' '2024/01/01 00:00:00'",
+    ],
+)
+def test_bad_periods_and_bounds_are_refused(run, options):
+    with pytest.raises(SystemExit, match="2"):
+        run(f"workbook --store @/store --output @/workbook {options}")
+
+
 def test_a_dry_run_counts_what_the_rebuild_then_does(spark, run, tmp_path, capsys):
     stored = [reading("01", "10:00", energy=9), reading("gone", "10:00"), reading("also gone", "10:00")]
     ParquetStore(spark, f"{tmp_path}/store").create(frame(spark, "readings", stored))

@@ -1,21 +1,28 @@
 """What every load promises: stored rows win, a second run changes nothing, and a stop loses nothing."""
 
+import json
 from datetime import timedelta
 from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from duskline.folders import Folder, NewFolder
-from duskline.plans.loads import LoadCounts, rebuild_range, run_load
+from duskline.plans.loads import LoadCounts, fetch_and_load, import_segments, rebuild_range, run_load
+from duskline.plans.renames import follow_renames
 from duskline.plans.summaries import averages_table, hourly_zone_averages, refresh_averages
 from duskline.queries.workspace import Workspace
 from duskline.ranges import TimeRange, resolve_call
+from duskline.schemas import STANDARD_HEADER, choose_measures
+from duskline.sources.csv_files import body_lines
+from duskline.sources.log_service import remote_transport
+from duskline.stores.log_archive import LogArchive
 from duskline.stores.parquet import ParquetStore
-from duskline.stores.partitioned import PartitionedTable
-from tests.rows import at, data_files, device, frame, log, reading, rows_of
+from duskline.stores.publishing import ConcurrentWriteError, Publisher
+from tests.rows import ZONE, at, data_files, device, frame, log, reading, rows_of
 
 BACKFILL = resolve_call(at("14:00"), "2024/01/01 10:00:00", "2024/01/01 12:00:00")
 DEVICES = [device(1, "01"), device(2, "east"), device(3, "gate", category="controller"), device(4, "east ")]
@@ -88,17 +95,19 @@ def test_a_rebuild_clears_its_closed_range_and_nothing_else(inputs, store, quara
     assert contents(store) == [AFTER[0], *BEFORE[2:]]
 
 
-def test_only_days_that_gain_a_reading_are_written(inputs, parquet_store, quarantine, tmp_path):
+def test_a_load_writes_only_what_it_adds(inputs, parquet_store, quarantine, tmp_path):
     at_first = data_files(tmp_path)
     assert run_load(*inputs, parquet_store, quarantine, resolve_call(at("2025-01-01"))) == LoadCounts(0, 0)
     assert data_files(tmp_path) == at_first
 
-    other_day = data_files(tmp_path / "store" / "event_date=2023-12-31")
+    stored = data_files(tmp_path / "store")
     run_load(*inputs, parquet_store, quarantine, BACKFILL)
     loaded = data_files(tmp_path / "store")
     run_load(*inputs, parquet_store, quarantine, BACKFILL)
     assert data_files(tmp_path / "store") == loaded
-    assert data_files(tmp_path / "store" / "event_date=2023-12-31") == other_day
+    assert stored.items() < loaded.items()
+    added = [str(tmp_path / "store" / name) for name in loaded.keys() - stored]
+    assert parquet_store.spark.read.parquet(*added).count() == len(AFTER) - len(BEFORE)
 
 
 def test_readings_without_a_range_are_appended_and_can_be_compacted(spark, parquet_store, tmp_path):
@@ -131,50 +140,138 @@ def test_jobs_without_a_clock_add_unstamped_rows_to_a_stamped_store(spark, input
     assert rows_of(store.read().groupBy("added_at").count()) == [(None, 6)]
 
 
-def stop_inside_the_pending_file(folder, name, text, write_text=Folder.write_text):
+def stop_inside_the_note(folder, name, text, write_text=Folder.write_text):
     write_text(folder, name, text[:-1])
-    raise Stop
+    if text:
+        raise Stop
 
 
-def stop_with_a_day_cleared(table, _rows, _mode):
-    table._write_empty("2024-01-01")
+def stop_before_moving_in(_publisher, _staged, _subfolder):
     raise Stop
 
 
-def stop_before_pending_is_emptied(folder, name, text, write_text=Folder.write_text):
-    if not text:
-        raise Stop
-    write_text(folder, name, text)
+def stop_after_moving_in_one(publisher, staged, subfolder, move_in=Publisher._move_in):
+    move_in(publisher, staged, subfolder)
+    raise Stop
 
 
 def stop_before_tidying_up(_folder):
     raise Stop
 
 
-@pytest.mark.parametrize(
-    ("owner", "step", "stop", "seen_meanwhile"),
+STOPS = pytest.mark.parametrize(
+    ("owner", "step", "stop", "committed"),
     [
-        (Folder, "write_text", stop_inside_the_pending_file, BEFORE),
-        (PartitionedTable, "_write_partitions", stop_with_a_day_cleared, AFTER),
-        (Folder, "write_text", stop_before_pending_is_emptied, AFTER),
-        (NewFolder, "remove", stop_before_tidying_up, AFTER),
+        (Folder, "write_text", stop_inside_the_note, False),
+        (Publisher, "_move_in", stop_before_moving_in, True),
+        (Publisher, "_move_in", stop_after_moving_in_one, True),
+        (NewFolder, "remove", stop_before_tidying_up, True),
     ],
 )
-def test_a_stopped_load_is_all_or_nothing(spark, inputs, parquet_store, quarantine, owner, step, stop, seen_meanwhile):
+
+
+@STOPS
+def test_a_stopped_load_is_all_or_nothing(spark, inputs, parquet_store, quarantine, owner, step, stop, committed):
     with patch.object(owner, step, stop), pytest.raises(Stop):
         run_load(*inputs, parquet_store, quarantine, BACKFILL)
     restarted = ParquetStore(spark, parquet_store.path)
-    assert contents(restarted) == seen_meanwhile
+    assert contents(restarted) == (AFTER if committed else BEFORE)
     run_load(*inputs, restarted, quarantine, BACKFILL)
     assert rows_of(spark.read.parquet(parquet_store.path), "lamp_name", "event_time", "current_amps") == AFTER
 
 
-def test_an_append_first_completes_a_stopped_load(spark, inputs, parquet_store, quarantine):
-    with patch.object(PartitionedTable, "_write_partitions", stop_with_a_day_cleared), pytest.raises(Stop):
-        run_load(*inputs, parquet_store, quarantine, BACKFILL)
-    parquet_store.merge(frame(spark, "readings", [reading("01", "10:00"), reading("west", "11:00")]))
+@STOPS
+def test_a_stopped_replacement_is_all_or_nothing(spark, parquet_store, owner, step, stop, committed):
+    new = frame(spark, "readings", [reading("new", "2023-12-30"), reading("new", "11:00")])
+    with patch.object(owner, step, stop), pytest.raises(Stop):
+        parquet_store.replace_range(new, TimeRange(at("2023-12-30"), at("11:00")))
+    expected = [BEFORE[-1], *rows_of(new, "lamp_name", "event_time", "current_amps")] if committed else BEFORE
+    assert contents(ParquetStore(spark, parquet_store.path)) == expected
+
+    ParquetStore(spark, parquet_store.path).merge(frame(spark, "readings", [reading("west", "11:00")]))
     stored = rows_of(spark.read.parquet(parquet_store.path), "lamp_name", "event_time", "current_amps")
-    assert stored == [*AFTER, ("west", at("11:00"), None)]
+    assert stored == [*expected, ("west", at("11:00"), None)]
+
+
+def test_of_two_overlapping_writers_the_second_to_finish_is_refused(spark, inputs, parquet_store, quarantine):
+    with parquet_store.table.turn():
+        run_load(*inputs, ParquetStore(spark, parquet_store.path), quarantine, BACKFILL)
+        with pytest.raises(ConcurrentWriteError):
+            parquet_store.replace_range(frame(spark, "readings", []), BACKFILL.span)
+    assert contents(parquet_store) == AFTER
+    parquet_store.compact(BACKFILL.span)
+    assert contents(parquet_store) == AFTER
+
+
+def test_a_failed_request_leaves_the_store_untouched(inputs, parquet_store, quarantine, tmp_path):
+    # A made-up service that answers for the later day and fails for the earlier one.
+    def send(device_ids, metrics, first, last):
+        entry = {"deviceId": 1, "eventTime": str(last), "updateTime": str(last), "name": "Energy", "value": 1}
+        return 200 if last.day == 2 else 503, json.dumps([entry])
+
+    before, call = data_files(tmp_path), resolve_call(at("14:00"), "2024/01/01 00:00:00", "2024/01/03 00:00:00")
+    with pytest.raises((PySparkException, Py4JJavaError), match="503"):
+        fetch_and_load(remote_transport(send), inputs[1], parquet_store, quarantine, call)
+    assert data_files(tmp_path) == before
+
+
+def test_an_import_rounds_the_written_digits_of_the_numerically_least_line(spark, quarantine, tmp_path):
+    lines = [f"Z,01,2024-01-01 10:00:00,,,,,{amps},,," for amps in ("02", "1.00499999999999999999")]
+    file = (1, "", "lamps-20240101100000-20240101110000.csv", "\n".join([STANDARD_HEADER, *lines]))
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    import_segments(body_lines(frame(spark, "segment_files", [file])), store, quarantine)
+    assert rows_of(store.read(), "current_amps") == [(Decimal("1.00"),)]
+
+
+def test_chosen_metrics_widen_the_store_for_whoever_opens_it(spark, inputs, parquet_store, quarantine):
+    further = [log(1, "10:00", "10:01", "LampSwitch", "on"), log(2, "11:00", "11:05", "LampSwitch", "off")]
+    logs = frame(spark, "log_values", LOGS + further)
+    measures = choose_measures(["Current", "NeverLogged"], texts=["LampSwitch"])
+    run_load(logs, inputs[1], parquet_store, quarantine, BACKFILL, measures)
+    run_load(logs, inputs[1], ParquetStore(spark, parquet_store.path), quarantine, BACKFILL)
+    stored = ParquetStore(spark, parquet_store.path).read(TimeRange(at("10:00"), at("11:00")))
+    assert rows_of(stored, "lamp_name", "current_amps", "never_logged", "lamp_switch") == [
+        ("01", None, None, "on"),
+        ("east", Decimal("0.4"), None, None),
+        ("east ", Decimal("0.5"), None, None),
+    ]
+
+
+@pytest.mark.parametrize("metrics", [[], ["RSSI", "Rssi"], ["EventTime"], ["energy"], ["it's"]])
+def test_metrics_without_a_column_of_their_own_are_refused(metrics):
+    with pytest.raises(ValueError):
+        choose_measures(metrics)
+
+
+@STOPS
+def test_a_stopped_delivery_is_landed_once_by_its_retry(spark, tmp_path, owner, step, stop, committed):
+    logs = frame(spark, "log_values", [*LOGS, log(1, None, None, "Energy", ""), log(1, "2037-01-01", None, "x", None)])
+    archive = LogArchive(spark, str(tmp_path))
+    archive.land("first", logs)
+    with patch.object(owner, step, stop), pytest.raises(Stop):
+        archive.land("second", logs)
+    archive.land("second", logs)
+    assert rows_of(archive.read().drop("event_date")) == rows_of(logs.union(logs))
+    assert {path.split("/")[-2] for path in archive.read(BACKFILL.span).inputFiles()} == {"event_date=2024-01-01"}
+
+
+def test_renamed_lamps_swap_once_and_lose_clashes_to_unmoved_rows(spark, quarantine, tmp_path):
+    names = {"a": "b", "b": "a", "c": "fixed", "fixed": "fixed", "long": "n" * 46, "shared": "elsewhere"}
+    devices = frame(spark, "devices", [*(device(*entry) for entry in enumerate(names)), device(9, "shared")])
+    listed = [{"id": number, "geoZoneNamesPath": ZONE, "name": name} for number, name in enumerate(names.values())]
+    listings = frame(spark, "device_listings", [(1, 1, at("09:00"), json.dumps(listed))])
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    stored = [reading("fixed", "2020-01-01"), *(reading(name, "10:00") for name in names)]
+    store.create(frame(spark, "readings", stored))
+    untouched = data_files(tmp_path / "store" / "event_date=2020-01-01")
+    for run in ("first", "second"):
+        follow_renames(store, devices, listings, quarantine, run)
+        former = dict(rows_of(store.read(), "lamp_name", "former_lamp_name"))
+        assert former == {"a": "b", "b": "a", "fixed": None, "long": None, "shared": None}
+    assert data_files(tmp_path / "store" / "event_date=2020-01-01") == untouched
+    assert rows_of(quarantine.read("displaced_readings"), "former_lamp_name") == [("c",)]
+    reported = rows_of(quarantine.read("unfollowed_lamps", "first"), "lamp_name", "problem")
+    assert reported == [("long", "unstorable"), ("shared", "shared")]
 
 
 def test_a_failed_insert_takes_its_delete_back(inputs, sql_store, quarantine):

@@ -1,24 +1,27 @@
 """The files that jobs leave: CSV segments, extracts, account tables and the workbook."""
 
 import csv
+from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from duskline.plans import accounts, workbook
-from duskline.plans.csv_stores import compact_segments, run_csv_load
+from duskline.operators.filters import MeasureRange
+from duskline.plans import accounts, sheets, workbook
+from duskline.plans.csv_stores import compact_segments, load_in_place, run_csv_load
 from duskline.queries.workspace import SCHEDULED_LOAD
-from duskline.ranges import resolve_call
+from duskline.ranges import TimeRange, resolve_call
 from duskline.schemas import STANDARD_HEADER
 from duskline.sources.csv_files import body_lines, folder_lines
 from duskline.sources.tables import read_table, read_tables
 from duskline.stores import extracts
 from duskline.stores.segments import SegmentStore, read_daily_stores
 from tests.comparing import assert_same_table
-from tests.rows import at, data_files, device, frame, log, reading, rows_of
+from tests.rows import ZONE, at, data_files, device, frame, log, reading, rows_of
 
 
 def csv_records(folder: Path) -> list[list[str]]:
@@ -48,6 +51,37 @@ def test_a_scheduled_csv_load_overwrites_its_hours_and_leaves_others(spark, tmp_
     ]
 
 
+def test_a_plain_segment_in_the_stores_own_folder_wins_and_is_superseded(spark, tmp_path):
+    plain = tmp_path / "city-east-20240101100000-20240101110000.csv"
+    plain.write_text(f"{STANDARD_HEADER}\n{ZONE},01,2024-01-01 10:00:00,,,,7,,,,\n")
+    logs = frame(spark, "log_values", [log(1, time, "11:05", "Energy", "1") for time in ("10:00", "10:30")])
+    store = SegmentStore(spark, str(tmp_path), prefix="city-east")
+    for _ in range(2):
+        run_csv_load(logs, frame(spark, "devices", [device(1, "01")]), store, resolve_call(at("12:34")))
+        assert rows_of(store.read(), "segment", "energy") == [(plain.name, 1), (plain.name, 7)]
+
+
+def test_directories_are_updated_in_place_with_their_own_lamps_only(spark, tmp_path):
+    ten, eleven = (f"lamps-20240101{hour}0000-20240101{hour + 1}0000.csv" for hour in (10, 11))
+    texts = {
+        f"a b/{ten}": f"{STANDARD_HEADER}\n{ZONE},01,2024-01-01 10:30:00,,,,7,,,,\n",
+        "a b/notes.txt": "to be kept",
+        f"silent/{ten}": f"{STANDARD_HEADER}\r\n{ZONE},03,2024-01-01 11:00:00,,,,7,,,,\r\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    logs = [log(lamp, time, "11:05", "Energy", "1") for lamp in (1, 2) for time in ("10:00", "10:30", "11:00")]
+    inputs = frame(spark, "log_values", logs), frame(spark, "devices", [device(1, "01"), device(2, "02")])
+
+    new = f"{STANDARD_HEADER}\n{ZONE},01,2024-01-01 {{}}:00:00,2024-01-01 11:05:00,,,1.0,,,,\n"
+    texts[f"a b/{ten}"] = f"{new.format(10)}{ZONE},01,2024-01-01 10:30:00,,,,7.0,,,,\n"
+    texts[f"a b/{eleven}"] = new.format(11)
+    for _ in range(2):
+        load_in_place(*inputs, str(tmp_path), resolve_call(at("12:34")).span)
+        assert {str(path.relative_to(tmp_path)): path.read_bytes().decode() for path in tmp_path.glob("*/*")} == texts
+
+
 def test_a_backfill_segment_is_sorted_across_its_files(spread_out, sample_dir, tmp_path):
     call = resolve_call(at("12:00"), "2016/01/01 00:00:00", "2016/01/20 00:00:00")
     logs, devices = read_tables(spread_out, sample_dir, "log_values", "devices")
@@ -126,3 +160,16 @@ def test_a_refresh_writes_each_sheet_for_the_chosen_zones(spark, sample_dir, tmp
         assert_same_table(sheet(readings, zones), table)
         assert table["zone_path"].unique().to_pylist() == zones
         assert counts[sheet.__name__] == table.num_rows
+
+
+def test_a_refresh_takes_other_filters_and_ranks_the_lit_lamps_once(spark, tmp_path):
+    times = {"10:00": 0.5, "10:20": 5, "10:40": 6}
+    rows = [reading("01", time, current_amps=amps, temperature=30) for time, amps in times.items()]
+    large = MeasureRange("current_amps", Decimal(3), Decimal(9))
+    filters = sheets.Filters(TimeRange(at("10:00"), at("10:20"))).within(large)
+    with patch.object(sheets, "voltage_ranks", wraps=sheets.voltage_ranks) as ranking:
+        workbook.refresh_workbook(frame(spark, "readings", rows), str(tmp_path), filters=filters)
+    assert ranking.call_count == 1
+    overview = dict(rows_of(spark.read.parquet(str(tmp_path / "all_averages")), "measure", "amount"))
+    assert (overview["record_count"], overview["current_amps"]) == (2, 2.75)
+    assert rows_of(spark.read.parquet(str(tmp_path / "temp_vs_current")), "current_amps") == [(5,), (6,)]

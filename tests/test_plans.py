@@ -4,11 +4,12 @@ from unittest.mock import Mock
 
 import pytest
 
+from duskline.plans.accounts import root_readings
 from duskline.plans.loads import run_load
 from duskline.queries import alarms, audits, history, loads, requests, sheets, sources, stores
 from duskline.queries.workspace import SCHEDULED_LOAD, Workspace
 from duskline.scratch import materialized, shared_root
-from duskline.sources.tables import read_table
+from duskline.sources.tables import read_table, read_tables
 from duskline.stores.csv_format import sort_readings
 from duskline.stores.parquet import ParquetStore
 from tests.rows import device, frame, log, rows_of
@@ -75,6 +76,14 @@ def test_text_is_parsed_once(verbose, sample_dir, query, parser):
     assert plan_of(query(verbose, sample_dir)).count(parser) == 1
 
 
+def test_the_log_is_reduced_before_it_is_multiplied_by_the_roots(verbose, sample_dir):
+    below = frame(verbose, "root_zone_id bigint, zone_id bigint", [(1, 1), (1, 2), (2, 2)])
+    plan = plan_of(root_readings(*read_tables(verbose, sample_dir, "log_values", "devices"), below))
+    above, beneath = plan.split("Join [zone_id")
+    assert "metric" not in above
+    assert beneath.index("Aggregate") < beneath.index("Join [device_id")
+
+
 @pytest.mark.parametrize("setting", ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"])
 def test_sorted_files_never_outnumber_the_digits_of_their_names(spark, sample_dir, setting):
     session = spark.newSession()

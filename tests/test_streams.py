@@ -10,10 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from duskline.folders import NewFolder
-from duskline.plans.summaries import averages_table
 from duskline.sources.tables import stream_table
 from duskline.stores.parquet import ParquetStore
+from duskline.stores.publishing import Publisher
 from duskline.stores.segments import SegmentStore
 from duskline.streaming import arrivals, dedup, ingest, live_tables
 from duskline.streaming.running import Run
@@ -74,6 +73,18 @@ def test_an_instant_that_did_not_fit_stays_out_in_later_batches(spark, devices,
     assert rows_of(misfits.read(), "event_time", "temperature", "misfit") == [(at("10:00"), 65535, "temperature")]
 
 
+def test_unusable_old_rows_open_no_stored_day(spark, devices, tmp_path):
+    # A made-up damaged file, which would fail any batch that opened its day.
+    (tmp_path / "store" / "event_date=2020-01-01").mkdir(parents=True)
+    (tmp_path / "store" / "event_date=2020-01-01" / "part-damaged.parquet").write_text("not Parquet")
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    misfits = ingest.misfit_table(spark, str(tmp_path / "misfits"))
+    job = partial(ingest.stream_ingest, devices=devices, store=store, misfits=misfits)
+    unusable = [log(1, "2020-01-01", "10:05", "Energy", "junk"), log(3, "2020-01-01", "10:05", "Energy", "1")]
+    Feed(spark, tmp_path, "log_values", job).send(log(1, "10:00", "10:05", "Energy", "1"), *unusable)
+    assert store.table.read(["2024-01-01"]).count() == 1
+
+
 def test_a_late_row_rewrites_its_own_hour_and_no_other(spark, devices, quarantine, tmp_path):
     store = SegmentStore(spark, str(tmp_path / "store"))
     job = partial(ingest.stream_hourly_segments, devices=devices, store=store, quarantine=quarantine)
@@ -112,26 +123,26 @@ def test_a_batch_that_is_stopped_between_two_files_is_completed_on_resume(spark,
     misfits = ingest.misfit_table(spark, str(tmp_path / "misfits"))
     job = partial(ingest.stream_ingest, devices=devices, store=store, misfits=misfits)
     feed = Feed(spark, tmp_path, "log_values", job)
-    move = NewFolder.move
+    move_in = Publisher._move_in
 
-    def move_and_stop(folder, name, new_path):
-        move(folder, name, new_path)
+    def move_and_stop(publisher, staged, subfolder):
+        move_in(publisher, staged, subfolder)
         raise OSError("stopped for the test")
 
     days = ["2024-01-01", "2024-01-02", "2024-01-03"]
-    with patch.object(NewFolder, "move", move_and_stop), pytest.raises(StreamingQueryException):
+    with patch.object(Publisher, "_move_in", move_and_stop), pytest.raises(StreamingQueryException):
         feed.send(*(log(1, day, "2024-01-04", "Energy", "1") for day in days))
-    first_file = data_files(tmp_path / "store")
-    assert store.read().count() == 1
+    first_file = data_files(tmp_path / "store" / "event_date=2024-01-01")
+    assert store.read().count() == 3
 
     feed.send()
     assert rows_of(store.read(), "event_time") == [(at(day),) for day in days]
-    assert first_file.items() < data_files(tmp_path / "store").items()
+    assert first_file and first_file == data_files(tmp_path / "store" / "event_date=2024-01-01")
 
 
 def test_live_averages_count_a_repeated_batch_once(spark, tmp_path):
-    table = averages_table(spark, str(tmp_path / "averages"))
-    feed = Feed(spark, tmp_path, "readings", partial(live_tables.stream_zone_hourly_averages, table=table))
+    table = live_tables.ZoneHourlyAverages(spark, str(tmp_path / "averages"))
+    feed = Feed(spark, tmp_path, "readings", table.follow)
     feed.send(reading("01", "10:00", energy=1), reading("01", "2025-01-01"))
     feed.send(reading("02", "10:59:59", energy=2))
     feed.repeat_last_batch()
@@ -141,9 +152,29 @@ def test_live_averages_count_a_repeated_batch_once(spark, tmp_path):
     ]
 
 
+def test_a_batch_writes_only_its_own_hours_and_keeps_no_state(spark, tmp_path):
+    table = live_tables.ZoneHourlyAverages(spark, str(tmp_path / "averages"))
+    feed = Feed(spark, tmp_path, "readings", table.follow)
+    feed.send(*(reading("01", f"{hour}:00", energy=1) for hour in range(10, 20)))
+    earlier = data_files(tmp_path / "averages")
+    query = feed.send(reading("02", "10:00", energy=2), reading("03", "10:00", energy=6))
+    assert earlier.items() < data_files(tmp_path / "averages").items()
+    assert table.summaries.read(["1"]).count() == 1
+    assert not query.lastProgress.stateOperators
+
+    current = rows_of(table.read())
+    table.compact()
+    compacted = data_files(tmp_path / "averages")
+    feed.repeat_last_batch()
+    assert data_files(tmp_path / "averages") == compacted
+    assert rows_of(table.read()) == current and table.summaries.read().count() == len(current)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.add(frame(spark, "readings", []), 0)
+
+
 def test_an_older_or_misdated_sample_never_becomes_the_latest(spark, tmp_path):
-    table = live_tables.latest_values_table(spark, str(tmp_path / "latest"))
-    feed = Feed(spark, tmp_path, "log_values", partial(live_tables.stream_latest_values, table=table))
+    table = live_tables.LatestValues(spark, str(tmp_path / "latest"))
+    feed = Feed(spark, tmp_path, "log_values", table.follow)
     feed.send(log(1, "11:00", "11:05", "Energy", "newest"), log(2, "11:00", "11:05", "Energy", "10"))
     older = log(1, "10:00", "23:00", "Energy", "older")
     misdated = log(1, "2037-01-01", "23:00", "Energy", "misdated")
@@ -164,13 +195,18 @@ def test_an_alert_opens_during_the_silence_and_closes_on_return(spark, devices,
     feed.send(heard(1, "2024-01-05"))
     feed.repeat_last_batch()
     assert rows_of(monitor.alerts.read()) == [(1, at("10:00"), at("2024-01-05"))]
+    assert rows_of(monitor.heard.summaries.read(["2"]), "device_id") == [(1,)]
 
 
-def test_an_hour_of_arrivals_is_written_once_and_then_forgotten(spark, tmp_path):
-    path = str(tmp_path / "arrivals")
-    feed = Feed(spark, tmp_path, "log_values", partial(arrivals.stream_hourly_arrivals, path=path))
+def test_arrivals_of_open_hours_and_stragglers_are_all_counted(spark, tmp_path):
+    table = arrivals.HourlyArrivals(spark, str(tmp_path / "arrivals"))
+    feed = Feed(spark, tmp_path, "log_values", table.follow)
     feed.send(log(1, "10:00", "10:05", "Energy", "1"), log(2, "2037-01-01", "11:59:59", "Energy", "1"))
-    query = feed.send(log(1, "2023-12-30 10:30", "10:30", "Energy", "1"), log(1, "13:00", "13:00", "Energy", "1"))
-    written = rows_of(spark.read.parquet(path), "hour_start", "row_count", "late_count")
-    assert written == [(at("10:00"), 2, 1), (at("11:00"), 1, 0)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert rows_of(table.read(), "hour_start", "is_final") == [(at("10:00"), False), (at("11:00"), False)]
+    feed.send(log(1, "13:00", "13:00", "Energy", "1"))
+    feed.send(log(1, "2023-12-30 10:30", "10:30", "Energy", "1"))
+    assert rows_of(table.read(), "hour_start", "row_count", "late_count", "is_final") == [
+        (at("10:00"), 2, 1, True),
+        (at("11:00"), 1, 0, True),
+        (at("13:00"), 1, 0, False),
+    ]
