@@ -19,7 +19,13 @@ from duskline.schemas import MEASURES, Measure
 from duskline.scratch import materialized
 from duskline.sources.csv_files import is_segment, read_readings_csv
 from duskline.sources.log_service import Transport, fetch_log_values
-from duskline.sources.replies import current_devices, failed_replies, latest_devices, read_log_entries, unreadable_listings
+from duskline.sources.replies import (
+    current_devices,
+    failed_replies,
+    latest_devices,
+    read_log_entries,
+    unreadable_listings,
+)
 from duskline.stores.quarantine import Quarantine
 
 

@@ -149,13 +149,11 @@ def zone_overview(readings: DataFrame, zones: sheets.Zones = None, filters: Filt
 
 def box_sheet_points(readings: DataFrame) -> DataFrame:
     """The points under the boxes of all four box plot sheets, with those beyond the whiskers marked."""
-
-    def points(measure: str) -> DataFrame:
-        marked = box_points(readings.where(_BOX_FILTERS[measure].closed()), LAMP, measure)
-        point = F.col(measure).cast("decimal(12,6)")
-        return marked.select(*LAMP, F.lit(measure).alias("measure"), point.alias("point"), "is_outlier")
-
-    return union_batches(*map(points, _BOX_FILTERS))
+    points = [
+        F.when(within.closed(), F.col(measure).cast("decimal(12,6)")).alias(measure)
+        for measure, within in _BOX_FILTERS.items()
+    ]
+    return box_points(readings.unpivot(list(LAMP), points, "measure", "point"), [*LAMP, "measure"], "point")
 
 
 def lamp_voltage_band(readings: DataFrame) -> DataFrame:
