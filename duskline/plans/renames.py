@@ -32,13 +32,13 @@ def lamp_moves(devices: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def follow_renames(
-    store: ParquetStore, devices: DataFrame, listings: DataFrame, quarantine: Quarantine, run: str = "renames"
+    store: ParquetStore, devices: DataFrame, listings: DataFrame, quarantine: Quarantine, run: str
 ) -> None:
     """Give the readings of each moved lamp its current zone and name, and keep the old ones as ``former_*``.
 
     All moves happen at once, so lamps may swap. Of rows that then share a key, an unmoved one stays, or else that
-    with the least former lamp; the others go to the quarantine. Only days with moved rows are rewritten, and a
-    second run with the same register finds nothing left to move.
+    with the least former lamp; the others go to the quarantine under the name ``run``. Only days with moved rows are
+    rewritten, and a second run with the same register finds nothing left to move.
     """
     store.widen(StructField(name, StringType()) for name in _FORMER)
     with store.table.turn(), materialized(lamp_moves(devices, listings)) as lamps:

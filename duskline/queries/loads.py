@@ -141,7 +141,7 @@ def follow_lamp_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, devices, listings = read_tables(spark, data_dir, "readings", "devices", "device_listings")
     workspace = Workspace(spark)
     store = workspace.parquet_store(readings)
-    renames.follow_renames(store, devices, listings, workspace.quarantine)
+    renames.follow_renames(store, devices, listings, workspace.quarantine, "renames")
     return store.read()
 
 
