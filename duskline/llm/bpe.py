@@ -99,7 +99,7 @@ class Vocabulary:
 
 
 class Tokenizer:
-    """Encodes and decodes as the ``tokenizers`` library does. Only the driver needs to see the file."""
+    """Encodes and decodes as the ``tokenizers`` library does. The executors need not see the file."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._vocabulary = share(spark, Vocabulary.read(path))

@@ -39,7 +39,8 @@ class Decontaminator:
         starts = items.withColumn("first", F.expr(f"explode(sequence(1, greatest(size(words) - {window} + 1, 1)))"))
         passage = F.array_join(F.slice("words", F.col("first"), window), " ").cast("binary").alias("passage")
         windows = starts.groupBy(passage).agg(F.collect_set("item_id").alias("items"))
-        parts = math.ceil((windows.agg(F.sum(F.length("passage"))).first()[0] or 1) / max_bytes)
+        size = F.length("passage") + F.octet_length(F.array_join("items", " "))
+        parts = math.ceil((windows.agg(F.sum(size)).first()[0] or 1) / max_bytes)
         part = F.pmod(F.xxhash64("passage"), F.lit(parts))
         self._scans = [_scan(windows.where(part == number)) for number in range(parts)]
 

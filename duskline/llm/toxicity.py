@@ -2,7 +2,7 @@
 
 Every coordinate has its own learning rate, and L1 regularization leaves most weights at exactly zero (McMahan et al.,
 "Ad Click Prediction: a View from the Trenches", KDD 2013). Shards of the examples learn side by side from the same
-state, and their states are averaged after each epoch. All that the driver holds or broadcasts is bounded by the
+state, and their states are averaged after each epoch. All that is collected or broadcast is bounded by the
 fixed number of hashed coordinates.
 
 Abuse is a few rare words among many ordinary ones. So a feature that is present has a value that grows with how

@@ -7,7 +7,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import frame, in_order, prose
 
 BENCHMARK = "item_id long, text string"
-ITEMS = [(9, prose(2, 25)), (10, prose(2, 12)), (10, "One, two!"), (None, prose(1, 40)), (3, None), (4, "?!"), (5, "ab")]
+ITEMS = [(9, prose(2, 25)), (10, prose(2, 12)), (10, "One, two!"), (5, "ab")]
+ITEMS += [(None, prose(1, 40)), (3, None), (4, "?!")]
 
 
 @pytest.mark.parametrize("max_bytes", [1500, 1 << 20])
