@@ -40,6 +40,11 @@ def text_blocks(batches: Batches) -> Iterator[list[pa.RecordBatch]]:
         yield block
 
 
+def single_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The rows one at a time, for rows that each hold a whole block."""
+    return (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
+
+
 def whole_groups(batches: Batches, key: Sequence[str], rows: int = 1) -> Iterator[pa.RecordBatch]:
     """Rows sorted by the integer columns ``key``, in pieces of about ``rows`` rows that never divide a group."""
     unfinished = []

@@ -7,9 +7,10 @@ word. Each order is smoothed towards the one below with a Dirichlet prior (MacKa
     P(w | v)   = (c(v w) + b(v) P(w)) / (c(v) + b(v))
     P(w | u v) = (c(u v w) + t P(w | v)) / (c(u v) + t)
 
-No n-gram is pruned. The trie runs backwards, from *w* over *v* to *u*, and is sharded by the pair *v w*. The factor
-``t / (c(u v) + t)`` is charged one token early, to the pair that it depends on. A text's total is the same, and
-each token then needs just one walk in one shard: tokens travel to the shards, and the model stays where it is.
+No n-gram is pruned. The trie runs backwards, from *w* over *v* to *u*, and is sharded by the pair *v w*; a *busy*
+pair is spread over all shards by *u*. The factor ``t / (c(u v) + t)`` is charged one token early, to the pair that
+it depends on. A text's total is the same, and each token then needs just one walk in one shard: tokens travel to the
+shards, and the model stays where it is.
 """
 
 import json
@@ -24,21 +25,20 @@ from pyspark.sql import functions as F
 
 from duskline.folders import Folder
 from duskline.llm.arrays import bounds_of, mix, pair_hashes, run_bounds
-from duskline.llm.batches import Batches, list_array
+from duskline.llm.batches import Batches, single_rows
 from duskline.llm.exchange import BUCKET_RECORDS, PARCELS, Exchange, bucket_count, pack, records_of, unpack
 from duskline.llm.frames import releasing_shuffles, share
 from duskline.llm.ngram_trie import Level, Trie, distinct_children
-from duskline.llm.vocabulary import UNKNOWN, WordCounts, count_words, token_blocks, with_word_ids, word_ids
+from duskline.llm.vocabulary import UNKNOWN, WordCounts, count_words, encode_blocks, token_blocks
 from duskline.scratch import materialize, materialized, scratch_folder, written
 
 # Probabilities are stored as costs: whole steps of 1/32 in -log10, about nine bits each.
 _STEPS_PER_DECADE = 32
+# A pair is busy if it occurs this often, and has a share of the corpus that at most so many pairs can have.
+_BUSY_PAIR_COUNT = BUCKET_RECORDS // 10
+_MOST_BUSY_PAIRS = 4_000_000
 
 _ANSWER = np.dtype([("row", "i8"), ("cost", "i8")])
-_ENCODED = (
-    "row array<long>, doc_id array<long>, n_tokens array<long>, n_known array<long>, base_score array<double>, "
-    "training array<boolean>, ids binary"
-)
 
 
 @dataclass(frozen=True)
@@ -49,12 +49,6 @@ class Smoothing:
     growth: float = 0.75
     trigram_prior: float = 16.0
 
-    def bigram(self, counts: WordCounts, v: np.ndarray, w: np.ndarray, together: np.ndarray | int) -> np.ndarray:
-        """P(w | v) for pairs that were seen ``together`` times."""
-        seen = counts[v]
-        prior = self.bigram_prior * np.maximum(seen, 1) ** self.growth
-        return (together + prior * counts.probability(w)) / (seen + prior)
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -80,8 +74,8 @@ class LanguageModel:
         cls, documents: DataFrame, training: Column, folder: str | None = None, smoothing: Smoothing = Smoothing()
     ) -> DataFrame:
         """``train`` on the rows for which ``training`` holds and ``score`` all, splitting each text only once."""
-        model, encoded, counts = cls._fit(documents, training, folder, smoothing)
-        return model._scores(encoded, counts)
+        model, encoded, shared = cls._fit(documents, training, folder, smoothing)
+        return model._scores(encoded, shared)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
@@ -100,11 +94,11 @@ class LanguageModel:
         lone end token. Other input columns are ignored, and no rows give no rows.
         """
         spark = documents.sparkSession
-        vocabulary = spark.read.parquet(f"{self.folder}/vocabulary")
-        counts = share(spark, WordCounts.of(vocabulary))
+        vocabulary, busy_pairs = (spark.read.parquet(f"{self.folder}/{name}") for name in ("vocabulary", "busy_pairs"))
+        counts = WordCounts.of(vocabulary)
         with releasing_shuffles(spark), materialized(token_blocks(documents, F.lit(False))) as blocks:
-            encoded = materialize(_encode(with_word_ids(blocks, vocabulary), counts))
-        return self._scores(encoded, counts)
+            encoded = materialize(encode_blocks(blocks, vocabulary, counts))
+        return self._scores(encoded, share(spark, _Estimator.of(counts, busy_pairs, self.smoothing)))
 
     @classmethod
     def _fit(
@@ -115,67 +109,64 @@ class LanguageModel:
         with releasing_shuffles(spark):
             with materialized(token_blocks(documents, training)) as blocks:
                 vocabulary = written(count_words(blocks), home.child("vocabulary"))
-                counts = share(spark, WordCounts.of(vocabulary))
-                encoded = materialize(_encode(with_word_ids(blocks, vocabulary), counts))
-            model = cls(home.uri, bucket_count(spark, counts.value.tokens), smoothing)
-            model._write_shards(encoded, counts, vocabulary.where("length(word) = 0").agg(F.max("word_id")).first()[0])
+                counts = WordCounts.of(vocabulary)
+                encoded = materialize(encode_blocks(blocks, vocabulary, counts))
+            busy_pairs = written(_busy_pairs(encoded, counts), home.child("busy_pairs"))
+            shared = share(spark, _Estimator.of(counts, busy_pairs, smoothing))
+            model = cls(home.uri, bucket_count(spark, counts.tokens), smoothing)
+            model._write_shards(encoded, shared)
         home.write_text("model.json", json.dumps({"shards": model.shards, "smoothing": asdict(smoothing)}))
-        return model, encoded, counts
+        return model, encoded, shared
 
     def _shard_file(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard:08}.arrow"
 
-    def _by_shard(self, counts: Broadcast, payload: tuple[str, str]) -> Exchange:
-        record = np.dtype([*((name, counts.value.id_type) for name in "wvu"), payload])
-        return Exchange(record, lambda paths: pair_hashes(mix(paths["v"]), paths["w"].astype(np.uint64)), self.shards)
+    def _by_shard(self, estimator: Broadcast, payload: tuple[str, str]) -> Exchange:
+        record = np.dtype([*((name, estimator.value.counts.id_type) for name in "wvu"), payload])
+        return Exchange(record, lambda paths: estimator.value.shard_hash(paths), self.shards)
 
-    def _write_shards(self, encoded: DataFrame, counts: Broadcast, end: int | None) -> None:
-        exchange = self._by_shard(counts, ("count", "u4"))
+    def _write_shards(self, encoded: DataFrame, estimator: Broadcast) -> None:
+        exchange = self._by_shard(estimator, ("count", "u4"))
 
         def count(batches: Batches) -> Batches:
-            for block in _single_rows(batches):
-                training = block["training"].flatten().to_numpy(zero_copy_only=False)
-                for text, *path in _paths(block, counts.value.id_type):
-                    counted = _count_paths(*(words[training[text]] for words in path))
-                    yield exchange.send(records_of(exchange.dtype, *counted))
+            for path in _training_paths(batches, exchange.dtype["w"]):
+                yield exchange.send(records_of(exchange.dtype, *_count_paths(*path)))
 
         def build(batches: Batches) -> Batches:
             for shard, trigrams in exchange.receive(batches):
-                _build_trie(trigrams, counts.value, self.smoothing, end).save(self._shard_file(shard))
+                estimator.value.trie(trigrams).save(self._shard_file(shard))
                 yield pa.record_batch({"shard": [shard]})
 
         # A shard without n-grams gets a file too, so that a missing file is always an error.
         every_shard = encoded.sparkSession.range(self.shards).select("id", F.lit(pack(np.empty(0, exchange.dtype))))
         exchange.deliver(encoded.mapInArrow(count, PARCELS), also=every_shard).mapInArrow(build, "shard long").count()
 
-    def _scores(self, encoded: DataFrame, counts: Broadcast) -> DataFrame:
+    def _scores(self, encoded: DataFrame, estimator: Broadcast) -> DataFrame:
         with releasing_shuffles(encoded.sparkSession):
-            costs = materialize(self._costs(encoded, counts))
+            costs = materialize(self._costs(encoded, estimator))
         texts = encoded.select(F.inline(F.arrays_zip("row", "doc_id", "n_tokens", "n_known", "base_score")))
         return texts.join(costs, "row").select(
             "doc_id",
             "n_tokens",
             "n_known",
-            F.lit(counts.value.tokens).cast("long").alias("train_tokens"),
+            F.lit(estimator.value.counts.tokens).cast("long").alias("train_tokens"),
             "base_score",
             (-F.col("cost") / _STEPS_PER_DECADE).alias("score"),
         )
 
-    def _costs(self, encoded: DataFrame, counts: Broadcast) -> DataFrame:
-        questions = self._by_shard(counts, ("row", "i8"))
+    def _costs(self, encoded: DataFrame, estimator: Broadcast) -> DataFrame:
+        questions = self._by_shard(estimator, ("row", "i8"))
         answers = Exchange(_ANSWER, lambda records: mix(records["row"] >> 8), self.shards)
 
         def ask(batches: Batches) -> Batches:
-            for block in _single_rows(batches):
+            for block in single_rows(batches):
                 rows = block["row"].flatten().to_numpy()
-                for text, *path in _paths(block, counts.value.id_type):
+                for text, *path in _paths(block, questions.dtype["w"]):
                     yield questions.send(records_of(questions.dtype, *path, rows[text]))
 
         def answer(batches: Batches) -> Batches:
             for shard, asked in questions.receive(batches, whole=False):
-                depths, costs = Trie.open(self._shard_file(shard)).deepest([asked["w"], asked["v"], asked["u"]])
-                unseen = depths < 2
-                costs[unseen] = _cost(self.smoothing.bigram(counts.value, asked["v"][unseen], asked["w"][unseen], 0))
+                costs = estimator.value.costs(Trie.open(self._shard_file(shard)), asked)
                 firsts = run_bounds(asked["row"])[:-1]
                 yield answers.send(records_of(_ANSWER, asked["row"][firsts], np.add.reduceat(costs, firsts)))
 
@@ -189,32 +180,76 @@ class LanguageModel:
         return answered.mapInArrow(add_up, "row long, cost long").groupBy("row").agg(F.sum("cost").alias("cost"))
 
 
-def _encode(blocks: DataFrame, counts: Broadcast) -> DataFrame:
-    """The word ids of each block, with lists of what they alone tell about its texts."""
+@dataclass(frozen=True)
+class _Estimator:
+    """What every task knows of the whole corpus, and with it builds and reads its own shard."""
+
+    counts: WordCounts
+    busy_hashes: np.ndarray
+    busy_counts: np.ndarray
+    smoothing: Smoothing
+
+    @classmethod
+    def of(cls, counts: WordCounts, busy_pairs: DataFrame, smoothing: Smoothing) -> "_Estimator":
+        v, w, together = (column.to_numpy() for column in busy_pairs.toArrow().columns)
+        # A last entry above all hashes gives every search something to find.
+        hashes, order = np.unique(np.append(_hash(v, w), ~np.uint64(0)), return_index=True)
+        return cls(counts, hashes, np.append(together, 0)[order], smoothing)
+
+    def shard_hash(self, paths: np.ndarray) -> np.ndarray:
+        pairs = _hash(paths["v"], paths["w"])
+        busy = self._busy_count(pairs) > 0
+        pairs[busy] = _hash(pairs[busy], paths["u"][busy])
+        return pairs
+
+    def trie(self, trigrams: np.ndarray) -> Trie:
+        root, words, word_of = distinct_children(np.zeros(len(trigrams), np.int64), trigrams["w"])
+        word, v, pair_of = distinct_children(word_of, trigrams["v"])
+        w, full = words[word], trigrams["u"] != UNKNOWN
+        pair, u, triple_of = distinct_children(pair_of[full], trigrams["u"][full])
+
+        together = np.maximum(np.bincount(pair_of, trigrams["count"]), self._busy_count(_hash(v, w)))
+        bigram, ahead = self._pair_terms(v, w, together)
+        trigram = bigram[pair] + np.bincount(triple_of, trigrams["count"][full]) / self.smoothing.trigram_prior
+        return Trie(
+            [
+                Level.of(1, root, words, _cost(self.counts.probability(words))),
+                Level.of(len(words), word, v, _cost(bigram * ahead)),
+                Level.of(len(v), pair, u, _cost(trigram * ahead[pair])),
+            ]
+        )
+
+    def costs(self, trie: Trie, paths: np.ndarray) -> np.ndarray:
+        depths, costs = trie.deepest([paths[name] for name in "wvu"])
+        v, w = (paths[name][depths < 2] for name in "vw")
+        costs[depths < 2] = _cost(np.multiply(*self._pair_terms(v, w, self._busy_count(_hash(v, w)))))
+        return costs
+
+    def _busy_count(self, pairs: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.busy_hashes, pairs)
+        return np.where(self.busy_hashes[place] == pairs, self.busy_counts[place], 0)
+
+    def _pair_terms(self, v: np.ndarray, w: np.ndarray, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """P(w | v), and the factor that the pair is charged for the next token."""
+        seen, priors = self.counts[v], self.smoothing
+        prior = priors.bigram_prior * np.maximum(seen, 1) ** priors.growth
+        ahead = np.where(w == self.counts.end_id, 1, priors.trigram_prior / (together + priors.trigram_prior))
+        return (together + prior * self.counts.probability(w)) / (seen + prior), ahead
 
-    def encode(batches: Batches) -> Batches:
-        for block in _single_rows(batches):
-            ids, tokens = word_ids(block)
-            starts = bounds_of(block["n_tokens"].flatten().to_numpy())[:-1]
-            known = np.add.reduceat((ids != UNKNOWN)[tokens], starts, dtype=np.int64)
-            base = np.add.reduceat(np.log10(counts.value.probability(ids))[tokens], starts)
-            yield pa.record_batch(
-                {
-                    "row": block["rows"],
-                    "doc_id": block["doc_ids"],
-                    "n_tokens": block["n_tokens"],
-                    "n_known": list_array([known], np.int64),
-                    "base_score": list_array([base], np.float64),
-                    "training": block["training"],
-                    "ids": pa.array([pack(ids.astype(counts.value.id_type)[tokens])]),
-                }
-            )
 
-    return blocks.mapInArrow(encode, _ENCODED)
+def _busy_pairs(encoded: DataFrame, counts: WordCounts) -> DataFrame:
+    least = max(_BUSY_PAIR_COUNT, counts.tokens / _MOST_BUSY_PAIRS)
+    # Both words of such a pair are at least as frequent, and so have low ids.
+    last_id, id_type = counts.last_id_with(least), counts.id_type
 
+    def count(batches: Batches) -> Batches:
+        for w, v, _ in _training_paths(batches, id_type):
+            frequent = np.maximum(v, w) <= last_id
+            v, w, which = distinct_children(v[frequent].astype(np.int64), w[frequent])
+            yield pa.record_batch({"v": v, "w": w, "together": np.bincount(which)})
 
-def _single_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
+    pairs = encoded.mapInArrow(count, "v long, w long, together long").groupBy("v", "w")
+    return pairs.agg(F.sum("together").alias("together")).where(F.col("together") >= least)
 
 
 def _paths(block: pa.RecordBatch, id_type: np.dtype) -> Iterator[tuple[np.ndarray, ...]]:
@@ -227,32 +262,23 @@ def _paths(block: pa.RecordBatch, id_type: np.dtype) -> Iterator[tuple[np.ndarra
     return zip(*(np.array_split(column, len(w) // BUCKET_RECORDS + 1) for column in (text, w, v, u)))
 
 
+def _training_paths(batches: Batches, id_type: np.dtype) -> Iterator[list[np.ndarray]]:
+    for block in single_rows(batches):
+        training = block["training"].flatten().to_numpy(zero_copy_only=False)
+        for text, *path in _paths(block, id_type):
+            yield [words[training[text]] for words in path]
+
+
 def _count_paths(w: np.ndarray, v: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, ...]:
-    order = np.argsort(mix(mix(w) + v.astype(np.uint64)) + u.astype(np.uint64))
+    order = np.argsort(_hash(_hash(v, w), u))
     w, v, u = w[order], v[order], u[order]
     bounds = run_bounds(w, v, u)
     return *(words[bounds[:-1]] for words in (w, v, u)), np.diff(bounds)
 
 
-def _cost(probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(-_STEPS_PER_DECADE * np.log10(probabilities)).astype(np.int64)
+def _hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return pair_hashes(first.astype(np.uint64), second.astype(np.uint64))
 
 
-def _build_trie(trigrams: np.ndarray, counts: WordCounts, smoothing: Smoothing, end: int | None) -> Trie:
-    root, words, word_of = distinct_children(np.zeros(len(trigrams), np.int64), trigrams["w"])
-    word, v, pair_of = distinct_children(word_of, trigrams["v"])
-    full = trigrams["u"] != UNKNOWN
-    pair, u, triple_of = distinct_children(pair_of[full], trigrams["u"][full])
-
-    prior = smoothing.trigram_prior
-    pair_counts = np.bincount(pair_of, trigrams["count"])
-    bigram = smoothing.bigram(counts, v, words[word], pair_counts)
-    trigram = bigram[pair] + np.bincount(triple_of, trigrams["count"][full]) / prior
-    ahead = np.where(words[word] == end, 1, prior / (pair_counts + prior))
-    return Trie(
-        [
-            Level.of(1, root, words, _cost(counts.probability(words))),
-            Level.of(len(words), word, v, _cost(bigram * ahead)),
-            Level.of(len(v), pair, u, _cost(trigram * ahead[pair])),
-        ]
-    )
+def _cost(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-_STEPS_PER_DECADE * np.log10(probabilities)).astype(np.int64)

@@ -11,9 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duskline.llm.batches import list_array, text_blocks, unnest
+from duskline.llm.arrays import bounds_of
+from duskline.llm.batches import list_array, text_blocks
 from duskline.llm.exchange import pack, unpack
 from duskline.llm.expressions import doc_id, text_bytes
+from duskline.llm.frames import share
 from duskline.llm.words import Words
 from duskline.operators.ordering import number_rows
 
@@ -21,16 +23,16 @@ UNKNOWN = 0
 
 # The token that ends every text. No word is empty.
 _END = b""
-_BLOCKS = (
-    "block long, rows array<long>, doc_ids array<long>, n_tokens array<long>, training array<boolean>, "
-    "words array<binary>, counts array<long>, tokens binary"
-)
+# A block lists these things for each of its texts.
+_PER_TEXT = "row array<long>, doc_id array<long>, n_tokens array<long>, training array<boolean>"
+_BLOCKS = f"block long, {_PER_TEXT}, words array<binary>, counts array<long>, tokens binary"
+_ENCODED = f"{_PER_TEXT}, n_known array<long>, base_score array<double>, ids binary"
 
 
 def token_blocks(documents: DataFrame, training: Column) -> DataFrame:
     """The lower-cased words of each text and an end token, as places in their block's ``words``.
 
-    ``counts`` are those of the ``training`` documents. ``rows`` numbers the documents by where they were read, so
+    ``counts`` are those of the ``training`` documents. ``row`` numbers the documents by where they were read, so
     write the result down before using it twice.
     """
     row, training = F.monotonically_increasing_id().alias("row"), training.eqNullSafe(True).alias("training")
@@ -61,8 +63,8 @@ def _tokenize(block: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "block": block[0]["row"][:1],
-            "rows": one_list(pa.concat_arrays([rows["row"] for rows in block])),
-            "doc_ids": one_list(pa.concat_arrays([rows["doc_id"] for rows in block])),
+            "row": one_list(pa.concat_arrays([rows["row"] for rows in block])),
+            "doc_id": one_list(pa.concat_arrays([rows["doc_id"] for rows in block])),
             "n_tokens": list_array([lengths + 1], np.int64),
             "training": one_list(training),
             "words": one_list(dictionary),
@@ -79,23 +81,6 @@ def count_words(blocks: DataFrame) -> DataFrame:
     return number_rows(totals, [F.desc("count"), "word"], "word_id")
 
 
-def with_word_ids(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The blocks with the ids of their words in place of the words, ready for ``word_ids``."""
-    entries = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    known = entries.join(vocabulary.select("word", "word_id"), "word").repartition("block")
-    ids = known.groupBy("block").agg(F.collect_list(F.struct("place", "word_id")).alias("ids"))
-    return blocks.drop("words", "counts").join(ids, "block", "left")
-
-
-def word_ids(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """In a task: the id of each word of a single block, and its tokens as places among those."""
-    tokens = unpack(block["tokens"][0].as_py(), np.int32)
-    _, (places, ids) = unnest(block["ids"])
-    table = np.full(tokens.max() + 1, UNKNOWN, np.int64)
-    table[places] = ids
-    return table, tokens
-
-
 @dataclass(frozen=True)
 class WordCounts:
     """The count of every word, from its id alone: ids from ``first_ids[i]`` on have the count ``counts[i]``.
@@ -107,13 +92,16 @@ class WordCounts:
     counts: np.ndarray
     tokens: int
     words: int
+    end_id: int
 
     @classmethod
     def of(cls, vocabulary: DataFrame) -> "WordCounts":
         """Summarize a vocabulary."""
-        steps = vocabulary.groupBy("count").agg(F.min("word_id").alias("first_id"), F.count("*").alias("words"))
-        counts, first_ids, words = (column.to_numpy() for column in steps.toArrow().sort_by("first_id").columns)
-        return cls(np.append(UNKNOWN, first_ids), np.append(0, counts), int(counts @ words), int(words.sum()))
+        end_id = F.max(F.when(F.col("word") == _END, F.col("word_id")).otherwise(UNKNOWN))
+        steps = vocabulary.groupBy("count").agg(F.min("word_id").alias("first_id"), F.count("*"), end_id)
+        counts, first_ids, words, ends = (column.to_numpy() for column in steps.toArrow().sort_by("first_id").columns)
+        totals = map(int, (counts @ words, words.sum(), ends.sum()))
+        return cls(np.append(UNKNOWN, first_ids), np.append(0, counts), *totals)
 
     @property
     def id_type(self) -> np.dtype:
@@ -126,3 +114,34 @@ class WordCounts:
     def probability(self, ids: np.ndarray) -> np.ndarray:
         """The add-one probability of each word, with one share for all unknown words together."""
         return (self[ids] + 1) / (self.tokens + self.words + 1)
+
+    def last_id_with(self, count: float) -> int:
+        """The highest id of a word that occurs at least so often, or 0."""
+        return int(self.first_ids[1:][self.counts[1:] < count].min(initial=self.words + 1)) - 1
+
+
+def encode_blocks(blocks: DataFrame, vocabulary: DataFrame, counts: WordCounts) -> DataFrame:
+    """The blocks with their tokens as packed word ``ids``, and each text's known tokens and unigram log10 score."""
+    shared = share(blocks.sparkSession, counts)
+    entries = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word"))
+    dictionaries = entries.join(vocabulary, "word").select("of_block", "place", "word_id").groupBy("of_block")
+
+    def encode(block: pa.Table, dictionary: pa.Table) -> pa.Table:
+        return pa.table(_encode(block.to_batches()[0], dictionary, shared.value))
+
+    return blocks.drop("words", "counts").groupBy("block").cogroup(dictionaries).applyInArrow(encode, _ENCODED)
+
+
+def _encode(block: pa.RecordBatch, dictionary: pa.Table, counts: WordCounts) -> pa.RecordBatch:
+    tokens = unpack(block["tokens"][0].as_py(), np.int32)
+    ids = np.full(tokens.max() + 1, UNKNOWN, counts.id_type)
+    ids[dictionary["place"].to_numpy()] = dictionary["word_id"].to_numpy()
+    starts = bounds_of(block["n_tokens"].flatten().to_numpy())[:-1]
+    return pa.record_batch(
+        {
+            **{name: block[name] for name in ("row", "doc_id", "n_tokens", "training")},
+            "n_known": list_array([np.add.reduceat((ids != UNKNOWN)[tokens], starts, dtype=np.int64)], np.int64),
+            "base_score": list_array([np.add.reduceat(np.log10(counts.probability(ids))[tokens], starts)], np.float64),
+            "ids": pa.array([pack(ids[tokens])]),
+        }
+    )

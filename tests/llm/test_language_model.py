@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 import pytest
 
-from duskline.llm import queries
+from duskline.llm import language_model, queries
 from duskline.llm.language_model import LanguageModel, Smoothing
 from duskline.llm.ngram_trie import Level, Trie
 from tests.llm import brute_force
@@ -19,13 +19,15 @@ def assert_scores(actual, expected):
     assert len(actual) == len(expected)
 
 
-def test_a_saved_model_scores_awkward_rows_like_the_formulas(spark, awkward, tmp_path):
+@pytest.mark.parametrize("busy_from", [2, 10**6])
+def test_a_saved_model_scores_awkward_rows_like_the_formulas(spark, awkward, tmp_path, monkeypatch, busy_from):
+    monkeypatch.setattr(language_model, "_BUSY_PAIR_COUNT", busy_from)
     training, smoothing = awkward[::2], Smoothing(trigram_prior=5.0)
     LanguageModel.train(frame(spark, training), str(tmp_path / "model"), smoothing)
     model = LanguageModel.load(spark, str(tmp_path / "model"))
     actual = list(map(tuple, model.score(frame(spark, awkward)).collect()))
     assert_scores(actual, list(brute_force.language_model(training, awkward, smoothing)))
-    assert model.score(frame(spark, [])).count() == 0
+    assert spark.read.parquet(str(tmp_path / "model" / "busy_pairs")).isEmpty() == (busy_from > 2)
 
 
 def test_the_sample_is_scored_like_the_formulas_and_held_out_texts_beat_the_unigrams(spark, sample, sample_dir):
@@ -38,8 +40,9 @@ def test_the_sample_is_scored_like_the_formulas_and_held_out_texts_beat_the_unig
 
 
 def test_a_model_of_nothing_is_sure_of_everything(spark):
-    scores = LanguageModel.train(frame(spark, [])).score(frame(spark, [(1, "two words")]))
-    assert scores.collect() == [(1, 3, 0, 0, 0.0, 0.0)]
+    model = LanguageModel.train(frame(spark, []))
+    assert model.score(frame(spark, [(1, "two words")])).collect() == [(1, 3, 0, 0, 0.0, 0.0)]
+    assert model.score(frame(spark, [])).count() == 0
 
 
 def test_an_unfinished_model_is_refused(spark, tmp_path):
