@@ -60,9 +60,9 @@ FORMS = (
 )
 DISCOVERED = "id"
 
-# What could be an identifier: a number in groups, or a token with a digit or an at sign.
+# What could be an identifier: a number of up to 41 digits in groups, or a token with a digit or an at sign.
 _CANDIDATE = (
-    r"(?<![\p{L}\p{N}._%@/+-])(?:[+(]?[0-9](?:[ ().-]{0,2}+[0-9])++(?![\p{L}@_%/-])"
+    r"(?<![\p{L}\p{N}._%@/+-])(?:[+(]?[0-9](?:[ ().-]{0,2}+[0-9]){1,40}+(?![\p{L}@_%/-])"
     r"|(?=[A-Za-z._%/+-]*+[0-9@])[A-Za-z0-9](?:[._%@/+-]?[A-Za-z0-9])++)"
 )
 _SHORTEST_CANDIDATE = 6

@@ -10,7 +10,8 @@ from tests.llm.corpora import frame, in_order, prose
 # All addresses and numbers in this module are made up for the tests.
 PIECES = ["a@b.c", "@", ".", "-", " ", "+1", "(22)", "1.2.3.4", "256", "007"]
 PIECES += ["4111 1111 1111 1111", "555 123", "x_", "😀"]
-EXTREMES = ["a@b.c_d@e.f+g@h.i", "1" * 9000, "1 " * 9000, "a@b" + ".c" * 9000, "a" * 9000 + "@", "1.2.3.4, " * 5000]
+EXTREMES = ["a@b.c_d@e.f+g@h.i", "1" * 9000, "1 " * 99_000 + "1x", "a@b" + ".c" * 9000]
+EXTREMES += ["a" * 9000 + "@", "1.2.3.4, " * 5000]
 
 
 def spans_of(found):
