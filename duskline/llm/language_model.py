@@ -171,13 +171,12 @@ class LanguageModel:
                 yield answers.send(records_of(_ANSWER, asked["row"][firsts], np.add.reduceat(costs, firsts)))
 
         def add_up(batches: Batches) -> Batches:
-            for _, parts in answers.receive(batches, whole=False):
+            for _, parts in answers.receive(batches):
                 rows, which = np.unique(parts["row"], return_inverse=True)
                 yield pa.record_batch({"row": rows, "cost": np.bincount(which, parts["cost"]).astype(np.int64)})
 
         asked = questions.deliver(encoded.mapInArrow(ask, PARCELS), whole=False)
-        answered = answers.deliver(asked.mapInArrow(answer, PARCELS), whole=False)
-        return answered.mapInArrow(add_up, "row long, cost long").groupBy("row").agg(F.sum("cost").alias("cost"))
+        return answers.deliver(asked.mapInArrow(answer, PARCELS)).mapInArrow(add_up, "row long, cost long")
 
 
 @dataclass(frozen=True)
