@@ -56,6 +56,16 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def radix_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` for non-negative integers. Sorting wide digits with the position in the low bits is far quicker."""
+    position_bits = len(keys).bit_length()
+    digit_bits, order = 63 - position_bits, np.arange(len(keys))
+    for done in range(0, int(keys.max(initial=0)).bit_length(), digit_bits):
+        digits = keys[order] >> done & (1 << digit_bits) - 1
+        order = order[np.sort(digits << position_bits | np.arange(len(keys))) & (1 << position_bits) - 1]
+    return order
+
+
 def first_occurrences(values: np.ndarray) -> np.ndarray:
     """For each position, the first position that holds the same value."""
     order = np.argsort(values)

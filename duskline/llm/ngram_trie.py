@@ -9,15 +9,21 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from duskline.llm.arrays import bounds_of
+from duskline.llm.arrays import bounds_of, radix_order, run_bounds
 from duskline.llm.elias_fano import EliasFano, PackedInts
 
+# So many searches at a time keep their working arrays in the processor's cache.
+_SEARCHES_AT_ONCE = 16_384
+
 
 def distinct_children(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of parent and word in trie order, and for each given pair which of them it is."""
-    radix = int(words.max(initial=0)) + 1
-    pairs, which = np.unique(parents * radix + words, return_inverse=True)
-    return *np.divmod(pairs, radix), which
+    order = radix_order(parents * (int(words.max(initial=0)) + 1) + words)
+    parents, words = parents[order], words[order].astype(np.int64)
+    bounds = run_bounds(parents, words)
+    which = np.empty(len(order), np.int64)
+    which[order] = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    return parents[bounds[:-1]], words[bounds[:-1]], which
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,8 @@ class Trie:
         going = np.arange(len(nodes))
         for level, words in zip(self.levels, paths):
             parents, labels, which = distinct_children(nodes, words[going])
-            nodes = level.find(parents, labels)[which]
+            parts = (np.array_split(column, len(parents) // _SEARCHES_AT_ONCE + 1) for column in (parents, labels))
+            nodes = np.concatenate(list(map(level.find, *parts)))[which]
             going, nodes = going[nodes >= 0], nodes[nodes >= 0]
             depths[going] += 1
             values[going] = level.values[nodes]

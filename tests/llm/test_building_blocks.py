@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from duskline.llm.arrays import first_occurrences, merge_spans, mix, window_hashes
+from duskline.llm.arrays import first_occurrences, merge_spans, mix, radix_order, window_hashes
 from duskline.llm.batches import whole_groups
 from duskline.llm.components import connected_components
 from duskline.llm.elias_fano import EliasFano, PackedInts
@@ -45,6 +45,12 @@ def test_spans_merge_into_maximal_runs(starts, width):
     assert list(zip(*merged)) == brute_force.runs(brute_force.covered(starts, width, 60))
 
 
+@patiently
+@given(st.lists(st.integers(0, 3) | st.integers(0, 2**63 - 1)))
+def test_radix_order_is_a_stable_argsort(keys):
+    assert radix_order(np.array(keys, np.int64)).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
 @patiently
 @given(numbers, numbers)
 def test_elias_fano_reads_and_searches_like_a_sorted_array(values, targets):
