@@ -41,7 +41,7 @@ def follow_renames(
     rewritten, and a second run with the same register finds nothing left to move.
     """
     store.widen(StructField(name, StringType()) for name in _FORMER)
-    with store.table.turn(), materialized(lamp_moves(devices, listings)) as lamps:
+    with store.rewriting(), materialized(lamp_moves(devices, listings)) as lamps:
         stuck = lamps.where("problem IS NOT NULL").join(store.read().select(*LAMP).distinct(), list(LAMP))
         quarantine.report("unfollowed_lamps", run, stuck)
         moves = lamps.where("problem IS NULL").drop("problem")

@@ -1,6 +1,7 @@
 """The default home of the readings: Parquet with one folder per event date."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
@@ -69,13 +70,21 @@ class ParquetStore:
 
     def replace_range(self, readings: DataFrame, span: TimeRange) -> None:
         """Make the readings of the closed range the only ones stored in it. Other rows stay."""
-        self.table.replace_range(readings.to(self.table.schema), span)
+        with self.rewriting():
+            self.table.replace_range(readings.to(self.table.schema), span)
 
     def compact(self, span: TimeRange) -> None:
         """Rewrite the days of the range, unchanged, in place of the many small files that appends leave."""
-        with self.table.turn():
+        with self.rewriting():
             self.table.overwrite(self.table.read(self.table.days(span)))
 
+    @contextmanager
+    def rewriting(self) -> Iterator[None]:
+        """A turn for writing stored rows again, with any columns that were added since the store was opened."""
+        with self.table.turn():
+            self.table.schema = self._table(stamped="added_at" in self.table.schema.names).schema
+            yield
+
     def _table(self, stamped: bool) -> DailyTable:
         entries = (entry.split("-") for entry in sorted(Folder(self.spark, self.path).names(_ADDED_COLUMNS)))
         added = [StructField(name, DataType.fromDDL(kind)) for _, name, kind in entries]

@@ -227,8 +227,9 @@ def test_chosen_metrics_widen_the_store_for_whoever_opens_it(spark, inputs, parq
     further = [log(1, "10:00", "10:01", "LampSwitch", "on"), log(2, "11:00", "11:05", "LampSwitch", "off")]
     logs = frame(spark, "log_values", LOGS + further)
     measures = choose_measures(["Current", "NeverLogged"], texts=["LampSwitch"])
-    run_load(logs, inputs[1], parquet_store, quarantine, BACKFILL, measures)
-    run_load(logs, inputs[1], ParquetStore(spark, parquet_store.path), quarantine, BACKFILL)
+    run_load(logs, inputs[1], ParquetStore(spark, parquet_store.path), quarantine, BACKFILL, measures)
+    run_load(logs, inputs[1], parquet_store, quarantine, BACKFILL)
+    parquet_store.compact(BACKFILL.span)
     stored = ParquetStore(spark, parquet_store.path).read(TimeRange(at("10:00"), at("11:00")))
     assert rows_of(stored, "lamp_name", "current_amps", "never_logged", "lamp_switch") == [
         ("01", None, None, "on"),
