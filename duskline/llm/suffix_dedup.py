@@ -35,7 +35,7 @@ from duskline.scratch import materialize, materialized
 
 _WINDOW = np.dtype([("fingerprint", "u8"), ("doc_id", "i8"), ("variant", "i4"), ("start", "i4"), ("reported", "?")])
 _SPAN = "struct<doc_id: long, variant: int, start: int, end: int>"
-_PHRASES_AT_ONCE = 512
+_PHRASES_AT_ONCE = 1024
 _PHRASE_BYTES_AT_ONCE = 1 << 22
 
 
@@ -77,11 +77,14 @@ def _repeated_spans(texts: DataFrame, seeds: DataFrame, sampling: Sampling) -> D
     def within_groups(batches: Batches) -> Batches:
         undecided = []
         for phrases in whole_groups(batches, ["group"], _PHRASES_AT_ONCE):
-            windows, salted = _windows(phrases, sampling.window)
-            firsts = first_occurrences(windows["fingerprint"])
-            windows["reported"] = np.bincount(firsts)[firsts] > 1
-            yield _outcome(spans=_spans(windows.compress(windows["reported"]), sampling.window))
+            copied, distinct = _without_copies(phrases)
+            windows, salted = _windows(distinct, sampling.window)
+            firsts = first_occurrences(windows["fingerprint"].copy())
+            repeated = np.bincount(firsts)[firsts] > 1
+            spans = _spans(windows.compress(repeated & ~windows["reported"]), sampling.window)
+            yield _outcome(spans=pa.concat_batches([copied, spans]))
             if salted.any():
+                windows["reported"] |= repeated
                 undecided.append(windows.compress(salted & (firsts == np.arange(len(firsts)))))
             if sum(map(len, undecided)) >= BUCKET_RECORDS:
                 yield _outcome(parcels=exchange.send(joined(undecided)))
@@ -132,15 +135,25 @@ def _phrases(texts: DataFrame, seeds: DataFrame, sampling: Sampling) -> DataFram
     return phrases.select(group.alias("group"), (F.col("salts") > 1).alias("salted"), *TEXT_KEY, "start", "phrase")
 
 
+def _without_copies(phrases: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The spans of the phrases that are repeated whole, and each distinct phrase, ``reported`` if it is one of them."""
+    firsts = first_occurrences(phrases["phrase"].dictionary_encode().indices.to_numpy())
+    copied = np.bincount(firsts)[firsts] > 1
+    ends = pc.add(phrases["start"], pc.binary_length(phrases["phrase"]))
+    spans = phrases.select([*TEXT_KEY, "start"]).append_column("end", ends).filter(copied)
+    return spans, phrases.append_column("reported", pa.array(copied)).filter(firsts == np.arange(len(firsts)))
+
+
 def _windows(phrases: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Every window of the phrases, and whether its prefix was salted."""
     lengths = pc.binary_length(phrases["phrase"]).to_numpy()
     counts = lengths - width + 1
     data = b"".join(phrases["phrase"].to_pylist())
     fingerprints = window_hashes(mix(octets(data)), width, covered=8)[ranges(bounds_of(lengths)[:-1], counts)]
-    key = (np.repeat(phrases[name].to_numpy(), counts) for name in TEXT_KEY)
-    windows = records_of(_WINDOW, fingerprints, *key, ranges(phrases["start"].to_numpy(), counts), False)
-    return windows, np.repeat(phrases["salted"].to_numpy(zero_copy_only=False), counts)
+    *key, reported, salted = (
+        np.repeat(phrases[name].to_numpy(zero_copy_only=False), counts) for name in (*TEXT_KEY, "reported", "salted")
+    )
+    return records_of(_WINDOW, fingerprints, *key, ranges(phrases["start"].to_numpy(), counts), reported), salted
 
 
 def _spans(windows: np.ndarray, width: int) -> pa.RecordBatch:
