@@ -10,6 +10,7 @@ merge-scanned against the existing levels. Levels of equally many batches then m
 counter, so *n* batches lie in log2(*n*) levels and each suffix is rewritten log2(*n*) times.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,6 +28,8 @@ from duskline.scratch import materialize, materialized, scratch_folder, written
 
 _SUFFIXES = "prefix binary, doc_id long, variant int, offset int"
 _WINDOWS_AT_ONCE = 1 << 16
+# Ordinary text has two or three anchors to a window's length.
+_CROWD = 8
 
 
 @dataclass(frozen=True)
@@ -80,6 +83,23 @@ class Sampling:
         text = np.searchsorted(origins, starts[real], "right") - 1
         return Anchors(data, origins, text, positions[real], starts[real], windows[real])
 
+    def needed(self, anchors: Anchors) -> np.ndarray:
+        """Which anchors to index. Periodic text, such as a row of dashes, has one every few bytes.
+
+        A phrase that its own text has already had twice adds no match, and if it lies between two such phrases nearby,
+        it covers no further byte either.
+        """
+        cell = anchors.first_window // self.window
+        crowded = np.flatnonzero(np.bincount(cell)[cell] >= _CROWD)
+        starts, ends = anchors.first_window, anchors.first_window + anchors.windows + self.window - 1
+        seen, spare, needed = Counter(), np.zeros(len(cell), bool), np.ones(len(cell), bool)
+        for index, text, start, end in zip(crowded, anchors.text[crowded], starts[crowded], ends[crowded]):
+            phrase = text, anchors.data[start:end]
+            seen[phrase] += 1
+            spare[index] = seen[phrase] > 2
+        needed[1:-1] = ~(spare[:-2] & spare[1:-1] & spare[2:] & (cell[:-2] == cell[2:]))
+        return needed
+
     def prefixes(self, data: bytes, positions: np.ndarray) -> pa.Array:
         """The first ``depth`` bytes of the suffixes at the positions."""
         letters = sliding_window_view(np.frombuffer(data, np.uint8), self.depth)[positions]
@@ -162,12 +182,14 @@ def _sampled_suffixes(texts: DataFrame, sampling: Sampling) -> DataFrame:
     def sample(batches: Batches) -> Batches:
         for rows in text_slices(batches):
             anchors = sampling.anchors(rows["text"].to_pylist())
+            needed = sampling.needed(anchors)
+            text, position = anchors.text[needed], anchors.position[needed]
             yield pa.record_batch(
                 {
-                    "prefix": sampling.prefixes(anchors.data, anchors.position),
-                    "doc_id": rows["doc_id"].take(anchors.text),
-                    "variant": rows["variant"].take(anchors.text),
-                    "offset": (anchors.position - anchors.origins[anchors.text]).astype(np.int32),
+                    "prefix": sampling.prefixes(anchors.data, position),
+                    "doc_id": rows["doc_id"].take(text),
+                    "variant": rows["variant"].take(text),
+                    "offset": (position - anchors.origins[text]).astype(np.int32),
                 }
             )
 

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -10,11 +11,19 @@ from tests.llm import brute_force
 from tests.llm.corpora import frame, in_order, prose
 
 
+def periodic_rows():
+    """Runs of short units, long and short, which start and end in the middle of each other's matches."""
+    choose, units = random.Random(2), ["-", "ab", "aaaaaaaaaaaab", "na ", "é", "0" * 20 + "1", "x", "y"]
+    runs = ([choose.choice(units) * choose.randrange(1, 260) for _ in range(3)] for _ in range(60))
+    return list(enumerate(map("".join, runs), 1000))
+
+
 @pytest.mark.parametrize("sampling, batches, group_size", [(Sampling(), 3, 2048), (Sampling(40, 8), 1, 3)])
 def test_awkward_rows_lose_what_brute_force_removes(spark, awkward, sampling, batches, group_size):
-    result = remove_repeated_bytes(frame(spark, awkward), sampling, batches, group_size).collect()
+    rows = awkward + periodic_rows()
+    result = remove_repeated_bytes(frame(spark, rows), sampling, batches, group_size).collect()
     actual = [(doc_id, size, list(map(tuple, removed)), bytes(kept)) for doc_id, size, removed, kept in result]
-    assert in_order(actual) == in_order(brute_force.repeated_bytes(awkward, sampling.window))
+    assert in_order(actual) == in_order(brute_force.repeated_bytes(rows, sampling.window))
 
 
 def test_the_sample_loses_what_brute_force_removes(spark, sample, sample_dir):
@@ -32,6 +41,12 @@ def test_a_match_needs_the_whole_window_within_one_document(spark):
     assert in_order(result.where("size(removed) > 0").select("doc_id", "kept")) == [(0, b"<>"), (1, b"()")]
 
 
+@pytest.mark.parametrize("unit", [b"-", b"ab ", b"0" * 20 + b"1"])
+def test_periodic_text_is_indexed_sparsely(unit):
+    text = unit * (100_000 // len(unit))
+    assert Sampling().needed(Sampling().anchors([text])).sum() < len(text) / 90
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_bytes(frame(spark, []), batches=2).count() == 0
 
