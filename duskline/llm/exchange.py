@@ -22,9 +22,9 @@ PARCELS = "bucket long, parcel binary"
 BUCKET_RECORDS = 1_000_000
 
 
-def bucket_count(spark: SparkSession, records: int) -> int:
+def bucket_count(spark: SparkSession, records: int, capacity: int = BUCKET_RECORDS) -> int:
     """Enough buckets for each to fit easily into a task's memory, and for every shuffle partition to get one."""
-    return max(math.ceil(records / BUCKET_RECORDS), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(math.ceil(records / capacity), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def records_of(dtype: np.dtype, *columns: np.ndarray | int) -> np.ndarray:

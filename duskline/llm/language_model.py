@@ -34,6 +34,8 @@ from duskline.scratch import materialize, materialized, scratch_folder, written
 
 # Probabilities are stored as costs: whole steps of 1/32 in -log10, about nine bits each.
 _STEPS_PER_DECADE = 32
+# Building or searching a trie takes some twenty working arrays of this length.
+_SHARD_TOKENS = 600_000
 # A pair is busy if it occurs this often, and has a share of the corpus that at most so many pairs can have.
 _BUSY_PAIR_COUNT = BUCKET_RECORDS // 10
 _MOST_BUSY_PAIRS = 4_000_000
@@ -113,7 +115,7 @@ class LanguageModel:
                 encoded = materialize(encode_blocks(blocks, vocabulary, counts))
             busy_pairs = written(_busy_pairs(encoded, counts), home.child("busy_pairs"))
             shared = share(spark, _Estimator.of(counts, busy_pairs, smoothing))
-            model = cls(home.uri, bucket_count(spark, counts.tokens), smoothing)
+            model = cls(home.uri, bucket_count(spark, counts.tokens, _SHARD_TOKENS), smoothing)
             model._write_shards(encoded, shared)
         home.write_text("model.json", json.dumps({"shards": model.shards, "smoothing": asdict(smoothing)}))
         return model, encoded, shared
