@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from duskline.llm.arrays import mix, pair_hashes, run_bounds
 from duskline.llm.batches import Batches, text_slices
-from duskline.llm.exchange import pack, records_of, unpack
+from duskline.llm.exchange import joined, pack, records_of, unpack
 from duskline.llm.expressions import doc_id, text_bytes
 from duskline.llm.frames import releasing_shuffles
 from duskline.llm.words import ALPHANUMERIC, Words
@@ -37,6 +37,9 @@ _LONGEST_SKIP = 2
 
 # The coordinates that were touched, with their two numbers: toxic and all examples, or FTRL's z and n.
 _SPARSE = np.dtype([("coordinate", "i4"), ("numbers", "f4", 2)])
+# Tables are added up in pieces of so many coordinates.
+_PIECE = 1 << 21
+_PIECES = "piece long, table binary"
 # How many examples of average toxicity a feature is taken to have had before its own.
 _PRIOR_EXAMPLES = 4
 
@@ -192,12 +195,19 @@ def _sum_over_shards(examples: DataFrame, shards: int, start: np.ndarray, update
         table = _added([shared.value])
         shard = pa.Table.from_batches(batches).sort_by([("turn", "ascending"), ("text", "ascending")])
         update(table, _examples(shard))
-        yield pa.record_batch({"table": [pack(_sparse(table))]})
+        touched = _sparse(table)
+        pieces = np.split(touched, np.searchsorted(touched["coordinate"], range(_PIECE, _COORDINATES, _PIECE)))
+        yield pa.record_batch({"piece": range(len(pieces)), "table": list(map(pack, pieces))})
+
+    def add(copies: pa.Table) -> pa.Table:
+        total = _sparse(_added(sorted(copies["table"].to_pylist())))
+        return pa.table({"piece": copies["piece"][:1], "table": [pack(total)]})
 
     dealt = examples.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
-    tables = dealt.groupBy("shard").applyInArrow(run_shard, "table binary").toArrow()["table"]
+    copies = dealt.groupBy("shard").applyInArrow(run_shard, _PIECES)
+    totals = copies.groupBy("piece").applyInArrow(add, _PIECES).collect()
     shared.destroy()
-    return _sparse(_added(sorted(tables.to_pylist())))
+    return joined([unpack(table, _SPARSE) for _, table in sorted(totals)])
 
 
 def _examples(shard: pa.Table) -> Iterator[tuple[np.ndarray, int, int]]:
