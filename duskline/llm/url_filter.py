@@ -36,16 +36,15 @@ class ListEntry:
 class Mining:
     """What makes a rule: its share and number of the blocked URLs, its confidence, and at most ``max_items`` tokens.
 
-    FP-growth lists every subset of a frequent basket. To bound that, it proposes rules from the ``vocabulary`` most
-    frequent tokens of blocked URLs, and from the ``basket_size`` rarest of those in each URL. Support and confidence
-    are then counted over all tokens of all labelled URLs.
+    FP-growth lists every subset of a frequent basket, so it gets the URLs with up to ``basket_size`` frequent tokens.
+    Combinations in longer ones are grown by joins, which can stop at ``max_items``. The rules are the same for any
+    ``basket_size``.
     """
 
     min_support: float = 0.01
     min_count: int = 5
     min_confidence: float = 0.95
     max_items: int = 3
-    vocabulary: int = 5_000
     basket_size: int = 12
 
 
@@ -87,11 +86,12 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         F.count_if(F.col("verdict") == BLOCK).alias("blocked"), F.count("*").alias("urls")
     )
     with materialized(baskets) as baskets:
-        candidates = materialize(_frequent_combinations(examples, baskets, mining))
+        least = max(mining.min_count, math.ceil(mining.min_support * _blocked(baskets)), 1)
+        candidates = _candidates(examples, baskets, least, mining)
         counted = _fitting(baskets, candidates).groupBy("items").agg(
             F.sum("blocked").alias("support"), (F.sum("blocked") / F.sum("urls")).alias("confidence")
         )
-        rules = materialize(counted.where(F.col("confidence") >= mining.min_confidence))
+        rules = materialize(counted.where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)))
     extensions = _fitting(rules.select(F.col("items").alias("tokens")), rules).where("size(tokens) > size(items)")
     return materialize(rules.join(extensions.select(F.col("tokens").alias("items")), "items", "left_anti"))
 
@@ -111,22 +111,67 @@ def judge_urls(pages: DataFrame, entries: Sequence[ListEntry], rules: DataFrame)
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "mined_rule")
 
 
-def _frequent_combinations(examples: DataFrame, baskets: DataFrame, mining: Mining) -> DataFrame:
-    blocked = baskets.agg(F.sum("blocked")).first()[0] or 0
-    least = max(mining.min_count, math.ceil(mining.min_support * blocked))
-    counts = baskets.withColumn("token", F.explode("tokens")).groupBy("token").agg(F.sum("blocked").alias("n"))
-    frequent = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "token").limit(mining.vocabulary)
-    rarest_first = [row.token for row in reversed(frequent.collect())]
-    if not rarest_first:
-        return baskets.select(F.col("tokens").alias("items")).limit(0)
+def _blocked(baskets: DataFrame) -> int:
+    return baskets.agg(F.sum("blocked")).first()[0] or 0
 
-    def in_order(tokens: Column) -> Column:
-        return F.array_intersect(F.lit(rarest_first), tokens)
 
-    tokens = F.slice(in_order(url_tokens(F.col("url"))), 1, mining.basket_size).alias("items")
-    transactions = materialize(examples.where(F.col("verdict") == BLOCK).select(tokens))
-    itemsets = FPGrowth(minSupport=(least - 0.5) / blocked).fit(transactions).freqItemsets
-    return itemsets.where(F.size("items") <= mining.max_items).select(in_order(F.col("items")).alias("items"))
+def _candidates(examples: DataFrame, baskets: DataFrame, least: int, mining: Mining) -> DataFrame:
+    """Combinations of tokens, among them every minimal rule that ``least`` blocked URLs support.
+
+    Either the long baskets hold such a rule more than ``allowance`` times, or the short ones make up the rest.
+    """
+    tokens = baskets.withColumn("token", F.explode("tokens"))
+    counts = materialize(tokens.groupBy("token").agg(F.sum("blocked").alias("n")).where(F.col("n") >= least))
+    frequent = F.sort_array(F.collect_list("token")).alias("frequent")
+    with materialized(tokens.join(counts, "token").groupBy(*baskets.columns).agg(frequent)) as reduced:
+        reduced = reduced.withColumn("is_long", F.size("frequent") > mining.basket_size)
+        in_long = _blocked(reduced.where("is_long"))
+        allowance = min(in_long, least // 2)
+        urls = examples.where(F.col("verdict") == BLOCK).select(url_tokens(F.col("url")).alias("tokens"))
+        short = urls.join(reduced.where("NOT is_long"), "tokens").select(F.col("frequent").alias("items"))
+        with materialized(short) as transactions:
+            found = _fp_growth(transactions, least - allowance).where(F.size("items") <= mining.max_items)
+            if in_long > allowance:
+                found = found.union(_grown_by_joins(reduced.withColumn("tokens", F.col("frequent")), allowance, mining))
+            return materialize(_rarest_first(found, counts))
+
+
+def _rarest_first(combinations: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each distinct combination once, its ``items`` ordered by the count ``n`` of each ``token``."""
+    tokens = combinations.select(F.sort_array("items").alias("combination"), F.explode("items").alias("token"))
+    ordered = F.sort_array(F.collect_set(F.struct(-F.col("n"), "token")), asc=False)["token"].alias("items")
+    return tokens.join(counts, "token").groupBy("combination").agg(ordered).select("items")
+
+
+def _fp_growth(transactions: DataFrame, least: int) -> DataFrame:
+    if (total := transactions.count()) < least:
+        return transactions.limit(0)
+    return FPGrowth(minSupport=(least - 0.5) / total).fit(transactions).freqItemsets.select("items")
+
+
+def _grown_by_joins(baskets: DataFrame, allowance: int, mining: Mining) -> DataFrame:
+    """The confident combinations in more than ``allowance`` long blocked URLs, grown by one later token at a time.
+
+    One that is confident already, or fits as many URLs as it did before its last token, leads to no minimal rule.
+    """
+
+    def counted(occurrences: DataFrame) -> DataFrame:
+        totals = occurrences.groupBy("items", "before").agg(
+            F.sum(F.when(F.col("is_long"), F.col("blocked"))).alias("in_long"),
+            F.sum("urls").alias("fits"),
+            (F.sum("blocked") / F.sum("urls") >= mining.min_confidence).alias("confident"),
+        )
+        return materialize(totals.where((F.col("in_long") > allowance) & ~F.col("fits").eqNullSafe(F.col("before"))))
+
+    singles = baskets.withColumn("token", F.explode("tokens"))
+    found = level = counted(singles.withColumns({"items": F.array("token"), "before": F.lit(None).cast("long")}))
+    later = F.expr("slice(tokens, int(array_position(tokens, element_at(items, -1))) + 1, size(tokens))")
+    for _ in range(mining.max_items - 1):
+        open_ended = level.where("NOT confident").select("items", F.col("fits").alias("before"))
+        extended = _fitting(baskets, open_ended).withColumn("token", F.explode(later))
+        level = counted(extended.withColumn("items", F.array_append("items", F.col("token"))))
+        found = found.union(level)
+    return found.where("confident").select("items")
 
 
 def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:

@@ -74,7 +74,9 @@ def test_mined_rules_judge_what_the_list_leaves_open(spark, rules):
 def test_a_very_long_repeated_url_does_not_blow_up_the_mining(spark):
     url = "http://a.test/" + "/".join("".join(letters) for letters in combinations("abcdefghijklmnopqrst", 3))
     labelled = spark.createDataFrame([(url, "block")] * 9, "url string, verdict string")
-    assert mine_rules(labelled).count() == Mining().basket_size
+    tokens = labelled.select(url_tokens(F.col("url"))).first()[0]
+    assert sorted(rule["items"] for rule in mine_rules(labelled).collect()) == [[token] for token in tokens]
+    assert mine_rules(labelled.union(labelled.withColumn("verdict", F.lit("allow")))).count() == 0
 
 
 def test_no_rows_give_no_rules_and_no_rows(spark):
@@ -85,3 +87,14 @@ def test_no_rows_give_no_rules_and_no_rows(spark):
 def test_every_page_of_the_sample_gets_a_verdict(spark, sample_dir):
     verdicts = queries.url_verdicts(spark, sample_dir).where("verdict IN ('allow', 'block')")
     assert verdicts.count() == read_corpus_table(spark, sample_dir, "pages").count()
+
+
+@pytest.mark.parametrize("basket_size", [0, 3, 4, 12])
+def test_no_rule_is_lost_in_long_urls(spark, basket_size):
+    """The tokens that together tell a blocked URL are its most frequent, and no length of URL has enough of them."""
+    blocked = ["win/cash"] * 2 + ["win/cash/a"] * 2 + ["win/cash/a/b"] * 2 + ["win/cash/a/b/c"] * 3 + ["b/c"] * 2
+    allowed = ["win/a/b/c", "cash/a/b/c"]
+    rows = [(f"x:///{path}", verdict) for verdict, paths in (("block", blocked), ("allow", allowed)) for path in paths]
+    labelled = spark.createDataFrame(rows, "url string, verdict string")
+    rules = mine_rules(labelled, Mining(basket_size=basket_size)).collect()
+    assert [(rule["items"], rule.support, rule.confidence) for rule in rules] == [(["path:win", "path:cash"], 9, 1.0)]
