@@ -20,6 +20,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(on), how)
 
 
+def shuffled_side(rows: DataFrame) -> DataFrame:
+    """Mark rows that were unpacked from replies or files, so that their next join is a merge join, which can spill.
+
+    Spark's size estimate ignores that one reply becomes thousands of rows, and even shrinks as their fields are
+    picked. It would take any number of them for a small table, and collect them all for a broadcast.
+    """
+    return rows.hint("merge")
+
+
 def attach_devices(rows: DataFrame, devices: DataFrame, how: str = "full") -> DataFrame:
     """The rows with the columns of their device, and ``registered``, which is false if there is no such device."""
     register = devices.withColumn("registered", F.lit(True))

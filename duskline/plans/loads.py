@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField
 from duskline.functions.segment_names import PREFIX
 from duskline.functions.times import time_literal
 from duskline.operators.filters import filter_time_range, named_streetlights
+from duskline.operators.joins import shuffled_side
 from duskline.operators.readings import build_readings, dedup_readings
 from duskline.operators.storage_types import cast_storage_types, split_misfits
 from duskline.plans.accounts import visible_zones
@@ -144,7 +145,7 @@ def load_replies(
     """Merge landed log replies into the store, describing each device by its latest listing."""
     quarantine.report("unreadable_listings", run, unreadable_listings(listings))
     quarantine.report("failed_replies", run, failed_replies(responses))
-    readings = build_readings(read_log_entries(responses), latest_devices(listings))
+    readings = build_readings(shuffled_side(read_log_entries(responses)), latest_devices(listings))
     return merge_into(store, readings, quarantine, run)
 
 

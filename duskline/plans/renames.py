@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from duskline.operators.filters import named_streetlights
-from duskline.operators.joins import join_lookup
+from duskline.operators.joins import join_lookup, shuffled_side
 from duskline.schemas import KEY, LAMP, STORED_LENGTHS
 from duskline.scratch import materialized
 from duskline.sources.replies import latest_devices
@@ -28,7 +28,8 @@ def lamp_moves(devices: DataFrame, listings: DataFrame) -> DataFrame:
     differs = F.expr("listed AND NOT (zone_path <=> current_zone_path AND lamp_name <=> current_lamp_name)")
     storable = F.expr(" AND ".join(f"length(current_{name}) <= {limit}" for name, limit in STORED_LENGTHS.items()))
     problem = F.when(F.col("n") > 1, "shared").when(storable, None).otherwise("unstorable").alias("problem")
-    return bearers.join(listed, "device_id", "left").where((F.col("n") > 1) | differs).select(*LAMP, *_CURRENT, problem)
+    compared = bearers.join(shuffled_side(listed), "device_id", "left")
+    return compared.where((F.col("n") > 1) | differs).select(*LAMP, *_CURRENT, problem)
 
 
 def follow_renames(

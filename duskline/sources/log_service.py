@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from duskline.functions.times import time_literal
 from duskline.operators.filters import filter_metrics, filter_time_range
 from duskline.operators.ordering import number_rows
+from duskline.operators.joins import shuffled_side
 from duskline.operators.slices import day_slices
 from duskline.ranges import TimeRange
 from duskline.schemas import METRICS
@@ -87,7 +88,7 @@ def remote_transport(send: Send, connections: int = 8, requests_per_task: int =
             replies = due.repartition(connections, *_REQUEST_KEY).mapInArrow(send_all, _REPLY_SCHEMA)
             replies.write.parquet(landing.child(f"wave-{wave}"))
         landed = requests.sparkSession.read.schema(_REPLY_SCHEMA).parquet(landing.path, recursiveFileLookup=True)
-        return read_log_entries(landed.withColumn("http_status", F.lit(HTTP_OK)), strict=True)
+        return shuffled_side(read_log_entries(landed.withColumn("http_status", F.lit(HTTP_OK)), strict=True))
 
     return transport
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from duskline.operators.joins import shuffled_side
 from duskline.operators.readings import TIME_FIRST_KEY, build_readings, dedup_readings, pivot_metrics, usable_samples
 from duskline.operators.storage_types import cast_storage_types, split_misfits
 from duskline.schemas import WORKING_READINGS
@@ -60,7 +61,7 @@ def stream_hourly_segments(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         quarantine.report("failed_replies", f"batch-{batch_id}", failed_replies(batch))
-        deliveries = pivot_metrics(usable_samples(read_log_entries(batch), devices), by=_REPLY_ORDER)
+        deliveries = pivot_metrics(usable_samples(shuffled_side(read_log_entries(batch)), devices), by=_REPLY_ORDER)
         readings = in_hourly_segments(dedup_readings(deliveries, prefer=_REPLY_ORDER), store.prefix)
         with materialized(readings) as readings:
             store.insert_absent(readings)

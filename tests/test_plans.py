@@ -1,17 +1,21 @@
 """Properties of the physical plans that decide whether a job scales."""
 
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
+from duskline.operators.readings import build_readings
 from duskline.plans.accounts import root_readings
-from duskline.plans.loads import run_load
+from duskline.plans.loads import load_replies, run_load
+from duskline.plans.renames import lamp_moves
 from duskline.queries import alarms, audits, history, loads, requests, sheets, sources, stores
 from duskline.queries.workspace import SCHEDULED_LOAD, Workspace
 from duskline.scratch import materialized, shared_root
+from duskline.sources.log_service import fetch_log_values, remote_transport
 from duskline.sources.tables import read_table, read_tables
 from duskline.stores.csv_format import sort_readings
 from duskline.stores.parquet import ParquetStore
+from duskline.streaming.ingest import stream_hourly_segments
 from tests.rows import device, frame, log, rows_of
 
 
@@ -76,6 +80,24 @@ def test_text_is_parsed_once(verbose, sample_dir, query, parser):
     assert plan_of(query(verbose, sample_dir)).count(parser) == 1
 
 
+def test_rows_unpacked_from_replies_are_never_broadcast(spark, quarantine):
+    # Made-up replies. They are tiny, and Spark takes whatever is unpacked from them to be tinier still.
+    listings = frame(spark, "device_listings", [{"listing_id": 1, "body": '[{"id":1}]'}])
+    responses = frame(spark, "log_responses", [{"response_id": 1, "http_status": 200, "body": '[{"deviceId":1}]'}])
+    devices = frame(spark, "devices", [device(1, "01")])
+
+    with patch("duskline.plans.loads.merge_into", lambda store, readings, *_: readings):
+        landed = load_replies(listings, responses, Mock(), quarantine)
+    with patch("duskline.streaming.ingest.materialized") as kept:
+        one_batch = Mock(for_each_batch=lambda rows, handle: handle(rows, 0))
+        stream_hourly_segments(responses, devices, Mock(prefix="lamps"), quarantine, one_batch)
+    fetched = fetch_log_values(devices, SCHEDULED_LOAD.span, remote_transport(lambda *_: (200, "[]")))
+
+    for joined in (landed, *kept.call_args.args, build_readings(fetched, devices), lamp_moves(devices, listings)):
+        assert "SortMergeJoin [device_id" in plan_of(joined)
+        assert "Broadcast" not in plan_of(joined)
+
+
 def test_the_log_is_reduced_before_it_is_multiplied_by_the_roots(verbose, sample_dir):
     below = frame(verbose, "root_zone_id bigint, zone_id bigint", [(1, 1), (1, 2), (2, 2)])
     plan = plan_of(root_readings(*read_tables(verbose, sample_dir, "log_values", "devices"), below))
