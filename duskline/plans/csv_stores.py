@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from duskline.functions.segment_names import PREFIX, hourly_segment, segment_range
 from duskline.operators.columns import with_columns_once
 from duskline.operators.filters import filter_time_range
-from duskline.operators.joins import join_lookup
+from duskline.operators.joins import join_lookup, shuffled_side
 from duskline.operators.readings import build_readings, dedup_readings, merge_readings, union_batches
 from duskline.operators.timelines import cover_counts, flagged_runs
 from duskline.ranges import LoadCall, TimeRange
 from duskline.schemas import KEY, LAMP, STANDARD_HEADER
 from duskline.scratch import materialized
-from duskline.sources.csv_files import body_lines, folder_lines, is_segment, read_readings_csv, read_segments
+from duskline.sources.csv_files import body_lines, is_segment, read_readings_csv, read_segments
+from duskline.sources.file_trees import list_files, listed_lines
 from duskline.stores.csv_format import csv_line
 from duskline.stores.named_files import write_named_files
 from duskline.stores.segments import SegmentStore, write_daily_stores
@@ -46,14 +47,17 @@ def load_in_place(logs: DataFrame, devices: DataFrame, root: str, window: TimeRa
     overlapping segments, existing rows winning whole, and each hour that has rows is written as one plain file, as
     other tools expect. All other files stay as they are. Directories and hours are written side by side.
     """
+    files = list_files(logs.sparkSession, root)
 
-    def good_lines(span: TimeRange | None) -> DataFrame:
-        return read_readings_csv(folder_lines(logs.sparkSession, root, is_segment(span, prefix), decode_folders=False))
+    def good_lines(segments: DataFrame) -> DataFrame:
+        return read_readings_csv(listed_lines(segments, root))
 
-    lamps = good_lines(None).select("folder", *LAMP).distinct()
+    lamps = shuffled_side(good_lines(files.where(is_segment(prefix=prefix))).select("folder", *LAMP).distinct())
     with materialized(join_lookup(build_readings(filter_time_range(logs, window), devices), lamps, LAMP)) as new:
         gaining = new.select("folder").distinct()
-        existing = join_lookup(good_lines(window).where(window.half_open()), gaining, ["folder"])
+        # Paths compress so well that Spark, going by file size, would broadcast millions of them.
+        overlapping = files.where(is_segment(window, prefix)).hint("merge")
+        existing = good_lines(join_lookup(overlapping, gaining, ["folder"])).where(window.half_open())
         file_name = hourly_segment(F.col("event_time"), prefix).alias("file_name")
         lines = merge_readings(existing, new, ["folder"]).select("folder", file_name, *KEY, csv_line().alias("text"))
         with materialized(lines) as lines:

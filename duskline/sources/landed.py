@@ -16,12 +16,17 @@ def file_identity(spark: SparkSession, root: str, decode_folders: bool = True) -
     Without ``decode_folders``, its folder keeps the name that it has on storage.
     """
     below_root = F.regexp_replace("_metadata.file_path", rf"\A[^/]*/+(?:[^/]+/){{{Folder(spark, root).depth}}}", "")
-    path = F.regexp_replace(_unescaped(below_root), r"(\A|/)segment=([^/]+)/part-[^/]+\z", "$1$2")
-    folder = F.regexp_replace(path, r"/?[^/]+\z", "")
+    folder, name = folder_and_name(_unescaped(below_root))
     encoded_name = F.regexp_replace(folder, rf"\Afolder=({_EMPTY_PARTITION})?", "")
     written_name = F.when(folder.rlike(r"\Afolder=[^/]+\z"), F.try_url_decode(_unescaped(encoded_name)))
     folder = F.coalesce(written_name, folder) if decode_folders else folder
-    return [folder.alias("folder"), F.substring_index(path, "/", -1).alias("file_name")]
+    return [folder.alias("folder"), name.alias("file_name")]
+
+
+def folder_and_name(relative_path: Column) -> tuple[Column, Column]:
+    """A file's folder and its name, which for a part of a written segment is the name of that segment."""
+    path = F.regexp_replace(relative_path, r"(\A|/)segment=([^/]+)/part-[^/]+\z", "$1$2")
+    return F.regexp_replace(path, r"/?[^/]+\z", ""), F.substring_index(path, "/", -1)
 
 
 def read_landed_replies(spark: SparkSession, path: str) -> DataFrame:
