@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +11,8 @@ from duskline.folders import NewFolder
 from duskline.functions.times import epoch_seconds
 
 _MIN_ROWS_PER_FILE = 25_000
+# Spark fills a task by compressed bytes plus a fixed cost per file, so this bounds the rows that a task is given.
+_MAX_ROWS_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -37,22 +39,21 @@ def replay(rows: DataFrame, order: str, batches: int, folder: str, job: Callable
     spark = rows.sparkSession
     run = Run(NewFolder(spark, folder, "checkpoint").path)
     place = NewFolder(spark, folder, "landing")
-    _write_batches(rows, order, batches, place.child("due"))
+    batch_of_row, rows_per_file = _divide(rows, order, batches)
     for batch in range(batches):
-        if f"batch={batch}" in place.names("due"):
-            place.move(f"due/batch={batch}", place.child(f"inbox/{batch}"))
-        else:
-            rows.limit(0).write.parquet(place.child(f"inbox/{batch}"))
+        # One partitioned write for all batches would make every task sort all the rows that it reads.
+        due = rows.where(batch_of_row == batch)
+        due.write.option("maxRecordsPerFile", rows_per_file).parquet(place.child(f"inbox/{batch}"))
         stream = spark.readStream.schema(rows.schema).parquet(place.child("inbox"), recursiveFileLookup=True)
         job(stream, run=run).awaitTermination()
     place.remove()
 
 
-def _write_batches(rows: DataFrame, time: str, batches: int, path: str) -> None:
-    """Write one partition per ``batch``, each in enough files to keep all cores busy."""
+def _divide(rows: DataFrame, time: str, batches: int) -> tuple[Column, int]:
+    """The number of a row's batch, and the rows per file that keep all cores busy without overloading a task."""
     seconds = epoch_seconds(F.col(time))
     ends = F.percentile_approx(seconds, [(batch + 1) / batches for batch in range(batches)], 100)
     count, cuts = rows.agg(F.count("*"), ends).first()
     batch = sum((F.when(seconds > cut, 1).otherwise(0) for cut in (cuts or [])[:-1]), F.lit(0))
-    per_file = max(count // (batches * rows.sparkSession.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
-    rows.withColumn("batch", batch).write.option("maxRecordsPerFile", per_file).parquet(path, partitionBy="batch")
+    per_core = count // (batches * rows.sparkSession.sparkContext.defaultParallelism)
+    return batch, min(max(per_core, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)

@@ -3,6 +3,7 @@
 from functools import partial
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from duskline.queries import streams
 from duskline.sources.tables import stream_table
 from duskline.stores.parquet import ParquetStore
 from duskline.stores.publishing import Publisher
 from duskline.stores.segments import SegmentStore
 from duskline.streaming import arrivals, dedup, ingest, live_tables
-from duskline.streaming.running import Run
+from duskline.streaming.running import Run, replay
 from duskline.streaming.silence import SilenceMonitor
 from tests.rows import arrow_table, at, data_files, device, frame, log, reading, rows_of
 
@@ -210,3 +212,45 @@ def test_arrivals_of_open_hours_and_stragglers_are_all_counted(spark, tmp_path):
         (at("11:00"), 1, 0, True),
         (at("13:00"), 1, 0, False),
     ]
+
+
+def landed_rows(run: Run) -> list[int]:
+    """How many rows each file holds that ``replay`` has written so far for this run."""
+    files = Path(urlparse(run.checkpoint).path).parent.glob("landing-*/**/part-*")
+    return [pq.read_metadata(file).num_rows for file in files]
+
+
+def test_replayed_files_do_not_grow_with_the_table(spark, tmp_path):
+    count = 150_000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(count).selectExpr("TIMESTAMP_NTZ '2024-01-01 10:00:00' AS update_time")
+    sizes = []
+
+    def job(stream, run):
+        sizes.extend(landed_rows(run))
+        return run.for_each_batch(stream, lambda *_: None)
+
+    replay(rows, "update_time", 1, str(tmp_path), job)
+    assert sum(sizes) == count
+    assert max(sizes) == 100_000
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_dedup,
+    ],
+)
+def test_a_replayed_log_is_written_batch_by_batch(spark, tmp_path, query):
+    """To write all batches at once, every task would have to sort its whole share of the log."""
+    logs = [log(1, time, time, metric, "1") for time, metric in (("10:00", "Energy"), ("11:00", "Current"))]
+    for name, rows in {"log_values": logs, "devices": [device(1, "01")], "readings": []}.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    start, landed = Run.for_each_batch, []
+
+    def count_and_start(run, rows, handle):
+        landed.append(sum(landed_rows(run)))
+        return start(run, rows, handle)
+
+    with patch.object(Run, "for_each_batch", count_and_start):
+        assert query(spark, str(tmp_path), batches=2).count() == 2
+    assert landed == [1, 2]
