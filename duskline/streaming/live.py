@@ -11,6 +11,14 @@ from duskline.stores.partitioned import PartitionedTable
 from duskline.streaming.running import Run
 
 
+class _Summaries(PartitionedTable):
+    """Rows that were just grouped by their key, and are written by the tasks that grouped them."""
+
+    def _arrange(self, placed: DataFrame) -> DataFrame:
+        # All rows of a write belong to one batch, so a shuffle by partition would only bring them together again.
+        return placed.sortWithinPartitions(self.partition_column, *self.key)
+
+
 class LiveTable(ABC):
     """An aggregate of all that one stream has seen, upserted by merging on read.
 
@@ -23,7 +31,7 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = StructType.fromDDL(f"{self.summary_schema}, batch_id bigint")
-        self.summaries = PartitionedTable(spark, path, schema, self.key, "batch", F.col("batch_id"))
+        self.summaries = _Summaries(spark, path, schema, self.key, "batch", F.col("batch_id"))
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:

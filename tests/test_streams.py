@@ -257,3 +257,20 @@ def test_a_replayed_log_is_written_batch_by_batch(spark, tmp_path, query):
     with patch.object(Run, "for_each_batch", count_and_start):
         assert query(spark, str(tmp_path), batches=2).count() == 2
     assert landed == [1, 2]
+
+
+def test_no_single_task_writes_all_the_latest_values(spread_out, tmp_path):
+    def rows_per_file(batch: int) -> list[int]:
+        return [pq.read_metadata(file).num_rows for file in tmp_path.glob(f"batch={batch}/part-*")]
+
+    table = live_tables.LatestValues(spread_out, str(tmp_path))
+    for batch, time in enumerate(["10:00", "11:00"]):
+        logs = [log(device_id, time, time, "Energy", time) for device_id in range(400)]
+        table.add(frame(spread_out, "log_values", logs), batch)
+        assert sum(rows_per_file(batch)) == 400
+        assert max(rows_per_file(batch)) < 100
+
+    table.compact()
+    assert sum(rows_per_file(1)) == 400
+    assert max(rows_per_file(1)) < 100
+    assert rows_of(table.read(), "device_id", "raw_value") == [(device_id, "11:00") for device_id in range(400)]
