Stop reshuffling the hourly sums in refresh_workbook

Symptom: refresh_workbook wrote 500 MB of shuffle and read 563 MB for 0.03 GB of readings.
Evidence: the shared sums were also split by the overview's period, so each of the five over-time sheets grouped all 1.04 million lamp-hours again, 187 MB in all.
Fix: keep one row of sums per lamp and hour, for the five gauges only, and write those sheets straight from it; the overview adds up its own period from the readings.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1463 -> 1172 s, shuffle 5.90 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.46 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 5530 -> 4096 s, shuffle 37.25 -> 21.95 GB, spill 0.00 -> 0.00 GB, read 13.23 -> 12.99 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1444 -> 1325 s, shuffle 5.90 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.46 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -53,17 +53,17 @@ def averages(readings: DataFrame, by: Sequence[str], measures: Sequence[str] = M
     return readings.groupBy(*dimensions(by)).agg(F.count("*").alias("record_count"), *means)
 
 
-def partial_sums(readings: DataFrame, by: Sequence[str]) -> DataFrame:
+def partial_sums(readings: DataFrame, by: Sequence[str], measures: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
     """Each reading as the terms of its group's ``averages``: ``record_count``, ``steps_*`` and ``count_*``."""
     terms = ["1L AS record_count"]
-    for name in MEASURE_COLUMNS:
+    for name in measures:
         terms += [f"{in_steps(readings, name)[0]} AS steps_{name}", f"bigint({name} IS NOT NULL) AS count_{name}"]
     return readings.select(*dimensions(by), *map(F.expr, terms))
 
 
 def add_up(sums: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """``partial_sums`` added up to coarser groups, which can be added up again."""
-    return sums.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in SUM_COLUMNS))
+    return sums.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in SUM_COLUMNS if name in sums.columns))
 
 
 def means_of_sums(sums: DataFrame, like: DataFrame) -> DataFrame:
@@ -71,6 +71,7 @@ def means_of_sums(sums: DataFrame, like: DataFrame) -> DataFrame:
     means = [
         f"try_divide(steps_{name}, double(count_{name}) * {in_steps(like, name)[1]}) AS mean_{name}"
         for name in MEASURE_COLUMNS
+        if f"steps_{name}" in sums.columns
     ]
     return sums.selectExpr(*(name for name in sums.columns if name not in SUM_COLUMNS), "record_count", *means)
 

@@ -18,7 +18,7 @@ from duskline.operators.readings import union_batches
 from duskline.operators.trends import linear_trend
 from duskline.plans import sheets
 from duskline.plans.sheets import Filters
-from duskline.schemas import LAMP
+from duskline.schemas import GAUGE_COLUMNS, LAMP
 from duskline.scratch import materialized
 
 Sheet = Callable[[DataFrame], DataFrame]
@@ -62,8 +62,8 @@ def refresh_workbook(
     """Replace the table ``<path>/<sheet>`` of every sheet, and return each ``sheet`` with its ``row_count``.
 
     All sheets see one state of the store: readings from files keep to the files that they were opened with, and
-    any others are copied first. The eight sheets of means come from one table of sums per lamp and hour, and the
-    scatter sheets of lit lamps share their readings and ranks.
+    any others are copied first. The seven sheets of one gauge's means come from one table of sums per lamp and hour,
+    and the scatter sheets of lit lamps share their readings and ranks.
     """
     spark = readings.sparkSession
     for sheet in SHEETS:
@@ -88,19 +88,27 @@ def refresh_workbook(
 
 
 def _mean_sheets(readings: DataFrame, filters: Filters, kept: Sheet) -> dict[Sheet, Callable[[], DataFrame]]:
-    by = [*sheets.LAMP_HOUR, "in_period"]
-    marked = readings.withColumn("in_period", filters.period.closed() if filters.period else F.lit(True))
-    sums = kept(add_up(partial_sums(marked, by), by)).withColumn("hour_of_day", F.hour("hour_start"))
+    hourly = kept(add_up(partial_sums(readings, sheets.LAMP_HOUR, GAUGE_COLUMNS), sheets.LAMP_HOUR))
 
-    def means(measure: str, *groups: str) -> DataFrame:
-        return means_of_sums(add_up(sums, groups), readings).select(*groups, f"mean_{measure}")
+    def over_time(measure: str) -> DataFrame:
+        return means_of_sums(hourly, readings).select(*sheets.LAMP_HOUR, f"mean_{measure}")
+
+    def daily_curve(measure: str, *groups: str) -> DataFrame:
+        by = [*groups, "hour_of_day"]
+        sums = add_up(hourly.withColumn("hour_of_day", F.hour("hour_start")), by)
+        return means_of_sums(sums, readings).select(*by, f"mean_{measure}")
+
+    def overview() -> DataFrame:
+        # The period may begin or end inside an hour, so the sums of whole hours do not serve here.
+        by = ["zone_path", "hour_start"]
+        in_period = readings.where(filters.period.closed()) if filters.period else readings
+        return sheets.stack_overview(means_of_sums(add_up(partial_sums(in_period, by), by), readings))
 
-    overview = means_of_sums(add_up(sums.where("in_period"), ["zone_path", "hour_start"]), readings)
     return {
-        sheets.all_averages: partial(sheets.stack_overview, overview),
-        **{sheet: partial(means, measure, *sheets.LAMP_HOUR) for sheet, measure in _OVER_TIME.items()},
-        sheets.temperature_by_hour_of_day: partial(means, "temperature", "zone_path", "hour_of_day"),
-        sheets.voltage_by_lamp_by_hour: partial(means, "main_voltage", *LAMP, "hour_of_day"),
+        sheets.all_averages: overview,
+        **{sheet: partial(over_time, measure) for sheet, measure in _OVER_TIME.items()},
+        sheets.temperature_by_hour_of_day: partial(daily_curve, "temperature", "zone_path"),
+        sheets.voltage_by_lamp_by_hour: partial(daily_curve, "main_voltage", *LAMP),
     }
 
 

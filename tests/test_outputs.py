@@ -15,7 +15,7 @@ from duskline.plans import accounts, sheets, workbook
 from duskline.plans.csv_stores import compact_segments, load_in_place, run_csv_load
 from duskline.queries.workspace import SCHEDULED_LOAD
 from duskline.ranges import TimeRange, resolve_call
-from duskline.schemas import STANDARD_HEADER
+from duskline.schemas import KEY, STANDARD_HEADER
 from duskline.sources.csv_files import body_lines, folder_lines
 from duskline.sources.tables import read_table, read_tables
 from duskline.stores import extracts
@@ -173,3 +173,20 @@ def test_a_refresh_takes_other_filters_and_ranks_the_lit_lamps_once(spark, tmp_p
     overview = dict(rows_of(spark.read.parquet(str(tmp_path / "all_averages")), "measure", "amount"))
     assert (overview["record_count"], overview["current_amps"]) == (2, 2.75)
     assert rows_of(spark.read.parquet(str(tmp_path / "temp_vs_current")), "current_amps") == [(5,), (6,)]
+
+
+@pytest.mark.parametrize("period", [TimeRange(at("10:10"), at("11:10")), None])
+def test_a_refresh_keeps_odd_rows_and_the_hours_that_its_period_cuts(spark, tmp_path, period):
+    volts = {"10:00": 220, "10:10": 230, "11:10": 240, "11:10:00.5": 250}
+    rows = [reading("01", time, main_voltage=value, power_factor=0.9, energy=1) for time, value in volts.items()]
+    odd = [rows[0], reading("", "10:30"), *({**rows[1], name: None} for name in KEY)]
+    readings = frame(spark, "readings", rows + odd)
+    workbook.refresh_workbook(readings, str(tmp_path), filters=sheets.Filters(period))
+
+    def written(sheet) -> list[tuple]:
+        return rows_of(spark.read.parquet(str(tmp_path / sheet.__name__)))
+
+    assert (ZONE, "01", at("11:00"), 245) in written(sheets.voltage_by_lamp_over_time)
+    assert written(sheets.all_averages) == rows_of(sheets.all_averages(readings, period=period))
+    for sheet in (sheets.voltage_by_lamp_over_time, sheets.voltage_by_lamp_by_hour, sheets.temperature_by_hour_of_day):
+        assert written(sheet) == rows_of(sheet(readings))

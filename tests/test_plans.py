@@ -5,12 +5,14 @@ from unittest.mock import Mock, patch
 import pytest
 
 from duskline.operators.readings import build_readings
+from duskline.plans import workbook
 from duskline.plans.accounts import root_readings
 from duskline.plans.loads import load_replies, run_load
 from duskline.plans.renames import lamp_moves
+from duskline.plans.sheets import Filters
 from duskline.queries import alarms, audits, history, loads, requests, sheets, sources, stores
 from duskline.queries.workspace import SCHEDULED_LOAD, Workspace
-from duskline.scratch import materialized, shared_root
+from duskline.scratch import materialize, materialized, shared_root
 from duskline.sources.log_service import fetch_log_values, remote_transport
 from duskline.sources.tables import read_table, read_tables
 from duskline.stores.csv_format import sort_readings
@@ -46,6 +48,14 @@ def test_a_sheet_reads_only_its_zones_and_columns(verbose, sample_dir):
     assert "ReadSchema: struct<zone_path:string,lamp_name:string,temperature:decimal(4,1)>" in plan
 
 
+def test_a_refresh_shuffles_nothing_again_for_the_sheets_per_lamp_and_hour(verbose, sample_dir):
+    tables = workbook._mean_sheets(read_table(verbose, sample_dir, "readings"), Filters(), materialize)
+    over_time = [table() for sheet, table in tables.items() if sheet.__name__.endswith("_over_time")]
+    assert len(over_time) == 5
+    for table in over_time:
+        assert "Exchange" not in plan_of(table)
+
+
 @pytest.mark.parametrize(
     "query",
     [
