@@ -168,15 +168,27 @@ class DailyTable(PartitionedTable):
             days = self.days(span)
             self.overwrite(self.read(days).where(~in_range).union(rows.where(in_range).select(self.schema.names)), days)
 
-    def absent(self, rows: DataFrame, also_from: "DailyTable | None" = None) -> DataFrame:
+    def hours_where(self, condition: Column) -> Column:
+        """The aggregate that gives the ``hours`` for ``absent``, of the rows that meet the condition."""
+        return F.collect_set(F.when(condition, self._hour()))
+
+    def absent(
+        self, rows: DataFrame, also_from: "DailyTable | None" = None, hours: Collection[int] | None = None
+    ) -> DataFrame:
         """The rows whose key the table lacks, and another with the same key too, if one is given.
 
-        Only the rows' own days are opened, and only the stored keys of their own hours are shuffled.
+        Only the rows' own days are opened, and only the stored keys of their own hours are shuffled. The rows are
+        read once beforehand to find those ``hours``, unless the caller has them from ``hours_where``.
         """
-        hour = F.floor(epoch_seconds(F.col(self.time)) / HOUR_SECONDS).alias("_hour")
-        if not (hours := [number for (number,) in rows.select(hour).distinct().collect()]):
+        hour = self._hour().alias("_hour")
+        if hours is None:
+            hours = [number for (number,) in rows.select(hour).distinct().collect()]
+        if not hours:
             return rows.limit(0)
         days = {str(date(1970, 1, 1) + timedelta(days=number // 24)) for number in hours}
         keys = (table.read(days).select(*self.key, hour) for table in (self, also_from) if table)
         stored = reduce(DataFrame.union, keys).where(f"_hour IN ({', '.join(map(str, hours))})")
         return without_keys(rows, stored, self.key)
+
+    def _hour(self) -> Column:
+        return F.floor(epoch_seconds(F.col(self.time)) / HOUR_SECONDS)

@@ -87,6 +87,32 @@ def test_unusable_old_rows_open_no_stored_day(spark, devices, tmp_path):
     assert store.table.read(["2024-01-01"]).count() == 1
 
 
+def test_a_batch_is_not_read_again_to_find_its_hours(spark, devices, tmp_path):
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    misfits = ingest.misfit_table(spark, str(tmp_path / "misfits"))
+    job = partial(ingest.stream_ingest, devices=devices, store=store, misfits=misfits)
+    rows = [log(1, "10:00", "11:05", "Temperature", "30"), log(1, "11:00", "11:05", "Temperature", "65535")]
+    with patch.object(type(devices), "collect", autospec=True, side_effect=type(devices).collect) as collect:
+        Feed(spark, tmp_path, "log_values", job).send(*rows)
+    assert collect.call_count == 0
+    assert rows_of(store.read(), "event_time") == [(at("10:00"),)]
+    assert rows_of(misfits.read(), "event_time") == [(at("11:00"),)]
+
+
+def test_ingestion_takes_empty_unusable_repeated_and_wholly_unfit_batches(spark, devices, tmp_path):
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    store.create(frame(spark, "readings", [reading("01", "1969-12-31 23:30", temperature=5)]))
+    misfits = ingest.misfit_table(spark, str(tmp_path / "misfits"))
+    job = partial(ingest.stream_ingest, devices=devices, store=store, misfits=misfits)
+    feed = Feed(spark, tmp_path, "log_values", job)
+    feed.send()
+    feed.send(log(1, None, "10:05", "Energy", "1"), log(1, "10:00", None, "Energy", "1"), (None,) * 6)
+    feed.send(*[log(1, time, "10:06", "Temperature", "65535") for time in ("1969-12-31 23:30", "10:00")] * 2)
+    feed.send(*[log(1, time, "11:05", "Temperature", "7") for time in ("1969-12-31 23:30", "10:00", "11:00")] * 2)
+    assert rows_of(store.read(), "event_time", "temperature") == [(at("1969-12-31 23:30"), 5), (at("11:00"), 7)]
+    assert rows_of(misfits.read(), "event_time", "temperature") == [(at("10:00"), 65535)]
+
+
 def test_a_late_row_rewrites_its_own_hour_and_no_other(spark, devices, quarantine, tmp_path):
     store = SegmentStore(spark, str(tmp_path / "store"))
     job = partial(ingest.stream_hourly_segments, devices=devices, store=store, quarantine=quarantine)
