@@ -20,6 +20,9 @@ _OPTIONS = {
 # Spark numbers a job's files with five digits, so the names of any more would not sort in order.
 _MAX_FILES = 100_000
 
+# The parser would otherwise allocate a buffer of a million characters for every file, however small.
+_READ_BUFFER_CHARS = 65_536
+
 
 def sort_readings(readings: DataFrame, *partitions: str) -> DataFrame:
     """Readings laid out so that each partition's files, taken in name order, are sorted by key."""
@@ -47,7 +50,8 @@ def read_written_csv(spark: SparkSession, root: str, schema: StructType, paths:
     cells = {CSV_NAMES.get(field.name, field.name): field for field in schema}
     as_text = StructType([StructField(name, StringType()) for name in cells])
     reader = spark.read.schema(as_text).options(**_OPTIONS, basePath=root, multiLine=True, mode="FAILFAST")
-    readings = reader.csv(paths).select(*(_parsed(name, field) for name, field in cells.items()))
+    texts = reader.option("inputBufferSize", _READ_BUFFER_CHARS).csv(paths)
+    readings = texts.select(*(_parsed(name, field) for name, field in cells.items()))
     # A key is never null, so an empty key cell was written for empty text.
     return readings.fillna("", subset=list(LAMP))
 

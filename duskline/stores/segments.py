@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from duskline.folders import Folder
 from duskline.functions.segment_names import PREFIX, daily_segment, hourly_segment, segment_name, segment_pattern
 from duskline.functions.times import time_literal
+from duskline.operators.columns import no_rows
 from duskline.operators.readings import TIME_FIRST_KEY
 from duskline.ranges import TimeRange
 from duskline.schemas import READING_COLUMNS, WORKING_READINGS
@@ -25,6 +26,12 @@ from duskline.stores.partitioned import PartitionedTable
 _SEGMENT_ROWS = StructType([StructField("segment", StringType()), *WORKING_READINGS])
 _FOLDER_ROWS = StructType([StructField("folder", StringType()), *_SEGMENT_ROWS])
 
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# With these, a task of the usual 128 MB opens about a thousand files at most, and one that lists takes 100 stores.
+_CSV_OPEN_COST = "128k"
+_STORES_PER_LISTING_TASK = 100
+
 
 class SegmentStore(PartitionedTable):
     """Unrounded readings in CSV segments. A key is unique within a segment, but segments may overlap."""
@@ -87,5 +94,20 @@ def write_daily_stores(readings: DataFrame, path: str) -> None:
 
 def read_daily_stores(spark: SparkSession, path: str) -> DataFrame:
     """The rows that ``write_daily_stores`` wrote, with their ``folder`` and ``segment``."""
-    rows = read_written_csv(spark, path, _FOLDER_ROWS, [path]).select(*_FOLDER_ROWS.names)
+    scan = read_written_csv(_small_file_session(spark, path), path, _FOLDER_ROWS, [path])
+    # A union belongs to the session of its first table, while the scan keeps its own settings.
+    rows = no_rows(spark, _FOLDER_ROWS).unionByName(scan)
     return rows.withColumn("folder", F.coalesce(F.url_decode("folder"), F.lit("")))
+
+
+def _small_file_session(spark: SparkSession, path: str) -> SparkSession:
+    """A copy of the session in which the many small stores below ``path`` share tasks.
+
+    Spark lists each folder in a task of its own and counts every file as 4 MB larger than it is, so that starting
+    the tasks can cost more than reading the segments. An open cost that the caller has set is kept.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(_OPEN_COST, spark.conf.get(_OPEN_COST, _CSV_OPEN_COST))
+    stores = len(Folder(spark, path).names())
+    session.conf.set(_LISTING_TASKS, max(stores // _STORES_PER_LISTING_TASK, spark.sparkContext.defaultParallelism))
+    return session

@@ -2,6 +2,7 @@
 
 import csv
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 
@@ -106,6 +107,38 @@ def test_compacted_segments_are_sorted_and_compact_to_themselves(spark, sample_d
     assert rows_of(read_daily_stores(spark, once)) == rows_of(read_daily_stores(spark, twice))
 
 
+def test_small_daily_segments_share_tasks_without_changing_the_callers_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2m")
+    settings = session.conf.getAll
+    name, body = "lamps-20240101100000-20240101110000.csv", f"{STANDARD_HEADER}\n{ZONE},01,{at('10:00')},,,,7,,,,\n"
+    files = frame(session, "segment_files", [(number, f"store {number}", name, body) for number in range(40)])
+    compact_segments(body_lines(files), str(tmp_path / "daily"))
+
+    rows = read_daily_stores(session, str(tmp_path / "daily"))
+    assert len(rows.inputFiles()) == 40
+    assert rows.select(F.spark_partition_id()).distinct().count() == 3
+    assert session.conf.getAll == settings
+    rows.createTempView("daily")
+    assert session.table("daily").count() == 40
+
+
+def test_compaction_takes_repeated_odd_and_empty_files(spark, tmp_path):
+    # Made-up files: one listed twice, one without a folder, one cut off, and some without a name or lines.
+    name, body = "lamps-20240101100000-20240101110000.csv", f"{STANDARD_HEADER}\n{ZONE},01,{at('10:00')},,,,7,,,,\n"
+    filled = [(1, "007", name, body), (1, "007", name, body), (2, None, name, body)]
+    useless = [(3, "a", name, body[:-9]), (4, "a", None, body), (5, "a", name, None), (6, "a", name, "")]
+
+    def compacted(files: list[tuple], place: str) -> list[tuple]:
+        compact_segments(body_lines(frame(spark, "segment_files", files)), str(tmp_path / place))
+        return rows_of(read_daily_stores(spark, str(tmp_path / place)))
+
+    row = ("lamps-20240101000000-20240102000000.csv", ZONE, "01", at("10:00"), *[None] * 3, 7, *[None] * 4)
+    assert compacted(filled + useless, "some") == [("", *row), ("007", *row)]
+    assert compacted(useless, "none") == []
+
+
 def test_an_export_replaces_the_last_and_is_sorted_across_its_files(spread_out, sample_dir, tmp_path):
     readings = read_table(spread_out, sample_dir, "readings")
     extracts.export_sorted(frame(spread_out, "readings", [reading("older", "10:00")]), str(tmp_path))
@@ -119,6 +152,14 @@ def test_an_export_replaces_the_last_and_is_sorted_across_its_files(spread_out,
     ]
 
 
+def test_odd_names_are_read_back_unchanged_wherever_the_read_buffer_ends(spark, tmp_path):
+    # Made-up names, full of the characters that matter to a CSV parser.
+    names = ["".join(letters) for letters in product('a", \\é\r', repeat=5)]
+    readings = frame(spark, "readings", [reading(name * 4, "10:00", zone_path=name * 9) for name in names])
+    extracts.export_sorted(readings, str(tmp_path))
+    assert rows_of(extracts.read_export(spark, str(tmp_path)), *KEY) == rows_of(readings, *KEY)
+
+
 @pytest.mark.parametrize("line", ["Z,01,2024-01-01 10:00:00,,hot,,,,,,", "Z,01,soon,,,,,,,,", "Z,01,2024-01-01"])
 def test_a_damaged_export_fails_the_read(spark, tmp_path, line):
     # The damage is made up for the test.
