Draw the ranked box plots of refresh_workbook only once

Symptom: refresh_workbook read 357 MB of shuffle although it wrote only 294 MB.
Evidence: ranking samples its input before the range shuffle, so each of the three ranked box sheets fetched all its points and ran its windows twice, 54 MB in all.
Fix: write the box summaries, one row per lamp, to a scratch table and rank that.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1463 -> 1172 s, shuffle 5.90 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.46 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 5530 -> 4096 s, shuffle 37.25 -> 21.95 GB, spill 0.00 -> 0.00 GB, read 13.23 -> 12.99 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1444 -> 1325 s, shuffle 5.90 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.46 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -19,6 +19,7 @@ from duskline.operators.ordering import rank_by_mean
 from duskline.operators.trends import fit_lines, trend_band
 from duskline.ranges import TimeRange
 from duskline.schemas import LAMP
+from duskline.scratch import materialize
 
 Zones = Collection[str] | None
 
@@ -192,4 +193,5 @@ def _mean_sheet(readings: DataFrame, zones: Zones, by: Sequence[str], measure: s
 
 
 def _ranked_boxes(readings: DataFrame, measure: str) -> DataFrame:
-    return rank_by_mean(box_summary(readings, LAMP, measure), "mean", by=["zone_path"])
+    # Ranking reads its input twice, first to sample it. One row per lamp is far less to read again than all points.
+    return rank_by_mean(materialize(box_summary(readings, LAMP, measure)), "mean", by=["zone_path"])

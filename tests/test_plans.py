@@ -4,12 +4,13 @@ from unittest.mock import Mock, patch
 
 import pytest
 
+from duskline.operators.ordering import rank_by_mean
 from duskline.operators.readings import build_readings
 from duskline.plans import workbook
 from duskline.plans.accounts import root_readings
 from duskline.plans.loads import load_replies, run_load
 from duskline.plans.renames import lamp_moves
-from duskline.plans.sheets import Filters
+from duskline.plans.sheets import Filters, voltage_by_lamp
 from duskline.queries import alarms, audits, history, loads, requests, sheets, sources, stores
 from duskline.queries.workspace import SCHEDULED_LOAD, Workspace
 from duskline.scratch import materialize, materialized, shared_root
@@ -18,7 +19,7 @@ from duskline.sources.tables import read_table, read_tables
 from duskline.stores.csv_format import sort_readings
 from duskline.stores.parquet import ParquetStore
 from duskline.streaming.ingest import stream_hourly_segments
-from tests.rows import device, frame, log, rows_of
+from tests.rows import device, frame, log, reading, rows_of
 
 
 def plan_of(result) -> str:
@@ -56,6 +57,15 @@ def test_a_refresh_shuffles_nothing_again_for_the_sheets_per_lamp_and_hour(verbo
         assert "Exchange" not in plan_of(table)
 
 
+def test_ranking_box_plots_does_not_draw_them_again(spark):
+    volts = [("01", 240), ("01", 240), ("01", 210), ("02", 229), ("03", None), (None, 235)]
+    rows = [reading(name, "10:00", main_voltage=value, power_factor=0.9) for name, value in volts]
+    with patch("duskline.plans.sheets.rank_by_mean", wraps=rank_by_mean) as ranking:
+        boxes = voltage_by_lamp(frame(spark, "readings", rows))
+    assert rows_of(boxes, "lamp_rank", "lamp_name") == [(1, "03"), (2, "02"), (3, "01"), (4, None)]
+    assert "Exchange" not in plan_of(ranking.call_args.args[0])
+
+
 @pytest.mark.parametrize(
     "query",
     [
